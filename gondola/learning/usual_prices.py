@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,9 @@ TYPICAL_SIZES = {"g": 400, "ml": 750, "ud": 24}
 
 _FEATURES = 1 << 16
 
+# A size enters the model as the number of steps, of about 5% each, by which it differs from the typical one.
+_STEPS_PER_LOG_UNIT = 20
+
 # The logarithms of the least and greatest price that the tables can hold.
 _LOG_PRICE_RANGE = (math.log(0.01), math.log(1e8))
 
@@ -45,14 +48,15 @@ def _clamped(value: Column, low: float, high: float) -> Column:
 def _with_features(products: DataFrame) -> DataFrame:
     pack = pack_size(single_spaced("name"))
     typical = F.coalesce(*(F.when(pack["base_unit"] == unit, size) for unit, size in TYPICAL_SIZES.items()))
-    described = products.withColumn("key", match_key("name")).withColumns(
-        {
-            "terms": F.array_append(name_terms(F.col("key")), F.concat(F.lit("@"), "supermarket")),
-            "log_size": _clamped(F.coalesce(F.log(pack["size"] / typical), F.lit(0.0)), -10.0, 10.0),
-        }
+    steps = _clamped(F.coalesce(F.log(pack["size"] / typical), F.lit(0.0)), -10.0, 10.0) * _STEPS_PER_LOG_UNIT
+    step = F.when(F.col("steps") > 0, "@larger").otherwise("@smaller")
+    terms = F.concat(
+        name_terms(F.col("key")),
+        F.array(F.concat(F.lit("@at "), "supermarket")),
+        F.array_repeat(step, F.round(F.abs("steps")).cast("int")),
     )
-    hashed = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=_FEATURES, binary=True).transform(described)
-    return VectorAssembler(inputCols=["hashed", "log_size"], outputCol="features").transform(hashed)
+    described = products.withColumns({"key": match_key("name"), "steps": steps}).withColumn("terms", terms)
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES).transform(described)
 
 
 def predict(model: LinearRegressionModel, products: DataFrame) -> DataFrame:

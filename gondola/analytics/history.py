@@ -161,26 +161,35 @@ def price_outliers(products: DataFrame, factor: int = 5, min_offers: int = 5) ->
 
 def pack_size_reductions(products: DataFrame, max_gap_days: int = 7) -> DataFrame:
     """Packs that vanished and were followed within ``max_gap_days`` by a smaller pack of the same family."""
-    offer = F.struct("extracted_date", "price")
     packs = materialize(
         products.where(is_offer())
         .groupBy(*PRODUCT_KEY)
-        .agg(F.min(offer).alias("first"), F.max(offer).alias("last"))
+        .agg(
+            F.min("extracted_date").alias("first_date"),
+            F.max("extracted_date").alias("last_date"),
+            F.min_by("price", "extracted_date").alias("first_price"),
+            F.max_by("price", "extracted_date").alias("last_price"),
+        )
         .withColumns(pack_size("name"))
-        .where(F.col("size").isNotNull())
     )
     family = ["supermarket", "family", "base_unit"]
-
-    def side(age: str, end: str, change_date: Column) -> DataFrame:
-        values = {"name": F.col("name"), "size": F.col("size"), "price": F.col(f"{end}.price")}
-        return packs.select(*family, change_date.alias("change_date"), *(v.alias(f"{age}_{n}") for n, v in values.items()))
-
-    days_after = F.sequence(F.date_add("last.extracted_date", 1), F.date_add("last.extracted_date", max_gap_days))
-    old_unit_price, new_unit_price = (ratio(F.col(f"{age}_price"), F.col(f"{age}_size")) for age in ("old", "new"))
+    days_after = F.sequence(F.date_add("last_date", 1), F.date_add("last_date", max_gap_days))
+    old = packs.withColumn("change_date", F.explode(days_after)).alias("old")
+    new = packs.withColumnRenamed("first_date", "change_date").alias("new")
+    old_price, old_size, new_price, new_size = map(F.col, ("old.last_price", "old.size", "new.first_price", "new.size"))
     return (
-        side("old", "last", F.explode(days_after))
-        .join(side("new", "first", F.col("first.extracted_date")), [*family, "change_date"])
-        .where(F.col("new_size") < F.col("old_size"))
-        .select("supermarket", "old_name", "new_name", "change_date", "base_unit", "old_size", "new_size", "old_price", "new_price")
-        .withColumn("unit_price_ratio", ratio(new_unit_price, old_unit_price))
+        old.join(new, [*family, "change_date"])
+        .where(new_size < old_size)
+        .select(
+            "supermarket",
+            F.col("old.name").alias("old_name"),
+            F.col("new.name").alias("new_name"),
+            "change_date",
+            "base_unit",
+            old_size.alias("old_size"),
+            new_size.alias("new_size"),
+            old_price.alias("old_price"),
+            new_price.alias("new_price"),
+            ratio(ratio(new_price, new_size), ratio(old_price, old_size)).alias("unit_price_ratio"),
+        )
     )

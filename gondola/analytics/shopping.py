@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.analytics.catalog import current_products
 from gondola.analytics.stores import current_stores, located
 from gondola.functions.instants import utc_date
 from gondola.operators import proximity
+from gondola.operators.execution import materialize
 from gondola.operators.joins import lookup
 from gondola.operators.proximity import POSITION
 from gondola.operators.ranking import first_per_key
 from gondola.search.matching import Searchable
 
+# An area is all positions that round to the same hundredth of a degree. None lies this far from its middle.
+_AREA_DECIMALS = 2
+_AREA_RADIUS_M = 790
+
 
 def nearest_stores(searches: DataFrame, stores: DataFrame, count: int = 3, radius_m: int = 10_000) -> DataFrame:
     """The ``count`` nearest current stores within the radius of each search that has a position."""
@@ -44,10 +49,35 @@ def cheapest_baskets(searches: DataFrame, products: DataFrame) -> DataFrame:
     return lengths.join(best, shopping_list, "left").fillna(0, ["covered"])
 
 
+def _shortlists(asked: DataFrame, offers: DataFrame, stores: DataFrame, radius_m: int) -> DataFrame:
+    """For each distinct ``term`` and ``area``, the offers that can be the cheapest one in reach there.
+
+    These are the offers of supermarkets that may be in reach, up to the cheapest one of a supermarket that
+    is in reach from everywhere in the area.
+    """
+    areas = asked.select("term", "area", "area.*").distinct()
+    around = proximity.nearest(areas, stores, radius_m + _AREA_RADIUS_M, per=["supermarket"])
+    around = around.select(*POSITION, "supermarket", (F.col("distance_m") <= radius_m - _AREA_RADIUS_M).alias("is_sure"))
+    cheaper = Window.partitionBy("term", "area").orderBy("price", "id").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        lookup(lookup(areas, around, POSITION), offers, ["term", "supermarket"])
+        .withColumn("is_beaten", F.count_if("is_sure").over(cheaper) > 0)
+        .where(~F.col("is_beaten"))
+        .select("area", *offers.columns)
+    )
+
+
 def cheapest_nearby_offers(searches: DataFrame, products: DataFrame, stores: DataFrame, radius_m: int = 5_000) -> DataFrame:
-    """For each search with a position, the cheapest match among the supermarkets with a store in reach."""
-    placed = located(searches).select("query_id", "term", *POSITION).dropna()
-    in_reach = proximity.nearest(placed, current_stores(stores), radius_m, per=["supermarket"]).drop("id", "place")
-    choices = lookup(lookup(placed.distinct(), in_reach, POSITION), cheapest_offers(placed, products), ["term", "supermarket"])
-    best = first_per_key(choices, ["query_id"], ["price", "id"])
+    """For each search with a position, the cheapest match among the supermarkets with a store in reach.
+
+    Searches in one small area share a shortlist, so exact distances are needed only to a supermarket or two
+    per search rather than to all of them.
+    """
+    area = F.struct(*(F.round(axis, _AREA_DECIMALS).alias(axis) for axis in POSITION)).alias("area")
+    asked = located(searches).select("query_id", "term", *POSITION, area).dropna()
+    current = current_stores(stores)
+    shortlists = _shortlists(asked, cheapest_offers(asked, products), current, radius_m)
+    options = materialize(lookup(asked.distinct(), shortlists, ["term", "area"]))
+    in_reach = proximity.nearest(options, current, radius_m, per=["supermarket"]).drop("id", "place")
+    best = first_per_key(lookup(options, in_reach, [*POSITION, "supermarket"]), ["query_id"], ["price", "id"])
     return best.select("query_id", "id", "name", "supermarket", "price", "store_id", "distance_m")

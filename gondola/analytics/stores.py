@@ -9,7 +9,7 @@ from gondola.functions import opening_hours as hours
 from gondola.functions.binding import once
 from gondola.functions.geo import is_on_earth
 from gondola.operators import proximity
-from gondola.operators.execution import materialize, spread
+from gondola.operators.execution import materialize
 from gondola.operators.joins import lookup
 from gondola.operators.proximity import POSITION
 from gondola.operators.snapshots import latest_snapshots, with_calendar
@@ -58,18 +58,20 @@ def changes(stores: DataFrame) -> DataFrame:
 def opening_hours(stores: DataFrame) -> DataFrame:
     """Each row's open minutes per week and Sunday flag, null if no piece of its schedule is understood."""
     understood, spans = F.col("understood"), F.col("spans")
-    return (
-        spread(stores.select("id", "schedule"))
+    schedules = materialize(
+        stores.select("schedule")
+        .distinct()
         .withColumn("pieces", hours.pieces("schedule"))
         .withColumn("understood", F.filter("pieces", hours.is_understood))
         .withColumn("spans", once(F.when(F.size(understood) > 0, hours.open_spans(understood))))
         .select(
-            "id",
+            "schedule",
             hours.weekly_minutes(spans).alias("weekly_minutes"),
             hours.opens_on_sunday(spans).alias("open_sunday"),
             (F.size("pieces") - F.size(understood)).alias("unread_pieces"),
         )
     )
+    return lookup(stores.select("id", "schedule"), schedules, ["schedule"]).drop("schedule")
 
 
 def competition(stores: DataFrame, radius_m: int = 1_000) -> DataFrame:

@@ -82,18 +82,13 @@ def link_depths(captures: DataFrame) -> DataFrame:
     latest = first_per_key(shop_responses(captures), [*SNAPSHOT_KEY, "url"], [F.desc("seq")])
     elements = markup.select(body_text(), f"a[href], {CATEGORY_NAV}", tag=markup.tag(), href=markup.attribute("href"))
     hrefs = F.array_distinct(F.filter("elements", lambda element: element["tag"] == "a")["href"])
-    # Numbering is safe here although it depends on row order, because the result is stored at once.
-    pages = materialize(
+    parsed = materialize(
         spread(latest)
         .withColumn("elements", elements)
-        .select(
-            F.monotonically_increasing_id().alias("node"),
-            *SNAPSHOT_KEY,
-            "url",
-            F.array_contains("elements.tag", "nav").alias("is_landing"),
-            hrefs.alias("hrefs"),
-        )
+        .select(*SNAPSHOT_KEY, "url", F.array_contains("elements.tag", "nav").alias("is_landing"), hrefs.alias("hrefs"))
     )
+    # Sorting gives the pages of one list neighbouring numbers. They are stored at once, so they never change.
+    pages = materialize(parsed.orderBy(*SNAPSHOT_KEY, "url").withColumn("node", F.monotonically_increasing_id()))
     target = urls.without_fragment(urls.resolve(F.col("url"), F.col("href")))
     links = (
         pages.withColumn("href", F.explode("hrefs"))

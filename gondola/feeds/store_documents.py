@@ -34,6 +34,12 @@ MARKER_HOURS = ("hours1", "hours2")
 MARKER_ATTRIBUTES = ("lat", "lng", "name", "category", *MARKER_IDS, *MARKER_ADDRESS, *MARKER_HOURS)
 
 
+def documents_from_files(files: DataFrame, doc_format: str) -> DataFrame:
+    """Turn saved files into locator documents. A file's name decides its id, and so who wins a repeated store."""
+    text = F.make_valid_utf8(F.col("body").cast("string"))
+    return files.withColumns({"document_id": F.xxhash64("source_file"), "doc_format": F.lit(doc_format), "body": text})
+
+
 def read_json_documents(documents: DataFrame) -> DataFrame:
     """Each JSON document with its parsed ``stores``, or the ``reason`` why it is unreadable."""
     members = ", ".join(f"{member}: variant" for member in JSON_MEMBERS.values())

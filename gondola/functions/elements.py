@@ -1,126 +1,134 @@
-"""The per-page helper behind :mod:`gondola.functions.markup`: element nesting on top of ``html.parser``.
+"""The per-page helper behind :mod:`gondola.functions.markup`: which element of a page lies inside which.
 
-Patterns cannot tell which element lies inside which, so this is the one piece of row logic that runs in
-Python workers. It imports only the standard library and is sent to them by value.
+Spark's patterns cannot follow nesting, so this one piece of row logic runs in Python workers. It imports only
+the standard library and is sent to them by value. Shop pages repeat the same few tags, and reading each
+distinct tag only once makes this several times faster than ``html.parser``.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
-from html.parser import HTMLParser
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from html import unescape
+from html.entities import html5
 
 # The HTML elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# One step of a selector: a tag, classes and an attribute, each of which may be empty.
-Step = tuple[str, frozenset[str], str]
-Selector = list[list[Step]]
+_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+_HIDDEN = "|".join(rf"{name}(?=[\s/>]){_TAG_REST}(?<!/)>.*?(?:</{name}(?=[\s/>])[^>]*>|\Z)" for name in ("script", "style"))
+# Only complete tags are captured. Comments, scripts, declarations and a tag that is cut off leave a None.
+_MARKUP = re.compile(
+    rf"<(?:!--.*?(?:--!?>|\Z)|!\[CDATA\[.*?\]\]>|{_HIDDEN}|(/?[a-z]{_TAG_REST})>|/?[a-z].*|[!?/][^>]*>?)",
+    re.IGNORECASE | re.DOTALL | re.ASCII,
+)
+_TAG_NAME = re.compile(r"/?[^\s/]+", re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_ENTITY = re.compile(r"&(#?\w+[;=]?)", re.ASCII)
 
+# A tag's name (after a slash, for an end tag), attributes, marks, and whether it can have content. Its marks
+# are what a selector can ask for: 'name', '.class' and '[attribute]'.
+Tag = tuple[str, dict[str, str], frozenset[str], bool]
+Selector = tuple[tuple[frozenset[str], ...], ...]
 
-def compile_selector(css: str) -> Selector:
-    """Read comma-separated descendant selectors whose steps look like ``tag.class[attribute]``."""
-
-    def step(text: str) -> Step:
-        tag, classes, attribute = re.fullmatch(r"(\w*)((?:\.[\w-]+)*)(?:\[(\w+)\])?", text).groups("")
-        return tag, frozenset(classes.split(".")[1:]), attribute
-
-    return [[step(text) for text in alternative.split()] for alternative in css.split(",")]
-
-
-class Element:
-    """An element whose descendants are ``nodes[start:end]``: elements, strings and None for comments."""
 
-    def __init__(self, tag: str, attributes: dict[str, str], parent: Element | None, nodes: list):
-        self.tag, self.attributes, self.parent, self.nodes = tag, attributes, parent, nodes
-        self.classes = frozenset(attributes.get("class", "").split())
-        self.start = len(nodes) + 1
-        self.end: int | None = None
-        nodes.append(self)
-
-    def _fits(self, step: Step) -> bool:
-        tag, classes, attribute = step
-        return classes <= self.classes and tag in ("", self.tag) and (not attribute or attribute in self.attributes)
-
-    def _lies_within(self, steps: list[Step]) -> bool:
-        ancestor, missing = self.parent, len(steps)
-        while missing and ancestor:
-            missing -= ancestor._fits(steps[missing - 1])
-            ancestor = ancestor.parent
+def compile_selector(css: str) -> Selector:
+    """The marks that each step of comma-separated descendant selectors like 'li.a b[href]' asks for."""
+    return tuple(
+        tuple(frozenset(re.findall(r"\[\w+\]|\.?[\w-]+", step)) for step in alternative.split())
+        for alternative in css.split(",")
+    )
+
+
+def _entity_in_attribute(found: re.Match) -> str:
+    """Unlike in text, '&copy=1' stays, because it is usually part of an address."""
+    return unescape(found[0]) if found[1].startswith("#") or found[1] in html5 else found[0]
+
+
+def _read_tag(source: str) -> Tag:
+    name = _TAG_NAME.match(source)[0]
+    attributes, bare = {}, ""
+    for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source, len(name)):
+        attributes[key.lower()] = _ENTITY.sub(_entity_in_attribute, double_quoted or single_quoted or bare)
+    name = name.lower()
+    marks = [name] + ["." + word for word in attributes.get("class", "").split()] + [f"[{key}]" for key in attributes]
+    closes_itself = source.endswith("/") and not bare.endswith("/")
+    return name, attributes, frozenset(marks), not closes_itself and name not in VOID_TAGS
+
+
+class Document:
+    """A page as a flat list of ``nodes``: tags, texts, and None for comments and the like.
+
+    An element is the index of its start tag, and 0 is the page itself. An unclosed element ends with its
+    parent, and a stray end tag is ignored. ``known_tags`` lets several pages share the tags read so far.
+    """
+
+    def __init__(self, markup: str, known_tags: dict[str, Tag]):
+        self.nodes = nodes = [("", {}, frozenset(), True)]
+        self.parents, self.ends = parents, ends = {}, {}
+        self._by_marks = by_marks = defaultdict(list)
+        self._matches: dict[Selector, list[int]] = {}
+        open_names, current = [], 0
+        pieces = iter(_MARKUP.split(markup))
+        for text in pieces:
+            if text:
+                nodes.append(text)
+            source = next(pieces, "")
+            if not source:
+                nodes.extend([None] if source is None else [])
+                continue
+            name, _, marks, has_content = tag = known_tags.get(source) or known_tags.setdefault(source, _read_tag(source))
+            if name[0] != "/":
+                element = len(nodes)
+                nodes.append(tag)
+                parents[element] = current
+                by_marks[marks].append(element)
+                if has_content:
+                    open_names.append("/" + name)
+                    current = element
+                else:
+                    ends[element] = element + 1
+            elif name in open_names:
+                closed = None
+                while closed != name:
+                    closed, ends[current], current = open_names.pop(), len(nodes), parents[current]
+
+    def _lies_within(self, element: int, steps: tuple[frozenset[str], ...]) -> bool:
+        missing = len(steps)
+        while missing and (element := self.parents[element]):
+            missing -= steps[missing - 1] <= self.nodes[element][2]
         return not missing
 
-    def select(self, selector: Selector) -> Iterator[Element]:
-        """The descendants that match, in document order."""
-        for node in self.nodes[self.start : self.end]:
-            if isinstance(node, Element):
-                for steps in selector:
-                    if node._fits(steps[-1]) and node._lies_within(steps[:-1]):
-                        yield node
-                        break
-
-    def follow(self, path: list[Selector]) -> Element | None:
-        """Go to the first match of each selector in turn."""
-        element = self
+    def select(self, scope: int, selector: Selector) -> list[int]:
+        """The matching descendants of an element, in document order."""
+        matches = self._matches.get(selector)
+        if matches is None:
+            matches = self._matches[selector] = sorted(
+                {
+                    element
+                    for steps in selector
+                    for marks, elements in self._by_marks.items()
+                    if steps[-1] <= marks
+                    for element in elements
+                    if self._lies_within(element, steps[:-1])
+                }
+            )
+        return matches[bisect_right(matches, scope) : bisect_left(matches, self.ends.get(scope, len(self.nodes)))]
+
+    def read(self, element: int, path: list[Selector], what: str) -> str | None:
+        """Go to the first match of each selector in turn, and read its 'tag', 'text', 'sole_text' or '@attribute'."""
         for selector in path:
-            element = element and next(element.select(selector), None)
-        return element
-
-    def read(self, what: str) -> str | None:
-        """The element's 'tag', 'text' or 'sole_text', or an attribute written as '@name'."""
+            if not (found := self.select(element, selector)):
+                return None
+            element = found[0]
+        name, attributes, _, _ = self.nodes[element]
         if what.startswith("@"):
-            return self.attributes.get(what[1:])
+            return attributes.get(what[1:])
         if what == "tag":
-            return self.tag
-        inside = self.nodes[self.start : self.end]
+            return name
+        inside = self.nodes[element + 1 : self.ends.get(element)]
+        texts = [unescape(node) for node in inside if isinstance(node, str)]
         if what == "sole_text":
-            return inside[0] if len(inside) == 1 and isinstance(inside[0], str) else None
-        return "".join(node.strip() for node in inside if isinstance(node, str))
-
-
-class _Nesting(HTMLParser):
-    """An unclosed element ends with its parent, and a stray end tag is ignored."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.nodes: list = []
-        self.root = self.current = Element("", {}, None, self.nodes)
-        self.open_tags: Counter[str] = Counter()
-        self.in_text = False
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        self.in_text = False
-        element = Element(tag, {name: value or "" for name, value in attrs}, self.current, self.nodes)
-        if tag in VOID_TAGS:
-            element.end = element.start
-        else:
-            self.current = element
-            self.open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        self.in_text = False
-        while self.open_tags[tag]:
-            closed, self.current = self.current, self.current.parent
-            closed.end = len(self.nodes)
-            self.open_tags[closed.tag] -= 1
-            if closed.tag == tag:
-                break
-
-    def handle_data(self, data: str) -> None:
-        if self.in_text:
-            self.nodes[-1] += data
-        elif self.current.tag not in ("script", "style"):
-            self.nodes.append(data)
-            self.in_text = True
-
-    def handle_comment(self, data: str) -> None:
-        self.in_text = False
-        self.nodes.append(None)
-
-
-def parse(markup: str) -> Element:
-    """The whole document as one element."""
-    nesting = _Nesting()
-    nesting.feed(markup)
-    nesting.close()
-    return nesting.root
+            return texts[0] if len(texts) == len(inside) == 1 else None
+        return "".join(map(str.strip, texts))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gondola.functions import elements
-from gondola.functions.elements import compile_selector, parse
+from gondola.functions.elements import Document, compile_selector
 from gondola.schemas import TEXT, layout
 
 # Executors then need no copy of this package.
@@ -52,22 +52,22 @@ def select(document: Column | str, css: str | None, within: str | None = None, /
     is the only match. A null document is read as an empty one.
     """
     selector = css and compile_selector(css)
-    scope_path = [compile_selector(within)] if within else []
+    scope_selector = within and compile_selector(within)
     readers = [(field.what, [compile_selector(step) for step in field.path]) for field in fields.values()]
     arrow_type = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
 
-    def records(markup: str | None) -> list[tuple]:
-        scope = parse(markup or "").follow(scope_path)
-        if scope is None:
-            return []
+    def records(page: Document) -> list[tuple]:
+        scopes = page.select(0, scope_selector)[:1] if scope_selector else [0]
         return [
-            tuple((found := element.follow(path)) and found.read(what) for what, path in readers)
-            for element in (scope.select(selector) if selector else [scope])
+            tuple([page.read(element, path, what) for what, path in readers])
+            for scope in scopes
+            for element in (page.select(scope, selector) if selector else [scope])
         ]
 
     @F.arrow_udf(ArrayType(layout(**dict.fromkeys(fields, TEXT))))
     def select_elements(documents: pa.Array) -> pa.Array:
-        return pa.array([records(markup.as_py()) for markup in documents], arrow_type)
+        known_tags = {}
+        return pa.array([records(Document(markup.as_py() or "", known_tags)) for markup in documents], arrow_type)
 
     return select_elements(document)
 

@@ -15,8 +15,8 @@ _PLAIN_FORMAT = "0.0" + "#" * 339
 
 def finite_number(text: Column) -> Column:
     """The double that the whole text spells, else null. A cast alone would accept 'NaN', '1d' and ' 1'."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
+    number = F.when(text.rlike(_NUMBER), text).try_cast("double")
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def plain_decimal_text(number: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gondola.functions.text import is_filled, without_white_space
+from gondola.functions.text import first_match, is_filled, without_white_space
 
 # For each unit that a unit price is quoted in: the base unit, and how many of it make one base unit.
 PRICE_UNITS = {
@@ -60,13 +60,14 @@ def median_of_sorted(prices: Column) -> Column:
 
 
 def _convert(unit: Column, units: Mapping[str, tuple[str, int]]) -> tuple[Column, Column]:
-    return tuple(F.coalesce(*(F.when(unit == name, meaning[i]) for name, meaning in units.items())) for i in (0, 1))
+    names = F.lit(list(units))
+    return tuple(F.try_element_at(F.map_from_arrays(names, F.lit(list(part))), unit) for part in zip(*units.values()))
 
 
 def unit_price(compact_label: Column) -> dict[str, Column]:
     """``status``, ``base_unit`` and ``unit_price`` of a :func:`compact` label such as '1.234,5€/100ml'."""
-    amount = F.translate(F.regexp_extract(compact_label, _UNIT_PRICE, 1), ",.", ".").try_cast(_UNIT_PRICE_TYPE)
-    base_unit, factor = _convert(F.regexp_extract(compact_label, _UNIT_PRICE, 2), PRICE_UNITS)
+    amount = F.translate(first_match(compact_label, _UNIT_PRICE, 1), ",.", ".").try_cast(_UNIT_PRICE_TYPE)
+    base_unit, factor = _convert(first_match(compact_label, _UNIT_PRICE, 2), PRICE_UNITS)
     price = (amount * factor).try_cast(_UNIT_PRICE_TYPE)
     return {
         "status": F.when(price.isNotNull(), "ok").when(is_filled(compact_label), "unreadable").otherwise("missing"),
@@ -82,7 +83,7 @@ def compact(label: Column | str) -> Column:
 
 def claimed_percent(label: Column | str) -> Column:
     """N for a discount label '-N%', else null."""
-    return F.regexp_extract(without_white_space(label), r"^-([0-9]{1,2})%\z", 1).try_cast("int")
+    return first_match(without_white_space(label), r"^-([0-9]{1,2})%\z", 1).try_cast("int")
 
 
 def promotion(compact_label: Column, price: Column) -> dict[str, Column]:
@@ -92,7 +93,7 @@ def promotion(compact_label: Column, price: Column) -> dict[str, Column]:
     """
 
     def positive(pattern: str, group: int = 1) -> Column:
-        return F.nullifzero(F.regexp_extract(compact_label, rf"^{pattern}\z", group).try_cast("int"))
+        return F.nullifzero(first_match(compact_label, rf"^{pattern}\z", group).try_cast("int"))
 
     number, price = "([0-9]{1,2})", price.cast("double")
     percent, second_unit_cut = positive(f"-{number}%"), positive(f"2ªunidad-{number}%")
@@ -116,8 +117,8 @@ def pack_size(name: Column | str) -> dict[str, Column]:
 
     Units convert by moving the decimal point, so '1,1 kg' equals '1100 g' exactly.
     """
-    base_unit, exponent = _convert(F.lower(F.regexp_extract(name, _PACK_SIZE, 2)), SIZE_UNITS)
-    digits = F.translate(F.regexp_extract(name, _PACK_SIZE, 1), ",", ".")
+    base_unit, exponent = _convert(F.lower(first_match(name, _PACK_SIZE, 2)), SIZE_UNITS)
+    digits = F.translate(first_match(name, _PACK_SIZE, 1), ",", ".")
     return {
         "family": F.regexp_replace(name, _PACK_SIZE, ""),
         "base_unit": base_unit,

@@ -76,6 +76,11 @@ def without_accents(text: Column) -> Column:
     return F.when(_has_non_ascii(text), bare).otherwise(text)
 
 
+def first_match(text: Column | str, pattern: str, group: int = 1) -> Column:
+    """One group of the first match, or null. Casting the '' of ``regexp_extract`` would cost an exception."""
+    return F.get(all_matches(text, pattern, group), 0)
+
+
 def all_matches(text: Column | str, pattern: str, group: int = 0) -> Column:
     """One group of every match of ``pattern``, from left to right."""
     return F.regexp_extract_all(text, F.lit(pattern), group)

@@ -31,16 +31,18 @@ def labelled_names(raw_products: DataFrame) -> DataFrame:
     return names.select("name", "label", is_held_out("name", "label").alias("held_out"))
 
 
-def _with_features(names: DataFrame) -> DataFrame:
+def with_features(names: DataFrame) -> DataFrame:
+    """Add ``features`` to rows with a ``name``."""
     terms = names.withColumn("key", match_key("name")).withColumn("terms", name_terms(F.col("key")))
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True).transform(terms)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
+    return hashing.transform(terms).select(*names.columns, "features")
 
 
-def predict(model: PipelineModel, names: DataFrame) -> DataFrame:
-    """Add the ``predicted`` category and the model's ``confidence`` to rows with a ``name``."""
+def predict(model: PipelineModel, featured: DataFrame) -> DataFrame:
+    """Replace the ``features`` of names by the ``predicted`` category and the model's ``confidence``."""
     indexer, classifier = model.stages
-    return classifier.transform(_with_features(names)).select(
-        *names.columns,
+    return classifier.transform(featured).select(
+        *featured.drop("features").columns,
         F.get(F.lit(list(indexer.labelsArray[0])), F.col("prediction").cast("int")).alias("predicted"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
@@ -48,12 +50,13 @@ def predict(model: PipelineModel, names: DataFrame) -> DataFrame:
 
 def classify_names(raw_products: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Train and save the model, report its held-out accuracy, and label every name."""
-    names = materialize(labelled_names(raw_products))
+    names = materialize(with_features(labelled_names(raw_products)))
     training = training_rows(names, "label")
     if training.isEmpty():
-        return names.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+        unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        return names.drop("features").withColumns(unknown)
     stages = [StringIndexer(inputCol="label", outputCol="class"), NaiveBayes(labelCol="class", smoothing=0.01)]
-    model = Pipeline(stages=stages).fit(_with_features(training))
+    model = Pipeline(stages=stages).fit(training)
     model.write().overwrite().save(model_path(warehouse, MODEL))
 
     predicted = predict(model, names)

@@ -82,11 +82,14 @@ def predict_changes(products: DataFrame, warehouse: Warehouse, test_days: int =
     """Train and save the model on all but the last ``test_days`` days, then score those and report on them."""
     is_test = F.datediff(last_date(products), "extracted_date") < test_days
     known = materialize(cases(products).withColumn("is_test", is_test))
-    training, test = known.where(~F.col("is_test")), known.where("is_test").drop("is_test")
-    if training.isEmpty():
+    test = known.where("is_test").drop("is_test")
+    # Cases with equal clues and outcome are one weighted row, so training hardly grows with the history.
+    training = materialize(known.where(~F.col("is_test")).groupBy("clues", "changed").count())
+    training_cases = training.agg(F.sum("count")).first()[0]
+    if not training_cases:
         return test.drop("clues").withColumn("probability", F.lit(0.5))
-    regression = LogisticRegression(regParam=5 / training.count(), standardization=False, maxIter=20, tol=1e-4)
-    model = regression.fit(_with_features(training).select("features", binary_label("changed")))
+    regression = LogisticRegression(weightCol="count", regParam=5 / training_cases, standardization=False, maxIter=20, tol=1e-4)
+    model = regression.fit(_with_features(training).select("features", "count", binary_label("changed")))
     model.write().overwrite().save(model_path(warehouse, MODEL))
 
     scored = predict(model, test)

@@ -45,7 +45,8 @@ def _clamped(value: Column, low: float, high: float) -> Column:
     return F.greatest(F.least(value, F.lit(high)), F.lit(low))
 
 
-def _with_features(products: DataFrame) -> DataFrame:
+def with_features(products: DataFrame) -> DataFrame:
+    """Add ``features`` to rows with a ``supermarket`` and a ``name``."""
     pack = pack_size(single_spaced("name"))
     typical = F.coalesce(*(F.when(pack["base_unit"] == unit, size) for unit, size in TYPICAL_SIZES.items()))
     steps = _clamped(F.coalesce(F.log(pack["size"] / typical), F.lit(0.0)), -10.0, 10.0) * _STEPS_PER_LOG_UNIT
@@ -56,25 +57,26 @@ def _with_features(products: DataFrame) -> DataFrame:
         F.array_repeat(step, F.round(F.abs("steps")).cast("int")),
     )
     described = products.withColumns({"key": match_key("name"), "steps": steps}).withColumn("terms", terms)
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES).transform(described)
+    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES).transform(described)
+    return hashed.select(*products.columns, "features")
 
 
-def predict(model: LinearRegressionModel, products: DataFrame) -> DataFrame:
-    """Add ``estimated_price`` to rows with a ``supermarket`` and a ``name``."""
+def predict(model: LinearRegressionModel, featured: DataFrame) -> DataFrame:
+    """Replace the ``features`` of products by their ``estimated_price``."""
     estimate = F.exp(_clamped(F.col("prediction"), *_LOG_PRICE_RANGE))
-    return model.transform(_with_features(products)).select(*products.columns, estimate.alias("estimated_price"))
+    return model.transform(featured).select(*featured.drop("features").columns, estimate.alias("estimated_price"))
 
 
 def estimate_prices(products: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Train and save the model, report its held-out error beside that of a constant, and price every product."""
-    priced = materialize(usual_prices(products))
+    priced = materialize(with_features(usual_prices(products)))
     training = training_rows(priced, "usual_price").withColumn("label", F.log("usual_price"))
     rows, median = training.agg(F.count("*"), F.percentile_approx("label", 0.5)).first()
     if not rows:
-        return priced.withColumn("estimated_price", F.lit(None).cast("double"))
+        return priced.drop("features").withColumn("estimated_price", F.lit(None).cast("double"))
     # The penalty weighs as much as one more training row, so it fades as the data grows.
     regression = LinearRegression(regParam=1 / rows, standardization=False, maxIter=40, tol=1e-4)
-    model = regression.fit(_with_features(training))
+    model = regression.fit(training)
     model.write().overwrite().save(model_path(warehouse, MODEL))
 
     estimated = predict(model, priced)

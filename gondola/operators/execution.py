@@ -12,8 +12,10 @@ from pyspark.sql.types import StructType
 
 from gondola.session import new_work_folder
 
-# Below this much stored input per core, Spark's size-based splitting leaves cores idle.
-_BYTES_PER_BUSY_CORE = 8 << 20
+# Stored input per core below which Spark's size-based task counts can leave cores idle: a lot for work that
+# is costly per row, and little for plain writing.
+_SMALL_FOR_COSTLY_WORK = 128 << 20
+_SMALL_FOR_WRITING = 8 << 20
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -48,19 +50,23 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def _reads_little(frame: DataFrame) -> bool:
+def _cores(frame: DataFrame) -> int:
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
+def _input_bytes_per_core(frame: DataFrame) -> float:
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-    return stored_bytes < _BYTES_PER_BUSY_CORE * frame.sparkSession.sparkContext.defaultParallelism
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())) / _cores(frame)
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def spread(frame: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a small input before work that costs far more than its bytes suggest.
 
-    A large input is already split finely enough and is returned as it is.
+    A later window or grouping by ``key`` reuses this shuffle. A large input is already split finely enough
+    and is returned as it is.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if _reads_little(frame) else frame
+    is_small = _input_bytes_per_core(frame) < _SMALL_FOR_COSTLY_WORK
+    return frame.repartition(_cores(frame), *key) if is_small else frame
 
 
 def clustered(frame: DataFrame, *columns: str) -> DataFrame:
@@ -68,5 +74,5 @@ def clustered(frame: DataFrame, *columns: str) -> DataFrame:
 
     Rebalancing lets adaptive execution split a large folder over many tasks.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, *columns) if _reads_little(frame) else frame.hint("rebalance", *columns)
+    is_small = _input_bytes_per_core(frame) < _SMALL_FOR_WRITING
+    return frame.repartition(_cores(frame), *columns) if is_small else frame.hint("rebalance", *columns)

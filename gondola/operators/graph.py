@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import heapq
+from collections import defaultdict
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.operators.execution import materialize, union_all
+from gondola.operators.joins import lookup
+
+# One task searches the edges of at most 2**BLOCK_BITS nodes at a time.
+BLOCK_BITS = 14
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -46,22 +54,44 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return components
 
 
-def hops_from(starts: DataFrame, edges: DataFrame, hops_per_pass: int = 4) -> DataFrame:
-    """The fewest ``hops`` along directed edges from any start ``node`` to each reachable one."""
-    edges = materialize(edges.distinct())
-    passes = [materialize(starts.select("node", F.lit(0).alias("hops")))]
-    frontier = passes[0]
-    while not frontier.isEmpty():
-        seen = union_all(passes)
-        steps = []
-        for _ in range(hops_per_pass):
-            frontier = (
-                edges.join(frontier.withColumnRenamed("node", "source"), "source")
-                .select(F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"))
-                .distinct()
-            )
-            steps.append(frontier)
-        found = union_all(steps).groupBy("node").agg(F.min("hops").alias("hops"))
-        passes.append(materialize(found.join(seen, "node", "left_anti")))
-        frontier = passes[-1].where(F.col("hops") == hops_per_pass * (len(passes) - 1))
-    return union_all(passes)
+def _block(node: str) -> Column:
+    return F.shiftright(node, BLOCK_BITS).alias("block")
+
+
+def _spread_within_blocks(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``hops`` to every node that the frontier reaches over the edges that start in its own block."""
+
+    def shortest_paths(entries: pa.Table, links: pa.Table) -> pa.Table:
+        targets = defaultdict(list)
+        for source, target in zip(links["source"].to_pylist(), links["target"].to_pylist()):
+            targets[source].append(target)
+        queue, fewest = sorted(zip(entries["hops"].to_pylist(), entries["node"].to_pylist())), {}
+        while queue:
+            hops, node = heapq.heappop(queue)
+            if node not in fewest:
+                fewest[node] = hops
+                for target in targets[node]:
+                    heapq.heappush(queue, (hops + 1, target))
+        via = pa.repeat(entries["block"][0], len(fewest))
+        return pa.table({"node": list(fewest), "hops": pa.array(fewest.values(), pa.int32()), "via": via})
+
+    entries = frontier.select("node", "hops", _block("node"))
+    links = lookup(edges, entries.select("block").distinct(), ["block"], "left_semi")
+    blocks = entries.groupBy("block").cogroup(links.groupBy("block"))
+    return blocks.applyInArrow(shortest_paths, "node bigint, hops int, via bigint")
+
+
+def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The fewest ``hops`` along directed edges from any start ``node`` to each reachable one.
+
+    Nodes with neighbouring ids form blocks of bounded size. A pass follows paths as far as they stay inside
+    a block, so the number of passes depends on how often shortest paths change blocks, not on their length.
+    """
+    edges = materialize(edges.select("source", "target", _block("source")))
+    known = materialize(starts.select("node", F.lit(0).alias("hops"), F.lit(True).alias("is_entry")))
+    while not (frontier := known.where("is_entry")).isEmpty():
+        found = _spread_within_blocks(frontier, edges).withColumn("is_entry", F.col("via") != _block("node"))
+        best = F.min(F.struct("hops", "is_entry")).alias("best")
+        rivals = union_all([known.withColumn("is_entry", F.lit(False)), found])
+        known = materialize(rivals.groupBy("node").agg(best).select("node", "best.*"))
+    return known.drop("is_entry")

@@ -4,19 +4,22 @@ A fixed grid would pair every probe in a city with every place in it. Here, a gr
 places is split, level by level, and each probe descends only into the cells that can still change its
 answer, judged by their bounding boxes. Only the small cells at the end are compared place by place.
 
-Probes and places have double ``latitude`` and ``longitude`` columns. Each distinct probe position is solved
-once, so callers join the answers back by position. Distances are great-circle distances in whole metres.
+Probes and places have double ``latitude`` and ``longitude`` columns. Places may be grouped by some columns,
+``per``. A probe gets an answer for every group, unless it has those columns itself and so names one. Each
+distinct probe is solved once, and callers join the answers back by position. Distances are great-circle
+distances in whole metres.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gondola.functions.geo import point_in_space, surface_distance_m
-from gondola.operators.execution import materialize, union_all
+from gondola.operators.execution import materialize, spread, union_all
 from gondola.operators.graph import connected_components
 from gondola.operators.joins import lookup
 from gondola.operators.ranking import top_per_key
@@ -26,85 +29,98 @@ POSITION = ("latitude", "longitude")
 # A cell with more places of one group than this is split.
 CELL_CAPACITY = 64
 
-_AXES = ("x", "y", "z")
 _SPLITS_PER_AXIS = 4
 _SMALLEST_CELL_M = 0.001
+_PROBE, _PLACE, _LOW, _HIGH = ([f"{role}_{axis}" for axis in "xyz"] for role in ("probe", "place", "low", "high"))
 
-# A rule sees one probe's cells of one group, each with the distances ``near`` and ``far`` of its bounding
-# box. It answers _OPEN to look inside a cell, _WHOLE to take it without looking, or null to skip it.
-_OPEN, _WHOLE = "open", "whole"
-Rule = Callable[[WindowSpec], Column]
+# A rule sees one probe's cells of one group, each with its ``weight`` and the distances ``near`` and ``far`` of
+# its bounding box. It says up to what distance a cell's places are wanted one by one, and whether a cell
+# that has none so close is wanted as a whole.
+Rule = Callable[[WindowSpec], tuple[Column, Column]]
+_NONE_SINGLY = -1
 
 
-def _point() -> dict[str, Column]:
-    return dict(zip(_AXES, point_in_space(*map(F.col, POSITION))))
+def _point(names: Sequence[str]) -> dict[str, Column]:
+    return dict(zip(names, point_in_space(*map(F.col, POSITION))))
 
 
-def _cell_of(point: Sequence[Column], side: float) -> Column:
-    return F.struct(*(F.floor(value / side).alias(axis) for axis, value in zip(_AXES, point)))
+def _cube(point: Sequence[str], side: float, shift: Sequence[float] = (0, 0, 0)) -> str:
+    """SQL for the grid coordinates of a point that is first moved by some fractions of a side."""
+    return ", ".join(f"floor({axis} / {side}D + {step}D)" for axis, step in zip(point, shift))
 
 
-def _covering_cells(probes: DataFrame, side: float) -> DataFrame:
-    """The eight cells around each probe. They cover everything within half a side of it."""
-    steps = (-side / 2, side / 2)
-    x, y, z = map(F.col, _AXES)
-    cells = F.array(*(_cell_of([x + dx, y + dy, z + dz], side) for dx in steps for dy in steps for dz in steps))
-    return probes.select(*POSITION).distinct().withColumns(_point()).withColumn("parent", F.explode(F.array_distinct(cells)))
+def _cell(point: Sequence[str], side: float, shift: Sequence[float] = (0, 0, 0)) -> Column:
+    return F.expr(f"xxhash64({_cube(point, side, shift)})")
 
 
-def _box_distances() -> dict[str, Column]:
-    below, above = ([F.col(f"{end}_{axis}") - F.col(axis) for axis in _AXES] for end in ("low", "high"))
-    return {
-        "near": surface_distance_m(F.greatest(low, -high, F.lit(0.0)) for low, high in zip(below, above)),
-        "far": surface_distance_m(F.greatest(-low, high) for low, high in zip(below, above)),
-    }
+def _cells(places: DataFrame, per: Sequence[str], side: float) -> DataFrame:
+    return places.groupBy("parent", "cell", *per).agg(
+        ((F.count("*") > CELL_CAPACITY) & F.lit(side > _SMALLEST_CELL_M)).alias("is_crowded"),
+        F.sum("weight").alias("weight"),
+        *(F.min(axis).alias(low) for axis, low in zip(_PLACE, _LOW)),
+        *(F.max(axis).alias(high) for axis, high in zip(_PLACE, _HIGH)),
+    )
+
+
+def _visit(frontier: DataFrame, cells: DataFrame, radius_m: int, per: Sequence[str], rule: Rule) -> DataFrame:
+    """Move each probe from its ``parent`` cell to those of its children that the rule wants."""
+    below, above = ([F.col(end) - F.col(axis) for end, axis in zip(ends, _PROBE)] for ends in (_LOW, _HIGH))
+    near = surface_distance_m(F.greatest(low, -high, F.lit(0.0)) for low, high in zip(below, above))
+    far = surface_distance_m(F.greatest(-low, high) for low, high in zip(below, above))
+    wanted_m, is_wanted_whole = rule(Window.partitionBy(*POSITION, *per))
+    key = [name for name in ("parent", *per) if name in frontier.columns]
+    return (
+        lookup(spread(frontier, *POSITION).withColumns(_point(_PROBE)), cells, key)
+        .withColumns({"near": near, "far": far})
+        .where(F.col("near") <= radius_m)
+        .withColumns({"wanted_m": wanted_m, "is_wanted_whole": is_wanted_whole})
+        .withColumn("is_open", F.col("near") <= F.col("wanted_m"))
+        .where(F.col("is_open") | F.col("is_wanted_whole"))
+        .select(*POSITION, *per, "cell", "is_crowded", "is_open", "wanted_m", "weight")
+    )
 
 
 def _descend(probes: DataFrame, places: DataFrame, radius_m: int, per: Sequence[str], rule: Rule) -> DataFrame:
-    """Pair probe positions with what the ``rule`` lets through within the radius.
+    """Pair probe positions with what the ``rule`` wants within the radius.
 
     Places need a ``weight``. A single place comes with its other columns and its ``distance_m``, and a cell
-    that was taken whole comes with only its group and total weight.
+    that is wanted whole comes with only its group and total weight.
     """
-    side = 2.0 * (radius_m + 1)
-    spot = [F.col(f"place_{axis}") for axis in _AXES]
+    # The eight cells around a probe cover everything within half a side of it.
+    side = parent_side = 2.0 * (radius_m + 1)
+    around = F.array_distinct(F.array(*(_cell(_PROBE, side, shift) for shift in product((-0.5, 0.5), repeat=3))))
+    frontier = probes.select(*POSITION, *(name for name in per if name in probes.columns)).distinct()
+    frontier = frontier.withColumns(_point(_PROBE)).withColumn("parent", F.explode(around)).drop(*_PROBE)
+
     details = places.drop(*POSITION).columns
-    places = materialize(places.select(*details, *(value.alias(f"place_{axis}") for axis, value in _point().items())))
-    frontier, parent_side, found = _covering_cells(probes, side), side, []
+    places = places.withColumns(_point(_PLACE)).drop(*POSITION)
+    distance = surface_distance_m(F.col(place) - F.col(probe) for place, probe in zip(_PLACE, _PROBE))
+    found = []
     while True:
-        places = places.withColumns({"parent": _cell_of(spot, parent_side), "cell": _cell_of(spot, side)})
-        cells = materialize(
-            places.groupBy("parent", "cell", *per).agg(
-                ((F.count("*") > CELL_CAPACITY) & F.lit(side > _SMALLEST_CELL_M)).alias("is_crowded"),
-                F.sum("weight").alias("weight"),
-                *(F.min(value).alias(f"low_{axis}") for axis, value in zip(_AXES, spot)),
-                *(F.max(value).alias(f"high_{axis}") for axis, value in zip(_AXES, spot)),
-            )
+        places = materialize(places.withColumns({"parent": _cell(_PLACE, parent_side), "cell": _cell(_PLACE, side)}))
+        cells = _cells(places, per, side)
+        visits = materialize(_visit(frontier, cells, radius_m, per, rule))
+        found.append(
+            visits.where("is_open AND NOT is_crowded")
+            .drop("weight")
+            .withColumns(_point(_PROBE))
+            .join(places, ["cell", *per])
+            .withColumn("distance_m", distance)
+            .where("distance_m <= wanted_m")
+            .select(*POSITION, *details, "distance_m")
         )
-        visits = materialize(
-            frontier.join(cells, "parent" if side == parent_side else ["parent", *per])
-            .withColumns(_box_distances())
-            .where(F.col("near") <= radius_m)
-            .select(*POSITION, *_AXES, "cell", *per, "is_crowded", "weight", rule(Window.partitionBy(*POSITION, *per)).alias("action"))
-            .where(F.col("action").isNotNull())
-        )
-        opened = visits.where(F.col("action") == _OPEN).drop("weight")
-        pairs = opened.where(~F.col("is_crowded")).join(places, ["cell", *per])
-        distance = surface_distance_m(value - F.col(axis) for axis, value in zip(_AXES, spot))
-        found.append(pairs.select(*POSITION, *details, distance.alias("distance_m")).where(F.col("distance_m") <= radius_m))
-        found.append(visits.where(F.col("action") == _WHOLE).select(*POSITION, *per, "weight"))
+        found.append(visits.where("NOT is_open").select(*POSITION, *per, "weight"))
 
-        frontier = opened.where("is_crowded").select(*POSITION, *_AXES, F.col("cell").alias("parent"), *per)
+        frontier = visits.where("is_open AND is_crowded").select(*POSITION, *per, F.col("cell").alias("parent"))
         if frontier.isEmpty():
             return union_all(found)
-        places = materialize(places.join(cells.where("is_crowded"), ["cell", *per], "left_semi"))
+        places = lookup(places, cells.where("is_crowded").select("cell", *per), ["cell", *per], "left_semi")
         parent_side, side = side, side / _SPLITS_PER_AXIS
 
 
-def _may_hold_nearest(peers: WindowSpec, count: int) -> Column:
-    """False for a cell that lies wholly beyond another one with at least ``count`` places."""
-    enough_within = F.min(F.when(F.col("weight") >= count, F.col("far"))).over(peers)
-    return F.coalesce(F.col("near") <= enough_within, F.lit(True))
+def _enough_within(peers: WindowSpec, count: int, radius_m: int) -> Column:
+    """A distance that is sure to hold the ``count`` nearest places: one cell alone has that many within it."""
+    return F.least(F.min(F.when(F.col("weight") >= count, F.col("far"))).over(peers), F.lit(radius_m))
 
 
 def nearest(probes: DataFrame, places: DataFrame, radius_m: int, count: int = 1, per: Sequence[str] = ()) -> DataFrame:
@@ -113,16 +129,21 @@ def nearest(probes: DataFrame, places: DataFrame, radius_m: int, count: int = 1,
     Rows hold the probe's position, the place's other columns, ``distance_m`` and ``place``, from 1. Ties go
     to the lowest ``id``.
     """
-    contenders = top_per_key(places, [*POSITION, *per], ["id"], count).drop("place").withColumn("weight", F.lit(1))
-    found = _descend(probes, contenders, radius_m, per, lambda peers: F.when(_may_hold_nearest(peers, count), _OPEN))
-    return top_per_key(found.drop("weight"), [*POSITION, *per], ["distance_m", "id"], count)
+
+    def rule(peers: WindowSpec) -> tuple[Column, Column]:
+        return _enough_within(peers, count, radius_m), F.lit(False)
+
+    contenders = top_per_key(places, [*POSITION, *per], ["id"], count).drop("place")
+    found = _descend(probes, contenders.withColumn("weight", F.lit(1)), radius_m, per, rule)
+    return top_per_key(found.drop("weight").dropna(subset=["distance_m"]), [*POSITION, *per], ["distance_m", "id"], count)
 
 
 def count_within(probes: DataFrame, places: DataFrame, radius_m: int, per: Sequence[str]) -> DataFrame:
     """For each probe position and group with any places within the radius: ``places`` and ``nearest_m``."""
 
-    def rule(peers: WindowSpec) -> Column:
-        return F.when(_may_hold_nearest(peers, 1) | (F.col("far") > radius_m), _OPEN).otherwise(_WHOLE)
+    def rule(peers: WindowSpec) -> tuple[Column, Column]:
+        only_counts = (F.col("far") <= radius_m) & (F.col("near") > _enough_within(peers, 1, radius_m))
+        return F.when(only_counts, _NONE_SINGLY).otherwise(radius_m), only_counts
 
     spots = places.groupBy(*POSITION, *per).agg(F.count("*").alias("weight"))
     return (
@@ -138,14 +159,15 @@ def clusters(places: DataFrame, radius_m: int) -> DataFrame:
     Places in one cube whose diagonal is the radius are connected without being compared. Between two such
     cubes, one link is enough.
     """
-    cubed = places.withColumn("cube", _cell_of(list(_point().values()), (radius_m + 0.25) / 3**0.5))
-    nodes = materialize(lookup(cubed, cubed.groupBy("cube").agg(F.min("id").alias("node")), ["cube"]).drop("cube"))
-    spots = nodes.select(*POSITION, "node").distinct()
 
-    def rule(peers: WindowSpec) -> Column:
+    def rule(peers: WindowSpec) -> tuple[Column, Column]:
         is_inside = F.col("far") <= radius_m
-        return F.when(is_inside, _WHOLE).when(~F.max(is_inside).over(peers), _OPEN)
+        return F.when(F.max(is_inside).over(peers), _NONE_SINGLY).otherwise(radius_m), is_inside
 
-    targets = spots.select(*POSITION, F.col("node").alias("target"), F.lit(1).alias("weight"))
+    cube = F.expr(f"array({_cube(_PLACE, (radius_m + 0.25) / 3**0.5)})")
+    cubed = places.withColumns(_point(_PLACE)).withColumn("cube", cube).drop(*_PLACE)
+    nodes = materialize(lookup(cubed, cubed.groupBy("cube").agg(F.min("id").alias("node")), ["cube"]).drop("cube"))
+    spots = nodes.select(*POSITION, F.col("node").alias("source")).distinct()
+    targets = spots.withColumnRenamed("source", "target").withColumn("weight", F.lit(1))
     links = _descend(spots, targets, radius_m, ["target"], rule).join(spots, list(POSITION))
-    return connected_components(nodes, links.select(F.col("node").alias("source"), "target")).drop("node")
+    return connected_components(nodes, links).drop("node")

@@ -24,7 +24,7 @@ def bands_needed(threshold: float, miss_rate: float) -> int:
     return 1 if shared_band >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-shared_band))
 
 
-def _buckets(tokens: Column, bands: int) -> Column:
+def _buckets(hashed_tokens: Column, bands: int) -> Column:
     """One bucket per band for a non-empty set: a hash of that band's minimum hashes."""
     random = np.random.default_rng(0)
     factors, weights = random.integers(0, 2**64, (2, bands, HASHES_PER_BAND), dtype=np.uint64) | np.uint64(1)
@@ -39,13 +39,13 @@ def _buckets(tokens: Column, bands: int) -> Column:
                 buckets[:, band] += np.minimum.reduceat(hashes * factor, starts) * weight
         return pa.ListArray.from_arrays(np.arange(len(sets) + 1) * bands, buckets.view(np.int64).ravel())
 
-    return band_buckets(F.transform(tokens, lambda token: F.xxhash64(token)))
+    return band_buckets(hashed_tokens)
 
 
 def _candidates(members: DataFrame) -> DataFrame:
     """The distinct pairs of ids that share a bucket. A crowded bucket is salted into parts."""
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    sized = lookup(members, shared, ["bucket"]).withColumn("parts", F.ceil(F.col("count") / MEMBERS_PER_PART))
+    sized = materialize(lookup(members, shared, ["bucket"])).withColumn("parts", F.ceil(F.col("count") / MEMBERS_PER_PART))
     in_one_part = sized.select("bucket", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.col("id").alias("id_a"))
     in_all_parts = sized.select("bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("id").alias("id_b"))
     pairs = in_one_part.join(in_all_parts, ["bucket", "part"]).where(F.col("id_a") < F.col("id_b"))
@@ -55,17 +55,14 @@ def _candidates(members: DataFrame) -> DataFrame:
 def similar_pairs(sets: DataFrame, threshold: float, miss_rate: float = 0.002) -> DataFrame:
     """Pairs of rows, each with a ``key`` and distinct ``tokens``, of at least this Jaccard ``similarity``.
 
-    Every pair returned has been checked exactly. One right at the threshold is missed with probability
+    Every pair returned has been checked on its whole sets. One right at the threshold is missed with probability
     ``miss_rate``, and more similar ones far more rarely.
     """
     # Numbering is safe here although it depends on row order, because the result is stored at once.
     sets = materialize(
-        sets.select(
-            F.monotonically_increasing_id().alias("id"),
-            "key",
-            "tokens",
-            _buckets(F.col("tokens"), bands_needed(threshold, miss_rate)).alias("buckets"),
-        )
+        sets.select("key", F.transform("tokens", lambda token: F.xxhash64(token)).alias("tokens"))
+        .withColumn("id", F.monotonically_increasing_id())
+        .withColumn("buckets", _buckets(F.col("tokens"), bands_needed(threshold, miss_rate)))
     )
     pairs = _candidates(sets.select("id", F.explode("buckets").alias("bucket")))
     for side in "ab":

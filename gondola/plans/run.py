@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gondola.operators import merge
 from gondola.operators.execution import cached, union_all
 from gondola.operators.joins import lookup
-from gondola.operators.snapshots import snapshots_of
+from gondola.operators.snapshots import dates_of, snapshots_of
 from gondola.sources.tables import DatedTable
 from gondola.sources.warehouse import Warehouse
 
@@ -78,22 +78,21 @@ def reload_snapshots(
 
     When a run is repeated, numbering starts where it did the first time, so the table comes out the same.
     """
-    table.recover()
-    stored, now = table.read(), F.lit(run.time)
-    in_scope = scope.select(chain, "extracted_date", now.alias("created_at"), F.lit(True).alias("is_own")).distinct()
-    spans = stored.groupBy(chain, "extracted_date", "created_at").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    first_id = (
-        spans.join(in_scope, [chain, "extracted_date", "created_at"], "left")
-        .agg(
-            F.greatest(
-                merge.lane_start(F.min(F.when(F.col("is_own"), F.col("low")))),
-                merge.lane_after(F.max(F.when(F.col("is_own").isNull(), F.col("high")))),
-            )
-        )
-        .scalar()
-    )
-    numbered = merge.with_new_ids(rows, first_id, identity).withColumns({"created_at": now, "updated_at": now})
-    table.replace_snapshots(scope, numbered, chain)
+    now = F.lit(run.time)
+    snapshots = snapshots_of(scope, chain).withColumn("in_scope", F.lit(True))
+    dates = dates_of(snapshots)
+
+    def change(stored: DataFrame) -> DataFrame:
+        stored = lookup(stored, snapshots, [chain, "extracted_date"], "left").fillna(False, ["in_scope"])
+        is_own = F.col("in_scope") & (F.col("created_at") == now)
+        last_elsewhere = F.lit(table.max_id(set(table.dates()).difference(dates)))
+        last_foreign = F.greatest(F.max(F.when(~is_own, F.col("id"))), last_elsewhere)
+        first_own = F.min(F.when(is_own, F.col("id")))
+        first_id = stored.agg(F.greatest(merge.lane_start(first_own), merge.lane_after(last_foreign))).scalar()
+        new = merge.with_new_ids(rows, first_id, identity).withColumns({"created_at": now, "updated_at": now})
+        return union_all([stored.where(~F.col("in_scope")), new])
+
+    table.update(dates, change)
 
 
 def upsert(
@@ -116,7 +115,7 @@ def upsert(
 
         def change(stored: DataFrame) -> DataFrame:
             kept = merge.apply_updates(stored, stamped, key, [*columns, update_time], unless_null)
-            first_id = table.read().agg(merge.lane_after(F.max("id"))).scalar()
+            first_id = merge.lane_after(F.lit(table.max_id()).cast("long"))
             new = merge.with_new_ids(merge.unmatched(stamped, stored, key), first_id, key)
             return union_all([kept, new.withColumns({"created_at": now, "is_active": F.lit(True)})])
 

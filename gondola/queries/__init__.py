@@ -6,8 +6,24 @@ query that loads or updates tables does so in a new warehouse inside the shared
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
 from importlib import resources
 
+from pyspark.sql import DataFrame, SparkSession
+
+from gondola.queries import catalog, loads, models, pages, search, stores, streams
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: function
+        for module in (loads, pages, search, catalog, stores, streams, models)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def sql_statements() -> dict[str, str]:
     """DuckDB statements that compute the same results as the queries they are named after."""

@@ -63,22 +63,26 @@ class Searchable:
         is_first_meeting = F.col("anchor") == F.array_intersect("anchors", _anchors_held())[0]
         return (
             entries.join(self._probes(terms), ["anchor", "shard"])
-            .where(((F.size("anchors") == 1) | is_first_meeting) & scoring.is_match(readings, postings))
+            .where(scoring.is_match(readings, postings) & ((F.size("anchors") == 1) | is_first_meeting))
             .withColumn("rank", scoring.rank(readings, postings))
             .drop("anchor", "anchors", "shard", "readings", "postings")
         )
 
     def _probes(self, terms: DataFrame) -> DataFrame:
-        """A copy of each term for each of its anchors and each shard that holds it."""
+        """A copy of each term for each of its anchors and each shard that holds it.
+
+        A branch that requires a lexeme which no product holds gets no anchor.
+        """
         clauses = materialize(clause_rows(terms, self.tokenize))
         rarity = self.anchor_counts.groupBy("anchor").agg(F.sum("count").alias("holders"))
         options = clauses.withColumn("anchor", F.when(F.col("negated"), _ANYTHING).otherwise(F.col("lexeme")))
         anchors = (
             lookup(options, rarity, ["anchor"], "left")
             .groupBy(*BRANCH)
-            .agg(F.min(F.struct(F.coalesce("holders", F.lit(0)), "anchor"))["anchor"].alias("anchor"))
+            .agg(F.min(F.struct("holders", "anchor")).alias("rarest"))
+            .where(F.col("rarest.holders").isNotNull())
             .groupBy("term")
-            .agg(F.collect_set("anchor").alias("anchors"))
+            .agg(F.collect_set("rarest.anchor").alias("anchors"))
         )
         probes = nested_queries(clauses).join(anchors, "term").withColumn("anchor", F.explode("anchors"))
         return materialize(probes.join(self.anchor_counts.drop("count"), "anchor"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -15,9 +15,11 @@ from gondola.operators.joins import lookup
 from gondola.operators.ranking import without_copies
 from gondola.operators.snapshots import dates_of, snapshots_of
 from gondola.schemas import DATE, SNAPSHOT_KEY, TEXT, layout
+from gondola.session import overridden
 from gondola.sources.files import Folder
 
 _PENDING, _READY, _APPLIED = "_pending", "_READY", "_APPLIED"
+_AGGREGATE_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 def _write(rows: DataFrame, root: Folder, partitions: Sequence[str], sort_by: Sequence[str], mode: str) -> None:
@@ -30,14 +32,18 @@ def _write(rows: DataFrame, root: Folder, partitions: Sequence[str], sort_by: Se
     )
 
 
+def _write_no_rows(folder: Folder, columns: DataFrame) -> None:
+    columns.limit(0).write.parquet(folder.path, mode="overwrite")
+
+
 @contextmanager
-def _emptying_unwritten(folders: Iterable[Folder], no_rows: DataFrame) -> Iterator[None]:
+def _emptying_unwritten(folders: Iterable[Folder], columns: DataFrame) -> Iterator[None]:
     """Empty those existing ``folders`` that the block did not overwrite. Every write names its files anew."""
     before = [(folder, folder.names()) for folder in folders]
     yield
     for folder, names in before:
         if names and folder.names() == names:
-            no_rows.write.parquet(folder.path, mode="overwrite")
+            _write_no_rows(folder, columns)
 
 
 class DatedTable:
@@ -69,6 +75,11 @@ class DatedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
+    def max_id(self, dates: Iterable[date] | None = None) -> int | None:
+        """The greatest ``id`` of all rows or of some dates. It comes from the files' footers, not their rows."""
+        with overridden(self.spark, _AGGREGATE_FROM_FOOTERS):
+            return self.read(dates).agg(F.max("id")).first()[0]
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones. Unlike the other writes, this is not repeatable."""
         _write(self._conformed(rows), self.folder, [self.date_column], self.sort_by, "append")
@@ -89,9 +100,14 @@ class DatedTable:
 
         This is for rows that can be computed again without the table. Otherwise use :meth:`update`.
         """
-        no_rows = empty_frame(self.spark, self.schema).drop(self.date_column)
-        with _emptying_unwritten(map(self._folder_of, dates), no_rows):
-            _write(self._conformed(rows), self.folder, [self.date_column], self.sort_by, "overwrite")
+        rows = self._conformed(rows)
+        with _emptying_unwritten(map(self._folder_of, dates), rows.drop(self.date_column)):
+            _write(rows, self.folder, [self.date_column], self.sort_by, "overwrite")
+
+    def clear(self, dates: Iterable[date]) -> None:
+        """Leave the dates without rows."""
+        for day in dates:
+            _write_no_rows(self._folder_of(day), self.read([]).drop(self.date_column))
 
     def update(self, scope: DataFrame | Iterable[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows of the dates in ``scope`` by ``change(those rows)``.
@@ -183,5 +199,5 @@ class RawTable:
         landed = rows.select(*SNAPSHOT_KEY, *(F.col(name).cast("string") for name in self.columns), chain)
         earlier = scope.select("extracted_date", chain).distinct().collect() if self.folder.exists() else []
         folders = [self.folder / f"extracted_date={day}/chain={name}" for day, name in earlier]
-        with _emptying_unwritten(folders, empty_frame(self.spark, self.schema).drop(*self.FOLDERS)):
+        with _emptying_unwritten(folders, landed.drop(*self.FOLDERS)):
             _write(landed, self.folder, self.FOLDERS, (), "overwrite")

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.analytics.history import price_drops
 from gondola.feeds import cleaning
 from gondola.functions.prices import is_offer
+from gondola.operators.execution import union_all
 from gondola.operators.joins import lookup
+from gondola.operators.ranking import first_per_key
+from gondola.operators.snapshots import dates_of
 from gondola.schemas import BIGINT, DATE, PRICE, PRODUCT_KEY, RAW_PRODUCTS, TEXT, extended, layout
 from gondola.sources.warehouse import Warehouse
 from gondola.streaming.runner import StreamingJob
@@ -63,20 +68,35 @@ class PriceDropJob(StreamingJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.prices = self.table("prices", _PRICES)
+        self.openings = self.table("openings", extended(_PRICES, day=DATE), "day")
         self.alerts = self.table("alerts", _ALERTS)
 
+    def _opening_prices(self, day: date) -> DataFrame:
+        """Each product's last offer before the day, so that a batch need not search the whole history.
+
+        They are rolled forward from an earlier day's. Those of later days are outdated by now and emptied.
+        """
+        stored = dates_of(self.openings.read(), "day")
+        self.openings.clear(later for later in stored if later > day)
+        start = max((earlier for earlier in stored if earlier <= day), default=date.min)
+        between = [earlier for earlier in self.prices.dates() if start <= earlier < day]
+        if between:
+            known = union_all([self.openings.read([start]), self.prices.read(between)])
+            last = first_per_key(known, PRODUCT_KEY, [F.desc("extracted_date"), F.desc("id")])
+            self.openings.overwrite(last.withColumn("day", F.lit(day)))
+        return self.openings.read([day]).drop("day")
+
     def apply(self, batch: DataFrame) -> None:
         offers = batch.where(is_offer())
         arrived = self.prices.add_unseen(offers, "id")
         if not arrived:
             return
+        days = [day for day in self.prices.dates() if day >= arrived[0]]
         touched = offers.select(*PRODUCT_KEY).distinct()
-        drops = price_drops(lookup(self.prices.read(), touched, PRODUCT_KEY, "left_semi"))
+        history = self._opening_prices(arrived[0]).unionByName(self.prices.read(days))
+        drops = price_drops(lookup(history, touched, PRODUCT_KEY, "left_semi"))
         current = drops.where(F.col("extracted_date") >= arrived[0])
-        self.alerts.update(
-            [day for day in self.prices.dates() if day >= arrived[0]],
-            lambda stored: lookup(stored, touched, PRODUCT_KEY, "left_anti").unionByName(current),
-        )
+        self.alerts.update(days, lambda stored: lookup(stored, touched, PRODUCT_KEY, "left_anti").unionByName(current))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

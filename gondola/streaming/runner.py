@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from gondola.operators.execution import clustered
 from gondola.sources.files import Folder
 from gondola.sources.tables import DatedTable
 from gondola.sources.warehouse import Warehouse
@@ -69,7 +68,7 @@ def replay(job: StreamingJob, rows: DataFrame, delivery: Column) -> DataFrame:
     """
     spark = rows.sparkSession
     waiting, inbox = Folder(spark, job.path("waiting")), Folder(spark, job.path("inbox"))
-    clustered(rows.withColumn("delivery", delivery), "delivery").write.parquet(waiting.path, partitionBy="delivery")
+    rows.withColumn("delivery", delivery).write.parquet(waiting.path, partitionBy="delivery")
     inbox.create()
     for name in _deliveries(waiting.names()):
         (waiting / name).move_to(inbox / name)

@@ -1,26 +1,25 @@
 """Load input tables outside Spark, and compare results regardless of row order."""
 
-import inspect
 import math
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 
-from gondola.queries import catalog, loads, models, pages, search, sql_statements, stores, streams
+from gondola.queries import all_queries, sql_statements
 from gondola.sources.datasets import INPUT_SCHEMAS
 from tests import plain
 
-QUERIES = {
-    name: function
-    for module in (catalog, loads, models, pages, search, stores, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = all_queries()
 SQL = sql_statements()
 EXACT_QUERIES = sorted({*SQL, *plain.EXPECTED})
 
 
+class Stopped(Exception):
+    """A made-up stop in the middle of a job."""
+
+
 @cache
 def tables_in(data_dir):
     return {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in INPUT_SCHEMAS}
@@ -37,9 +36,22 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def files_below(folder):
+    return {str(file): file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
+
+
+def expected_rows(name, data_dir):
+    return run_sql(SQL[name], data_dir) if name in SQL else list(plain.EXPECTED[name](tables_in(data_dir)))
+
+
 def _in_order(rows):
     def place(row):
-        return [(value is None, round(value, 5) if isinstance(value, float) else value) for _, value in sorted(row.items())]
+        exact = [(value is None, value) for _, value in sorted(row.items())]
+        return [(is_null, round(value, 5) if isinstance(value, float) else value) for is_null, value in exact], exact
 
     return sorted(rows, key=place)
 
@@ -59,12 +71,8 @@ def assert_same_rows(actual, expected):
 def assert_query_is_exact(spark, name, data_dir):
     """Compare a query with its SQL statement or its plain version. New ids only have to be distinct and unused."""
     actual = rows_of(QUERIES[name](spark, data_dir))
-    if name in SQL:
-        assert_same_rows(actual, run_sql(SQL[name], data_dir))
-        return
-    tables, expected = tables_in(data_dir), plain.EXPECTED[name]
-    if expected in plain.loads.NUMBERED_FROM:
-        used = {row["id"] for row in tables[plain.loads.NUMBERED_FROM[expected]]}
+    if table := plain.loads.NUMBERED_FROM.get(plain.EXPECTED.get(name)):
+        used = {row["id"] for row in tables_in(data_dir)[table]}
         assert len({row["id"] for row in actual} - {None}) == len(actual)
         actual = [row if row["id"] in used else row | {"id": None} for row in actual]
-    assert_same_rows(actual, expected(tables))
+    assert_same_rows(actual, expected_rows(name, data_dir))

@@ -45,21 +45,3 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def run(warehouse):
     return Run(warehouse, RUN_TIME)
-
-
-@pytest.fixture
-def settings(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def change(values):
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)

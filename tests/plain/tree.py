@@ -42,21 +42,29 @@ class _Builder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.root = self.at = Node("root", [], None)
+        self.pending = ""
+
+    def end_text(self):
+        if self.pending:
+            self.at.children.append(self.pending)
+        self.pending = ""
 
     def handle_starttag(self, tag, attrs):
+        self.end_text()
         node = Node(tag, attrs, self.at)
         self.at.children.append(node)
         if tag not in ("img", "br", "meta", "link", "input", "hr"):
             self.at = node
 
     def handle_endtag(self, tag):
+        self.end_text()
         self.at = next((node.parent for node in [self.at, *self.at.ancestors()] if node.tag == tag), self.at)
 
     def handle_data(self, data):
-        children = self.at.children
-        children.append(children.pop() + data if children and isinstance(children[-1], str) else data)
+        self.pending += data
 
     def handle_comment(self, data):
+        self.end_text()
         self.at.children.append(None)
 
 
@@ -64,4 +72,5 @@ def parse(markup):
     builder = _Builder()
     builder.feed(markup or "")
     builder.close()
+    builder.end_text()
     return builder.root

@@ -92,7 +92,8 @@ def _median_prices(histogram: DataFrame, key: Sequence[str]) -> DataFrame:
     group = Window.partitionBy(*key)
     through, total = F.col("through"), F.col("total")
     return (
-        histogram.withColumns({"through": F.sum("count").over(group.orderBy("price")), "total": F.sum("count").over(group)})
+        histogram.withColumn("through", F.sum("count").over(group.orderBy("price")))
+        .withColumn("total", F.sum("count").over(group))
         .where((2 * through >= total) & (2 * (through - F.col("count")) <= total))
         .groupBy(*key)
         .agg(F.avg("price").cast("decimal(11,3)").alias("median_price"))

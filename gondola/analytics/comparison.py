@@ -43,7 +43,8 @@ def price_gaps(products: DataFrame) -> DataFrame:
     before the next shuffle.
     """
     lowest = _lowest_prices(_keyed_offers(products))
-    a, b = (lowest.withColumnsRenamed({"supermarket": f"supermarket_{side}", "price": f"price_{side}"}) for side in "ab")
+    a = lowest.withColumnsRenamed({"supermarket": "supermarket_a", "price": "price_a"})
+    b = lowest.withColumnsRenamed({"supermarket": "supermarket_b", "price": "price_b"})
     price_a, price_b = F.col("price_a"), F.col("price_b")
     pair = ["supermarket_a", "supermarket_b"]
     return (

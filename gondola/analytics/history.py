@@ -83,7 +83,8 @@ def arrivals(rows: DataFrame, identity: Sequence[str], *totals: Column) -> DataF
     been listed without a break. This takes one pass over the history and no self-join.
     """
     timeline = Window.partitionBy(*identity).orderBy("extracted_date", "id")
-    earlier = Window.partitionBy("supermarket").orderBy(F.unix_date("extracted_date")).rangeBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("supermarket").orderBy(F.unix_date("extracted_date"))
+    earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
     return (
         rows.withColumn("last_seen", F.lag("extracted_date").over(timeline))
         .groupBy(*SNAPSHOT_KEY, "last_seen")

@@ -24,11 +24,12 @@ def identity_groups(products: DataFrame) -> DataFrame:
     )
     keyed = addresses.groupBy(*PRODUCT_KEY, "key").agg(F.min("id").alias("id"))
     key_nodes = addresses.where(is_filled("key")).groupBy("key").agg(F.min("id").alias("node"))
-    nodes = materialize(lookup(keyed, key_nodes, ["key"], "left").select(*PRODUCT_KEY, F.coalesce("node", "id").alias("node")))
+    noded = lookup(keyed, key_nodes, ["key"], "left")
+    nodes = materialize(noded.select(*PRODUCT_KEY, F.coalesce("node", "id").alias("node")))
 
     address = ["supermarket", "url"]
-    visitors = addresses.where(is_filled("url")).join(nodes, list(PRODUCT_KEY)).select(*address, F.col("node").alias("source"))
-    edges = lookup(visitors, visitors.groupBy(*address).agg(F.min("source").alias("target")), address)
+    holders = addresses.where(is_filled("url")).join(nodes, list(PRODUCT_KEY)).withColumnRenamed("node", "source")
+    edges = lookup(holders, holders.groupBy(*address).agg(F.min("source").alias("target")), address)
 
     members = materialize(connected_components(nodes, edges))
     totals = members.groupBy("component").agg(

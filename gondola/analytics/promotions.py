@@ -36,7 +36,7 @@ def episodes(products: DataFrame, lookback_days: int = 30) -> DataFrame:
     claim, promo_price, prior_low = F.col("claimed_pct"), F.col("promo_price"), F.col("prior_low")
     return (
         products.where(prices.is_offer())
-        .select("id", *PRODUCT_KEY, "extracted_date", "price", prices.claimed_percent("discount_value").alias("claimed_pct"))
+        .withColumn("claimed_pct", prices.claimed_percent("discount_value"))
         .withColumn("starts_run", ~claim.eqNullSafe(F.lag(claim).over(product_timeline())))
         .withColumns({"run": run_number(F.col("starts_run")), "prior_low": F.min("price").over(before)})
         .where(claim.isNotNull())

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.analytics.history import arrivals, is_carried_over, rows_where, snapshot_timeline
+from gondola.operators.execution import union_all
 from gondola.operators.joins import lookup
 from gondola.operators.snapshots import dates_of, last_date
 from gondola.schemas import LISTING_KEY, MAX_CODE_LENGTH, OFFER_FIELDS, PRODUCT_KEY, SNAPSHOT_KEY
@@ -48,6 +49,18 @@ def constraint_violations(raw_stores: DataFrame, raw_products: DataFrame) -> Dat
     return stores.unionByName(products)
 
 
+def refusals(checked: Mapping[str, DataFrame]) -> DataFrame:
+    """Per load step and snapshot, how many records each ``reason`` refuses, and their share of all its records."""
+    steps = [rows.select(F.lit(step).alias("step"), *SNAPSHOT_KEY, "reason") for step, rows in checked.items()]
+    return (
+        union_all(steps)
+        .groupBy("step", *SNAPSHOT_KEY, "reason")
+        .agg(F.count("*").alias("refused"))
+        .withColumn("share", F.col("refused") / F.sum("refused").over(Window.partitionBy("step", *SNAPSHOT_KEY)))
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def drift(staging: DataFrame, production: DataFrame) -> DataFrame:
     """Per staged snapshot, how many products a promotion would add, change or leave as they are."""
     offer = F.struct(*OFFER_FIELDS)

@@ -57,7 +57,8 @@ def _shortlists(asked: DataFrame, offers: DataFrame, stores: DataFrame, radius_m
     """
     areas = asked.select("term", "area", "area.*").distinct()
     around = proximity.nearest(areas, stores, radius_m + _AREA_RADIUS_M, per=["supermarket"])
-    around = around.select(*POSITION, "supermarket", (F.col("distance_m") <= radius_m - _AREA_RADIUS_M).alias("is_sure"))
+    is_sure = F.col("distance_m") <= radius_m - _AREA_RADIUS_M
+    around = around.select(*POSITION, "supermarket", is_sure.alias("is_sure"))
     cheaper = Window.partitionBy("term", "area").orderBy("price", "id").rowsBetween(Window.unboundedPreceding, -1)
     return (
         lookup(lookup(areas, around, POSITION), offers, ["term", "supermarket"])
@@ -67,7 +68,9 @@ def _shortlists(asked: DataFrame, offers: DataFrame, stores: DataFrame, radius_m
     )
 
 
-def cheapest_nearby_offers(searches: DataFrame, products: DataFrame, stores: DataFrame, radius_m: int = 5_000) -> DataFrame:
+def cheapest_nearby_offers(
+    searches: DataFrame, products: DataFrame, stores: DataFrame, radius_m: int = 5_000
+) -> DataFrame:
     """For each search with a position, the cheapest match among the supermarkets with a store in reach.
 
     Searches in one small area share a shortlist, so exact distances are needed only to a supermarket or two
@@ -75,7 +78,7 @@ def cheapest_nearby_offers(searches: DataFrame, products: DataFrame, stores: Dat
     """
     area = F.struct(*(F.round(axis, _AREA_DECIMALS).alias(axis) for axis in POSITION)).alias("area")
     asked = located(searches).select("query_id", "term", *POSITION, area).dropna()
-    current = current_stores(stores)
+    current = materialize(current_stores(stores))
     shortlists = _shortlists(asked, cheapest_offers(asked, products), current, radius_m)
     options = materialize(lookup(asked.distinct(), shortlists, ["term", "area"]))
     in_reach = proximity.nearest(options, current, radius_m, per=["supermarket"]).drop("id", "place")

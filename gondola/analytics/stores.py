@@ -33,7 +33,9 @@ def current_stores(stores: DataFrame) -> DataFrame:
 def changes(stores: DataFrame) -> DataFrame:
     """The stores that opened, closed or changed from one snapshot of their supermarket to the next."""
     timeline = Window.partitionBy("name", "store_id").orderBy("extracted_date", "id")
-    differences = {flag: F.struct(*names) != F.lag(F.struct(*names)).over(timeline) for flag, names in CHANGE_FLAGS.items()}
+    differences = {
+        flag: F.struct(*names) != F.lag(F.struct(*names)).over(timeline) for flag, names in CHANGE_FLAGS.items()
+    }
     compared = with_calendar(stores, chain="name").withColumns(
         {
             "was_listed": F.lag("extracted_date").over(timeline).eqNullSafe(F.col("previous_date")),

@@ -23,6 +23,9 @@ CRAWL = (*SNAPSHOT_KEY, "base_url")
 CATEGORY = (*CRAWL, "cgid")
 _REQUEST = (*CRAWL, "full_url")
 
+# What the addresses of home and category pages, and of grid pages, look like.
+_FOLDERS, _GRIDS = "%/", "%/grid?cgid=%"
+
 
 class Replay(NamedTuple):
     """The raw products that the crawls reached, and the requests that have no page yet."""
@@ -35,21 +38,21 @@ def _newest(pages: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return first_per_key(pages, key, newest_first()).select(*key, or_empty("body").alias("body"))
 
 
-def _responses(fetch_log: DataFrame, address_pattern: str) -> DataFrame:
-    """Each crawl's newest page per address, for the addresses that look like the pattern."""
-    return _newest(keyed(fetch_log.where(succeeded())).where(F.col("full_url").like(address_pattern)), _REQUEST)
-
+def _responses(fetch_log: DataFrame, level: str) -> DataFrame:
+    """Each crawl's newest page per address, for the addresses that can belong to one level."""
+    return _newest(keyed(fetch_log.where(succeeded())).where(F.col("full_url").like(level)), _REQUEST)
 
-def _grid_responses(fetch_log: DataFrame) -> DataFrame:
-    return _responses(fetch_log, "%/grid?cgid=%")
 
+def _with_pages(requests: DataFrame, level: str, fetch_log: DataFrame, cache: DataFrame) -> DataFrame:
+    """Add each request's ``body``, from the cache if possible, and whether it is ``missing``.
 
-def _with_pages(requests: DataFrame, responses: DataFrame, cache: DataFrame) -> DataFrame:
-    """Add each request's ``body``, from the cache if possible, and whether it is ``missing``."""
+    Cache entries whose address rules them out for this level stay out of the shuffle.
+    """
+    may_answer = F.col("url").like(level) | (F.col("cache_key") != urls.cache_key("url"))
     return (
         requests.withColumn("cache_key", urls.cache_key("full_url"))
-        .join(usable_pages(cache), "cache_key", "left")
-        .join(responses, list(_REQUEST), "left")
+        .join(usable_pages(cache.where(may_answer)), "cache_key", "left")
+        .join(_responses(fetch_log, level), list(_REQUEST), "left")
         .withColumn("body", F.coalesce("html", "body"))
         .withColumn("missing", F.col("body").isNull())
         .drop("html")
@@ -81,16 +84,15 @@ def replay(fetch_log: DataFrame, cache: DataFrame, min_price: float = tile_pages
     Each level's pages are parsed once and kept without their markup. Fetches that a crawl would never ask
     for are ignored.
     """
-    folders = _responses(fetch_log, "%/")
     home_requests = fetch_log.select(*CRAWL).distinct().withColumn("full_url", F.format_string("%s/", "base_url"))
-    homes = _with_pages(home_requests, folders, cache)
+    homes = _with_pages(home_requests, _FOLDERS, fetch_log, cache)
 
     slugs = tile_pages.category_slugs(homes.select(*CRAWL, "body")).withColumnRenamed("slug", "cgid")
     category_requests = slugs.withColumn("full_url", F.format_string("%s/%s/", "base_url", "cgid"))
-    categories = materialize(tile_pages.result_totals(_with_pages(category_requests, folders, cache)))
+    categories = materialize(tile_pages.result_totals(_with_pages(category_requests, _FOLDERS, fetch_log, cache)))
 
     grid_requests = tile_pages.grid_requests(categories.select(*CATEGORY, "total"), min_price)
-    grid_pages = spread(_with_pages(grid_requests, _grid_responses(fetch_log), cache))
+    grid_pages = spread(_with_pages(grid_requests, _GRIDS, fetch_log, cache))
     grids = materialize(grid_pages.withColumn("tiles", tile_pages.page_tiles("body")).drop("body"))
 
     return Replay(
@@ -102,7 +104,7 @@ def replay(fetch_log: DataFrame, cache: DataFrame, min_price: float = tile_pages
 def coverage(fetch_log: DataFrame) -> DataFrame:
     """Each category's announced size beside the grid pages and tiles that its crawl really fetched."""
     totals = materialize(category_totals(fetch_log))
-    fetched = spread(_grid_responses(fetch_log)).select(*_REQUEST, tile_pages.tile_count("body").alias("tiles"))
+    fetched = spread(_responses(fetch_log, _GRIDS)).select(*_REQUEST, tile_pages.tile_count("body").alias("tiles"))
     tiles = F.col("tiles")
     counts = {
         "planned_pages": F.count("*"),

@@ -17,7 +17,9 @@ from html.entities import html5
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
-_HIDDEN = "|".join(rf"{name}(?=[\s/>]){_TAG_REST}(?<!/)>.*?(?:</{name}(?=[\s/>])[^>]*>|\Z)" for name in ("script", "style"))
+_HIDDEN = "|".join(
+    rf"{name}(?=[\s/>]){_TAG_REST}(?<!/)>.*?(?:</{name}(?=[\s/>])[^>]*>|\Z)" for name in ("script", "style")
+)
 # Only complete tags are captured. Comments, scripts, declarations and a tag that is cut off leave a None.
 _MARKUP = re.compile(
     rf"<(?:!--.*?(?:--!?>|\Z)|!\[CDATA\[.*?\]\]>|{_HIDDEN}|(/?[a-z]{_TAG_REST})>|/?[a-z].*|[!?/][^>]*>?)",
@@ -78,7 +80,8 @@ class Document:
             if not source:
                 nodes.extend([None] if source is None else [])
                 continue
-            name, _, marks, has_content = tag = known_tags.get(source) or known_tags.setdefault(source, _read_tag(source))
+            tag = known_tags.get(source) or known_tags.setdefault(source, _read_tag(source))
+            name, _, marks, has_content = tag
             if name[0] != "/":
                 element = len(nodes)
                 nodes.append(tag)

@@ -56,7 +56,8 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def median_of_sorted(prices: Column) -> Column:
     """The exact median of a sorted array of prices, null if it is empty."""
     count = F.size(prices)
-    return ((F.get(prices, F.shiftright(count - 1, 1)) + F.get(prices, F.shiftright(count, 1))) / 2).cast("decimal(11,3)")
+    lower, upper = F.get(prices, F.shiftright(count - 1, 1)), F.get(prices, F.shiftright(count, 1))
+    return ((lower + upper) / 2).cast("decimal(11,3)")
 
 
 def _convert(unit: Column, units: Mapping[str, tuple[str, int]]) -> tuple[Column, Column]:

@@ -61,5 +61,6 @@ def classify_names(raw_products: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     predicted = predict(model, names)
     is_right = (F.col("predicted") == F.col("label")).cast("double")
-    save_quality(warehouse, MODEL, predicted.where("held_out").agg(F.count("*").alias("rows"), F.avg(is_right).alias("accuracy")))
+    quality = predicted.where("held_out").agg(F.count("*").alias("rows"), F.avg(is_right).alias("accuracy"))
+    save_quality(warehouse, MODEL, quality)
     return predicted

@@ -51,7 +51,8 @@ def with_features(pairs: DataFrame) -> DataFrame:
     odd_words = F.array(_unexplained(left["words"], right["words"]), _unexplained(right["words"], left["words"]))
     fewest, most = F.array_min("odd_words"), F.array_max("odd_words")
     sizes_differ = F.coalesce(left["size"] != right["size"], F.lit(False))
-    overlap = F.try_divide(*(F.size(both(left["trigrams"], right["trigrams"])) for both in (F.array_intersect, F.array_union)))
+    pieces = left["trigrams"], right["trigrams"]
+    overlap = F.try_divide(F.size(F.array_intersect(*pieces)), F.size(F.array_union(*pieces)))
     features = [
         (most == 0) & ~sizes_differ,
         (fewest == 0) & ~sizes_differ,
@@ -93,7 +94,8 @@ def score_pairs(pairs: DataFrame, warehouse: Warehouse) -> DataFrame:
         model.write().overwrite().save(model_path(warehouse, MODEL))
 
     scored = predict(model, featured)
-    found, claimed, true = (F.count_if(rows) for rows in (F.col("predicted") & F.col("same_product"), "predicted", "same_product"))
+    claimed, true = F.count_if("predicted"), F.count_if("same_product")
+    found = F.count_if(F.col("predicted") & F.col("same_product"))
     quality = scored.where("held_out").agg(
         F.count("*").alias("rows"),
         F.try_divide(found, claimed).alias("precision"),

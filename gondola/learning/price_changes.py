@@ -18,6 +18,16 @@ from gondola.sources.warehouse import Warehouse
 
 MODEL = "price_changes"
 
+# Each clue is one combination of values. Supermarkets reprice on habitual weekdays, promotions run for set
+# lengths, and a price that jumped wildly was misread and will jump back.
+_CLUES = (
+    ("supermarket",),
+    ("supermarket", "weekday"),
+    ("was_cut",),
+    ("was_cut", "weekday"),
+    ("was_cut", "price_age"),
+    ("last_step",),
+)
 _FEATURES = 1 << 13
 _MAX_AGE_DAYS = 15
 _SCORE_BINS = 10_000
@@ -31,6 +41,7 @@ def cases(products: DataFrame) -> DataFrame:
     day, timeline = F.col("extracted_date"), product_timeline()
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     step = F.log(ratio(F.col("price"), F.col("previous_price")))
+    last_change = F.max(F.when(F.col("changed"), day)).over(earlier)
     known = (
         price_steps(products.where(is_offer()))
         .withColumn("changed", F.col("price") != F.col("previous_price"))
@@ -39,20 +50,13 @@ def cases(products: DataFrame) -> DataFrame:
                 "weekday": F.weekday(day),
                 "was_cut": F.lag(claimed_percent("discount_value").isNotNull()).over(timeline),
                 "last_step": F.lag(F.signum(step) * F.when(F.abs(step) > 1, 2).otherwise(1)).over(timeline),
-                "price_age": F.least(F.datediff(day, F.max(F.when(F.col("changed"), day)).over(earlier)), F.lit(_MAX_AGE_DAYS)),
+                "price_age": F.least(F.datediff(day, last_change), F.lit(_MAX_AGE_DAYS)),
             }
         )
     )
-    combinations = [
-        ("supermarket",),
-        ("supermarket", "weekday"),
-        ("was_cut",),
-        ("was_cut", "weekday"),
-        ("was_cut", "price_age"),
-        ("last_step",),
-    ]
-    clues = F.array(*(F.concat_ws(" ", F.lit("/".join(names)), *names) for names in combinations))
-    return known.where(F.datediff(day, "previous_date") == 1).select("id", *PRODUCT_KEY, day, "changed", clues.alias("clues"))
+    clues = F.array(*(F.concat_ws(" ", F.lit("/".join(names)), *names) for names in _CLUES))
+    overnight = known.where(F.datediff(day, "previous_date") == 1)
+    return overnight.select("id", *PRODUCT_KEY, day, "changed", clues.alias("clues"))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
@@ -88,7 +92,9 @@ def predict_changes(products: DataFrame, warehouse: Warehouse, test_days: int =
     training_cases = training.agg(F.sum("count")).first()[0]
     if not training_cases:
         return test.drop("clues").withColumn("probability", F.lit(0.5))
-    regression = LogisticRegression(weightCol="count", regParam=5 / training_cases, standardization=False, maxIter=20, tol=1e-4)
+    regression = LogisticRegression(
+        weightCol="count", regParam=5 / training_cases, standardization=False, maxIter=20, tol=1e-4
+    )
     model = regression.fit(_with_features(training).select("features", "count", binary_label("changed")))
     model.write().overwrite().save(model_path(warehouse, MODEL))
 

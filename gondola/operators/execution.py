@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gondola.session import new_work_folder
+from gondola.session import application_folder
+from gondola.sources.files import Folder
 
 # Stored input per core below which Spark's size-based task counts can leave cores idle: a lot for work that
 # is costly per row, and little for plain writing.
 _SMALL_FOR_COSTLY_WORK = 128 << 20
 _SMALL_FOR_WRITING = 8 << 20
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty."""
@@ -35,11 +40,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     true size, so later joins broadcast it only if it really is small.
     """
     spark = frame.sparkSession
-    path = new_work_folder(spark, "step")
+    path = f"{_scratch_folder.get() or application_folder(spark)}/step-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes once it has succeeded. For blocks whose results go into tables."""
+    with Folder(spark, application_folder(spark)).temporary_child() as folder:
+        outer = _scratch_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep the frame on the executors while several writes inside the block read it."""

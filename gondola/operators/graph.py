@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,21 +23,39 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's pick among itself and its neighbours: the one that comes first in a hashed order."""
-    first_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("turn"), F.col(end).alias("id")) for end in edges.columns))
-    picks = edges.select(F.explode(F.array("source", "target")).alias("node"), first_end.alias("pick"))
-    return picks.groupBy("node").agg(F.min_by("pick.id", "pick.turn").alias("component"))
+    """Each node's pick, by a hashed order, among the nodes that one batch of edges or another connects it to."""
+
+    def pick_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def leader(node: tuple[int, int]) -> tuple[int, int]:
+            while (above := leaders.setdefault(node, node)) != node:
+                leaders[node], node = leaders[above], above
+            return node
+
+        for batch in batches:
+            leaders = {}
+            for source_turn, target_turn, source, target in zip(*batch.to_pydict().values()):
+                first, second = sorted([leader((source_turn, source)), leader((target_turn, target))])
+                leaders[second] = first
+            picks = [(node[1], *leader(node)) for node in leaders]
+            yield pa.record_batch(list(map(pa.array, zip(*picks))), names=["node", "turn", "pick"])
+
+    ends = ("source", "target")
+    turns = [F.xxhash64(end, F.lit(seed)).alias(f"{end}_turn") for end in ends]
+    neighbours_together = edges.sortWithinPartitions("source").select(*turns, *ends)
+    picks = neighbours_together.mapInArrow(pick_in_batches, "node bigint, turn bigint, pick bigint")
+    return picks.groupBy("node").agg(F.min_by("pick", "turn").alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     new_names = components.select(F.col("node").alias(column), F.col("component").alias("new_name"))
-    return rows.join(new_names, column, "left").withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+    joined = rows.join(new_names, column, "left")
+    return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to rows with a ``node``: the same member's id for all nodes that edges connect.
 
-    Each pass merges every node into a neighbour, which shrinks the graph by a constant factor on average.
+    Each pass merges every node into its pick, which shrinks the graph by at least a constant factor on average.
     So even a long chain needs only logarithmically many passes (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020). A hub costs one partial aggregate and is never gathered.
     """

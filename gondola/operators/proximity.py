@@ -135,7 +135,8 @@ def nearest(probes: DataFrame, places: DataFrame, radius_m: int, count: int = 1,
 
     contenders = top_per_key(places, [*POSITION, *per], ["id"], count).drop("place")
     found = _descend(probes, contenders.withColumn("weight", F.lit(1)), radius_m, per, rule)
-    return top_per_key(found.drop("weight").dropna(subset=["distance_m"]), [*POSITION, *per], ["distance_m", "id"], count)
+    singles = found.dropna(subset=["distance_m"]).drop("weight")
+    return top_per_key(singles, [*POSITION, *per], ["distance_m", "id"], count)
 
 
 def count_within(probes: DataFrame, places: DataFrame, radius_m: int, per: Sequence[str]) -> DataFrame:

@@ -45,9 +45,11 @@ def _buckets(hashed_tokens: Column, bands: int) -> Column:
 def _candidates(members: DataFrame) -> DataFrame:
     """The distinct pairs of ids that share a bucket. A crowded bucket is salted into parts."""
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    sized = materialize(lookup(members, shared, ["bucket"])).withColumn("parts", F.ceil(F.col("count") / MEMBERS_PER_PART))
-    in_one_part = sized.select("bucket", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.col("id").alias("id_a"))
-    in_all_parts = sized.select("bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("id").alias("id_b"))
+    sized = materialize(lookup(members, shared, ["bucket"]))
+    parts = F.ceil(F.col("count") / MEMBERS_PER_PART)
+    own_part, every_part = F.pmod(F.xxhash64("id"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    in_one_part = sized.select("bucket", own_part.alias("part"), F.col("id").alias("id_a"))
+    in_all_parts = sized.select("bucket", every_part.alias("part"), F.col("id").alias("id_b"))
     pairs = in_one_part.join(in_all_parts, ["bucket", "part"]).where(F.col("id_a") < F.col("id_b"))
     return pairs.select("id_a", "id_b").distinct()
 
@@ -66,7 +68,8 @@ def similar_pairs(sets: DataFrame, threshold: float, miss_rate: float = 0.002) -
     )
     pairs = _candidates(sets.select("id", F.explode("buckets").alias("bucket")))
     for side in "ab":
-        pairs = pairs.join(sets.select(*(F.col(name).alias(f"{name}_{side}") for name in ("id", "key", "tokens"))), f"id_{side}")
+        columns = [F.col(name).alias(f"{name}_{side}") for name in ("id", "key", "tokens")]
+        pairs = pairs.join(sets.select(*columns), f"id_{side}")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return pairs.select(
         F.least("key_a", "key_b").alias("key_a"),

@@ -41,7 +41,8 @@ def _stage(raw: DataFrame, run: Run) -> None:
         ]
     )
     ordered = candidates.select("*", landing_order("row_id"))
-    reload_snapshots(run.warehouse.staging_products, raw.where(feed.isin("tile", "impression")), ordered, ["row_id"], run)
+    scope = raw.where(feed.isin("tile", "impression"))
+    reload_snapshots(run.warehouse.staging_products, scope, ordered, ["row_id"], run)
 
 
 def backfill_products(raw: DataFrame, run: Run, hold_from: date = date.max, dates_per_batch: int = 7) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from gondola.operators.joins import lookup
 from gondola.operators.merge import repeated_keys
 from gondola.operators.ranking import first_per_key
 from gondola.operators.snapshots import dates_of
-from gondola.plans.run import STEPS, Run, landing_order, reload_snapshots, run_steps, staging_order, upsert
+from gondola.plans.run import STEPS, Run, landing_order, reload_snapshots, staging_order, upsert
 from gondola.schemas import LISTING_KEY, OFFER_FIELDS
 from gondola.search.index import refresh_index
 
@@ -85,7 +85,7 @@ def promote_by_name(staged: DataFrame, run: Run) -> None:
     upsert(published, accepted, NAME_KEY, [*OFFER_FIELDS, "supermarket"], run)
 
 
-def _publishing_steps(feed: str, run: Run) -> dict:
+def _publishing_steps(feed: str, run: Run) -> dict[str, Callable[[], None]]:
     warehouse = run.warehouse
     return {
         "promote": lambda: promote_by_retailer(run.staged_from(feed, warehouse.staging_products), run),
@@ -101,7 +101,7 @@ def load_tile_products(fetch_log: DataFrame, cache: DataFrame, run: Run, steps:
         "stage": lambda: stage_tiles(run.warehouse.raw("tile_products").read(run.dates), run, crawl_order),
         **_publishing_steps("tile_products", run),
     }
-    run_steps(plan, steps)
+    run.execute(plan, steps)
 
 
 def load_impression_products(pages: DataFrame, run: Run, steps: Collection[str] = STEPS) -> None:
@@ -111,4 +111,4 @@ def load_impression_products(pages: DataFrame, run: Run, steps: Collection[str]
         "stage": lambda: stage_impressions(run.warehouse.raw("impression_products").read(run.dates), run, order=()),
         **_publishing_steps("impression_products", run),
     }
-    run_steps(plan, steps)
+    run.execute(plan, steps)

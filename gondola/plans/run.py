@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.operators import merge
-from gondola.operators.execution import cached, union_all
+from gondola.operators.execution import cached, scratch_space, union_all
 from gondola.operators.joins import lookup
 from gondola.operators.snapshots import dates_of, snapshots_of
 from gondola.sources.tables import DatedTable
@@ -18,6 +19,8 @@ from gondola.sources.warehouse import Warehouse
 
 STEPS = ("land", "stage", "promote", "index")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -50,15 +53,15 @@ class Run:
         landed = self.warehouse.raw(feed).read(self.dates).select(F.col("supermarket").alias(chain), "extracted_date")
         return lookup(staging.read(self.dates), snapshots_of(landed, chain), [chain, "extracted_date"], "left_semi")
 
-
-def run_steps(plan: Mapping[str, Callable[[], None]], steps: Collection[str]) -> None:
-    """Run the chosen steps in the plan's order. Each reads what the one before it stored, and nothing else."""
-    unknown = set(steps).difference(STEPS)
-    if unknown:
-        raise ValueError(f"Unknown steps {sorted(unknown)}; choose from {STEPS}.")
-    for name, step in plan.items():
-        if name in steps:
-            step()
+    def execute(self, plan: Mapping[str, Callable[[], None]], steps: Collection[str]) -> None:
+        """Run the chosen steps in the plan's order. Each reads only what the one before it has stored."""
+        if unknown := set(steps).difference(STEPS):
+            raise ValueError(f"Unknown steps {sorted(unknown)}; choose from {STEPS}.")
+        for name, step in plan.items():
+            if name in steps:
+                _log.info("Starting step '%s' for %s in %s", name, self.day or "all dates", self.warehouse.root)
+                with scratch_space(self.warehouse.spark):
+                    step()
 
 
 def landing_order(*columns: str) -> Column:

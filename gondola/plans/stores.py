@@ -13,7 +13,7 @@ from gondola.operators.joins import lookup
 from gondola.operators.merge import repeated_keys
 from gondola.operators.ranking import first_per_key
 from gondola.operators.snapshots import dates_of
-from gondola.plans.run import STEPS, Run, landing_order, reload_snapshots, run_steps, staging_order, upsert
+from gondola.plans.run import STEPS, Run, landing_order, reload_snapshots, staging_order, upsert
 
 ID_KEY = ("store_id", "extracted_date", "name")
 LOCATION_KEY = ("latitude", "longitude", "extracted_date", "name")
@@ -84,7 +84,7 @@ def load_json_stores(documents: DataFrame, run: Run, steps: Collection[str] = ST
         "stage": lambda: stage(run.warehouse.raw("json_stores").read(run.dates), run, _DOCUMENT_ORDER),
         "promote": lambda: promote_by_id(_staged("json_stores", run), run),
     }
-    run_steps(plan, steps)
+    run.execute(plan, steps)
 
 
 def load_xml_stores(documents: DataFrame, run: Run, steps: Collection[str] = STEPS) -> None:
@@ -94,4 +94,4 @@ def load_xml_stores(documents: DataFrame, run: Run, steps: Collection[str] = STE
         "stage": lambda: stage(run.warehouse.raw("xml_stores").read(run.dates), run, _DOCUMENT_ORDER),
         "promote": lambda: promote_by_location(_staged("xml_stores", run), run),
     }
-    run_steps(plan, steps)
+    run.execute(plan, steps)

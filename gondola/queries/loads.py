@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola import schemas
-from gondola.feeds import captures
+from gondola.analytics import quality
+from gondola.feeds import captures, cleaning
 from gondola.operators.snapshots import dates_of, latest_snapshots, on_last_date
 from gondola.plans import backfill, maintenance, products, stores
 from gondola.queries.workspace import new_run, new_warehouse
@@ -42,7 +43,8 @@ def xml_stores_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def tile_products_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published products after landing, staging, promoting and indexing all crawls."""
     run = new_run(spark, data_dir, "prod_products")
-    products.load_tile_products(read_table(spark, data_dir, "fetch_log"), read_table(spark, data_dir, "page_cache"), run)
+    fetch_log, cache = read_table(spark, data_dir, "fetch_log"), read_table(spark, data_dir, "page_cache")
+    products.load_tile_products(fetch_log, cache, run)
     return run.warehouse.prod_products.read()
 
 
@@ -113,6 +115,17 @@ def stage_impression_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.warehouse.staging_products.read().select(*schemas.STAGING_PRODUCTS.names)
 
 
+def staging_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of staging: how many rows of each landed snapshot it would quarantine, and why."""
+    return quality.refusals(
+        {
+            "stage_stores": cleaning.check_stores(read_table(spark, data_dir, "raw_stores")),
+            "stage_tile_products": cleaning.check_tile_products(_raw_feed(spark, data_dir, "tile")),
+            "stage_impression_products": cleaning.check_impression_products(_raw_feed(spark, data_dir, "impression")),
+        }
+    )
+
+
 def promote_stores_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published stores after upserting each supermarket's latest staged snapshot by store id."""
     run = new_run(spark, data_dir, "prod_stores")
@@ -145,7 +158,8 @@ def deactivate_delisted_products(spark: SparkSession, data_dir: str) -> DataFram
     """Every published row's active flag after switching off the products that are no longer listed."""
     run = new_run(spark, data_dir, "prod_products")
     maintenance.deactivate_delisted(run)
-    return run.warehouse.prod_products.read().select("id", "supermarket", "name", "extracted_date", "is_active", "last_updated")
+    published = run.warehouse.prod_products.read()
+    return published.select("id", "supermarket", "name", "extracted_date", "is_active", "last_updated")
 
 
 def export_catalog_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def store_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three nearest current stores within ten kilometres of each located search."""
-    return shopping.nearest_stores(read_table(spark, data_dir, "search_log"), read_table(spark, data_dir, "prod_stores"))
+    searches = read_table(spark, data_dir, "search_log")
+    return shopping.nearest_stores(searches, read_table(spark, data_dir, "prod_stores"))
 
 
 def store_competition(spark: SparkSession, data_dir: str) -> DataFrame:

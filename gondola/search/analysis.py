@@ -65,12 +65,11 @@ def product_postings(tokenize: Tokenizer = word_tokens) -> Column:
     def weighted(lexemes: Column, weight: str) -> Column:
         return F.transform(lexemes, lambda lexeme: F.struct(lexeme.alias("lexeme"), F.lit(weight).alias("weight")))
 
+    def numbered(entry: Column, i: Column) -> Column:
+        return F.struct((i + 1).alias("pos"), entry["lexeme"].alias("lexeme"), entry["weight"].alias("weight"))
+
     entries = F.concat(
         weighted(tokenize(F.col("supermarket")), "A"),
         weighted(F.transform(tokenize(F.col("name")), spanish_lexeme), "B"),
     )
-    numbered = F.transform(
-        entries,
-        lambda entry, i: F.struct((i + 1).alias("pos"), entry["lexeme"].alias("lexeme"), entry["weight"].alias("weight")),
-    )
-    return F.filter(numbered, lambda entry: entry["lexeme"].isNotNull())
+    return F.filter(F.transform(entries, numbered), lambda entry: entry["lexeme"].isNotNull())

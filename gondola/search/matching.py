@@ -51,7 +51,8 @@ class Searchable:
         """Use rows that already have ``postings``."""
         documents = materialize(analysed)
         shards = documents.count() // PRODUCTS_PER_SHARD + 1
-        documents = documents.withColumn("shard", F.pmod(F.xxhash64(*documents.drop("postings").columns), F.lit(shards)))
+        salt = F.xxhash64(*documents.drop("postings").columns)
+        documents = documents.withColumn("shard", F.pmod(salt, F.lit(shards)))
         held = documents.select("shard", F.explode(_anchors_held()).alias("anchor"))
         return cls(documents, materialize(held.groupBy("anchor", "shard").count()), tokenize)
 

@@ -36,6 +36,22 @@ def match_counts(searches: DataFrame, products: DataFrame) -> DataFrame:
     return asked.join(found, "term", "left").fillna(0, ["matched_rows", "products", "supermarkets"])
 
 
+def _daily_histories(products: DataFrame) -> DataFrame:
+    """Each product's ``listings``: for every day from its first active row to its last, the latest such row."""
+
+    def until_next(listing: Column, i: Column) -> Column:
+        days = F.datediff(F.get("listings", i + 1)["extracted_date"], listing["extracted_date"])
+        return F.array_repeat(listing, F.coalesce(days, F.lit(1)))
+
+    return (
+        with_calendar(products)
+        .where("is_active")
+        .groupBy(*PRODUCT_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("extracted_date", "next_date", "id", "price"))).alias("listings"))
+        .withColumn("listings", F.flatten(F.transform("listings", until_next)))
+    )
+
+
 def top_hits_as_of(searches: DataFrame, products: DataFrame, page_size: int = 10) -> DataFrame:
     """Each search's first page of hits, from each supermarket's latest snapshot on the day of the search.
 
@@ -44,18 +60,18 @@ def top_hits_as_of(searches: DataFrame, products: DataFrame, page_size: int = 10
     """
     asked = searches.select("query_id", "term", utc_date("searched_at").alias("day")).dropna()
     days = asked.groupBy("term").agg(F.collect_set("day").alias("days"))
-    listing = F.struct("id", "price", "extracted_date", "next_date")
-    histories = materialize(
-        with_calendar(products).where("is_active").groupBy(*PRODUCT_KEY).agg(F.collect_list(listing).alias("listings"))
-    )
-    matches = Searchable.of(histories.drop("listings")).match(asked)
-    day = F.col("day")
+    histories = materialize(_daily_histories(products))
+
+    def listing_on(day: Column) -> Column:
+        days_in = F.datediff(day, F.col("listings")[0]["extracted_date"])
+        return F.get("listings", F.least(days_in, F.size("listings") - 1))
+
     hits = (
-        lookup(matches, days, ["term"])
+        lookup(Searchable.of(histories.drop("listings")).match(asked), days, ["term"])
         .join(histories, list(PRODUCT_KEY))
         .withColumn("day", F.explode("days"))
-        .select("term", day, *PRODUCT_KEY, "rank", F.inline("listings"))
-        .where((F.col("extracted_date") <= day) & (F.col("next_date").isNull() | (day < F.col("next_date"))))
+        .select("term", "day", *PRODUCT_KEY, "rank", F.inline(F.array(listing_on(F.col("day")))))
+        .where("id IS NOT NULL AND (next_date IS NULL OR day < next_date)")
     )
     pages = top_per_key(hits, ["term", "day"], [F.desc("rank"), "id"], page_size)
     answers = lookup(asked.distinct(), pages, ["term", "day"])
@@ -87,7 +103,8 @@ def _spliced(word: str, length: int, replacement: str) -> Column:
 
 def _with_patterns(words: DataFrame, word: str, *patterns: Column) -> DataFrame:
     positions = F.sequence(F.lit(1), F.length(word) + 1)
-    return words.withColumn("pos", F.explode(positions)).withColumn("pattern", F.explode(F.array(*patterns))).drop("pos")
+    at_each_position = words.withColumn("pos", F.explode(positions))
+    return at_each_position.withColumn("pattern", F.explode(F.array(*patterns))).drop("pos")
 
 
 def spelling_suggestions(searches: DataFrame, products: DataFrame) -> DataFrame:

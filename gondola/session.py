@@ -5,8 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load runs some hundred small generated classes, and a stream runs the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,20 +31,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change some of the session's settings for the length of the block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` with some settings changed, so that other work in ``spark`` is not affected."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            sibling.conf.set(name, value)
+    return sibling
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -63,6 +58,11 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The part of the shared folder that belongs to this application."""
+    return f"{shared_folder(spark)}/gondola-{spark.sparkContext.applicationId}"
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/gondola-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    """An unused path inside the application's folder."""
+    return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}"

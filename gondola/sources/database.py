@@ -12,7 +12,7 @@ from gondola.session import runs_in_one_process
 URL_SETTING = "spark.gondola.jdbc.url"
 
 _EMBEDDED_URL = "jdbc:derby:memory:gondola;create=true"
-_ROWS_PER_INSERT = 10_000
+_ROWS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class Database:
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
         """Create the table anew with typed columns, and insert all rows in parallel batches."""
-        writer = rows.write.options(batchsize=_ROWS_PER_INSERT, numPartitions=self.connections)
+        writer = rows.write.options(batchsize=_ROWS_PER_BATCH, numPartitions=self.connections)
         writer.jdbc(self.url, table, "overwrite", dict(self.properties))
 
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
@@ -48,7 +48,6 @@ class Database:
         """Read a table in parallel, by ranges of an integer column. Filters run in the database."""
         quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(id_column)
         lowest, highest = self.query(spark, f"SELECT MIN({quoted}) lo, MAX({quoted}) hi FROM {table}").first()
-        reader = spark.read.option("fetchsize", _ROWS_PER_INSERT)
-        return reader.jdbc(
-            self.url, table, id_column, lowest or 0, (highest or 0) + 1, self.connections, properties=dict(self.properties)
-        )
+        ranges = id_column, lowest or 0, (highest or 0) + 1, self.connections
+        reader = spark.read.option("fetchsize", _ROWS_PER_BATCH)
+        return reader.jdbc(self.url, table, *ranges, properties=dict(self.properties))

@@ -45,14 +45,15 @@ class Folder:
             raise OSError(f"Could not move {self.path} to {target.path}")
 
     @contextmanager
-    def temporary_child(self, remove_first: str) -> Iterator[Folder]:
+    def temporary_child(self, remove_first: str | None = None) -> Iterator[Folder]:
         """Make a folder inside this one, and remove it once the block has succeeded.
 
-        After a failure it stays, for whoever picks the work up. Removing a folder takes many steps, so the
+        After a failure it stays, for whoever picks the work up. Removing a folder takes many steps, so a
         mark that vouches for its content, ``remove_first``, goes before anything else.
         """
         child = self / uuid.uuid4().hex
         child.create()
         yield child
-        self._file_system.delete((child / remove_first)._location, False)
+        if remove_first:
+            self._file_system.delete((child / remove_first)._location, False)
         self._file_system.delete(child._location, True)

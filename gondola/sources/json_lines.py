@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gondola.sources.files import Folder
+
 # Spark's default format stops at milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_EXPORT_ENTRY = re.compile(r"part-.*\.json|_SUCCESS|_temporary|\..*\.crc")
 
 
 def export_json(rows: DataFrame, path: str) -> None:
-    """Replace the export at ``path``: one object per row, with every column as a member, nulls included."""
+    """Replace the export at ``path``: one object per row, with every column as a member, nulls included.
+
+    A folder that holds anything but an earlier export is refused, so a mistyped path destroys nothing.
+    """
+    foreign = [name for name in Folder(rows.sparkSession, path).names() if not _EXPORT_ENTRY.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an export.")
     rows.write.json(path, mode="overwrite", ignoreNullFields=False, timestampFormat=_TIMESTAMP_FORMAT)
 
 

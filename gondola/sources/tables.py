@@ -15,11 +15,11 @@ from gondola.operators.joins import lookup
 from gondola.operators.ranking import without_copies
 from gondola.operators.snapshots import dates_of, snapshots_of
 from gondola.schemas import DATE, SNAPSHOT_KEY, TEXT, layout
-from gondola.session import overridden
+from gondola.session import session_with
 from gondola.sources.files import Folder
 
 _PENDING, _READY, _APPLIED = "_pending", "_READY", "_APPLIED"
-_AGGREGATE_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 def _write(rows: DataFrame, root: Folder, partitions: Sequence[str], sort_by: Sequence[str], mode: str) -> None:
@@ -67,18 +67,18 @@ class DatedTable:
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of some dates without listing the others. A missing table is empty."""
-        stored = self.dates()
-        wanted = stored if dates is None else sorted(set(stored).intersection(dates))
-        if not wanted:
+        if not (wanted := self._stored_among(dates)):
             return empty_frame(self.spark, self.schema)
-        paths = [self.folder.path] if wanted == stored else [self._folder_of(day).path for day in wanted]
+        paths = [self.folder.path] if dates is None else [self._folder_of(day).path for day in wanted]
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
     def max_id(self, dates: Iterable[date] | None = None) -> int | None:
         """The greatest ``id`` of all rows or of some dates. It comes from the files' footers, not their rows."""
-        with overridden(self.spark, _AGGREGATE_FROM_FOOTERS):
-            return self.read(dates).agg(F.max("id")).first()[0]
+        if not (wanted := self._stored_among(dates)):
+            return None
+        footers = DatedTable(session_with(self.spark, _FROM_FOOTERS), self.folder.path, self.schema, self.date_column)
+        return footers.read(wanted).agg(F.max("id")).first()[0]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones. Unlike the other writes, this is not repeatable."""
@@ -117,9 +117,9 @@ class DatedTable:
         Dates that are new to the table have nothing to lose and are written once.
         """
         self.recover()
-        touched = set(self.dates())
-        if touched:
-            touched &= set(dates_of(scope, self.date_column) if isinstance(scope, DataFrame) else scope)
+        if isinstance(scope, DataFrame):
+            scope = dates_of(scope, self.date_column) if self.dates() else []
+        touched = self._stored_among(scope)
         rows = change(self.read(touched))
         if not touched:
             self.overwrite(rows)
@@ -152,6 +152,9 @@ class DatedTable:
             if _READY in marks and _APPLIED not in marks:
                 self._apply(self._copy_at(folder))
 
+    def _stored_among(self, dates: Iterable[date] | None) -> list[date]:
+        return self.dates() if dates is None else sorted(set(self.dates()).intersection(dates))
+
     def _apply(self, pending: DatedTable) -> None:
         self.overwrite(pending.read(), pending.dates())
         pending.folder.mark(_APPLIED)

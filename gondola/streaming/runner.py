@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gondola.operators.execution import scratch_space
 from gondola.sources.files import Folder
 from gondola.sources.tables import DatedTable
 from gondola.sources.warehouse import Warehouse
@@ -41,8 +42,13 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Consume the stream from where the last start left off. ``trigger`` is passed on to Spark."""
+
+        def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+            with scratch_space(self.warehouse.spark):
+                self.apply(batch)
+
         writer = stream.writeStream.option("checkpointLocation", self.path("checkpoint"))
-        return writer.foreachBatch(lambda batch, _: self.apply(batch)).trigger(**trigger).start()
+        return writer.foreachBatch(apply_batch).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Consume what has arrived so far, then stop."""
@@ -55,10 +61,9 @@ def folder_stream(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def in_arrival_order(rows: DataFrame, id_column: str, deliveries: int = 3) -> Column:
-    """Number equally long ranges of an id that grows as rows arrive."""
-    row_id = F.col(id_column).cast("double")
-    bounds = rows.agg(F.array(F.min(row_id), F.max(row_id) + 1)).scalar()
-    return F.coalesce(F.width_bucket(row_id, bounds[0], bounds[1], deliveries), F.lit(1))
+    """Number equally full ranges of an id that grows as rows arrive."""
+    cuts = rows.agg(F.percentile_approx(id_column, [i / deliveries for i in range(1, deliveries)], 100)).first()[0]
+    return sum(((F.col(id_column) > cut).cast("int") for cut in cuts or []), F.lit(0))
 
 
 def replay(job: StreamingJob, rows: DataFrame, delivery: Column) -> DataFrame:

@@ -63,8 +63,10 @@ ODD_TILES = f"""
     <script>var x = '<div class="product">';</script><!-- {tile("Oculto")} -->
     <div class="product"></div><div class="product-banner"></div><div class="Product"></div>
     <DIV CLASS='a product'><div class=image-container><a href="foto/../f?a=1&amp;b=2"><img class="tile-image"></a>
-      </div><div class="tile-body"></div><div class="tile-body"><p class="price"><b class="sales"><i class="value">9</div>
-      <div class="pdp-link"><h2 class="product-name-gtm link"> Pan <br>{NBSP}&amp; <em> sal </em> 1 < 2</div></span></DIV>
+      </div><div class="tile-body"></div>
+      <div class="tile-body"><p class="price"><b class="sales"><i class="value">9</div>
+      <div class="pdp-link"><h2 class="product-name-gtm link"> Pan <br>{NBSP}&amp; <em> sal </em> 1 < 2</div>
+    </span></DIV>
     {tile("Vacío", href="")}{tile("Fuera", href="//cdn.example/x")}{tile("Sube", href="../../a/./b/..")}
     {tile("Leche", "9,99", "-10%")}{tile("Leche", "1,00", "-9%")}{tile("Leche", "1.234,50 €", "3x2")}
     {tile("Queso", "2,00")}{tile("Queso", "Agotado")}<div class="product"><a href>sin cerrar{tile("Dentro")}"""
@@ -190,7 +192,8 @@ RAW_STORES = [
 
 TILE_PRICES = ["1,25", "1.25", "12", "2,675", "1.234 €", "2 x 1,50 €", "-1,50", "", "Agotado", None, ", €", ",5", "٣"]
 BROKEN_TILE_PRICES = ["1.234,56 €", "1,234.56", ",", ",,", "1,25 €/ud.", "100000000", "99999999,995"]
-IMPRESSION_PRICES = ["1.5", "0.005", "-1.5", "1,5", "nan", " 1", "1e-05", "1e999", ".", "1.2.3", "1" * 9, "", None, "+.5"]
+IMPRESSION_PRICES = ["1.5", "0.005", "-1.5", "1,5", "nan", " 1", "1e-05", "1e999"]
+IMPRESSION_PRICES += [".", "1.2.3", "1" * 9, "", None, "+.5"]
 
 RAW_PRODUCTS = [
     *(raw_product(f"Precio {i}", text) for i, text in enumerate(TILE_PRICES + BROKEN_TILE_PRICES)),
@@ -268,7 +271,7 @@ PROD_STORES = [
     store("movida", 10, None),
     store("inactiva", is_active=False, address="ñ " * 20_000),
     *(store(store_id, on=29, name="mercados") for store_id in "mnop"),
-    *(store(f"fila {i}", round(40.001 + 0.00044 * i + 0.0002 * (i // 9), 8), name=f"cadena {i % 3}") for i in range(25)),
+    *(store(f"fila {i}", round(40.001 + 0.00044 * i + 0.0002 * (i // 9), 8), name=f"red {i % 3}") for i in range(25)),
     *(store(f"h{i}", 20 + i, schedule=text) for i, text in enumerate(SCHEDULES)),
     *(store(f"polo {east}", 89.9999, east, name=f"polar {east}") for east in (0, 90, 180)),
     *(store(f"borde {east}", 0, east, name=f"borde {east}") for east in (-180, 179.9999, 179.995, 0, 180.5)),
@@ -310,13 +313,14 @@ PROD_PRODUCTS = [
     product("leche " + "de " * 1200 + "vaca"),
     *(product(f"Unidad {i}", price_per_unit=text) for i, text in enumerate(UNIT_PRICES)),
     *(product(f"Leche en oferta {i}", "3.00", discount_value=text) for i, text in enumerate(DISCOUNTS)),
-    *(product(f"Corto {i}", on=on, supermarket="parcial") for on, count in ((26, 5), (27, 2), (28, 1)) for i in range(count)),
+    *(product(f"Corto {i}", on=on, supermarket="parcial") for on, n in ((26, 5), (27, 2), (28, 1)) for i in range(n)),
 ]
 
 TERMS = [
     *("leche", "LECHES", "pan", "piña", f"pin{TILDE}a", "leche entera", "leche cabra", "leche vaca", "leche leche"),
     *('"leche de cabra"', '"leche cabra"', '"de la leche de', "leche or piña", "or leche OR de or", "leche or leche"),
-    *("sur pan", "mercados", "mercados leche", "día", "pan -tostado", "-leche", '-"leche entera" -sur', 'pan-"tostado"'),
+    *("sur pan", "mercados", "mercados leche", "día"),
+    *("pan -tostado", "-leche", '-"leche entera" -sur', 'pan-"tostado"'),
     *('leche - "entera"', "sal or -sur", "bio-natural", "año2", "2ª", "más", '"or"', "de", "", " ", "¿?", '""', None),
     *("lehce", "lech", "leches lecha", "ssal", "arros", f"leche{NBSP}entera", "-or"),
 ]

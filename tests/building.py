@@ -83,7 +83,8 @@ def fetch(path, body, status=200, minute=0, on=30, params=None, **fields):
 
 
 def grid(cgid, start, size, body, **fields):
-    return fetch("/grid", body, params=[("sz", str(size)), ("cgid", cgid), ("start", str(start)), ("pmin", "0.01")], **fields)
+    params = [("sz", str(size)), ("cgid", cgid), ("start", str(start)), ("pmin", "0.01")]
+    return fetch("/grid", body, params=params, **fields)
 
 
 def cached(path, html, on=20):

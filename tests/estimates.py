@@ -93,7 +93,8 @@ def estimate_product_prices(result, tables):
     expected = []
     for key, rows in grouped(tables["prod_products"], "supermarket name").items():
         usual = statistics.median(offer["price"] for offer in priced[key]) if key in priced else None
-        expected.append(pick(rows[0], "supermarket name") | {"usual_price": usual, "held_out": is_held_out(key[1], usual)})
+        split = {"usual_price": usual, "held_out": is_held_out(key[1], usual)}
+        expected.append(pick(rows[0], "supermarket name") | split)
     assert_same_rows([pick(row, "supermarket name usual_price held_out") for row in result], expected)
 
     taught = [float(row["usual_price"]) for row in result if row["usual_price"] and not row["held_out"]]

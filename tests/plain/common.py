@@ -69,7 +69,8 @@ def match_key(name):
 
 
 def is_located(row):
-    return None not in (row["latitude"], row["longitude"]) and abs(row["latitude"]) <= 90 and abs(row["longitude"]) <= 180
+    north, east = key_of(row, "latitude longitude")
+    return None not in (north, east) and abs(north) <= 90 and abs(east) <= 180
 
 
 def current_stores(tables):

@@ -116,9 +116,12 @@ def publish_by_id(tables, stores, order):
 
 
 def publish_by_location(tables, stores):
+    def priority(row):
+        return row["store_id"] is not None, row["store_id"] or "", -row.get("id", 0)
+
     published, winners = grouped(tables["prod_stores"], LOCATION), []
     for location, rivals in grouped(stores, LOCATION).items():
-        winner = dict(max(rivals, key=lambda row: (row["store_id"] is not None, row["store_id"] or "", -row.get("id", 0))))
+        winner = dict(max(rivals, key=priority))
         if winner["store_id"] is None:
             del winner["store_id"]
         if winner["address"] is not None and ("store_id" in winner or location in published):
@@ -169,7 +172,8 @@ def raw_feed(tables, feed):
 
 
 def stage_tile_products(tables):
-    return upsert(tables["staging_products"], winning_tiles(raw_feed(tables, "tile"), "row_id"), LISTING, OFFER, NEW_STAGED)
+    winners = winning_tiles(raw_feed(tables, "tile"), "row_id")
+    return upsert(tables["staging_products"], winners, LISTING, OFFER, NEW_STAGED)
 
 
 def stream_offer_upserts(tables):
@@ -184,7 +188,8 @@ def stage_impression_products(tables):
 
 
 def promote_products_by_retailer(tables):
-    return upsert(tables["prod_products"], first_per(latest(tables["staging_products"], ""), LISTING, "id"), LISTING, OFFER)
+    staged = first_per(latest(tables["staging_products"], ""), LISTING, "id")
+    return upsert(tables["prod_products"], staged, LISTING, OFFER)
 
 
 def promote_products_by_name(tables):

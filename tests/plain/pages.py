@@ -175,7 +175,8 @@ def stream_page_cache(tables):
 def upsert_page_cache(tables):
     old = [row | {"html_md5": md5(row["html"]), "is_new": False} for row in tables["page_cache"]]
     new = [row | {"is_new": True} for row in stream_page_cache(tables)]
-    return [pick(row, "cache_key url html_md5 fetched_at") for row in last_per(old + new, "cache_key", "fetched_at is_new")]
+    newest = last_per(old + new, "cache_key", "fetched_at is_new")
+    return [pick(row, "cache_key url html_md5 fetched_at") for row in newest]
 
 
 def shop_responses(tables):
@@ -185,7 +186,8 @@ def shop_responses(tables):
                 text = (row["body"] or b"").decode()
             except UnicodeDecodeError:
                 text = None
-            yield row | {"source_file": "_".join(row["url"].replace("https://", "").split("/"))[:100] + ".html", "text": text}
+            stem = "_".join(row["url"].replace("https://", "").split("/"))
+            yield row | {"source_file": stem[:100] + ".html", "text": text}
 
 
 def saved_pages(tables):
@@ -213,7 +215,8 @@ def read_list(text):
     prices = [number(str(item.get("price", 0)).strip()) if isinstance(item, dict) else None for item in items]
     if None in prices:
         return [], "bad_element"
-    texts = [{name: number_text(item.get(name, "")) for name in ("item_name", "coupon", "item_variant")} for item in items]
+    members = ("item_name", "coupon", "item_variant")
+    texts = [{name: number_text(item.get(name, "")) for name in members} for item in items]
     return [
         {"pos": pos, "slug": text["item_name"].strip(), "price": price} | pick(text, "coupon item_variant")
         for pos, (text, price) in enumerate(zip(texts, prices))
@@ -244,7 +247,8 @@ def land_impression_products(tables):
     products = []
     for item in extract_impressions(tables):
         unmatched = {"name": item["slug"].replace("-", " ").strip().capitalize(), "url": ""}
-        hits = [word in item["source_file"].lower() for word in KEYWORDS] + [code in item["source_file"] for code in CODES]
+        hits = [word in item["source_file"].lower() for word in KEYWORDS]
+        hits += [code in item["source_file"] for code in CODES]
         products.append(
             item
             | pick(cards.get(key_of(item, f"{PAGE} slug"), unmatched), "name url")
@@ -292,7 +296,8 @@ def capture_link_depth(tables):
                 if target in trees and target not in depths:
                     depths[target] = depths[url] + 1
                     queue.append(target)
-        yield from (pick(page, "supermarket extracted_date url") | {"depth": depths.get(page["url"])} for page in snapshot)
+        for page in snapshot:
+            yield pick(page, "supermarket extracted_date url") | {"depth": depths.get(page["url"])}
 
 
 QUERIES = [

@@ -48,7 +48,8 @@ def product_identity_groups(tables):
     products = []
     for (supermarket, name), rows in grouped(tables["prod_products"], "supermarket name").items():
         marks = {(supermarket, row["url"]) for row in rows if row["url"]} | {match_key(name)} - {""}
-        products.append({"supermarket": supermarket, "name": name, "id": min(row["id"] for row in rows), "marks": marks})
+        first_id = min(row["id"] for row in rows)
+        products.append({"supermarket": supermarket, "name": name, "id": first_id, "marks": marks})
     for group in components(products, lambda a, b: not a["marks"].isdisjoint(b["marks"])):
         totals = {
             "group_id": min(product["id"] for product in group),

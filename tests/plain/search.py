@@ -9,7 +9,18 @@ from itertools import combinations
 from pyspark.ml.feature import StopWordsRemover
 
 from tests.plain import loads
-from tests.plain.common import current_stores, distinct, grouped, is_located, key_of, latest, metres, pick, runs, unaccented
+from tests.plain.common import (
+    current_stores,
+    distinct,
+    grouped,
+    is_located,
+    key_of,
+    latest,
+    metres,
+    pick,
+    runs,
+    unaccented,
+)
 from tests.plain.stemmer import stem
 
 CONFIGS = ("simple", "es_unaccent")
@@ -162,7 +173,8 @@ def search_top_hits_as_of(tables):
 
     for search in searches(tables):
         for place, hit in enumerate(hits(search["term"], catalog(search["searched_at"].date()))[:10], 1):
-            yield pick(search, "query_id") | {"place": place} | pick(hit, "id name supermarket price extracted_date rank")
+            shown = pick(hit, "id name supermarket price extracted_date rank")
+            yield pick(search, "query_id") | {"place": place} | shown
 
 
 def stream_search_results(tables):
@@ -180,10 +192,12 @@ def offers(tables):
 def cheapest_basket(tables):
     catalog = offers(tables)
     items = [row | {"list_date": row["searched_at"].date()} for row in searches(tables)]
-    for rows in grouped([r for r in items if None not in key_of(r, "visitor_id term")], "visitor_id list_date").values():
+    items = [row for row in items if None not in key_of(row, "visitor_id term")]
+    for rows in grouped(items, "visitor_id list_date").values():
         wanted = {row["term"] for row in rows}
         baskets = [(0, None, None)]
-        for (supermarket,), found in grouped([h for term in wanted for h in hits(term, catalog)], "supermarket").items():
+        matches = [hit for term in wanted for hit in hits(term, catalog)]
+        for (supermarket,), found in grouped(matches, "supermarket").items():
             costs = [min(hit["price"] for hit in group) for group in grouped(found, "term").values()]
             baskets.append((-len(costs), sum(costs), supermarket))
         covered, total, supermarket = min(baskets)

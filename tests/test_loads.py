@@ -84,12 +84,14 @@ def test_loading_day_by_day_equals_loading_all_days(given, awkward_dir, run, war
         assert warehouse.prod_stores.dates()[-1] == day(number)
     published = rows_of(warehouse.prod_stores.read())
     assert len({row["id"] for row in published}) == len(published)
-    assert_same_rows(without_ids(published), plain.loads.json_stores_daily_load(tables_in(awkward_dir) | {"prod_stores": []}))
+    expected = plain.loads.json_stores_daily_load(tables_in(awkward_dir) | {"prod_stores": []})
+    assert_same_rows(without_ids(published), expected)
 
 
 def test_staged_plus_quarantined_stores_equal_the_raw_ones(given, run, warehouse):
     stores.stage(given("raw_stores"), run)
-    assert warehouse.staging_stores.read().count() + reasons(warehouse, "stage_stores").total() == given("raw_stores").count()
+    refused = reasons(warehouse, "stage_stores").total()
+    assert warehouse.staging_stores.read().count() + refused == given("raw_stores").count()
 
 
 def test_promotion_by_location_reports_refusals_and_repeated_ids(given, run, warehouse):
@@ -113,7 +115,8 @@ def test_impression_links_can_be_kept(spark, run, warehouse):
 def test_a_resumed_backfill_repeats_no_finished_work(given, awkward_dir, run, warehouse):
     backfill.backfill_products(given("raw_products"), run, hold_from=day(31), dates_per_batch=2)
     assert dates_of(warehouse.prod_products.read()) == [day(30)]
-    finished = files_below(warehouse.path("staging")) | files_below(warehouse.path(f"prod/products/extracted_date={day(30)}"))
+    finished = files_below(warehouse.path("staging"))
+    finished |= files_below(warehouse.path(f"prod/products/extracted_date={day(30)}"))
 
     backfill.backfill_products(given("raw_products"), run)
     assert finished.items() <= files_below(warehouse.root).items()
@@ -139,7 +142,8 @@ def test_an_old_table_is_upgraded_once(spark, warehouse):
     before = files_below(warehouse.root)
     maintenance.upgrade_product_table(table, "otro")
     assert files_below(warehouse.root) == before
-    assert spark.read.parquet(table.folder.path).select("name", "supermarket", "url").collect() == [("Sal", "mercados", None)]
+    upgraded = spark.read.parquet(table.folder.path)
+    assert upgraded.select("name", "supermarket", "url").collect() == [("Sal", "mercados", None)]
 
 
 def test_a_run_refuses_a_time_without_zone_and_unknown_steps(given, run):
@@ -154,9 +158,11 @@ def test_saved_files_can_be_loaded_and_searched_from_the_command_line(warehouse,
     (tmp_path / "files/bebe.html").write_text(listing([{"item_name": "leche-de-cabra"}, {"item_name": "pan"}]))
     (tmp_path / "files/tiendas.xml").write_text('<marker lat="40" lng="-3" codsa="7"/>')
     place = ["--warehouse", warehouse.root]
+    snapshot = ["--supermarket", "sur", "--date", "2025-03-30"]
     for kind in ("html", "xml"):
-        main(["load-files", kind, "--folder", str(tmp_path / "files"), "--supermarket", "sur", "--date", "2025-03-30", *place])
-    assert warehouse.prod_stores.read().select("store_id", "name", "extracted_date").collect() == [("7", "sur", day(30))]
+        main(["load-files", kind, "--folder", str(tmp_path / "files"), *snapshot, *place])
+    published = warehouse.prod_stores.read()
+    assert published.select("store_id", "name", "extracted_date").collect() == [("7", "sur", day(30))]
 
     main(["search", "CABRAS", *place])
     printed = capsys.readouterr().out

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gondola.operators import graph, merge, proximity, similarity
+from gondola.operators.execution import materialize, scratch_space
 from gondola.operators.joins import broadcast_if_small, lookup
 from gondola.operators.ranking import first_per_key
-from gondola.session import overridden
+from gondola.session import session_with
+from gondola.sources.files import Folder
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.plain.common import components, grouped, metres, pick
 
@@ -76,7 +78,9 @@ def test_clusters(spark, small_cells):
     assert partition(found, "id") == {frozenset(place["id"] for place in site) for site in expected}
 
 
-def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
+@pytest.mark.parametrize("edges_per_batch", ["1", "50"])
+def test_components_of_a_long_chain_a_hub_and_a_loner(spark, edges_per_batch):
+    spark = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     chain = spark.range(1, 400).select(F.col("id").alias("source"), (F.col("id") - 1).alias("target"))
     hub = spark.range(400, 900).select(F.lit(700).alias("source"), F.col("id").alias("target"))
     found = graph.connected_components(spark.range(901).toDF("node"), chain.union(hub))
@@ -92,7 +96,8 @@ def test_hops_along_a_long_chain(spark):
 def test_hops_across_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(graph, "BLOCK_BITS", 5)
     chance = random.Random(6)
-    edges = [(node, node + 1) for node in range(150)] + [(chance.randrange(200), chance.randrange(200)) for _ in range(90)]
+    edges = [(node, node + 1) for node in range(150)]
+    edges += [(chance.randrange(200), chance.randrange(200)) for _ in range(90)]
     expected, queue = {3: 0, 120: 0}, [3, 120]
     for node in queue:
         for target in {target for source, target in edges if source == node} - expected.keys():
@@ -117,7 +122,8 @@ def test_new_ids_are_distinct_and_ignore_partitioning(spark):
 
 
 def test_first_per_key_limits_before_it_shuffles(spark):
-    first = first_per_key(spark.range(1000, numPartitions=4).withColumn("key", F.lit(1) + F.col("id") % 2), ["key"], ["id"])
+    rows = spark.range(1000, numPartitions=4).withColumn("key", F.col("id") % 2 + 1)
+    first = first_per_key(rows, ["key"], ["id"])
     assert sorted(first.collect()) == [(0, 1), (1, 2)]
     assert "row_number(), 1, Partial" in plan_of(first)
 
@@ -129,16 +135,23 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
-    rows = spark.range(90_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
-    with overridden(spark, tiny_limits):
-        joined = lookup(rows, rows.groupBy("key").count(), ["key"], "left")
-        assert Counter(row["count"] for row in joined.collect()) == {1: 60_000, 30_000: 30_000}
-        assert "skew=true" in plan_of(joined)
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    rows = session_with(spark, tiny_limits).range(90_000, numPartitions=8).withColumn("key", key)
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"], "left")
+    assert Counter(row["count"] for row in joined.collect()) == {1: 60_000, 30_000: 30_000}
+    assert "skew=true" in plan_of(joined)
 
 
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
 def test_only_a_small_summary_is_broadcast(spark, max_rows, is_broadcast):
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = lookup(spark.range(100), broadcast_if_small(spark.range(10), max_rows), ["id"])
-        assert len(joined.collect()) == 10
-        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+    spark = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = lookup(spark.range(100), broadcast_if_small(spark.range(10), max_rows), ["id"])
+    assert len(joined.collect()) == 10
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
+def test_scratch_space_removes_only_what_was_materialized_inside(spark):
+    kept = materialize(spark.range(3))
+    with scratch_space(spark):
+        (file, *_) = materialize(spark.range(3)).inputFiles()
+    assert kept.count() == 3 and not Folder(spark, file).exists()

@@ -10,7 +10,8 @@ from tests.comparing import assert_same_rows, files_below, rows_of, tables_in
 
 
 def ranks(spark, terms, products, **options):
-    hits = matching.search(frame(spark, "search_log", map(search, terms)), frame(spark, "prod_products", products), **options)
+    searches = frame(spark, "search_log", map(search, terms))
+    hits = matching.search(searches, frame(spark, "prod_products", products), **options)
     found = {term: {} for term in terms}
     for hit in hits.collect():
         found[hit.term][hit.id] = hit.rank
@@ -58,7 +59,7 @@ def test_compound_tokens_change_nothing_for_plain_words(spark, sample_dir):
 
 def test_shards_change_neither_the_hits_nor_their_order(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(matching, "PRODUCTS_PER_SHARD", 4)
-    hits = matching.search(read_table(spark, awkward_dir, "search_log"), read_table(spark, awkward_dir, "prod_products"))
+    hits = matching.search(*(read_table(spark, awkward_dir, name) for name in ("search_log", "prod_products")))
     assert rows_of(hits) == sorted(plain.search.search_products(tables_in(awkward_dir)), key=lambda hit: hit["term"])
 
 

@@ -83,7 +83,8 @@ def test_landing_again_replaces_only_its_own_snapshots(spark, warehouse):
     first = stores(raw_store("old"), raw_store("gone", supermarket=odd), raw_store("kept", supermarket="otro"))
     raw.replace_snapshots(first, first)
     raw.replace_snapshots(stores(raw_store(""), raw_store("", supermarket=odd)), stores(raw_store("new")))
-    assert sorted(raw.read().select("supermarket", "store_id", "pos").collect()) == [("otro", "kept", "0"), ("sur", "new", "0")]
+    landed = raw.read().select("supermarket", "store_id", "pos")
+    assert sorted(landed.collect()) == [("otro", "kept", "0"), ("sur", "new", "0")]
 
 
 def test_a_folder_is_read_without_its_subfolders(spark, tmp_path):
@@ -106,6 +107,8 @@ def test_an_export_spells_out_nulls_and_replaces_the_one_before(spark, tmp_path)
     (line,) = "".join(file.read_text("utf-8") for file in Path(path).glob("*.json")).splitlines()
     assert '"price":1.00' in line and '"url":null' in line and '"2025-03-30T00:00:00.000001Z"' in line
     assert rows_of(read_export(spark, path, rows.schema)) == rows_of(rows)
+    with pytest.raises(FileExistsError):
+        export_json(rows, str(tmp_path))
 
 
 def test_publishing_again_leaves_one_copy(spark):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from gondola.feeds.impressions import UNKNOWN_CATEGORY
 from gondola.functions.numbers import finite_number
 from gondola.functions.prices import is_discounted, ratio
 from gondola.operators.joins import lookup
+from gondola.operators.medians import median_prices
 from gondola.operators.snapshots import last_date, latest_snapshots
 from gondola.schemas import PRICE, PRODUCT, SNAPSHOT_KEY
 
@@ -87,19 +86,6 @@ def current_catalog(products: DataFrame) -> DataFrame:
     return current_products(products).withColumn("days_behind", F.datediff(last_date(products), "extracted_date"))
 
 
-def _median_prices(histogram: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's exact median, from one row per ``price`` with its ``count``."""
-    group = Window.partitionBy(*key)
-    through, total = F.col("through"), F.col("total")
-    return (
-        histogram.withColumn("through", F.sum("count").over(group.orderBy("price")))
-        .withColumn("total", F.sum("count").over(group))
-        .where((2 * through >= total) & (2 * (through - F.col("count")) <= total))
-        .groupBy(*key)
-        .agg(F.avg("price").cast("decimal(11,3)").alias("median_price"))
-    )
-
-
 def weekly_rollup(products: DataFrame) -> DataFrame:
     """Size, median price and discount share of the active rows by supermarket and week, with all subtotals.
 
@@ -125,5 +111,5 @@ def weekly_rollup(products: DataFrame) -> DataFrame:
         .groupingSets([[*scope, "price"] for scope in (key, key[:1], key[1:], [])], *key, "price")
         .agg(F.sum("count").alias("count"))
     )
-    rollup = lookup(sizes, _median_prices(histogram, key), key, "left")
+    rollup = lookup(sizes, median_prices(histogram, key), key, "left")
     return rollup.select(*key, "listings", "product_names", "median_price", "discount_share")

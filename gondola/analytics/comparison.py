@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions.prices import is_offer, ratio
 from gondola.functions.text import match_key
-from gondola.operators.execution import spread
-
 
-def _keyed_offers(products: DataFrame) -> DataFrame:
-    offers = spread(products.where(is_offer()).select("name", "supermarket", "extracted_date", "price"))
-    return offers.withColumn("match_key", match_key("name")).where(F.col("match_key") != "")
+_PAIR = ("supermarket_a", "supermarket_b")
+_PAIR_COUNTS = ("comparisons", "products", "a_cheaper", "b_cheaper")
 
 
-def _lowest_prices(offers: DataFrame) -> DataFrame:
-    return offers.groupBy("match_key", "extracted_date", "supermarket").agg(F.min("price").alias("price"))
+def _lowest_prices(products: DataFrame) -> DataFrame:
+    """Each supermarket's lowest offer per match key and day."""
+    return (
+        products.where(is_offer())
+        .select(match_key("name").alias("match_key"), "extracted_date", "supermarket", "price")
+        .where(F.col("match_key") != "")
+        .groupBy("match_key", "extracted_date", "supermarket")
+        .agg(F.min("price").alias("price"))
+    )
 
 
 def price_spreads(products: DataFrame) -> DataFrame:
     """Per day and product sold by several supermarkets: the range of their prices, and the cheapest one."""
     return (
-        _lowest_prices(_keyed_offers(products))
+        _lowest_prices(products)
         .groupBy("extracted_date", "match_key")
         .agg(
             F.count("*").alias("supermarkets"),
@@ -35,34 +44,50 @@ def price_spreads(products: DataFrame) -> DataFrame:
     )
 
 
+def _pair_totals(shared: DataFrame) -> DataFrame:
+    """Partial totals per pair of supermarkets, from rows that each hold one product's ``prices``.
+
+    A product is a matrix of days by supermarkets, and a whole batch of products is summed into square
+    matrices of supermarkets. So no row is ever made for a single comparison.
+    """
+    measures = (*_PAIR_COUNTS, "log_ratio")
+
+    def compare(prices: np.ndarray) -> np.ndarray:
+        is_priced = np.isfinite(prices).astype(float)
+        shared_days = is_priced.T @ is_priced
+        cheaper_days = (prices[:, :, None] < prices[:, None, :]).sum(axis=0)
+        log_prices = np.nan_to_num(np.log(prices)).T @ is_priced
+        return np.dstack([shared_days, shared_days > 0, cheaper_days, cheaper_days.T, log_prices - log_prices.T])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            day, supermarket, price = batch["prices"].values.flatten()
+            encoded = supermarket.dictionary_encode()
+            day, seller, price, names = day.to_numpy(), encoded.indices.to_numpy(), price.to_numpy(), encoded.dictionary
+            totals = np.zeros((len(names), len(names), len(measures)))
+            for start, end in pairwise(batch["prices"].offsets.to_pylist()):
+                days, row = np.unique(day[start:end], return_inverse=True)
+                sellers, column = np.unique(seller[start:end], return_inverse=True)
+                prices = np.full((len(days), len(sellers)), np.nan)
+                prices[row, column] = price[start:end]
+                totals[np.ix_(sellers, sellers)] += compare(prices)
+            a, b = np.nonzero(totals[:, :, 0])
+            yield pa.record_batch([names.take(a), names.take(b), *totals[a, b].T], [*_PAIR, *measures])
+
+    schema = ", ".join([*(f"{side} string" for side in _PAIR), *(f"{measure} double" for measure in measures)])
+    return shared.select("prices").mapInArrow(add_up, schema).where(F.col("supermarket_a") < F.col("supermarket_b"))
+
+
 def price_gaps(products: DataFrame) -> DataFrame:
     """For each pair of supermarkets, which one is cheaper on the products that both sell on the same day.
 
-    The result is about pairs, so prices have to meet. They are first reduced to one per supermarket, product
-    and day, which bounds a product's partners by the number of supermarkets, and the pairs are summed up
-    before the next shuffle.
+    A product's prices are gathered only once they are down to one per supermarket and day.
     """
-    lowest = _lowest_prices(_keyed_offers(products))
-    a = lowest.withColumnsRenamed({"supermarket": "supermarket_a", "price": "price_a"})
-    b = lowest.withColumnsRenamed({"supermarket": "supermarket_b", "price": "price_b"})
-    price_a, price_b = F.col("price_a"), F.col("price_b")
-    pair = ["supermarket_a", "supermarket_b"]
-    return (
-        a.join(b, ["match_key", "extracted_date"])
-        .where(F.col("supermarket_a") < F.col("supermarket_b"))
-        .groupBy(*pair, "match_key")
-        .agg(
-            F.count("*").alias("comparisons"),
-            F.count_if(price_a < price_b).alias("a_cheaper"),
-            F.count_if(price_b < price_a).alias("b_cheaper"),
-            F.sum(F.log(ratio(price_a, price_b))).alias("log_ratio"),
-        )
-        .groupBy(*pair)
-        .agg(
-            F.sum("comparisons").alias("comparisons"),
-            F.count("*").alias("products"),
-            F.sum("a_cheaper").alias("a_cheaper"),
-            F.sum("b_cheaper").alias("b_cheaper"),
-            F.exp(F.sum("log_ratio") / F.sum("comparisons")).alias("price_ratio"),
-        )
+    entry = F.struct(F.unix_date("extracted_date").alias("day"), "supermarket", F.col("price").cast("double"))
+    gathered = _lowest_prices(products).repartition("match_key").groupBy("match_key")
+    shared = gathered.agg(F.collect_list(entry).alias("prices")).where(
+        F.array_min("prices.supermarket") != F.array_max("prices.supermarket")
     )
+    counts = (F.sum(name).cast("long").alias(name) for name in _PAIR_COUNTS)
+    price_ratio = F.exp(F.sum("log_ratio") / F.sum("comparisons")).alias("price_ratio")
+    return _pair_totals(shared).groupBy(*_PAIR).agg(*counts, price_ratio)

@@ -12,8 +12,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gondola.functions.prices import is_offer, median_of_sorted, pack_size, ratio
+from gondola.functions.prices import is_offer, pack_size, ratio
 from gondola.operators.execution import materialize
+from gondola.operators.joins import lookup
+from gondola.operators.medians import median_prices
 from gondola.operators.snapshots import with_calendar
 from gondola.schemas import PRODUCT_KEY, SNAPSHOT_KEY
 
@@ -143,20 +145,20 @@ def chained_price_index(products: DataFrame) -> DataFrame:
 
 def price_outliers(products: DataFrame, factor: int = 5, min_offers: int = 5) -> DataFrame:
     """The offers at least ``factor`` times above or below their product's median price."""
-    median = F.col("median_price")
+    offers = products.where(is_offer())
+    medians = median_prices(offers.groupBy(*PRODUCT_KEY, "price").count(), PRODUCT_KEY)
+    price, median = F.col("price"), F.col("median_price")
 
-    def is_outlier(offer: Column) -> Column:
-        return (offer["price"] >= median * factor) | (offer["price"] * factor <= median)
+    def is_far_off(low: Column, high: Column) -> Column:
+        return (low * factor <= median) | (high >= median * factor)
 
+    # Few products have an outlier at all, so the history is usually searched without being shuffled.
+    suspects = medians.where((F.col("prices") >= min_offers) & is_far_off(F.col("min_price"), F.col("max_price")))
     return (
-        products.where(is_offer())
-        .groupBy(*PRODUCT_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("price", "id", "extracted_date"))).alias("offers"))
-        .where(F.size("offers") >= min_offers)
-        .withColumn("median_price", median_of_sorted(F.col("offers.price")))
-        .select(*PRODUCT_KEY, median, F.inline(F.filter("offers", is_outlier)))
-        .select("id", *PRODUCT_KEY, "extracted_date", "price", median)
-        .withColumn("direction", F.when(F.col("price") > median, "high").otherwise("low"))
+        lookup(offers, materialize(suspects), PRODUCT_KEY)
+        .where(is_far_off(price, price))
+        .select("id", *PRODUCT_KEY, "extracted_date", price, median)
+        .withColumn("direction", F.when(price > median, "high").otherwise("low"))
     )
 
 

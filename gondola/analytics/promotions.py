@@ -7,16 +7,24 @@ from pyspark.sql import functions as F
 
 from gondola.analytics.history import product_timeline, run_number
 from gondola.functions import prices
+from gondola.functions.text import is_filled
 from gondola.schemas import PRODUCT_KEY
 
 # Compact discount labels that announce nothing. 'none' is a null coupon that was turned into text.
 NO_PROMOTION = ("", "none")
 
 
-def unit_prices(products: DataFrame) -> DataFrame:
-    """Each row's unit price in euros per kilogram, litre or piece, or why there is none."""
-    labels = products.select("id", prices.compact("price_per_unit").alias("label"))
-    return labels.withColumns(prices.unit_price(F.col("label"))).drop("label")
+def with_unit_prices(products: DataFrame) -> DataFrame:
+    """Add each row's ``unit_price`` in euros per ``base_unit``, and a ``status`` that says why it has none."""
+    label, is_ok = F.col("label"), F.col("unit_price").isNotNull()
+    status = F.when(is_ok, "ok").when(is_filled(label), "unreadable").otherwise("missing")
+    return (
+        products.withColumn("label", prices.compact("price_per_unit"))
+        .withColumn("understood", F.when(prices.is_unit_price(label), label))
+        .withColumns(prices.unit_price(F.col("understood")))
+        .withColumns({"status": status, "base_unit": F.when(is_ok, F.col("base_unit"))})
+        .drop("label", "understood")
+    )
 
 
 def effective_prices(products: DataFrame) -> DataFrame:

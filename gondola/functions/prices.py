@@ -53,28 +53,22 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def median_of_sorted(prices: Column) -> Column:
-    """The exact median of a sorted array of prices, null if it is empty."""
-    count = F.size(prices)
-    lower, upper = F.get(prices, F.shiftright(count - 1, 1)), F.get(prices, F.shiftright(count, 1))
-    return ((lower + upper) / 2).cast("decimal(11,3)")
-
-
 def _convert(unit: Column, units: Mapping[str, tuple[str, int]]) -> tuple[Column, Column]:
     names = F.lit(list(units))
     return tuple(F.try_element_at(F.map_from_arrays(names, F.lit(list(part))), unit) for part in zip(*units.values()))
 
 
-def unit_price(compact_label: Column) -> dict[str, Column]:
-    """``status``, ``base_unit`` and ``unit_price`` of a :func:`compact` label such as '1.234,5€/100ml'."""
-    amount = F.translate(first_match(compact_label, _UNIT_PRICE, 1), ",.", ".").try_cast(_UNIT_PRICE_TYPE)
-    base_unit, factor = _convert(first_match(compact_label, _UNIT_PRICE, 2), PRICE_UNITS)
-    price = (amount * factor).try_cast(_UNIT_PRICE_TYPE)
-    return {
-        "status": F.when(price.isNotNull(), "ok").when(is_filled(compact_label), "unreadable").otherwise("missing"),
-        "base_unit": F.when(price.isNotNull(), base_unit),
-        "unit_price": price,
-    }
+def is_unit_price(compact_label: Column) -> Column:
+    """Whether a :func:`compact` label is an amount in euros per known unit, such as '1.234,5€/100ml'."""
+    return compact_label.rlike(_UNIT_PRICE)
+
+
+def unit_price(understood_label: Column) -> dict[str, Column]:
+    """``base_unit`` and ``unit_price`` of a label that :func:`is_unit_price`. A price that overflows is null."""
+    digits, unit = (F.substring_index(understood_label, "€/", side) for side in (1, -1))
+    base_unit, factor = _convert(F.rtrim(unit, F.lit(".")), PRICE_UNITS)
+    amount = F.translate(digits, ",.", ".").try_cast(_UNIT_PRICE_TYPE)
+    return {"base_unit": base_unit, "unit_price": (amount * factor).try_cast(_UNIT_PRICE_TYPE)}
 
 
 def compact(label: Column | str) -> Column:

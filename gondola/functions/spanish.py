@@ -1,57 +1,79 @@
 """Spanish stop words and stems for lower-case words without accents.
 
 Stemming follows the Snowball Spanish algorithm, version 2 (Porter, "Snowball: A language for stemming
-algorithms", 2001), as a chain of pattern replacements so that it runs in the JVM. Accents are folded before
-stemming, so the algorithm's accented endings can never occur and are left out.
+algorithms", 2001), as a few pattern replacements so that it runs in the JVM. They work on the reversed word:
+its ending is then at the front, where a pattern tries each alternative once instead of at every letter.
 """
 
 from __future__ import annotations
 
 from functools import cache
+from itertools import product
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VOWEL, _OTHER = "[aeiou]", "[^aeiou]"
-
-# Each pattern consumes a word up to the start of one region, and then as little more as possible. An ending
-# that follows is therefore the longest one lying wholly inside that region.
-_RV = f"^(?>.{_OTHER}+{_VOWEL}|{_VOWEL}{{2,}}{_OTHER}|{_OTHER}{_VOWEL}.).*?"
-_R1 = f"^(?>{_OTHER}*{_VOWEL}+{_OTHER}).*?"
-_R2 = f"^(?>{_OTHER}*{_VOWEL}+{_OTHER}){{2}}.*?"
-
-# The algorithm's endings.
-_PRONOUNS = "me|se|sel[ao]s?|l[aeo]s?|nos"
-_BEFORE_PRONOUN = "ando|iendo|ar|er|ir|(?<=u)yendo"
-_STANDARD = (
-    "anzas?|ic[oa]s?|ismos?|[ai]bles?|istas?|os[oa]s?|[ai]mientos?"
-    "|(?:ic)?(?:ador|adoras?|adores|aciones|antes?|ancias?)"
-    "|(?:(?:at)?iv|os|ic|ad)amente"
-    "|(?:ante|able|ible)?(?<!a)mente"
-    "|(?:abil|ic|iv)?idad(?:es)?"
-    "|(?:at)?iv[ao]s?"
-)
-_Y_VERB = "ya|ye|yan|yen|yeron|yendo|yo|yas|yes|yais|yamos"
-_E_VERB = "en|es|emos"
+# The algorithm's endings. Accents are folded before stemming, so its accented ones are left out.
+_PRONOUNS = "me se sela selo selas selos la le lo las les los nos"
+_BEFORE_PRONOUN = "ando iendo ar er ir"
+_BEFORE_AMENTE = "iv ativ os ic ad"
+_Y_VERB = "ya ye yan yen yeron yendo yo yas yes yais yamos"
+_E_VERB = "en es emos"
 _VERB = (
-    "aremos|eremos|iremos|aba|ada|ida|ara|iera|ad|ed|id|ase|iese|aste|iste|an|aban|aran|ieran|asen|iesen"
-    "|aron|ieron|ado|ido|ando|iendo|ar|er|ir|as|abas|adas|idas|aras|ieras|ases|ieses|abais|arais|ierais"
-    "|aseis|ieseis|asteis|isteis|ados|idos|amos|imos"
+    "aremos eremos iremos aba ada ida ara iera ad ed id ase iese aste iste an aban aran ieran asen iesen "
+    "aron ieron ado ido ando iendo ar er ir as abas adas idas aras ieras ases ieses abais arais ierais "
+    "aseis ieseis asteis isteis ados idos amos imos"
 )
+_RESIDUAL = "os a o e"
+
+# Its standard endings, each group with the endings that go too if they come directly before.
+_STANDARD = {
+    "anza anzas ico ica icos icas ismo ismos able ables ible ibles ista istas oso osa osos osas": "",
+    "amiento amientos imiento imientos": "",
+    "adora ador adoras adores aciones ante antes ancia ancias": "ic",
+    "mente": "ante able ible",
+    "idad idades": "abil ic iv",
+    "iva ivo ivas ivos": "at",
+}
+
+_VOWEL, _OTHER = "[aeiou]", "[^aeiou]"
+
+# What must be left of a reversed word for the ending just passed to lie in each of the algorithm's regions.
+_IN_R1 = f"(?=.*?{_OTHER}{_VOWEL})"
+_IN_R2 = f"(?=(?>.*?{_OTHER}{_VOWEL}){{2}})"
+_IN_RV = f"(?=.*(?:{_VOWEL}{_OTHER}+.|{_OTHER}{_VOWEL}{{2,}}|.{_VOWEL}{_OTHER})$)"
 
-# A word loses one standard or verb ending at most. The step that takes it leaves a '!', which hides the end
-# of the word from the other steps.
+
+def _longest_of(*endings: str) -> str:
+    """A pattern that tries the space-separated endings on a reversed word, from the longest down."""
+    longest_first = sorted(" ".join(endings).split(), key=len, reverse=True)
+    return f"(?:{'|'.join(ending[::-1] for ending in longest_first)})"
+
+
+def _standard_endings() -> list[str]:
+    return [
+        inner + outer
+        for outers, inners in _STANDARD.items()
+        for inner, outer in product(["", *inners.split()], outers.split())
+    ]
+
+
+# A word loses only the first of these that applies. A lookahead tests letters that stay.
+_MAIN_ENDINGS = (
+    _longest_of("amente") + _longest_of(_BEFORE_AMENTE) + _IN_R2,
+    _longest_of("amente") + _IN_R1,
+    _longest_of(*_standard_endings()) + _IN_R2,
+    f"{_longest_of('ciones')}(?=u{_IN_R2})",
+    f"{_longest_of(_Y_VERB)}(?=u){_IN_RV}",
+    f"{_longest_of(_E_VERB)}{_IN_RV}u(?=g)",
+    _longest_of(_E_VERB, _VERB) + _IN_RV,
+)
 _STEPS = (
-    (f"({_RV}(?:{_BEFORE_PRONOUN}))(?:{_PRONOUNS})$", "$1"),
-    (f"({_R2})(?:{_STANDARD}|(u)ciones)$", "$1$2!"),
-    (f"({_R2})encias?$", "$1ente!"),
-    (f"({_R1})amente$", "$1!"),
-    (f"({_RV})(?<=u)(?:{_Y_VERB})$", "$1!"),
-    (f"(?={_RV}(?:{_E_VERB})$)(.*g)u(?:{_E_VERB})$", "$1!"),
-    (f"({_RV})(?:{_E_VERB}|{_VERB})$", "$1!"),
-    ("!$", ""),
-    (f"({_RV})(?:os|a|o|e|(?<=g)ue)$", "$1"),
+    (f"{_longest_of(_PRONOUNS)}(?=(?:{_longest_of(_BEFORE_PRONOUN)}|{_longest_of('yendo')}(?=u)){_IN_RV})", ""),
+    (_longest_of("encia encias") + _IN_R2, "ent"),
+    ("|".join(_MAIN_ENDINGS), ""),
+    (f"(?:{_longest_of('ue')}(?=g)|{_longest_of(_RESIDUAL)}){_IN_RV}", ""),
 )
 
 
@@ -68,6 +90,7 @@ def is_stop_word(word: Column) -> Column:
 
 def stem(word: Column) -> Column:
     """The word's stem."""
-    for pattern, replacement in _STEPS:
-        word = F.regexp_replace(word, pattern, replacement)
-    return word
+    backwards = F.reverse(word)
+    for ending, replacement in _STEPS:
+        backwards = F.regexp_replace(backwards, f"^(?:{ending})", replacement[::-1])
+    return F.reverse(backwards)

@@ -12,6 +12,9 @@ WHITE_SPACE = (
 )
 WORD = r"[\p{L}\p{Nd}]+"
 
+# Whatever lies between words, unless it is just one space.
+_UNUSUAL_SEPARATOR = r"[^\p{L}\p{Nd}](?:[^\p{L}\p{Nd}]+|(?<! ))"
+
 # Spark has no normalization function, but it ships ICU for its collations.
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
@@ -93,7 +96,7 @@ def plain_words(text: Column | str) -> Column:
 
 def match_key(name: Column | str) -> Column:
     """A product name reduced to its plain words, so that case, accents and separators don't matter."""
-    return F.array_join(plain_words(name), " ")
+    return F.trim(F.regexp_replace(without_accents(F.lower(name)), _UNUSUAL_SEPARATOR, " "))
 
 
 def trigrams(text: Column) -> Column:

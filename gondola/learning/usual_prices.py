@@ -12,11 +12,12 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.functions.prices import is_offer, median_of_sorted, pack_size
+from gondola.functions.prices import is_offer, pack_size
 from gondola.functions.text import match_key, single_spaced
 from gondola.learning.evaluation import is_held_out, model_path, save_quality, training_rows
 from gondola.learning.names import name_terms
 from gondola.operators.execution import materialize
+from gondola.operators.medians import median_prices
 from gondola.schemas import PRODUCT_KEY
 from gondola.sources.warehouse import Warehouse
 
@@ -36,9 +37,10 @@ _LOG_PRICE_RANGE = (math.log(0.01), math.log(1e8))
 
 def usual_prices(products: DataFrame) -> DataFrame:
     """Each product's median offer price, null if it has none, and whether it is ``held_out``."""
-    prices = F.sort_array(F.collect_list(F.when(is_offer(), F.col("price"))))
-    medians = products.groupBy(*PRODUCT_KEY).agg(median_of_sorted(prices).alias("usual_price"))
-    return medians.withColumn("held_out", is_held_out("name", "usual_price"))
+    medians = median_prices(products.where(is_offer()).groupBy(*PRODUCT_KEY, "price").count(), PRODUCT_KEY)
+    usual = medians.select(*PRODUCT_KEY, F.col("median_price").alias("usual_price"))
+    listed = products.select(*PRODUCT_KEY).distinct().join(usual, list(PRODUCT_KEY), "left")
+    return listed.withColumn("held_out", is_held_out("name", "usual_price"))
 
 
 def _clamped(value: Column, low: float, high: float) -> Column:

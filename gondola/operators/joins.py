@@ -1,4 +1,4 @@
-"""Joins of many rows to a per-key summary, without sending a hot key's rows to one task."""
+"""Joins that never send all rows of a hot key to one task."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
 
+# A key of a many-to-many join is cut into parts that give about this many rows each.
+PAIRS_PER_PART = 1_000_000
+
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a summary that is expected to be tiny, and mark it for broadcast if it is.
@@ -35,3 +38,17 @@ def lookup(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "
     others = {name: f"_summary_{name}" for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in others.items()]
     return rows.join(summary.withColumnsRenamed(others), same_key, how).drop(*others.values())
+
+
+def salted_join(split: DataFrame, copied: DataFrame, key: Sequence[str], pair_counts: DataFrame) -> DataFrame:
+    """An inner join for keys that can have many rows on both sides. ``pair_counts`` has each key's ``pairs``.
+
+    Adaptive execution judges skew by a key's input, so it misses a key whose few rows multiply. Here such a
+    key's ``split`` rows are dealt out to several parts, and each part gets all of its ``copied`` rows.
+    """
+    hot = pair_counts.where(F.col("pairs") > PAIRS_PER_PART)
+    hot = broadcast_if_small(hot.select(*key, F.ceil(F.col("pairs") / PAIRS_PER_PART).alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
+    in_one_part = lookup(split, hot, key, "left").withColumn("_part", F.pmod(F.xxhash64(*split.columns), parts))
+    in_all_parts = lookup(copied, hot, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return in_one_part.join(in_all_parts, [*key, "_part"]).drop("_part", "_parts")

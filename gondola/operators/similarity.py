@@ -1,4 +1,8 @@
-"""Find the similar pairs among many sets, by MinHash banding (Broder 1997; Indyk and Motwani 1998)."""
+"""Find the similar pairs among many sets.
+
+MinHash banding (Broder 1997; Indyk and Motwani 1998) brings likely pairs into shared buckets. There, a bitmap
+filter (Sandes, Teodoro and Melo 2020) rules out nearly all that are not similar enough before they become rows.
+"""
 
 from __future__ import annotations
 
@@ -10,12 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.operators.execution import materialize
-from gondola.operators.joins import lookup
+from gondola.operators.joins import lookup, salted_join
 
 HASHES_PER_BAND = 8
 
-# A bucket with more members than this is compared in several tasks.
-MEMBERS_PER_PART = 256
+_BITMAP_WORDS = 4
 
 
 def bands_needed(threshold: float, miss_rate: float) -> int:
@@ -24,33 +27,50 @@ def bands_needed(threshold: float, miss_rate: float) -> int:
     return 1 if shared_band >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-shared_band))
 
 
-def _buckets(hashed_tokens: Column, bands: int) -> Column:
-    """One bucket per band for a non-empty set: a hash of that band's minimum hashes."""
+def _signature(hashed_tokens: Column, bands: int) -> Column:
+    """A non-empty set's ``buckets``, one hash of minimum hashes per band, and a ``bitmap`` with a bit per token."""
     random = np.random.default_rng(0)
     factors, weights = random.integers(0, 2**64, (2, bands, HASHES_PER_BAND), dtype=np.uint64) | np.uint64(1)
 
-    @F.arrow_udf("array<bigint>")
-    def band_buckets(sets: pa.Array) -> pa.Array:
+    def rows_as_lists(matrix: np.ndarray) -> pa.Array:
+        offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
+        return pa.ListArray.from_arrays(offsets, matrix.view(np.int64).ravel())
+
+    @F.arrow_udf("struct<buckets: array<bigint>, bitmap: array<bigint>>")
+    def sign(sets: pa.Array) -> pa.Array:
         hashes = sets.flatten().to_numpy().view(np.uint64)
         starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
         buckets = np.zeros((len(sets), bands), np.uint64)
         for band in range(bands):
             for factor, weight in zip(factors[band], weights[band]):
                 buckets[:, band] += np.minimum.reduceat(hashes * factor, starts) * weight
-        return pa.ListArray.from_arrays(np.arange(len(sets) + 1) * bands, buckets.view(np.int64).ravel())
 
-    return band_buckets(hashed_tokens)
+        words, bits = hashes // 64 % _BITMAP_WORDS, np.uint64(1) << hashes % 64
+        bitmap = [np.bitwise_or.reduceat(bits * (words == word), starts) for word in range(_BITMAP_WORDS)]
+        parts = [rows_as_lists(buckets), rows_as_lists(np.column_stack(bitmap))]
+        return pa.StructArray.from_arrays(parts, ["buckets", "bitmap"])
+
+    return sign(hashed_tokens)
+
+
+def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"{name}_{side}" for name in columns})
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    """The distinct pairs of ids that share a bucket. A crowded bucket is salted into parts."""
+def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs of ids that share a bucket and pass the bitmap filter. A crowded bucket is salted."""
+    members = sets.select("id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    sized = materialize(lookup(members, shared, ["bucket"]))
-    parts = F.ceil(F.col("count") / MEMBERS_PER_PART)
-    own_part, every_part = F.pmod(F.xxhash64("id"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
-    in_one_part = sized.select("bucket", own_part.alias("part"), F.col("id").alias("id_a"))
-    in_all_parts = sized.select("bucket", every_part.alias("part"), F.col("id").alias("id_b"))
-    pairs = in_one_part.join(in_all_parts, ["bucket", "part"]).where(F.col("id_a") < F.col("id_b"))
+    pair_counts = materialize(shared.select("bucket", F.pow("count", 2).alias("pairs")))
+    described = sets.select("id", F.size("tokens").alias("size"), "bitmap")
+    in_company = materialize(lookup(members, pair_counts, ["bucket"], "left_semi").join(described, "id"))
+    a, b = (_side(in_company, side, *described.columns) for side in "ab")
+
+    # Each bit that only one bitmap has proves a token that only one set has.
+    odd_bits = sum(F.bit_count(F.col("bitmap_a")[i].bitwiseXOR(F.col("bitmap_b")[i])) for i in range(_BITMAP_WORDS))
+    sizes = F.col("size_a") + F.col("size_b")
+    may_be_similar = (sizes - odd_bits) / (sizes + odd_bits) >= threshold
+    pairs = salted_join(a, b, ["bucket"], pair_counts).where((F.col("id_a") < F.col("id_b")) & may_be_similar)
     return pairs.select("id_a", "id_b").distinct()
 
 
@@ -63,13 +83,13 @@ def similar_pairs(sets: DataFrame, threshold: float, miss_rate: float = 0.002) -
     # Numbering is safe here although it depends on row order, because the result is stored at once.
     sets = materialize(
         sets.select("key", F.transform("tokens", lambda token: F.xxhash64(token)).alias("tokens"))
-        .withColumn("id", F.monotonically_increasing_id())
-        .withColumn("buckets", _buckets(F.col("tokens"), bands_needed(threshold, miss_rate)))
+        .withColumn("signature", _signature(F.col("tokens"), bands_needed(threshold, miss_rate)))
+        .select(F.monotonically_increasing_id().alias("id"), "key", "tokens", "signature.*")
     )
-    pairs = _candidates(sets.select("id", F.explode("buckets").alias("bucket")))
+    pairs = _candidates(sets, threshold)
+    whole = sets.select("id", "key", "tokens")
     for side in "ab":
-        columns = [F.col(name).alias(f"{name}_{side}") for name in ("id", "key", "tokens")]
-        pairs = pairs.join(sets.select(*columns), f"id_{side}")
+        pairs = lookup(pairs, _side(whole, side, *whole.columns), [f"id_{side}"])
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return pairs.select(
         F.least("key_a", "key_b").alias("key_a"),

@@ -106,7 +106,7 @@ def retailer_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit price labels as euros per kilogram, litre or piece."""
-    return promotions.unit_prices(_products(spark, data_dir))
+    return promotions.with_unit_prices(_products(spark, data_dir)).select("id", "status", "base_unit", "unit_price")
 
 
 def promotion_effective_prices(spark: SparkSession, data_dir: str) -> DataFrame:

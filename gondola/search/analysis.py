@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions.binding import let
 from gondola.functions.spanish import is_stop_word, stem
 from gondola.functions.text import WORD, all_matches, composed, or_empty, without_accents
+from gondola.operators.execution import spread
 
 Tokenizer = Callable[[Column], Column]
 
-# What an occurrence counts for: 'A' in the supermarket's name, 'B' in the product's.
-WEIGHTS = {"A": 1.0, "B": 0.4}
+# What stands in an array of lexemes for a stop word, which is never searched but uses up its position.
+GAP = ""
 
 # The token kinds of PostgreSQL's text search parser that span more than one run of letters and digits.
 _HOST = r"(?:[a-z0-9][a-z0-9_-]*+\.)+[a-z]{2,}+(?![\p{L}\p{Nd}])"
@@ -50,26 +51,24 @@ def compound_tokens(text: Column) -> Column:
     return F.flatten(F.transform(all_matches(lowered, _COMPOUND_TOKEN), _with_parts))
 
 
-def spanish_lexeme(token: Column) -> Column:
-    """A word's stem without accents, or null for a stop word. Other tokens, such as '500g', stay as they are."""
-    stemmed = let(without_accents(token), lambda word: F.when(~is_stop_word(word), stem(word)))
-    return F.when(token.rlike(r"[^\p{L}-]"), token).otherwise(stemmed)
+def spanish_lexemes(tokens: Column) -> Column:
+    """Each word's stem without accents, or ``GAP`` for a stop word. Other tokens, such as '500g', stay as they are."""
 
+    def lexeme(token: Column) -> Column:
+        stemmed = let(without_accents(token), lambda word: F.when(is_stop_word(word), GAP).otherwise(stem(word)))
+        return F.when(token.rlike(r"[^\p{L}-]"), token).otherwise(stemmed)
 
-def product_postings(tokenize: Tokenizer = word_tokens) -> Column:
-    """A product's ``(pos, lexeme, weight)`` entries: the ``supermarket`` as it is, then the ``name`` in Spanish.
+    return F.transform(tokens, lexeme)
 
-    A stop word has no entry but uses up its position.
-    """
-
-    def weighted(lexemes: Column, weight: str) -> Column:
-        return F.transform(lexemes, lambda lexeme: F.struct(lexeme.alias("lexeme"), F.lit(weight).alias("weight")))
 
-    def numbered(entry: Column, i: Column) -> Column:
-        return F.struct((i + 1).alias("pos"), entry["lexeme"].alias("lexeme"), entry["weight"].alias("weight"))
+def with_lexemes(products: DataFrame, tokenize: Tokenizer = word_tokens) -> DataFrame:
+    """Add each product's ``lexemes`` by position: its ``supermarket`` as it is, then its ``name`` in Spanish.
 
-    entries = F.concat(
-        weighted(tokenize(F.col("supermarket")), "A"),
-        weighted(F.transform(tokenize(F.col("name")), spanish_lexeme), "B"),
+    ``name_start`` is the position, counted from 1, at which the name begins.
+    """
+    return (
+        spread(products)
+        .withColumn("lexemes", tokenize(F.col("supermarket")))
+        .withColumn("name_start", F.size("lexemes") + 1)
+        .withColumn("lexemes", F.concat("lexemes", spanish_lexemes(tokenize(F.col("name")))))
     )
-    return F.filter(F.transform(entries, numbered), lambda entry: entry["lexeme"].isNotNull())

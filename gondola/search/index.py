@@ -8,11 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.functions.binding import once
-from gondola.operators.execution import spread
+from gondola.operators.execution import clustered, materialize
 from gondola.operators.joins import lookup
 from gondola.schemas import PRODUCT_KEY
-from gondola.search.analysis import product_postings
+from gondola.search.analysis import GAP, with_lexemes
 from gondola.search.matching import Searchable, best_first
 from gondola.search.terms import clause_rows
 from gondola.sources.warehouse import Warehouse
@@ -22,19 +21,29 @@ MAX_FILTER_LEXEMES = 2_000
 
 
 def postings(products: DataFrame) -> DataFrame:
-    """The index rows of product rows, active or not. Each distinct product is analysed once."""
-    analysed = spread(products.select(*PRODUCT_KEY).distinct()).withColumn("postings", once(product_postings()))
-    return lookup(products, analysed, PRODUCT_KEY).select("id", F.inline("postings"), "extracted_date")
+    """The index rows of product rows, active or not, clustered by date.
+
+    Each distinct product is analysed once, and rows are shuffled before they multiply into postings.
+    """
+    analysed = lookup(products, materialize(with_lexemes(products.select(*PRODUCT_KEY).distinct())), PRODUCT_KEY)
+    pos = F.col("place") + 1
+    weight = F.when(pos < F.col("name_start"), "A").otherwise("B")
+    return (
+        clustered(analysed.select("id", "extracted_date", "lexemes", "name_start"), "extracted_date")
+        .select("*", F.posexplode("lexemes").alias("place", "lexeme"))
+        .where(F.col("lexeme") != GAP)
+        .select("id", pos.alias("pos"), "lexeme", weight.alias("weight"), "extracted_date")
+    )
 
 
 def refresh_index(warehouse: Warehouse, dates: Sequence[date]) -> None:
     """Index some dates of the published products anew, leaving the other dates' files alone."""
-    warehouse.search_index.overwrite(postings(warehouse.prod_products.read(dates)), dates)
+    warehouse.search_index.overwrite(postings(warehouse.prod_products.read(dates)), dates, is_clustered=True)
 
 
 def rebuild_index(warehouse: Warehouse, products: DataFrame) -> None:
     """Replace the whole index by that of ``products``."""
-    warehouse.search_index.overwrite(postings(products), warehouse.search_index.dates())
+    warehouse.search_index.overwrite(postings(products), warehouse.search_index.dates(), is_clustered=True)
 
 
 def lexeme_statistics(index: DataFrame) -> DataFrame:
@@ -44,25 +53,35 @@ def lexeme_statistics(index: DataFrame) -> DataFrame:
     )
 
 
+def _postings_of(index: DataFrame, lexemes: DataFrame) -> DataFrame:
+    listed = [row.lexeme for row in lexemes.take(MAX_FILTER_LEXEMES + 1)]
+    if len(listed) <= MAX_FILTER_LEXEMES:
+        return index.where(F.col("lexeme").isin(listed))
+    return lookup(index, lexemes, ["lexeme"], "left_semi")
+
+
+def _gathered(relevant: DataFrame) -> DataFrame:
+    """Each product's postings as a map ``found`` from position to lexeme, and where its name starts."""
+    return relevant.groupBy("id").agg(
+        F.map_from_entries(F.collect_list(F.struct("pos", "lexeme"))).alias("found"),
+        (F.max(F.when(F.col("weight") == "A", F.col("pos")).otherwise(0)) + 1).alias("name_start"),
+    )
+
+
 def search_index(terms: DataFrame, index: DataFrame, products: DataFrame) -> DataFrame:
     """The result of :func:`gondola.search.matching.search`, from stored postings instead of product texts.
 
     Only the postings of the searched lexemes are read, so this is the cheaper way for a few terms.
     """
-    clauses = clause_rows(terms)
-    searched = clauses.select("lexeme").distinct()
-    listed = [row.lexeme for row in searched.take(MAX_FILTER_LEXEMES + 1)]
-    if len(listed) <= MAX_FILTER_LEXEMES:
-        relevant = index.where(F.col("lexeme").isin(listed))
-    else:
-        relevant = lookup(index, searched, ["lexeme"], "left_semi")
-    entries = F.sort_array(F.collect_list(F.struct("pos", "lexeme", "weight")))
-    documents = relevant.groupBy("id").agg(entries.alias("postings"))
-
+    clauses = materialize(clause_rows(terms))
+    gathered = _gathered(_postings_of(index, clauses.select("lexeme").distinct()))
     active = products.where("is_active")
     only_excluding = clauses.groupBy("term", "config", "branch").agg(F.every("negated").alias("all")).where("all")
     if not only_excluding.isEmpty():
         # Such a branch also matches the products that hold none of the searched lexemes.
-        documents = active.select("id").join(documents, "id", "left")
-        documents = documents.withColumn("postings", F.coalesce("postings", F.array()))
-    return best_first(Searchable.of_postings(documents).match(terms).join(active, "id"))
+        gathered = active.select("id").join(gathered, "id", "left")
+
+    positions = F.sequence(F.lit(1), F.coalesce(F.array_max(F.map_keys("found")), F.lit(1)))
+    lexemes = F.transform(positions, lambda pos: F.coalesce(F.try_element_at("found", pos), F.lit(GAP)))
+    catalog = Searchable.of_analysed(gathered.select("id", lexemes.alias("lexemes"), "name_start"))
+    return best_first(active.join(materialize(catalog.match(clauses)), "id"))

@@ -13,80 +13,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.operators.execution import materialize, spread
-from gondola.operators.joins import lookup
+from gondola.operators.joins import lookup, salted_join
+from gondola.operators.ranking import first_per_key
 from gondola.schemas import PRODUCT_KEY
 from gondola.search import scoring
-from gondola.search.analysis import Tokenizer, product_postings, word_tokens
-from gondola.search.terms import BRANCH, clause_rows, nested_queries
+from gondola.search.analysis import GAP, Tokenizer, with_lexemes, word_tokens
+from gondola.search.terms import CONFIGS, lexemes_of, read_terms
 
 HIT_COLUMNS = ("term", "id", "name", "supermarket", "price", "url", "image", "price_per_unit", "rank")
 
-# Products are salted into shards of about this size, which bounds the rows behind any join key, even when
-# the anchor is a large supermarket's name.
-PRODUCTS_PER_SHARD = 20_000
-
 # The anchor of a branch that only excludes. Every product holds it.
 _ANYTHING = "*"
 
 
-def _anchors_held() -> Column:
-    return F.array_append(F.array_distinct("postings.lexeme"), _ANYTHING)
+def _each_anchor(lexemes: Column) -> Column:
+    return F.explode(F.array_append(F.array_distinct(F.array_remove(lexemes, GAP)), _ANYTHING)).alias("anchor")
 
 
 @dataclass(frozen=True)
 class Searchable:
-    """Analysed products, ready for any number of :meth:`match` calls."""
+    """Analysed products and how many of them hold each anchor, ready for any number of :meth:`match` calls."""
 
-    documents: DataFrame
-    anchor_counts: DataFrame
+    products: DataFrame
+    holders: DataFrame
     tokenize: Tokenizer
 
     @classmethod
     def of(cls, products: DataFrame, tokenize: Tokenizer = word_tokens) -> Searchable:
         """Analyse rows that have ``supermarket`` and ``name``. All their columns reappear in the matches."""
-        return cls.of_postings(spread(products).withColumn("postings", product_postings(tokenize)), tokenize)
+        return cls.of_analysed(with_lexemes(products, tokenize), tokenize)
 
     @classmethod
-    def of_postings(cls, analysed: DataFrame, tokenize: Tokenizer = word_tokens) -> Searchable:
-        """Use rows that already have ``postings``."""
-        documents = materialize(analysed)
-        shards = documents.count() // PRODUCTS_PER_SHARD + 1
-        salt = F.xxhash64(*documents.drop("postings").columns)
-        documents = documents.withColumn("shard", F.pmod(salt, F.lit(shards)))
-        held = documents.select("shard", F.explode(_anchors_held()).alias("anchor"))
-        return cls(documents, materialize(held.groupBy("anchor", "shard").count()), tokenize)
+    def of_analysed(cls, analysed: DataFrame, tokenize: Tokenizer = word_tokens) -> Searchable:
+        """Use rows that already have ``lexemes`` and ``name_start``."""
+        products = materialize(analysed)
+        holders = products.select(_each_anchor(F.col("lexemes"))).groupBy("anchor").agg(F.count("*").alias("holders"))
+        return cls(products, materialize(holders), tokenize)
 
     def match(self, terms: DataFrame) -> DataFrame:
         """One row per distinct ``term`` and matching product, with its ``rank``."""
-        entries = spread(self.documents).withColumn("anchor", F.explode(_anchors_held()))
-        readings, postings = F.col("readings"), F.col("postings")
-        # A pair that shares several anchors is kept only where it met on the first of them.
-        is_first_meeting = F.col("anchor") == F.array_intersect("anchors", _anchors_held())[0]
-        return (
-            entries.join(self._probes(terms), ["anchor", "shard"])
-            .where(scoring.is_match(readings, postings) & ((F.size("anchors") == 1) | is_first_meeting))
-            .withColumn("rank", scoring.rank(readings, postings))
-            .drop("anchor", "anchors", "shard", "readings", "postings")
-        )
-
-    def _probes(self, terms: DataFrame) -> DataFrame:
-        """A copy of each term for each of its anchors and each shard that holds it.
-
-        A branch that requires a lexeme which no product holds gets no anchor.
-        """
-        clauses = materialize(clause_rows(terms, self.tokenize))
-        rarity = self.anchor_counts.groupBy("anchor").agg(F.sum("count").alias("holders"))
-        options = clauses.withColumn("anchor", F.when(F.col("negated"), _ANYTHING).otherwise(F.col("lexeme")))
-        anchors = (
-            lookup(options, rarity, ["anchor"], "left")
-            .groupBy(*BRANCH)
-            .agg(F.min(F.struct("holders", "anchor")).alias("rarest"))
-            .where(F.col("rarest.holders").isNotNull())
-            .groupBy("term")
-            .agg(F.collect_set("rarest.anchor").alias("anchors"))
+        branches = materialize(self._anchored_branches(terms))
+        entries = spread(self.products).select("*", _each_anchor(F.col("lexemes")))
+        pair_counts = branches.groupBy("anchor").agg(F.sum("holders").alias("pairs"))
+        candidates = salted_join(entries, branches.drop("holders"), ["anchor"], pair_counts)
+        # A product that several branches of a term match is kept only for the first of them.
+        matches = candidates.where(scoring.holds(F.col("clauses")) & ~F.exists("earlier_branches", scoring.holds))
+        return scoring.with_rank(matches).select(*self.products.drop("lexemes", "name_start").columns, "term", "rank")
+
+    def _anchored_branches(self, terms: DataFrame) -> DataFrame:
+        """One row per distinct branch of each term, unless it requires a lexeme that no product holds."""
+        required = lexemes_of(F.filter("clauses", lambda clause: ~clause["negated"]))
+        options = (
+            read_terms(terms, self.tokenize)
+            .withColumn("branches", F.array_distinct(F.concat(*CONFIGS)))
+            .withColumns({config: scoring.ranking_basis(F.col(config)) for config in CONFIGS})
+            .select("*", F.posexplode("branches").alias("branch", "clauses"))
+            .withColumn("earlier_branches", F.slice("branches", 1, F.col("branch")))
+            .select("term", *CONFIGS, "branch", "clauses", "earlier_branches", _each_anchor(required))
         )
-        probes = nested_queries(clauses).join(anchors, "term").withColumn("anchor", F.explode("anchors"))
-        return materialize(probes.join(self.anchor_counts.drop("count"), "anchor"))
+        counted = lookup(options, self.holders, ["anchor"], "left")
+        rarest = first_per_key(counted, ["term", "branch"], [F.asc_nulls_first("holders"), "anchor"])
+        return rarest.where(F.col("holders").isNotNull())
 
 
 def best_first(hits: DataFrame) -> DataFrame:

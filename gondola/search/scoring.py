@@ -1,68 +1,79 @@
-"""Whether one product matches one term, and how well.
+"""Whether a product matches a term, and how well.
 
-``readings`` is a term as folded by :func:`gondola.search.terms.nested_queries`, and ``postings`` is a
-product's entries in position order.
+The expressions work on rows that hold both: a product's ``lexemes`` and ``name_start`` from
+:func:`gondola.search.analysis.with_lexemes`, and branches from :func:`gondola.search.terms.read_terms`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.functions.binding import let
-from gondola.search.analysis import WEIGHTS
+from gondola.search.terms import CONFIGS, lexemes_of
 
 RANK_DECIMALS = 6
 
+# What an occurrence counts for: 'A' in the supermarket's name, 'B' in the product's.
+WEIGHTS = {"A": 1.0, "B": 0.4}
+
 # The sum of 1/j² over all j, which scales a lexeme's score to at most its weight.
 _SERIES_LIMIT = 1.64493406685
 
 
-def _phrase_occurs(words: Column, postings: Column) -> Column:
-    def occurs_at(pos: Column, lexeme: Column) -> Column:
-        return F.exists(postings, lambda entry: (entry["pos"] == pos) & (entry["lexeme"] == lexeme))
+def _lexeme_at(pos: Column) -> Column:
+    return F.get("lexemes", pos - 1)
+
+
+def _weight_at(pos: Column) -> Column:
+    return F.when(pos < F.col("name_start"), WEIGHTS["A"]).otherwise(WEIGHTS["B"])
 
-    return F.exists(
-        postings,
-        lambda first: (first["lexeme"] == words[0]["lexeme"])
-        & F.forall(words, lambda word: occurs_at(first["pos"] + word["token_offset"], word["lexeme"])),
-    )
 
+def _positions() -> Column:
+    return F.sequence(F.lit(1), F.size("lexemes"))
 
-def is_match(readings: Column, postings: Column) -> Column:
-    """Whether all clauses of some branch hold, within a single configuration."""
 
-    def holds(branch: Column) -> Column:
-        return F.forall(branch, lambda clause: _phrase_occurs(clause["words"], postings) != clause["negated"])
+def _phrase_occurs(words: Column) -> Column:
+    def starts_at(pos: Column) -> Column:
+        shift = pos - words[0]["pos"]
+        return F.forall(words, lambda word: word["lexeme"].eqNullSafe(_lexeme_at(word["pos"] + shift)))
 
-    return F.exists(readings, lambda reading: F.exists(reading["branches"], holds))
+    return F.array_contains("lexemes", words[0]["lexeme"]) & ((F.size(words) == 1) | F.exists(_positions(), starts_at))
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+def holds(branch: Column) -> Column:
+    """Whether the product has every plain clause of the branch and none of its negated ones."""
+    return F.forall(branch, lambda clause: _phrase_occurs(clause["words"]) != clause["negated"])
 
 
-def _weight(entry: Column) -> Column:
-    return F.when(entry["weight"] == "A", WEIGHTS["A"]).otherwise(WEIGHTS["B"])
+def ranking_basis(branches: Column) -> Column:
+    """What :func:`with_rank` needs to know of one configuration. Negated lexemes score like the others."""
+    wanted = lexemes_of(F.flatten(branches))
+    return F.struct(wanted.alias("wanted"), ((F.size(wanted) == 1) | (F.size(branches) > 1)).alias("by_frequency"))
 
 
-def _frequency_score(lexemes: Column, hits: Column) -> Column:
-    """The mean over the lexemes of their occurrences' weights, the j-th occurrence counting 1/j²."""
+def _hits(wanted: Column) -> Column:
+    """The positions at which the product has a wanted lexeme, null if there is none."""
+    found = F.filter(_positions(), lambda pos: F.array_contains(wanted, _lexeme_at(pos)))
+    return F.when(F.arrays_overlap(wanted, "lexemes"), found)
 
-    def score(lexeme: Column) -> Column:
-        occurrences = F.filter(hits, lambda entry: entry["lexeme"] == lexeme)
-        return _total(F.transform(occurrences, lambda entry, i: _weight(entry) / F.pow(i + 1, 2)))
 
-    return _total(F.transform(lexemes, score)) / _SERIES_LIMIT / F.size(lexemes)
+def _frequency_score(hits: Column, wanted: Column) -> Column:
+    """The mean over the wanted lexemes of their occurrences' weights, the j-th occurrence counting 1/j²."""
+
+    def add(so_far: Column, pos: Column) -> Column:
+        j = pos - F.size(F.array_remove(F.slice("lexemes", 1, pos), _lexeme_at(pos)))
+        return so_far + _weight_at(pos) / j / j
+
+    return F.aggregate(hits, F.lit(0.0), add) / _SERIES_LIMIT / F.size(wanted)
 
 
 def _proximity_score(hits: Column) -> Column:
     """Each pair of occurrences of different lexemes is independent evidence, stronger the closer they are."""
 
     def doubt(first: Column, second: Column) -> Column:
-        distance = second["pos"] - first["pos"]
-        evidence = F.sqrt(_weight(first) * _weight(second) / (1.005 + 0.05 * F.exp(distance / 1.5 - 2)))
-        return F.when((distance > 0) & (first["lexeme"] != second["lexeme"]), 1 - evidence).otherwise(1.0)
+        remoteness = 1.005 + 0.05 * F.exp((second - first) / 1.5 - 2)
+        evidence = F.sqrt(_weight_at(first) * _weight_at(second) / remoteness)
+        return F.when((first < second) & (_lexeme_at(first) != _lexeme_at(second)), 1 - evidence).otherwise(1.0)
 
     def times_pairs_from(so_far: Column, first: Column) -> Column:
         return F.aggregate(hits, so_far, lambda product, second: product * doubt(first, second))
@@ -70,15 +81,16 @@ def _proximity_score(hits: Column) -> Column:
     return 1 - F.aggregate(hits, F.lit(1.0), times_pairs_from)
 
 
-def rank(readings: Column, postings: Column) -> Column:
-    """The sum of both configurations' scores, whichever matched. Negated lexemes score like the others."""
+def with_rank(matches: DataFrame) -> DataFrame:
+    """Add ``rank`` to rows that have a :func:`ranking_basis` per configuration, in a column named after it.
+
+    The rank is the sum of both configurations' scores, whichever of them matched.
+    """
 
-    def score(reading: Column) -> Column:
-        lexemes = reading["lexemes"]
-        by_frequency = (F.size(lexemes) == 1) | (F.size(reading["branches"]) > 1)
-        return let(
-            F.filter(postings, lambda entry: F.array_contains(lexemes, entry["lexeme"])),
-            lambda hits: F.when(by_frequency, _frequency_score(lexemes, hits)).otherwise(_proximity_score(hits)),
-        )
+    def score(config: str) -> Column:
+        basis, hits = F.col(config), F.col(f"{config}_hits")
+        by_frequency = F.when(basis["by_frequency"], _frequency_score(hits, basis["wanted"]))
+        return F.when(hits.isNull(), 0.0).otherwise(by_frequency.otherwise(_proximity_score(hits)))
 
-    return F.round(_total(F.transform(readings, score)), RANK_DECIMALS)
+    hits = {f"{config}_hits": _hits(F.col(config)["wanted"]) for config in CONFIGS}
+    return matches.withColumns(hits).withColumn("rank", F.round(sum(map(score, CONFIGS)), RANK_DECIMALS)).drop(*hits)

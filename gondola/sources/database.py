@@ -13,6 +13,7 @@ URL_SETTING = "spark.gondola.jdbc.url"
 
 _EMBEDDED_URL = "jdbc:derby:memory:gondola;create=true"
 _ROWS_PER_BATCH = 10_000
+_WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -36,9 +37,19 @@ class Database:
         return cls(_EMBEDDED_URL)
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
-        """Create the table anew with typed columns, and insert all rows in parallel batches."""
+        """Create the table anew with typed columns, and insert all rows in parallel batches.
+
+        A task that is lost just after its commit runs again and doubles its rows. So the database counts
+        what it got, and the table is written anew if that is off.
+        """
         writer = rows.write.options(batchsize=_ROWS_PER_BATCH, numPartitions=self.connections)
-        writer.jdbc(self.url, table, "overwrite", dict(self.properties))
+        expected = rows.count()
+        for _ in range(_WRITE_ATTEMPTS):
+            writer.jdbc(self.url, table, "overwrite", dict(self.properties))
+            (written,) = self.query(rows.sparkSession, f"SELECT COUNT(*) written FROM {table}").first()
+            if written == expected:
+                return
+        raise RuntimeError(f"{table} holds {written} rows instead of {expected}.")
 
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         """The result of a statement that the database runs, read over one connection."""

@@ -24,12 +24,8 @@ _FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.agg
 
 def _write(rows: DataFrame, root: Folder, partitions: Sequence[str], sort_by: Sequence[str], mode: str) -> None:
     """Write by partition. Overwriting replaces only the partition folders that get rows."""
-    (
-        clustered(rows, *partitions)
-        .sortWithinPartitions(*partitions, *sort_by)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(root.path, mode=mode, partitionBy=list(partitions))
-    )
+    writer = rows.sortWithinPartitions(*partitions, *sort_by).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(root.path, mode=mode, partitionBy=list(partitions))
 
 
 def _write_no_rows(folder: Folder, columns: DataFrame) -> None:
@@ -82,25 +78,30 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones. Unlike the other writes, this is not repeatable."""
-        _write(self._conformed(rows), self.folder, [self.date_column], self.sort_by, "append")
+        rows = clustered(self._conformed(rows), self.date_column)
+        _write(rows, self.folder, [self.date_column], self.sort_by, "append")
 
     def add_unseen(self, rows: DataFrame, id_column: str) -> list[date]:
         """Append one copy of each row whose id is not stored yet, and return the dates of all ``rows``.
 
-        Rows with equal ids must be copies, so only their own dates need searching. If the append is stopped
-        half way, repeating it adds exactly the rest.
+        Rows with equal ids must be copies, so only their own dates need searching, and there only the files
+        whose ids overlap theirs. If the append is stopped half way, repeating it adds exactly the rest.
         """
-        dates = dates_of(rows, self.date_column)
+        dates, lowest, highest = rows.agg(F.collect_set(self.date_column), F.min(id_column), F.max(id_column)).first()
         if dates:
-            self.append(without_copies(rows, id_column).join(self.read(dates), id_column, "left_anti"))
-        return dates
+            stored = self.read(dates).where(F.col(id_column).between(lowest, highest))
+            self.append(without_copies(rows, id_column).join(stored, id_column, "left_anti"))
+        return sorted(dates)
 
-    def overwrite(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
+    def overwrite(self, rows: DataFrame, dates: Iterable[date] = (), is_clustered: bool = False) -> None:
         """Replace the dates that occur in ``rows``, and leave the other ones among ``dates`` empty.
 
         This is for rows that can be computed again without the table. Otherwise use :meth:`update`.
+        ``is_clustered`` says that each task already holds few dates, which saves the shuffle.
         """
         rows = self._conformed(rows)
+        if not is_clustered:
+            rows = clustered(rows, self.date_column)
         with _emptying_unwritten(map(self._folder_of, dates), rows.drop(self.date_column)):
             _write(rows, self.folder, [self.date_column], self.sort_by, "overwrite")
 
@@ -156,7 +157,7 @@ class DatedTable:
         return self.dates() if dates is None else sorted(set(self.dates()).intersection(dates))
 
     def _apply(self, pending: DatedTable) -> None:
-        self.overwrite(pending.read(), pending.dates())
+        self.overwrite(pending.read(), pending.dates(), is_clustered=True)
         pending.folder.mark(_APPLIED)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
@@ -203,4 +204,4 @@ class RawTable:
         earlier = scope.select("extracted_date", chain).distinct().collect() if self.folder.exists() else []
         folders = [self.folder / f"extracted_date={day}/chain={name}" for day, name in earlier]
         with _emptying_unwritten(folders, landed.drop(*self.FOLDERS)):
-            _write(landed, self.folder, self.FOLDERS, (), "overwrite")
+            _write(clustered(landed, *self.FOLDERS), self.folder, self.FOLDERS, (), "overwrite")

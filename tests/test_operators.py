@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gondola.operators import graph, merge, proximity, similarity
+from gondola.operators import graph, joins, merge, proximity, similarity
 from gondola.operators.execution import materialize, scratch_space
 from gondola.operators.joins import broadcast_if_small, lookup
 from gondola.operators.ranking import first_per_key
@@ -108,7 +108,7 @@ def test_hops_across_many_blocks(spark, monkeypatch):
 
 
 def test_a_crowded_bucket_loses_no_similar_pairs(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "MEMBERS_PER_PART", 7)
+    monkeypatch.setattr(joins, "PAIRS_PER_PART", 400)
     sets = table(spark, [{"key": f"{i:02}", "tokens": [*"abcdefghijklmnopqrstuvwxyz", str(i)]} for i in range(60)])
     pairs = rows_of(similarity.similar_pairs(sets, 0.75))
     assert len(grouped(pairs, "key_a key_b")) == len(pairs) == 60 * 59 // 2

@@ -1,6 +1,7 @@
-"""Worked search examples, and the ways to the same answer: product texts, the stored index, many shards."""
+"""Worked search examples, and the ways to the same answer: product texts, the stored index, salted joins."""
 
 from gondola.analytics.shopping import cheapest_nearby_offers
+from gondola.operators import joins
 from gondola.search import index, matching
 from gondola.search.analysis import compound_tokens
 from gondola.sources.datasets import read_table
@@ -57,8 +58,8 @@ def test_compound_tokens_change_nothing_for_plain_words(spark, sample_dir):
     assert_same_rows(rows_of(matching.search(terms, products, compound_tokens)), expected)
 
 
-def test_shards_change_neither_the_hits_nor_their_order(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(matching, "PRODUCTS_PER_SHARD", 4)
+def test_salting_changes_neither_the_hits_nor_their_order(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_PART", 4)
     hits = matching.search(*(read_table(spark, awkward_dir, name) for name in ("search_log", "prod_products")))
     assert rows_of(hits) == sorted(plain.search.search_products(tables_in(awkward_dir)), key=lambda hit: hit["term"])
 

@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.analytics.history import arrivals, is_carried_over, rows_where, snapshot_timeline
+from gondola.analytics.promotions import with_unit_prices
+from gondola.functions.binding import once
+from gondola.functions.prices import is_offer, pack_quantity
+from gondola.functions.text import is_filled
 from gondola.operators.execution import union_all
 from gondola.operators.joins import lookup
 from gondola.operators.snapshots import dates_of, last_date
@@ -61,6 +65,41 @@ def refusals(checked: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def field_coverage(raw_products: DataFrame) -> DataFrame:
+    """The share of each landed snapshot's rows in which each field is filled, beside that of the snapshot before.
+
+    A shop that changes its markup raises no error: the field just comes out empty. ``collapsed`` marks a share
+    that has fallen below half.
+    """
+    fields = ["name", *OFFER_FIELDS]
+    counts = raw_products.groupBy("feed", *SNAPSHOT_KEY).agg(
+        F.count("*").alias("landed"), *(F.count_if(is_filled(field)).alias(field) for field in fields)
+    )
+    timeline = Window.partitionBy("feed", "supermarket", "field").orderBy("extracted_date")
+    return (
+        counts.unpivot(["feed", *SNAPSHOT_KEY, "landed"], fields, "field", "filled")
+        .withColumn("share", F.col("filled") / F.col("landed"))
+        .withColumn("previous_share", F.lag("share").over(timeline))
+        .withColumn("collapsed", (2 * F.col("share") < F.col("previous_share")).eqNullSafe(True))
+    )
+
+
+def unit_price_mismatches(products: DataFrame, factor: int = 2) -> DataFrame:
+    """The offers whose price is at least ``factor`` times above or below their unit price times their pack size.
+
+    Unlike a comparison with the product's history, this catches a misread price on the first day it is listed.
+    """
+    price, implied = F.col("price"), F.col("implied_price")
+    pack_price = F.when(F.col("unit") == F.col("base_unit"), F.col("unit_price") * F.col("quantity"))
+    return (
+        with_unit_prices(products.where(is_offer()))
+        .withColumns(pack_quantity("name"))
+        .withColumn("implied_price", once(pack_price))
+        .where((implied > 0) & ((price >= implied * factor) | (price * factor <= implied)))
+        .select("id", *PRODUCT_KEY, "extracted_date", price, "price_per_unit", implied)
+    )
+
+
 def drift(staging: DataFrame, production: DataFrame) -> DataFrame:
     """Per staged snapshot, how many products a promotion would add, change or leave as they are."""
     offer = F.struct(*OFFER_FIELDS)

@@ -1,8 +1,9 @@
-"""The command line: run a load or one of its steps, search the warehouse, or run a ready-made query."""
+"""The command line: load, stream into, search and export a warehouse, or run a ready-made query."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
@@ -12,14 +13,31 @@ from pyspark.sql import functions as F
 
 from gondola.feeds.captures import saved_pages
 from gondola.feeds.store_documents import documents_from_files
-from gondola.plans import backfill, products, stores
+from gondola.plans import backfill, maintenance, products, stores
 from gondola.plans.run import STEPS, Run
 from gondola.queries import all_queries
 from gondola.search.index import search_index
 from gondola.session import build_session
-from gondola.sources.datasets import read_table
+from gondola.sources.database import URL_SETTING, Database
+from gondola.sources.datasets import INPUT_SCHEMAS, read_table
 from gondola.sources.html_folder import read_folder
-from gondola.sources.warehouse import RAW_COLUMNS, Warehouse
+from gondola.sources.json_lines import export_json
+from gondola.sources.warehouse import RAW_COLUMNS, TYPED_TABLES, Warehouse
+from gondola.streaming import crawling, offers, searches
+from gondola.streaming.runner import folder_stream
+
+_STREAMING_JOBS = {
+    job.name: job
+    for job in (
+        crawling.CapturedProductsJob,
+        crawling.FetchHealthJob,
+        crawling.PageCacheJob,
+        offers.OfferStagingJob,
+        offers.PriceDropJob,
+        searches.SearchAnswersJob,
+        searches.SearchSessionsJob,
+    )
+}
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> Run:
@@ -63,6 +81,27 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     backfill.backfill_products(read_table(spark, options.data, "raw_products"), _run(spark, options))
 
 
+def _deactivate(spark: SparkSession, options: argparse.Namespace) -> None:
+    maintenance.deactivate_delisted(Run(Warehouse(spark, options.warehouse), datetime.now(UTC)), options.snapshots)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = _STREAMING_JOBS[options.job](Warehouse(spark, options.warehouse))
+    arrivals = folder_stream(spark, options.inbox, INPUT_SCHEMAS[job.source])
+    if options.every:
+        job.start(arrivals, processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(arrivals)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    export_json(read_table(spark, options.warehouse, options.table), options.folder)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    Database.from_session(spark).replace_table(read_table(spark, options.warehouse, options.table), options.into)
+
+
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     terms = spark.range(1).select(F.explode(F.lit(options.terms)).alias("term"))
@@ -73,9 +112,14 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(all_queries()[options.name](spark, options.data), options)
 
 
+def _list_queries() -> None:
+    for name, query in all_queries().items():
+        print(f"{name}: {inspect.getdoc(query)}")
+
+
 def _parser() -> argparse.ArgumentParser:
     data, warehouse, run, steps, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    data.add_argument("--data", required=True, help="folder of the input tables")
+    data.add_argument("--data", required=True, help="folder of the input tables, or the root of a warehouse")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the raw, staging and production tables")
     run.add_argument("--date", type=date.fromisoformat, help="the one date to load (default: all in the input)")
     run.add_argument("--time", type=datetime.fromisoformat, help="stamp for written rows, with a zone (default: now)")
@@ -102,15 +146,40 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("terms", nargs="+", metavar="term")
     search.set_defaults(command=_search)
 
+    switch_off = commands.add_parser("deactivate", parents=[warehouse], help="switch off delisted products")
+    switch_off.add_argument("--snapshots", type=int, default=3, help="how many a product must have missed (default: 3)")
+    switch_off.set_defaults(command=_deactivate)
+
+    stream = commands.add_parser("stream", parents=[warehouse], help="keep a table current from arriving files")
+    stream.add_argument("job", choices=_STREAMING_JOBS)
+    stream.add_argument("--inbox", required=True, help="folder in which the job's input arrives as Parquet files")
+    stream.add_argument("--every", help="run on, with this interval, such as '1 minute' (default: catch up and stop)")
+    stream.set_defaults(command=_stream)
+
+    export = commands.add_parser("export", parents=[warehouse], help="write a table as JSON Lines")
+    export.add_argument("table", choices=TYPED_TABLES)
+    export.add_argument("--folder", required=True, help="a new folder, or that of an earlier export")
+    export.set_defaults(command=_export)
+
+    publish = commands.add_parser("publish", parents=[warehouse], help=f"copy a table to the database at {URL_SETTING}")
+    publish.add_argument("table", choices=TYPED_TABLES)
+    publish.add_argument("--into", required=True, help="the database table to replace")
+    publish.set_defaults(command=_publish)
+
     query = commands.add_parser("query", parents=[data, output], help="run a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.set_defaults(command=_query)
+
+    commands.add_parser("queries", help="list the ready-made queries").set_defaults(command=None)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
+    if options.command is None:
+        _list_queries()
+        return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gondola").setLevel(logging.INFO)
     options.command(build_session(), options)

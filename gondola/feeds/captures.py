@@ -9,6 +9,7 @@ from gondola.functions import markup, urls
 from gondola.functions.text import is_filled, or_null
 from gondola.operators.execution import materialize, spread
 from gondola.operators.graph import hops_from
+from gondola.operators.joins import lookup
 from gondola.operators.ranking import first_per_key
 from gondola.schemas import SNAPSHOT_KEY
 
@@ -48,6 +49,13 @@ def response_counts(captures: DataFrame) -> DataFrame:
     return shop_responses(captures).groupBy(*PAGE).agg(F.count_distinct("seq").alias("responses"))
 
 
+def overwritten_pages(captures: DataFrame) -> DataFrame:
+    """The captured addresses whose products are never loaded, because a later one took their file name."""
+    addresses = shop_responses(captures).groupBy(*PAGE, "url").agg(F.max("seq").alias("seq"))
+    winners = first_per_key(addresses, PAGE, [F.desc("seq")]).withColumnsRenamed({"url": "kept_url", "seq": "kept_seq"})
+    return lookup(addresses, winners, PAGE).where(F.col("url") != F.col("kept_url"))
+
+
 def nav_categories(pages: DataFrame) -> DataFrame:
     """The labelled links in each saved page's first category navigation."""
     links = markup.select(body_text(), "a", CATEGORY_NAV, name=markup.text(), href=markup.attribute("href"))

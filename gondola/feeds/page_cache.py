@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions import urls
-from gondola.functions.instants import utc_date
+from gondola.functions.instants import micros, utc_date
 from gondola.functions.text import is_filled, or_empty
 from gondola.operators.ranking import first_per_key
 
@@ -50,3 +52,19 @@ def cache_entries(fetch_log: DataFrame) -> DataFrame:
         utc_date("fetched_at").alias("fetched_date"),
     )
     return first_per_key(entries, ["cache_key"], newest_first())
+
+
+def stale_entries(cache: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """The cached pages that crawls still use although the same address has been fetched successfully since.
+
+    Entries never expire, so each of these repeats old prices in every new snapshot.
+    """
+    fetches = keyed(fetch_log.where(succeeded())).groupBy("cache_key").agg(F.max("fetched_at").alias("refetched_at"))
+    hours_behind = (F.unix_micros("refetched_at") - F.unix_micros("cached_at")) / micros(timedelta(hours=1))
+    return (
+        cache.where(is_filled("html"))
+        .select("cache_key", "url", F.col("fetched_at").alias("cached_at"))
+        .join(fetches, "cache_key")
+        .where(F.col("refetched_at") > F.col("cached_at"))
+        .withColumn("hours_behind", hours_behind)
+    )

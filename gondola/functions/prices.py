@@ -33,6 +33,9 @@ SIZE_UNITS = {
     "uds": ("ud", 0),
 }
 
+# For each base unit of pack sizes: the base unit of unit prices, and how many of the first make one of the second.
+PRICED_PER = {"g": ("kg", 1000), "ml": ("l", 1000), "ud": ("ud", 1)}
+
 _UNIT_PRICE = rf"^([0-9]++(?:\.[0-9]{{3}})*+(?:,[0-9]{{1,2}})?)€/({'|'.join(PRICE_UNITS)})\.?\z"
 _PACK_SIZE = rf"(?i) ([0-9]++(?:,[0-9]++)?) ?({'|'.join(SIZE_UNITS)})\.?\z"
 _UNIT_PRICE_TYPE = "decimal(14,2)"
@@ -119,3 +122,10 @@ def pack_size(name: Column | str) -> dict[str, Column]:
         "base_unit": base_unit,
         "size": F.nullifzero(F.concat(digits, F.lit("e"), exponent.cast("string")).try_cast("double")),
     }
+
+
+def pack_quantity(name: Column | str) -> dict[str, Column]:
+    """A name's pack size in the base units of unit prices: 'Leche 750 ml' has ``quantity`` 0.75 in ``unit`` 'l'."""
+    pack = pack_size(name)
+    unit, divisor = _convert(pack["base_unit"], PRICED_PER)
+    return {"unit": unit, "quantity": pack["size"] / divisor}

@@ -64,3 +64,8 @@ def classify_names(raw_products: DataFrame, warehouse: Warehouse) -> DataFrame:
     quality = predicted.where("held_out").agg(F.count("*").alias("rows"), F.avg(is_right).alias("accuracy"))
     save_quality(warehouse, MODEL, quality)
     return predicted
+
+
+def classify_new_names(names: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add ``predicted`` and ``confidence`` to rows with a ``name``, by the saved model."""
+    return predict(PipelineModel.load(model_path(warehouse, MODEL)), with_features(names))

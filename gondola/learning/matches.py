@@ -104,3 +104,8 @@ def score_pairs(pairs: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
     save_quality(warehouse, MODEL, quality)
     return scored
+
+
+def score_new_pairs(pairs: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add ``score`` and ``predicted`` to pairs of listings, by the saved model."""
+    return predict(LogisticRegressionModel.load(model_path(warehouse, MODEL)), with_features(pairs))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from gondola.analytics.history import price_steps, product_timeline
 from gondola.functions.prices import claimed_percent, is_offer, ratio
 from gondola.learning.evaluation import binary_label, model_path, save_quality
-from gondola.operators.execution import materialize
-from gondola.operators.snapshots import last_date
+from gondola.operators.execution import materialize, union_all
+from gondola.operators.snapshots import last_date, latest_snapshots
 from gondola.schemas import PRODUCT_KEY
 from gondola.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ _MAX_AGE_DAYS = 15
 _SCORE_BINS = 10_000
 
 
-def cases(products: DataFrame) -> DataFrame:
+def cases(products: DataFrame, *keep: str) -> DataFrame:
     """The offers that follow one on the day before: whether the price ``changed``, and the ``clues`` to that.
 
     Clues come only from the supermarket, the date and the product's earlier rows.
@@ -54,17 +54,34 @@ def cases(products: DataFrame) -> DataFrame:
             }
         )
     )
-    clues = F.array(*(F.concat_ws(" ", F.lit("/".join(names)), *names) for names in _CLUES))
+    clues = F.struct(*dict.fromkeys(name for names in _CLUES for name in names))
     overnight = known.where(F.datediff(day, "previous_date") == 1)
-    return overnight.select("id", *PRODUCT_KEY, day, "changed", clues.alias("clues"))
+    return overnight.select("id", *PRODUCT_KEY, day, *keep, "changed", clues.alias("clues"))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="clues", outputCol="features", numFeatures=_FEATURES).transform(rows)
+    terms = (F.concat_ws(" ", F.lit("/".join(names)), *(f"clues.{name}" for name in names)) for names in _CLUES)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES)
+    return hashing.transform(rows.withColumn("terms", F.array(*terms)))
 
 
-def predict(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
-    """Replace the ``clues`` of cases by the ``probability`` of a change."""
+def train(known: DataFrame) -> LogisticRegressionModel | None:
+    """A model of the cases, if there are any.
+
+    Cases with equal clues and outcome are one weighted row, so fitting hardly grows with the history.
+    """
+    weighted = materialize(known.groupBy("clues", "changed").count())
+    total = weighted.agg(F.sum("count")).first()[0]
+    if not total:
+        return None
+    regression = LogisticRegression(weightCol="count", regParam=5 / total, standardization=False, maxIter=20, tol=1e-4)
+    return regression.fit(_with_features(weighted).select("features", "count", binary_label("changed")))
+
+
+def predict(model: LogisticRegressionModel | None, rows: DataFrame) -> DataFrame:
+    """Replace the ``clues`` of cases by the ``probability`` of a change. Without a model the odds are even."""
+    if model is None:
+        return rows.drop("clues").withColumn("probability", F.lit(0.5))
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
     return model.transform(_with_features(rows)).select(*rows.drop("clues").columns, probability)
 
@@ -86,18 +103,29 @@ def predict_changes(products: DataFrame, warehouse: Warehouse, test_days: int =
     """Train and save the model on all but the last ``test_days`` days, then score those and report on them."""
     is_test = F.datediff(last_date(products), "extracted_date") < test_days
     known = materialize(cases(products).withColumn("is_test", is_test))
-    test = known.where("is_test").drop("is_test")
-    # Cases with equal clues and outcome are one weighted row, so training hardly grows with the history.
-    training = materialize(known.where(~F.col("is_test")).groupBy("clues", "changed").count())
-    training_cases = training.agg(F.sum("count")).first()[0]
-    if not training_cases:
-        return test.drop("clues").withColumn("probability", F.lit(0.5))
-    regression = LogisticRegression(
-        weightCol="count", regParam=5 / training_cases, standardization=False, maxIter=20, tol=1e-4
-    )
-    model = regression.fit(_with_features(training).select("features", "count", binary_label("changed")))
-    model.write().overwrite().save(model_path(warehouse, MODEL))
+    model = train(known.where(~F.col("is_test")))
+    if model is not None:
+        model.write().overwrite().save(model_path(warehouse, MODEL))
 
-    scored = predict(model, test)
+    scored = predict(model, known.where("is_test").drop("is_test"))
     save_quality(warehouse, MODEL, area_under_curve(scored))
     return scored
+
+
+def forecast(products: DataFrame, model: LogisticRegressionModel | None = None) -> DataFrame:
+    """The ``probability`` that each current offer's price changes by the next day, ``forecast_date``.
+
+    Without a ``model``, one is trained on the whole history.
+    """
+    current = latest_snapshots(products).where(is_offer())
+    next_day = current.withColumn("extracted_date", F.date_add("extracted_date", 1))
+    is_forecast = F.col("is_forecast")
+    timeline = union_all([products, next_day.withColumn("is_forecast", F.lit(True))])
+    known = materialize(cases(timeline, "is_forecast"))
+    scored = predict(model or train(known.where(is_forecast.isNull())), known.where(is_forecast))
+    return scored.select("id", *PRODUCT_KEY, F.col("extracted_date").alias("forecast_date"), "probability")
+
+
+def saved_model(warehouse: Warehouse) -> LogisticRegressionModel:
+    """The model that :func:`predict_changes` saved."""
+    return LogisticRegressionModel.load(model_path(warehouse, MODEL))

@@ -89,3 +89,8 @@ def estimate_prices(products: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
     save_quality(warehouse, MODEL, quality)
     return estimated
+
+
+def price_new_listings(listings: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add ``estimated_price`` to rows with a ``supermarket`` and a ``name``, by the saved model."""
+    return predict(LinearRegressionModel.load(model_path(warehouse, MODEL)), with_features(listings))

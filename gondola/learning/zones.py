@@ -20,6 +20,9 @@ MODEL = "store_zones"
 # How far, in degrees, a centre may lie from the mean position of its stores.
 TOLERANCE = 0.005
 
+_SAVED_CENTRES = f"models/{MODEL}/centres"
+_CENTRE = ["centre_latitude", "centre_longitude"]
+
 Centre = Sequence[float]
 
 
@@ -40,7 +43,7 @@ def assign(stores: DataFrame, centres: Sequence[Centre]) -> DataFrame:
 def _zones(spots: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """One row per centre that has stores: their lowest id, their mean position and the farthest of them."""
     stores = F.col("stores")
-    return assign(spots, centres).groupBy("centre_latitude", "centre_longitude").agg(
+    return assign(spots, centres).groupBy(*_CENTRE).agg(
         F.min("id").alias("zone_id"),
         F.array(*(F.sum(F.col(axis) * stores) / F.sum(stores) for axis in POSITION)).alias("mean"),
         F.max(F.array("gap", *POSITION)).alias("farthest"),
@@ -76,7 +79,12 @@ def store_zones(stores: DataFrame, warehouse: Warehouse, count: int = 20) -> Dat
     """Put each current store in a zone, named after its lowest store id, and save the zones' centres."""
     current = current_stores(stores)
     spots = materialize(current.groupBy(*POSITION).agg(F.count("*").alias("stores"), F.min("id").alias("id")))
-    centres = learn_centres(spots, count)
-    centre = ["centre_latitude", "centre_longitude"]
-    saved = warehouse.save(f"models/{MODEL}/centres", _zones(spots, centres).select("zone_id", *centre))
-    return assign(current, centres).join(saved, centre).select("id", "zone_id", *centre)
+    zones = _zones(spots, learn_centres(spots, count)).select("zone_id", *_CENTRE)
+    warehouse.save(_SAVED_CENTRES, zones)
+    return zone_new_stores(current, warehouse).select("id", "zone_id", *_CENTRE)
+
+
+def zone_new_stores(stores: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the ``zone_id`` and centre of the nearest saved zone to rows with a position."""
+    zones = warehouse.spark.read.parquet(warehouse.path(_SAVED_CENTRES))
+    return assign(stores, zones.select(*_CENTRE).collect()).join(zones, _CENTRE).drop("gap")

@@ -25,7 +25,7 @@ _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=N
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -22,7 +22,6 @@ def delisted_products(products: DataFrame, grace_snapshots: int = 3) -> DataFram
 def deactivate_delisted(run: Run, grace_snapshots: int = 3) -> None:
     """Switch off every active row of the delisted products. Dates without such rows are not rewritten."""
     table = run.warehouse.prod_products
-    table.recover()
     history = table.read()
     delisted = materialize(delisted_products(history, grace_snapshots)).withColumn("is_delisted", F.lit(True))
 
@@ -43,6 +42,5 @@ def upgrade_product_table(table: DatedTable, supermarket: str) -> None:
 
     Old files read as null in both columns. Only their dates are rewritten, so upgrading twice does nothing.
     """
-    table.recover()
     outdated = table.read().where(F.col("supermarket").isNull())
     table.update(outdated, lambda stored: stored.fillna(supermarket, ["supermarket"]))

@@ -26,7 +26,6 @@ def cache_responses(fetch_log: DataFrame, warehouse: Warehouse) -> None:
     gain or lose an entry.
     """
     cache = warehouse.page_cache
-    cache.recover()
     version = F.struct("fetched_at", "fetch_id")
     held = cache.read().select("cache_key", version.alias("held_version"), F.col("fetched_date").alias("held_date"))
     is_newer = F.col("held_version").isNull() | (version > F.col("held_version"))

@@ -77,7 +77,6 @@ def promote_by_name(staged: DataFrame, run: Run) -> None:
     staged rows are quarantined.
     """
     published = run.warehouse.prod_products
-    published.recover()
     sides = {"name_repeated_in_staging": staged, "name_repeated_in_production": published.read(dates_of(staged))}
     ambiguous = union_all(repeated_keys(rows, NAME_KEY).withColumn("reason", F.lit(why)) for why, rows in sides.items())
     reasons = ambiguous.groupBy(*NAME_KEY).agg(F.max("reason").alias("reason"))

@@ -60,7 +60,6 @@ def promote_by_location(staged: DataFrame, run: Run) -> None:
     its own, but cannot be inserted. Ids that end up at several locations are reported, not refused.
     """
     published = run.warehouse.prod_stores
-    published.recover()
     dates = dates_of(staged)
     known = published.read(dates).select(*LOCATION_KEY, F.lit(True).alias("is_published")).distinct()
     winners = first_per_key(staged, LOCATION_KEY, [F.desc_nulls_last("store_id"), *staging_order(staged)])

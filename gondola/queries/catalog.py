@@ -54,6 +54,16 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_warehouse(spark).save("reports/violations", quality.constraint_violations(*raw))
 
 
+def landed_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each field is filled in each landed snapshot, and where that share has collapsed."""
+    return quality.field_coverage(read_table(spark, data_dir, "raw_products"))
+
+
+def unit_price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers whose shelf price contradicts their own unit price and pack size."""
+    return quality.unit_price_mismatches(_products(spark, data_dir))
+
+
 def staging_production_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """What promoting each staged snapshot would add or change."""
     return quality.drift(read_table(spark, data_dir, "staging_products"), _products(spark, data_dir))

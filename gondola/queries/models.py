@@ -1,4 +1,4 @@
-"""The learning jobs. Each trains and saves a model, and returns its answers."""
+"""The learning jobs. Each trains a model and returns its answers."""
 
 from __future__ import annotations
 
@@ -29,6 +29,11 @@ def predict_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_changes.predict_changes(read_table(spark, data_dir, "prod_products"), new_warehouse(spark))
 
 
+def forecast_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each current offer changes its price by the next day, learnt from the whole history."""
+    return price_changes.forecast(read_table(spark, data_dir, "prod_products"))
+
+
 def store_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current store's place in one of twenty compact zones."""
     return zones.store_zones(read_table(spark, data_dir, "prod_stores"), new_warehouse(spark))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.feeds import captures, crawls, impressions, tile_pages
+from gondola.feeds import captures, crawls, impressions, page_cache, tile_pages
 from gondola.operators.ranking import without_copies
 from gondola.plans import pages
 from gondola.queries.workspace import new_warehouse
@@ -74,6 +74,11 @@ def upsert_page_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.page_cache.read().select("cache_key", "url", F.md5("html").alias("html_md5"), "fetched_at")
 
 
+def stale_cached_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cached pages that hide a newer successful fetch of their address, and by how many hours."""
+    return page_cache.stale_entries(read_table(spark, data_dir, "page_cache"), read_table(spark, data_dir, "fetch_log"))
+
+
 def select_captured_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop pages saved from the proxy's log, the last response per file name winning."""
     saved = pages.save_captured_pages(read_table(spark, data_dir, "proxy_captures"), new_warehouse(spark))
@@ -82,6 +87,11 @@ def select_captured_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.select(*captures.PAGE, "seq", "url", size, digest, "responses")
 
 
+def overwritten_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured addresses that were lost because a later one is saved under the same file name."""
+    return captures.overwritten_pages(read_table(spark, data_dir, "proxy_captures"))
+
+
 def extract_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product list that each sound saved page embeds as JSON."""
     return impressions.impression_rows(impressions.read_pages(_saved_pages(spark, data_dir)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gondola import schemas
+from gondola.sources.files import Folder
+from gondola.sources.warehouse import TYPED_TABLES
 
 INPUT_SCHEMAS = {
     "store_documents": schemas.STORE_DOCUMENTS,
@@ -23,5 +25,11 @@ INPUT_SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table, a Parquet file or folder, with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one input table, a Parquet file or folder, with its declared schema.
+
+    The root of a warehouse is a data folder too: it offers its own staging and production tables.
+    """
+    path, schema = f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name]
+    if name in TYPED_TABLES and (stored := Folder(spark, f"{data_dir}/{TYPED_TABLES[name]}")).exists():
+        path = stored.path
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)

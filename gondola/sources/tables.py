@@ -1,8 +1,13 @@
-"""Parquet tables with one folder per date. Each table has one writer at a time."""
+"""Parquet tables with one folder per date. Each table has one writer at a time.
+
+Overwriting a folder is not atomic. So when stored rows are at stake, the complete result is first written beside
+the table and marked as ready. If the writer is stopped while copying it in, readers see that result, and the next
+writer finishes the copy.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -57,27 +62,28 @@ class DatedTable:
         self.folder = Folder(spark, path)
 
     def dates(self) -> list[date]:
-        """The dates that have a folder, oldest first."""
-        prefix = f"{self.date_column}="
-        return [date.fromisoformat(name[len(prefix) :]) for name in self.folder.names() if name.startswith(prefix)]
+        """The dates that have been written, oldest first."""
+        pending = self._unfinished_update()
+        return sorted(self._folder_dates() | (pending._folder_dates() if pending else set()))
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some dates without listing the others. A missing table is empty."""
-        if not (wanted := self._stored_among(dates)):
-            return empty_frame(self.spark, self.schema)
-        paths = [self.folder.path] if dates is None else [self._folder_of(day).path for day in wanted]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        stored = self._folder_dates()
+        wanted = stored if dates is None else stored.intersection(dates)
+        if pending := self._unfinished_update():
+            return self._read_folders(wanted - pending._folder_dates()).unionByName(pending.read(dates))
+        return self._read_folders(wanted)
 
-    def max_id(self, dates: Iterable[date] | None = None) -> int | None:
+    def max_id(self, dates: Collection[date] | None = None) -> int | None:
         """The greatest ``id`` of all rows or of some dates. It comes from the files' footers, not their rows."""
-        if not (wanted := self._stored_among(dates)):
+        if not (self.dates() if dates is None else dates):
             return None
         footers = DatedTable(session_with(self.spark, _FROM_FOOTERS), self.folder.path, self.schema, self.date_column)
-        return footers.read(wanted).agg(F.max("id")).first()[0]
+        return footers.read(dates).agg(F.max("id")).first()[0]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones. Unlike the other writes, this is not repeatable."""
+        self.recover()
         rows = clustered(self._conformed(rows), self.date_column)
         _write(rows, self.folder, [self.date_column], self.sort_by, "append")
 
@@ -99,29 +105,26 @@ class DatedTable:
         This is for rows that can be computed again without the table. Otherwise use :meth:`update`.
         ``is_clustered`` says that each task already holds few dates, which saves the shuffle.
         """
+        self.recover()
         rows = self._conformed(rows)
-        if not is_clustered:
-            rows = clustered(rows, self.date_column)
-        with _emptying_unwritten(map(self._folder_of, dates), rows.drop(self.date_column)):
-            _write(rows, self.folder, [self.date_column], self.sort_by, "overwrite")
+        self._replace_folders(rows if is_clustered else clustered(rows, self.date_column), dates)
 
     def clear(self, dates: Iterable[date]) -> None:
         """Leave the dates without rows."""
+        self.recover()
         for day in dates:
-            _write_no_rows(self._folder_of(day), self.read([]).drop(self.date_column))
+            _write_no_rows(self._folder_of(day), empty_frame(self.spark, self.schema).drop(self.date_column))
 
     def update(self, scope: DataFrame | Iterable[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the stored rows of the dates in ``scope`` by ``change(those rows)``.
+        """Replace the stored rows of the dates in ``scope`` by ``change(those rows)``, without ever losing them.
 
-        Overwriting a folder is not atomic. So when stored rows are at stake, the complete result is first
-        written beside the table, and the next writer applies it again if this one is stopped half way.
-        Dates that are new to the table have nothing to lose and are written once.
+        If all of those dates are new to the table there is nothing to lose, and the rows are written just once.
         """
         self.recover()
-        if isinstance(scope, DataFrame):
-            scope = dates_of(scope, self.date_column) if self.dates() else []
-        touched = self._stored_among(scope)
-        rows = change(self.read(touched))
+        touched = self._folder_dates()
+        if touched:
+            touched &= set(dates_of(scope, self.date_column) if isinstance(scope, DataFrame) else scope)
+        rows = change(self._read_folders(touched))
         if not touched:
             self.overwrite(rows)
             return
@@ -147,23 +150,44 @@ class DatedTable:
 
     def recover(self) -> None:
         """Finish an update whose result was complete when its writer was stopped."""
-        for name in (self.folder / _PENDING).names():
-            folder = self.folder / _PENDING / name
-            marks = folder.names()
-            if _READY in marks and _APPLIED not in marks:
-                self._apply(self._copy_at(folder))
+        if pending := self._unfinished_update():
+            self._apply(pending)
 
-    def _stored_among(self, dates: Iterable[date] | None) -> list[date]:
-        return self.dates() if dates is None else sorted(set(self.dates()).intersection(dates))
+    def _unfinished_update(self) -> DatedTable | None:
+        updates = self.folder / _PENDING
+        for name in updates.names():
+            marks = (updates / name).names()
+            if _READY in marks and _APPLIED not in marks:
+                return self._copy_at(updates / name)
+        return None
 
     def _apply(self, pending: DatedTable) -> None:
-        self.overwrite(pending.read(), pending.dates(), is_clustered=True)
+        dates = pending._folder_dates()
+        self._replace_folders(pending._read_folders(dates), dates)
         pending.folder.mark(_APPLIED)
 
+    def _folder_dates(self) -> set[date]:
+        prefix = f"{self.date_column}="
+        return {date.fromisoformat(name[len(prefix) :]) for name in self.folder.names() if name.startswith(prefix)}
+
+    def _read_folders(self, dates: Collection[date]) -> DataFrame:
+        if not dates:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*(self._folder_of(day).path for day in sorted(dates))).selectExpr(*self.schema.names)
+
+    def _replace_folders(self, rows: DataFrame, dates: Iterable[date]) -> None:
+        with _emptying_unwritten(map(self._folder_of, dates), rows.drop(self.date_column)):
+            _write(rows, self.folder, [self.date_column], self.sort_by, "overwrite")
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """Columns that the rows lack become null, and columns that the table lacks are left out."""
-        lacking = {name: F.lit(None) for name in self.schema.names if name not in rows.columns}
-        return rows.withColumns(lacking).select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        given = set(rows.columns)
+        casts = (
+            f"CAST({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in self.schema
+        )
+        return rows.selectExpr(*casts)
 
     def _copy_at(self, folder: Folder) -> DatedTable:
         return DatedTable(self.spark, folder.path, self.schema, self.date_column, self.sort_by)
@@ -193,7 +217,7 @@ class RawTable:
         """The dates that have been landed, oldest first."""
         return self._by_date.dates()
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All snapshots, or those of some dates."""
         return self._by_date.read(dates).drop("chain")
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from gondola import schemas
 from gondola.sources.tables import DatedTable, RawTable
@@ -19,6 +21,16 @@ RAW_COLUMNS = {
     "impression_products": (*_PRODUCT_FIELDS, "source_file", "extracted_category"),
 }
 
+# Where the staging and production tables lie below the root.
+TYPED_TABLES = {
+    "staging_stores": "staging/stores",
+    "staging_products": "staging/products",
+    "prod_stores": "prod/stores",
+    "prod_products": "prod/products",
+}
+
+_STORE_ORDER = ("name", "store_id")
+
 # Staged rows remember their place in the source, because ids do not follow it. It is null in imported rows.
 _LANDING_ORDER = {"landing_order": ArrayType(schemas.BIGINT)}
 
@@ -37,27 +49,29 @@ class Warehouse:
         """The landed snapshots of one feed in ``RAW_COLUMNS``. Feeds never share a raw table."""
         return RawTable(self.spark, self.path(f"raw/{feed}"), RAW_COLUMNS[feed])
 
+    def _typed(self, name: str, schema: StructType, sort_by: Sequence[str]) -> DatedTable:
+        return DatedTable(self.spark, self.path(TYPED_TABLES[name]), schema, sort_by=sort_by)
+
     @property
     def staging_stores(self) -> DatedTable:
         """Typed stores, without a unique key."""
-        schema = schemas.extended(schemas.STAGING_STORES, **_LANDING_ORDER)
-        return DatedTable(self.spark, self.path("staging/stores"), schema, sort_by=("name", "store_id"))
+        return self._typed("staging_stores", schemas.extended(schemas.STAGING_STORES, **_LANDING_ORDER), _STORE_ORDER)
 
     @property
     def staging_products(self) -> DatedTable:
         """Typed products, without a unique key."""
         schema = schemas.extended(schemas.STAGING_PRODUCTS, **_LANDING_ORDER)
-        return DatedTable(self.spark, self.path("staging/products"), schema, sort_by=schemas.PRODUCT_KEY)
+        return self._typed("staging_products", schema, schemas.PRODUCT_KEY)
 
     @property
     def prod_stores(self) -> DatedTable:
         """The published store history."""
-        return DatedTable(self.spark, self.path("prod/stores"), schemas.PROD_STORES, sort_by=("name", "store_id"))
+        return self._typed("prod_stores", schemas.PROD_STORES, _STORE_ORDER)
 
     @property
     def prod_products(self) -> DatedTable:
         """The published product history."""
-        return DatedTable(self.spark, self.path("prod/products"), schemas.PROD_PRODUCTS, sort_by=schemas.PRODUCT_KEY)
+        return self._typed("prod_products", schemas.PROD_PRODUCTS, schemas.PRODUCT_KEY)
 
     @property
     def search_index(self) -> DatedTable:

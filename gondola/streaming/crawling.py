@@ -49,6 +49,7 @@ class PageCacheJob(StreamingJob):
     """Keeps the newest successful response per address in the page cache, from a stream of fetches."""
 
     name = "page_cache"
+    source = "fetch_log"
 
     def apply(self, batch: DataFrame) -> None:
         cache_responses(batch, self.warehouse)
@@ -61,6 +62,7 @@ class FetchHealthJob(StreamingJob):
     """Counts each supermarket's fetches by outcome in tumbling windows, from a stream of fetches."""
 
     name = "fetch_health"
+    source = "fetch_log"
 
     def __init__(self, warehouse: Warehouse, window: timedelta = timedelta(minutes=10)):
         super().__init__(warehouse)
@@ -71,15 +73,21 @@ class FetchHealthJob(StreamingJob):
     def apply(self, batch: DataFrame) -> None:
         fetches = batch.withColumn("window_start", window_start("fetched_at", self.window))
         days = self.fetches.add_unseen(fetches.withColumn("day", utc_date("window_start")), "fetch_id")
+        if not days:
+            return
+        # Only the stretch of time that the batch spans is counted again, which skips the other files.
+        start = F.unix_micros("window_start")
+        first, last = (F.timestamp_micros(F.lit(end)) for end in fetches.agg(F.min(start), F.max(start)).first())
+        is_touched = F.col("window_start").between(first, last)
         status = F.col("status")
-        counts = self.fetches.read(days).groupBy("supermarket", "window_start", "day").agg(
+        counts = self.fetches.read(days).where(is_touched).groupBy("supermarket", "window_start", "day").agg(
             F.count("*").alias("attempts"),
             F.count_if(succeeded()).alias("succeeded"),
             F.count_if(~succeeded()).alias("http_errors"),
             F.count_if(status.isNull()).alias("timeouts"),
             F.count_if(status == TOO_MANY_REQUESTS).alias("throttled"),
         )
-        self.windows.overwrite(counts)
+        self.windows.update(days, lambda stored: stored.where(~is_touched).unionByName(counts))
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("day")
@@ -93,6 +101,7 @@ class CapturedProductsJob(StreamingJob):
     """
 
     name = "captured_products"
+    source = "proxy_captures"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)

@@ -40,6 +40,7 @@ class OfferStagingJob(StreamingJob):
     """
 
     name = "offers"
+    source = "raw_products"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -64,6 +65,7 @@ class PriceDropJob(StreamingJob):
     """
 
     name = "price_drops"
+    source = "prod_products"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)

@@ -17,9 +17,10 @@ from gondola.sources.warehouse import Warehouse
 
 
 class StreamingJob(ABC):
-    """Folds micro-batches into tables of a warehouse."""
+    """Folds micro-batches, laid out like the input table named ``source``, into tables of a warehouse."""
 
     name: str
+    source: str
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse

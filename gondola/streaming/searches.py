@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from gondola.search.sessions import sessions
 from gondola.sources.warehouse import Warehouse
 from gondola.streaming.runner import StreamingJob
 
+_ONE_DAY = timedelta(days=1)
+
 _ANSWERS = layout(query_id=BIGINT, hits=BIGINT, best_id=BIGINT, best_rank=DOUBLE, day=DATE)
 _SEARCHES = layout(query_id=BIGINT, visitor_id=BIGINT, term=TEXT, searched_at=TIMESTAMP, day=DATE)
 _SESSIONS = layout(
@@ -30,12 +33,18 @@ _SESSIONS = layout(
 
 
 class SearchAnswersJob(StreamingJob):
-    """Answers each search once, against the catalog that is current when the job is made."""
+    """Answers each search once, against the catalog that is current when the job is made.
+
+    The catalog comes from ``products``, or else from the warehouse's published products.
+    """
 
     name = "search_answers"
+    source = "search_log"
 
-    def __init__(self, warehouse: Warehouse, products: DataFrame):
+    def __init__(self, warehouse: Warehouse, products: DataFrame | None = None):
         super().__init__(warehouse)
+        if products is None:
+            products = warehouse.prod_products.read()
         self.catalog = Searchable.of(current_products(products).select("id", "supermarket", "name"))
         self.answers = self.table("answers", _ANSWERS, "day")
 
@@ -51,25 +60,39 @@ class SearchSessionsJob(StreamingJob):
     """Keeps each visitor's sessions, stored by the day on which they start, the open ones included."""
 
     name = "search_sessions"
+    source = "search_log"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.searches = self.table("searches", _SEARCHES, "day")
         self.sessions = self.table("sessions", _SESSIONS, "day")
 
+    def _last_days_by_first(self, arrived: Sequence[date]) -> dict[date, date]:
+        """The days whose sessions can change, each with the last day that a session starting on it reaches.
+
+        The gap that ends a session is shorter than a day, so a search can only extend sessions that touch its
+        own day or a neighbouring one.
+        """
+        eve = datetime.combine(arrived[0] - _ONE_DAY, time(), UTC)
+        recent = self.sessions.read().where(F.col("ended_at") >= eve)
+        spans = recent.groupBy("day").agg(utc_date(F.max("ended_at"))).collect()
+        touching = {
+            first: last for first, last in spans if any(first - _ONE_DAY <= day <= last + _ONE_DAY for day in arrived)
+        }
+        return {day: day for day in arrived} | touching
+
     def apply(self, batch: DataFrame) -> None:
         identified = batch.where(F.col("visitor_id").isNotNull())
         arrived = self.searches.add_unseen(identified.withColumn("day", utc_date("searched_at")), "query_id")
         if not arrived:
             return
-        # The gap that ends a session is shorter than a day. So the batch can only extend sessions that last
-        # into the eve of its first day, and one more day of searches shows which began before ``since``.
-        one_day = timedelta(days=1)
-        within_reach = self.sessions.read().where(utc_date("ended_at") >= arrived[0] - one_day)
-        since = within_reach.agg(F.least(F.min("day"), F.lit(arrived[0]))).first()[0]
-        days = [day for day in self.searches.dates() if day >= since]
-        found = sessions(self.searches.read([since - one_day, *days])).withColumn("day", utc_date("started_at"))
-        self.sessions.update(days, lambda _: found.where(F.col("day") >= since))
+        spans = self._last_days_by_first(arrived)
+        # The searches of a day's eve show which of its sessions began earlier.
+        needed = [
+            day for day in self.searches.dates() if any(first - _ONE_DAY <= day <= last for first, last in spans.items())
+        ]
+        found = sessions(self.searches.read(needed)).withColumn("day", utc_date("started_at"))
+        self.sessions.update(spans, lambda _: found.where(F.col("day").isin(*spans)))
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop("day")

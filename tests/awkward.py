@@ -280,6 +280,7 @@ PROD_STORES = [
 
 UNIT_PRICES = ["1.234,5 €/Kg", f"0,40{NBSP}€ / 100 ML.", "2€/unidad", "1.23 €/l", "1,234 €/l", "1 €/m", " ", None]
 UNIT_PRICES += ["999999999999 €/litro", "999999999999 €/100 g", "9" * 50 + "€/ud", "1 €/l\n."]
+HALF_LITRES = [(1, "2 €/l"), (2, "2 €/l"), (1, "0,40 €/100 ml"), (9, "1 €/kg"), (1, "0 €/l")]
 DISCOUNTS = ["- 10 %", "-0%", "-100%", "3X2", "2x3", "2x2", "3x0", "2ª Unidad -50%", "2ª unidad -0%", "NONE", " ", None]
 
 
@@ -312,6 +313,10 @@ PROD_PRODUCTS = [
     product('Leche con leche y más LECHE "2ª" año2\r\n\\ bio-natural 1,5l', price="99999999.99"),
     product("leche " + "de " * 1200 + "vaca"),
     *(product(f"Unidad {i}", price_per_unit=text) for i, text in enumerate(UNIT_PRICES)),
+    *(
+        product(f"Zumo {i} 500 ml", price, price_per_unit=label)
+        for i, (price, label) in enumerate(HALF_LITRES)
+    ),
     *(product(f"Leche en oferta {i}", "3.00", discount_value=text) for i, text in enumerate(DISCOUNTS)),
     *(product(f"Corto {i}", on=on, supermarket="parcial") for on, n in ((26, 5), (27, 2), (28, 1)) for i in range(n)),
 ]

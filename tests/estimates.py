@@ -9,7 +9,7 @@ from datetime import timedelta
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.plain.common import current_stores, grouped, key_of, md5, pick
+from tests.plain.common import current_stores, grouped, key_of, latest, md5, pick
 from tests.plain.reports import all_similar_names
 
 
@@ -126,6 +126,15 @@ def predict_price_changes(result, tables):
         return area
 
 
+def forecast_price_changes(result, tables):
+    expected = [
+        pick(row, "id supermarket name") | {"forecast_date": row["extracted_date"] + timedelta(1)}
+        for row in offers({"prod_products": latest(tables["prod_products"], "supermarket")})
+    ]
+    assert_same_rows([pick(row, "id supermarket name forecast_date") for row in result], expected)
+    assert all(0 <= row["probability"] <= 1 for row in result)
+
+
 def store_zones(result, tables):
     places = {row["id"]: (float(row["latitude"]), float(row["longitude"])) for row in current_stores(tables)}
     assert sorted(row["id"] for row in result) == sorted(places)
@@ -159,6 +168,7 @@ CHECKS = {
         learn_product_matches,
         estimate_product_prices,
         predict_price_changes,
+        forecast_price_changes,
         store_zones,
     )
 }

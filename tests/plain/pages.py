@@ -179,6 +179,16 @@ def upsert_page_cache(tables):
     return [pick(row, "cache_key url html_md5 fetched_at") for row in newest]
 
 
+def stale_cached_pages(tables):
+    newest = {row["cache_key"]: row["fetched_at"] for row in stream_page_cache(tables)}
+    for entry in tables["page_cache"]:
+        cached_at, refetched_at = entry["fetched_at"], newest.get(entry["cache_key"])
+        if entry["html"] and refetched_at and refetched_at > cached_at:
+            hours_behind = (refetched_at - cached_at).total_seconds() / 3600
+            times = {"cached_at": cached_at, "refetched_at": refetched_at, "hours_behind": hours_behind}
+            yield pick(entry, "cache_key url") | times
+
+
 def shop_responses(tables):
     for row in tables["proxy_captures"]:
         if row["shop_domain"] in row["url"] and "text/html" in (row["content_type"] or ""):
@@ -312,6 +322,7 @@ QUERIES = [
     resolve_cached_pages,
     stream_page_cache,
     upsert_page_cache,
+    stale_cached_pages,
     extract_impressions,
     page_error_report,
     extract_product_cards,

@@ -1,5 +1,6 @@
 """Dated tables keep their rows whenever a writer stops."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -54,19 +55,36 @@ def test_a_failing_update_changes_nothing(table):
     assert names(table) == ["a", "b"]
 
 
-def test_a_stop_while_a_folder_is_replaced_is_made_good_once(table, monkeypatch):
+@pytest.fixture
+def half_replaced(spark, table, monkeypatch):
+    """The table after a writer was stopped between removing a date's old files and adding its new ones."""
+
     def lose_the_folder(self, pending):
-        self.clear([day(2)])
+        shutil.rmtree(f"{self.folder.path}/extracted_date={day(2)}")
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(DatedTable, "_apply", lose_the_folder)
         table.update([day(2)], renamed)
-    assert names(table) == ["a"]
+    assert spark.read.parquet(table.folder.path).count() == 1
+    return table
 
-    table.update([day(2)], renamed)
-    table.recover()
-    assert names(table) == ["a", "b++"]
+
+def test_readers_see_all_rows_after_a_stop(half_replaced):
+    assert names(half_replaced) == ["a", "b+"]
+    assert (half_replaced.dates(), half_replaced.max_id()) == ([day(1), day(2)], 2)
+
+
+def test_a_stop_while_a_folder_is_replaced_is_made_good_once(half_replaced):
+    half_replaced.update([day(2)], renamed)
+    half_replaced.recover()
+    assert names(half_replaced) == ["a", "b++"]
+
+
+def test_rows_appended_after_a_stop_outlive_the_recovery(spark, half_replaced):
+    half_replaced.append(frame(spark, "prod_products", [product("c", on=2)]))
+    half_replaced.recover()
+    assert names(half_replaced) == ["a", "b+", "c"]
 
 
 def test_add_unseen_ignores_copies_and_stored_rows(spark, table):

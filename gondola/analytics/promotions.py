@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from gondola.analytics.history import product_timeline, run_number
 from gondola.functions import prices
 from gondola.functions.text import is_filled
+from gondola.operators.joins import once_per_key
 from gondola.schemas import PRODUCT_KEY
 
 # Compact discount labels that announce nothing. 'none' is a null coupon that was turned into text.
 NO_PROMOTION = ("", "none")
 
 
-def with_unit_prices(products: DataFrame) -> DataFrame:
-    """Add each row's ``unit_price`` in euros per ``base_unit``, and a ``status`` that says why it has none."""
+def _read_unit_prices(labels: DataFrame) -> DataFrame:
     label, is_ok = F.col("label"), F.col("unit_price").isNotNull()
     status = F.when(is_ok, "ok").when(is_filled(label), "unreadable").otherwise("missing")
     return (
-        products.withColumn("label", prices.compact("price_per_unit"))
+        labels.withColumn("label", prices.compact("price_per_unit"))
         .withColumn("understood", F.when(prices.is_unit_price(label), label))
         .withColumns(prices.unit_price(F.col("understood")))
         .withColumns({"status": status, "base_unit": F.when(is_ok, F.col("base_unit"))})
@@ -27,6 +27,11 @@ def with_unit_prices(products: DataFrame) -> DataFrame:
     )
 
 
+def with_unit_prices(products: DataFrame) -> DataFrame:
+    """Add each row's ``unit_price`` in euros per ``base_unit``, and a ``status`` that says why it has none."""
+    return once_per_key(products, ["price_per_unit"], _read_unit_prices)
+
+
 def effective_prices(products: DataFrame) -> DataFrame:
     """What one unit costs with and without the promotion, for each offer that has one."""
     return (

@@ -10,7 +10,7 @@ from gondola.functions.binding import once
 from gondola.functions.geo import is_on_earth
 from gondola.operators import proximity
 from gondola.operators.execution import materialize
-from gondola.operators.joins import lookup
+from gondola.operators.joins import lookup, once_per_key
 from gondola.operators.proximity import POSITION
 from gondola.operators.snapshots import latest_snapshots, with_calendar
 
@@ -57,13 +57,10 @@ def changes(stores: DataFrame) -> DataFrame:
     return compared.select(F.col("name").alias("supermarket"), "store_id", F.inline(events))
 
 
-def opening_hours(stores: DataFrame) -> DataFrame:
-    """Each row's open minutes per week and Sunday flag, null if no piece of its schedule is understood."""
+def _read_schedules(schedules: DataFrame) -> DataFrame:
     understood, spans = F.col("understood"), F.col("spans")
-    schedules = materialize(
-        stores.select("schedule")
-        .distinct()
-        .withColumn("pieces", hours.pieces("schedule"))
+    return (
+        schedules.withColumn("pieces", hours.pieces("schedule"))
         .withColumn("understood", F.filter("pieces", hours.is_understood))
         .withColumn("spans", once(F.when(F.size(understood) > 0, hours.open_spans(understood))))
         .select(
@@ -73,7 +70,11 @@ def opening_hours(stores: DataFrame) -> DataFrame:
             (F.size("pieces") - F.size(understood)).alias("unread_pieces"),
         )
     )
-    return lookup(stores.select("id", "schedule"), schedules, ["schedule"]).drop("schedule")
+
+
+def opening_hours(stores: DataFrame) -> DataFrame:
+    """Each row's open minutes per week and Sunday flag, null if no piece of its schedule is understood."""
+    return once_per_key(stores.select("id", "schedule"), ["schedule"], _read_schedules).drop("schedule")
 
 
 def competition(stores: DataFrame, radius_m: int = 1_000) -> DataFrame:

@@ -78,14 +78,14 @@ _STEPS = (
 
 
 @cache
-def stop_words() -> tuple[str, ...]:
-    """The Snowball Spanish stop list, which ships with Spark."""
-    return tuple(StopWordsRemover.loadDefaultStopWords("spanish"))
+def _stop_words() -> list[Column]:
+    """The Snowball Spanish stop list, which ships with Spark, without the accented words that cannot occur."""
+    return [F.lit(word) for word in StopWordsRemover.loadDefaultStopWords("spanish") if word.isascii()]
 
 
 def is_stop_word(word: Column) -> Column:
     """Whether the word is in the stop list as it stands."""
-    return word.isin(*stop_words())
+    return word.isin(*_stop_words())
 
 
 def stem(word: Column) -> Column:

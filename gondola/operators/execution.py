@@ -15,10 +15,8 @@ from pyspark.sql.types import StructType
 from gondola.session import application_folder
 from gondola.sources.files import Folder
 
-# Stored input per core below which Spark's size-based task counts can leave cores idle: a lot for work that
-# is costly per row, and little for plain writing.
-_SMALL_FOR_COSTLY_WORK = 128 << 20
-_SMALL_FOR_WRITING = 8 << 20
+# Stored input per core below which Spark's size-based task counts can leave cores idle.
+_SMALL_INPUT_BYTES = 128 << 20
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
@@ -66,13 +64,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def _cores(frame: DataFrame) -> int:
-    return frame.sparkSession.sparkContext.defaultParallelism
-
-
-def _input_bytes_per_core(frame: DataFrame) -> float:
+def _input_bytes(frame: DataFrame) -> int:
+    """The stored size of the tables that the frame reads, as the planner knows it."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())) / _cores(frame)
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
 def spread(frame: DataFrame, *key: str) -> DataFrame:
@@ -81,8 +76,8 @@ def spread(frame: DataFrame, *key: str) -> DataFrame:
     A later window or grouping by ``key`` reuses this shuffle. A large input is already split finely enough
     and is returned as it is.
     """
-    is_small = _input_bytes_per_core(frame) < _SMALL_FOR_COSTLY_WORK
-    return frame.repartition(_cores(frame), *key) if is_small else frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, *key) if _input_bytes(frame) < cores * _SMALL_INPUT_BYTES else frame
 
 
 def clustered(frame: DataFrame, *columns: str) -> DataFrame:
@@ -90,5 +85,4 @@ def clustered(frame: DataFrame, *columns: str) -> DataFrame:
 
     Rebalancing lets adaptive execution split a large folder over many tasks.
     """
-    is_small = _input_bytes_per_core(frame) < _SMALL_FOR_WRITING
-    return frame.repartition(_cores(frame), *columns) if is_small else frame.hint("rebalance", *columns)
+    return frame.hint("rebalance", *columns)

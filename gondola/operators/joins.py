@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gondola.operators.execution import materialize
+
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -40,6 +42,11 @@ def lookup(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "
     return rows.join(summary.withColumnsRenamed(others), same_key, how).drop(*others.values())
 
 
+def once_per_key(rows: DataFrame, key: Sequence[str], add_columns: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add costly columns that depend only on a ``key`` which many rows share, by working on the distinct keys."""
+    return lookup(rows, materialize(add_columns(rows.select(*key).distinct())), key)
+
+
 def salted_join(split: DataFrame, copied: DataFrame, key: Sequence[str], pair_counts: DataFrame) -> DataFrame:
     """An inner join for keys that can have many rows on both sides. ``pair_counts`` has each key's ``pairs``.
 

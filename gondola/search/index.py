@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.operators.execution import clustered, materialize
-from gondola.operators.joins import lookup
+from gondola.operators.joins import lookup, once_per_key
 from gondola.schemas import PRODUCT_KEY
 from gondola.search.analysis import GAP, with_lexemes
 from gondola.search.matching import Searchable, best_first
@@ -17,7 +19,10 @@ from gondola.search.terms import clause_rows
 from gondola.sources.warehouse import Warehouse
 
 # Up to this many searched lexemes go into the index scan as a filter, which skips most of each sorted file.
-MAX_FILTER_LEXEMES = 2_000
+MAX_FILTER_LEXEMES = 200
+
+# Parquet checks a list of values one by one only up to this length, and a longer one just by its range.
+_VALUES_PER_LIST = 10
 
 
 def postings(products: DataFrame) -> DataFrame:
@@ -25,7 +30,7 @@ def postings(products: DataFrame) -> DataFrame:
 
     Each distinct product is analysed once, and rows are shuffled before they multiply into postings.
     """
-    analysed = lookup(products, materialize(with_lexemes(products.select(*PRODUCT_KEY).distinct())), PRODUCT_KEY)
+    analysed = once_per_key(products, PRODUCT_KEY, with_lexemes)
     pos = F.col("place") + 1
     weight = F.when(pos < F.col("name_start"), "A").otherwise("B")
     return (
@@ -55,9 +60,10 @@ def lexeme_statistics(index: DataFrame) -> DataFrame:
 
 def _postings_of(index: DataFrame, lexemes: DataFrame) -> DataFrame:
     listed = [row.lexeme for row in lexemes.take(MAX_FILTER_LEXEMES + 1)]
-    if len(listed) <= MAX_FILTER_LEXEMES:
-        return index.where(F.col("lexeme").isin(listed))
-    return lookup(index, lexemes, ["lexeme"], "left_semi")
+    if len(listed) > MAX_FILTER_LEXEMES:
+        return lookup(index, lexemes, ["lexeme"], "left_semi")
+    lists = (listed[start : start + _VALUES_PER_LIST] for start in range(0, len(listed), _VALUES_PER_LIST))
+    return index.where(reduce(or_, map(F.col("lexeme").isin, lists), F.lit(False)))
 
 
 def _gathered(relevant: DataFrame) -> DataFrame:

@@ -78,14 +78,12 @@ def top_hits_as_of(searches: DataFrame, products: DataFrame, page_size: int = 10
     return answers.select("query_id", "place", "id", "name", "supermarket", "price", "extracted_date", "rank")
 
 
-def best_hits(searches: DataFrame, catalog: Searchable) -> DataFrame:
-    """Add to each search its number of ``hits`` in the catalog, and ``best_id`` and ``best_rank``."""
-    found = catalog.match(searches).groupBy("term").agg(
-        F.count("*").alias("hits"),
-        F.min_by("id", F.struct(-F.col("rank"), "id")).alias("best_id"),
-        F.max("rank").alias("best_rank"),
+def best_hits(terms: DataFrame, catalog: Searchable) -> DataFrame:
+    """For each distinct ``term`` that finds anything: its number of ``hits``, and ``best_id`` and ``best_rank``."""
+    by_rank = catalog.match(terms).groupBy("term", "rank").agg(F.count("*").alias("hits"), F.min("id").alias("id"))
+    return by_rank.groupBy("term").agg(
+        F.sum("hits").alias("hits"), F.max_by("id", "rank").alias("best_id"), F.max("rank").alias("best_rank")
     )
-    return lookup(searches, found, ["term"], "left").fillna(0, ["hits"])
 
 
 def frequent_terms(searches: DataFrame, min_share: float = 0.005) -> DataFrame:

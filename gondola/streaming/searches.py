@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 
 from gondola.analytics.catalog import current_products
 from gondola.functions.instants import utc_date
+from gondola.operators.joins import lookup
 from gondola.schemas import BIGINT, DATE, DOUBLE, TEXT, TIMESTAMP, layout
 from gondola.search.matching import Searchable
 from gondola.search.reports import best_hits
 from gondola.search.sessions import sessions
+from gondola.session import new_work_folder
+from gondola.sources.files import Folder
 from gondola.sources.warehouse import Warehouse
 from gondola.streaming.runner import StreamingJob
 
 _ONE_DAY = timedelta(days=1)
 
+_FOUND_TERMS = layout(term=TEXT, hits=BIGINT, best_id=BIGINT, best_rank=DOUBLE)
 _ANSWERS = layout(query_id=BIGINT, hits=BIGINT, best_id=BIGINT, best_rank=DOUBLE, day=DATE)
 _SEARCHES = layout(query_id=BIGINT, visitor_id=BIGINT, term=TEXT, searched_at=TIMESTAMP, day=DATE)
 _SESSIONS = layout(
@@ -35,7 +39,8 @@ _SESSIONS = layout(
 class SearchAnswersJob(StreamingJob):
     """Answers each search once, against the catalog that is current when the job is made.
 
-    The catalog comes from ``products``, or else from the warehouse's published products.
+    The catalog comes from ``products``, or else from the warehouse's published products. The same terms are
+    searched again and again, so the job remembers what each of them has found in it.
     """
 
     name = "search_answers"
@@ -47,10 +52,17 @@ class SearchAnswersJob(StreamingJob):
             products = warehouse.prod_products.read()
         self.catalog = Searchable.of(current_products(products).select("id", "supermarket", "name"))
         self.answers = self.table("answers", _ANSWERS, "day")
+        self._found_terms = Folder(warehouse.spark, new_work_folder(warehouse.spark, "found-terms"))
+        self._found_terms.create()
+
+    def _found(self) -> DataFrame:
+        return self.warehouse.spark.read.schema(_FOUND_TERMS).parquet(self._found_terms.path)
 
     def apply(self, batch: DataFrame) -> None:
         searches = batch.select("query_id", "term", utc_date("searched_at").alias("day"))
-        self.answers.add_unseen(best_hits(searches, self.catalog), "query_id")
+        new_terms = searches.select("term").distinct().join(self._found(), "term", "left_anti")
+        best_hits(new_terms, self.catalog).write.parquet(self._found_terms.path, mode="append")
+        self.answers.add_unseen(lookup(searches, self._found(), ["term"], "left").fillna(0, ["hits"]), "query_id")
 
     def result(self) -> DataFrame:
         return self.answers.read().drop("day")

@@ -80,19 +80,8 @@ def opening_hours(stores: DataFrame) -> DataFrame:
 def competition(stores: DataFrame, radius_m: int = 1_000) -> DataFrame:
     """For each current store, the other supermarkets' stores within the radius."""
     current = current_stores(stores)
-    around = proximity.count_within(current, current.withColumnRenamed("supermarket", "rival"), radius_m, ["rival"])
-    rivals = (
-        current.select(*POSITION, "supermarket")
-        .distinct()
-        .join(around, list(POSITION))
-        .where(F.col("rival") != F.col("supermarket"))
-        .groupBy(*POSITION, "supermarket")
-        .agg(
-            F.sum("places").alias("rival_stores"),
-            F.count("*").alias("rival_supermarkets"),
-            F.min("nearest_m").alias("nearest_rival_m"),
-        )
-    )
+    names = {"places": "rival_stores", "groups": "rival_supermarkets", "nearest_m": "nearest_rival_m"}
+    rivals = proximity.others_within(current, radius_m, "supermarket").withColumnsRenamed(names)
     with_rivals = lookup(current, rivals, [*POSITION, "supermarket"], "left")
     return with_rivals.fillna(0, ["rival_stores", "rival_supermarkets"]).drop(*POSITION)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import textwrap
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -16,7 +17,7 @@ from gondola.feeds.store_documents import documents_from_files
 from gondola.plans import backfill, maintenance, products, stores
 from gondola.plans.run import STEPS, Run
 from gondola.queries import all_queries
-from gondola.search.index import search_index
+from gondola.search.index import refresh_index, search_index
 from gondola.session import build_session
 from gondola.sources.database import URL_SETTING, Database
 from gondola.sources.datasets import INPUT_SCHEMAS, read_table
@@ -41,7 +42,8 @@ _STREAMING_JOBS = {
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> Run:
-    return Run(Warehouse(spark, options.warehouse), options.time or datetime.now(UTC), options.date)
+    dates = [options.date] if options.date else None
+    return Run(Warehouse(spark, options.warehouse), options.time or datetime.now(UTC), dates)
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -68,7 +70,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load_files(spark: SparkSession, options: argparse.Namespace) -> None:
     run = _run(spark, options)
-    snapshot = {"supermarket": F.lit(options.supermarket), "extracted_date": F.lit(run.day or run.time.date())}
+    snapshot = {"supermarket": F.lit(options.supermarket), "extracted_date": F.lit(options.date or run.time.date())}
     files = read_folder(spark, options.folder, f"*.{options.format}").withColumns(snapshot)
     if options.format == "html":
         products.load_impression_products(files, run, options.steps)
@@ -81,6 +83,11 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     backfill.backfill_products(read_table(spark, options.data, "raw_products"), _run(spark, options))
 
 
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse)
+    refresh_index(warehouse, options.dates or warehouse.prod_products.dates())
+
+
 def _deactivate(spark: SparkSession, options: argparse.Namespace) -> None:
     maintenance.deactivate_delisted(Run(Warehouse(spark, options.warehouse), datetime.now(UTC)), options.snapshots)
 
@@ -114,7 +121,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _list_queries() -> None:
     for name, query in all_queries().items():
-        print(f"{name}: {inspect.getdoc(query)}")
+        print(name, textwrap.indent(inspect.getdoc(query).replace("\n\n", "\n"), "    "), sep="\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -146,6 +153,10 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("terms", nargs="+", metavar="term")
     search.set_defaults(command=_search)
 
+    index = commands.add_parser("index", parents=[warehouse], help="index published products, as after a backfill")
+    index.add_argument("--dates", nargs="+", type=date.fromisoformat, help="the dates to index (default: all)")
+    index.set_defaults(command=_index)
+
     switch_off = commands.add_parser("deactivate", parents=[warehouse], help="switch off delisted products")
     switch_off.add_argument("--snapshots", type=int, default=3, help="how many a product must have missed (default: 3)")
     switch_off.set_defaults(command=_deactivate)

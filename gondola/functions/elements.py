@@ -12,31 +12,47 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from html import unescape
 from html.entities import html5
+from typing import NamedTuple
 
 # The HTML elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?+[^>=]*+)*+"""
 _HIDDEN = "|".join(
     rf"{name}(?=[\s/>]){_TAG_REST}(?<!/)>.*?(?:</{name}(?=[\s/>])[^>]*>|\Z)" for name in ("script", "style")
 )
-# Only complete tags are captured. Comments, scripts, declarations and a tag that is cut off leave a None.
+# Splitting by this gives texts and tags in turn. Anything else in angle brackets leaves a None for a tag.
 _MARKUP = re.compile(
-    rf"<(?:!--.*?(?:--!?>|\Z)|!\[CDATA\[.*?\]\]>|{_HIDDEN}|(/?[a-z]{_TAG_REST})>|/?[a-z].*|[!?/][^>]*>?)",
-    re.IGNORECASE | re.DOTALL | re.ASCII,
+    rf"""<(?:
+        (?=[sS])(?i:{_HIDDEN})          # a script or style sheet, with its content
+        | (/?[a-zA-Z]{_TAG_REST})>      # a tag
+        | /?[a-zA-Z].*                  # a tag that is cut off
+        | !--.*?(?:--!?>|\Z)            # a comment
+        | (?i:!\[CDATA\[).*?\]\]>
+        | [!?/][^>]*>?                  # a declaration
+    )""",
+    re.VERBOSE | re.DOTALL | re.ASCII,
 )
 _TAG_NAME = re.compile(r"/?[^\s/]+", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#?\w+[;=]?)", re.ASCII)
 
-# A tag's name (after a slash, for an end tag), attributes, marks, and whether it can have content. Its marks
-# are what a selector can ask for: 'name', '.class' and '[attribute]'.
-Tag = tuple[str, dict[str, str], frozenset[str], bool]
+# Alternatives, each a chain of steps from an ancestor down to the element. A step is the marks that it asks for.
 Selector = tuple[tuple[frozenset[str], ...], ...]
 
 
+class Tag(NamedTuple):
+    """A start or end tag. Its ``marks`` are what a selector can ask for: 'name', '.class' and '[attribute]'."""
+
+    name: str
+    is_end: bool
+    has_content: bool
+    marks: frozenset[str]
+    attributes: dict[str, str]
+
+
 def compile_selector(css: str) -> Selector:
-    """The marks that each step of comma-separated descendant selectors like 'li.a b[href]' asks for."""
+    """Read comma-separated descendant selectors, such as 'li.a b[href], nav'."""
     return tuple(
         tuple(frozenset(re.findall(r"\[\w+\]|\.?[\w-]+", step)) for step in alternative.split())
         for alternative in css.split(",")
@@ -48,76 +64,84 @@ def _entity_in_attribute(found: re.Match) -> str:
     return unescape(found[0]) if found[1].startswith("#") or found[1] in html5 else found[0]
 
 
-def _read_tag(source: str) -> Tag:
-    name = _TAG_NAME.match(source)[0]
-    attributes, bare = {}, ""
-    for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source, len(name)):
-        attributes[key.lower()] = _ENTITY.sub(_entity_in_attribute, double_quoted or single_quoted or bare)
-    name = name.lower()
-    marks = [name] + ["." + word for word in attributes.get("class", "").split()] + [f"[{key}]" for key in attributes]
-    closes_itself = source.endswith("/") and not bare.endswith("/")
-    return name, attributes, frozenset(marks), not closes_itself and name not in VOID_TAGS
+class KnownTags(dict):
+    """Tags by their source text, each read when it is first looked up."""
+
+    def __missing__(self, source: str) -> Tag:
+        written_name = _TAG_NAME.match(source)[0]
+        name = written_name.lower().removeprefix("/")
+        marks, attributes, bare = [name], {}, ""
+        for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source, len(written_name)):
+            key, value = key.lower(), double_quoted or single_quoted or bare
+            attributes[key] = _ENTITY.sub(_entity_in_attribute, value) if "&" in value else value
+            marks.append(f"[{key}]")
+        marks += ["." + word for word in attributes.get("class", "").split()]
+        closes_itself = source.endswith("/") and not bare.endswith("/")
+        has_content = not closes_itself and name not in VOID_TAGS
+        tag = self[source] = Tag(name, source.startswith("/"), has_content, frozenset(marks), attributes)
+        return tag
 
 
 class Document:
-    """A page as a flat list of ``nodes``: tags, texts, and None for comments and the like.
+    """A page as its tags, and the texts that follow each of them.
 
-    An element is the index of its start tag, and 0 is the page itself. An unclosed element ends with its
-    parent, and a stray end tag is ignored. ``known_tags`` lets several pages share the tags read so far.
+    An element is the number of its start tag, and 0 is the page itself. An unclosed element ends with its
+    parent, and a stray end tag is ignored. Pages that share ``known_tags`` share the work of reading them.
     """
 
-    def __init__(self, markup: str, known_tags: dict[str, Tag]):
-        self.nodes = nodes = [("", {}, frozenset(), True)]
-        self.parents, self.ends = parents, ends = {}, {}
-        self._by_marks = by_marks = defaultdict(list)
+    def __init__(self, markup: str, known_tags: KnownTags):
+        pieces = _MARKUP.split(markup)
+        self._texts = pieces[0::2]
+        self._tags = [None, *[source and known_tags[source] for source in pieces[1::2]]]
+        self._parents = [0] * len(self._tags)
+        self._ends = [len(self._tags)] * len(self._tags)
+        self._by_marks: dict[frozenset[str], list[int]] = defaultdict(list)
         self._matches: dict[Selector, list[int]] = {}
+        self._nest()
+
+    def _nest(self) -> None:
+        parents, ends, by_marks = self._parents, self._ends, self._by_marks
         open_names, current = [], 0
-        pieces = iter(_MARKUP.split(markup))
-        for text in pieces:
-            if text:
-                nodes.append(text)
-            source = next(pieces, "")
-            if not source:
-                nodes.extend([None] if source is None else [])
+        for number, tag in enumerate(self._tags):
+            if tag is None:
                 continue
-            tag = known_tags.get(source) or known_tags.setdefault(source, _read_tag(source))
-            name, _, marks, has_content = tag
-            if name[0] != "/":
-                element = len(nodes)
-                nodes.append(tag)
-                parents[element] = current
-                by_marks[marks].append(element)
+            name, is_end, has_content, marks, _ = tag
+            if not is_end:
+                parents[number] = current
+                by_marks[marks].append(number)
                 if has_content:
-                    open_names.append("/" + name)
-                    current = element
+                    open_names.append(name)
+                    current = number
                 else:
-                    ends[element] = element + 1
+                    ends[number] = number
             elif name in open_names:
                 closed = None
                 while closed != name:
-                    closed, ends[current], current = open_names.pop(), len(nodes), parents[current]
+                    closed = open_names.pop()
+                    ends[current] = number
+                    current = parents[current]
 
     def _lies_within(self, element: int, steps: tuple[frozenset[str], ...]) -> bool:
         missing = len(steps)
-        while missing and (element := self.parents[element]):
-            missing -= steps[missing - 1] <= self.nodes[element][2]
+        while missing and (element := self._parents[element]):
+            if steps[missing - 1] <= self._tags[element].marks:
+                missing -= 1
         return not missing
 
+    def _all_matches(self, selector: Selector) -> list[int]:
+        found = set()
+        for *ancestors, last in selector:
+            for marks, elements in self._by_marks.items():
+                if last <= marks:
+                    found.update([element for element in elements if self._lies_within(element, ancestors)])
+        return sorted(found)
+
     def select(self, scope: int, selector: Selector) -> list[int]:
         """The matching descendants of an element, in document order."""
         matches = self._matches.get(selector)
         if matches is None:
-            matches = self._matches[selector] = sorted(
-                {
-                    element
-                    for steps in selector
-                    for marks, elements in self._by_marks.items()
-                    if steps[-1] <= marks
-                    for element in elements
-                    if self._lies_within(element, steps[:-1])
-                }
-            )
-        return matches[bisect_right(matches, scope) : bisect_left(matches, self.ends.get(scope, len(self.nodes)))]
+            matches = self._matches[selector] = self._all_matches(selector)
+        return matches[bisect_right(matches, scope) : bisect_left(matches, self._ends[scope])]
 
     def read(self, element: int, path: list[Selector], what: str) -> str | None:
         """Go to the first match of each selector in turn, and read its 'tag', 'text', 'sole_text' or '@attribute'."""
@@ -125,13 +149,13 @@ class Document:
             if not (found := self.select(element, selector)):
                 return None
             element = found[0]
-        name, attributes, _, _ = self.nodes[element]
-        if what.startswith("@"):
-            return attributes.get(what[1:])
+        if what[0] == "@":
+            return self._tags[element].attributes.get(what[1:])
         if what == "tag":
-            return name
-        inside = self.nodes[element + 1 : self.ends.get(element)]
-        texts = [unescape(node) for node in inside if isinstance(node, str)]
-        if what == "sole_text":
-            return texts[0] if len(texts) == len(inside) == 1 else None
-        return "".join(map(str.strip, texts))
+            return self._tags[element].name
+        texts = map(unescape, self._texts[element : self._ends[element]])
+        if what == "text":
+            return "".join(map(str.strip, texts))
+        nodes = [text for text in texts if text]
+        has_other_children = any(not (tag and tag.is_end) for tag in self._tags[element + 1 : self._ends[element]])
+        return nodes[0] if len(nodes) == 1 and not has_other_children else None

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gondola.functions import elements
-from gondola.functions.elements import Document, compile_selector
+from gondola.functions.elements import Document, KnownTags, compile_selector
 from gondola.schemas import TEXT, layout
 
 # Executors then need no copy of this package.
@@ -66,7 +66,7 @@ def select(document: Column | str, css: str | None, within: str | None = None, /
 
     @F.arrow_udf(ArrayType(layout(**dict.fromkeys(fields, TEXT))))
     def select_elements(documents: pa.Array) -> pa.Array:
-        known_tags = {}
+        known_tags = KnownTags()
         return pa.array([records(Document(markup.as_py() or "", known_tags)) for markup in documents], arrow_type)
 
     return select_elements(document)

@@ -4,10 +4,9 @@ A fixed grid would pair every probe in a city with every place in it. Here, a gr
 places is split, level by level, and each probe descends only into the cells that can still change its
 answer, judged by their bounding boxes. Only the small cells at the end are compared place by place.
 
-Probes and places have double ``latitude`` and ``longitude`` columns. Places may be grouped by some columns,
-``per``. A probe gets an answer for every group, unless it has those columns itself and so names one. Each
-distinct probe is solved once, and callers join the answers back by position. Distances are great-circle
-distances in whole metres.
+Probes and places have double ``latitude`` and ``longitude`` columns, and places may be grouped by some columns,
+``per``. Each distinct probe is solved once, and callers join the answers back by position. Distances are
+great-circle distances in whole metres.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.functions.geo import point_in_space, surface_distance_m
@@ -33,11 +32,10 @@ _SPLITS_PER_AXIS = 4
 _SMALLEST_CELL_M = 0.001
 _PROBE, _PLACE, _LOW, _HIGH = ([f"{role}_{axis}" for axis in "xyz"] for role in ("probe", "place", "low", "high"))
 
-# A rule sees one probe's cells of one group, each with its ``weight`` and the distances ``near`` and ``far`` of
-# its bounding box. It says up to what distance a cell's places are wanted one by one, and whether a cell
-# that has none so close is wanted as a whole.
-Rule = Callable[[WindowSpec], tuple[Column, Column]]
-_NONE_SINGLY = -1
+# A rule gets the cells that each probe has reached, with their ``weight`` and the distances ``near`` and ``far``
+# of their bounding box. It drops those that no longer matter and adds ``wanted_m``: up to what distance a cell's
+# places are wanted one by one, or null if the cell as a whole will do.
+Rule = Callable[[DataFrame], DataFrame]
 
 
 def _point(names: Sequence[str]) -> dict[str, Column]:
@@ -54,7 +52,8 @@ def _cell(point: Sequence[str], side: float, shift: Sequence[float] = (0, 0, 0))
 
 
 def _cells(places: DataFrame, per: Sequence[str], side: float) -> DataFrame:
-    return places.groupBy("parent", "cell", *per).agg(
+    """Each group's cells of one side, with their ``parent``, weight and bounding box."""
+    return places.groupBy("parent", _cell(_PLACE, side).alias("cell"), *per).agg(
         ((F.count("*") > CELL_CAPACITY) & F.lit(side > _SMALLEST_CELL_M)).alias("is_crowded"),
         F.sum("weight").alias("weight"),
         *(F.min(axis).alias(low) for axis, low in zip(_PLACE, _LOW)),
@@ -62,95 +61,95 @@ def _cells(places: DataFrame, per: Sequence[str], side: float) -> DataFrame:
     )
 
 
-def _visit(frontier: DataFrame, cells: DataFrame, radius_m: int, per: Sequence[str], rule: Rule) -> DataFrame:
-    """Move each probe from its ``parent`` cell to those of its children that the rule wants."""
+def _box_distances() -> dict[str, Column]:
+    """How ``near`` to the probe, and how ``far`` from it, a point in the cell's bounding box can be."""
     below, above = ([F.col(end) - F.col(axis) for end, axis in zip(ends, _PROBE)] for ends in (_LOW, _HIGH))
-    near = surface_distance_m(F.greatest(low, -high, F.lit(0.0)) for low, high in zip(below, above))
-    far = surface_distance_m(F.greatest(-low, high) for low, high in zip(below, above))
-    wanted_m, is_wanted_whole = rule(Window.partitionBy(*POSITION, *per))
-    key = [name for name in ("parent", *per) if name in frontier.columns]
-    return (
-        lookup(spread(frontier, *POSITION).withColumns(_point(_PROBE)), cells, key)
-        .withColumns({"near": near, "far": far})
-        .where(F.col("near") <= radius_m)
-        .withColumns({"wanted_m": wanted_m, "is_wanted_whole": is_wanted_whole})
-        .withColumn("is_open", F.col("near") <= F.col("wanted_m"))
-        .where(F.col("is_open") | F.col("is_wanted_whole"))
-        .select(*POSITION, *per, "cell", "is_crowded", "is_open", "wanted_m", "weight")
-    )
+    return {
+        "near": surface_distance_m(F.greatest(low, -high, F.lit(0.0)) for low, high in zip(below, above)),
+        "far": surface_distance_m(F.greatest(-low, high) for low, high in zip(below, above)),
+    }
 
 
 def _descend(probes: DataFrame, places: DataFrame, radius_m: int, per: Sequence[str], rule: Rule) -> DataFrame:
-    """Pair probe positions with what the ``rule`` wants within the radius.
+    """Pair each distinct probe with what the ``rule`` wants within the radius.
 
-    Places need a ``weight``. A single place comes with its other columns and its ``distance_m``, and a cell
-    that is wanted whole comes with only its group and total weight.
+    A probe meets every group, unless it has the ``per`` columns itself and so names one. Places need a
+    ``weight``. A single place comes with its other columns and its ``distance_m``, and a cell that is wanted
+    whole comes with only its group and total weight.
     """
+    named = [name for name in per if name in probes.columns]
+    asker, details = probes.drop(*per).columns, places.drop(*POSITION).columns
+    probe_point, box_distances = _point(_PROBE), _box_distances()
+    distance = surface_distance_m(F.col(place) - F.col(probe) for place, probe in zip(_PLACE, _PROBE))
+    places = materialize(places.withColumns(_point(_PLACE)).drop(*POSITION))
+
     # The eight cells around a probe cover everything within half a side of it.
-    side = parent_side = 2.0 * (radius_m + 1)
+    side = 2.0 * (radius_m + 1)
     around = F.array_distinct(F.array(*(_cell(_PROBE, side, shift) for shift in product((-0.5, 0.5), repeat=3))))
-    frontier = probes.select(*POSITION, *(name for name in per if name in probes.columns)).distinct()
-    frontier = frontier.withColumns(_point(_PROBE)).withColumn("parent", F.explode(around)).drop(*_PROBE)
-
-    details = places.drop(*POSITION).columns
-    places = places.withColumns(_point(_PLACE)).drop(*POSITION)
-    distance = surface_distance_m(F.col(place) - F.col(probe) for place, probe in zip(_PLACE, _PROBE))
-    found = []
+    frontier = spread(probes, *POSITION).distinct().withColumns(probe_point).withColumn("parent", F.explode(around))
+    reached, found = places.withColumn("parent", _cell(_PLACE, side)), []
     while True:
-        places = materialize(places.withColumns({"parent": _cell(_PLACE, parent_side), "cell": _cell(_PLACE, side)}))
-        cells = _cells(places, per, side)
-        visits = materialize(_visit(frontier, cells, radius_m, per, rule))
+        met = lookup(frontier, _cells(reached, per, side), ["parent", *named]).withColumns(box_distances)
+        kept = rule(met.where(F.col("near") <= radius_m))
+        visits = materialize(kept.select(*asker, *per, "cell", "is_crowded", "weight", "wanted_m"))
+        opened = visits.where(F.col("wanted_m").isNotNull()).drop("weight")
+        found.append(visits.where(F.col("wanted_m").isNull()).select(*asker, *per, "weight"))
+        # Every cell has places. The outer join only keeps Spark from streaming the few places past the many probes.
+        in_cells = places.withColumn("cell", _cell(_PLACE, side))
         found.append(
-            visits.where("is_open AND NOT is_crowded")
-            .drop("weight")
-            .withColumns(_point(_PROBE))
-            .join(places, ["cell", *per])
+            opened.where(~F.col("is_crowded"))
+            .withColumns(probe_point)
+            .join(in_cells, ["cell", *per], "left")
             .withColumn("distance_m", distance)
-            .where("distance_m <= wanted_m")
-            .select(*POSITION, *details, "distance_m")
+            .where(F.col("distance_m") <= F.col("wanted_m"))
+            .select(*asker, *details, "distance_m")
         )
-        found.append(visits.where("NOT is_open").select(*POSITION, *per, "weight"))
 
-        frontier = visits.where("is_open AND is_crowded").select(*POSITION, *per, F.col("cell").alias("parent"))
-        if frontier.isEmpty():
+        deeper = opened.where("is_crowded").select(*asker, *per, F.col("cell").alias("parent"))
+        if deeper.isEmpty():
             return union_all(found)
-        places = lookup(places, cells.where("is_crowded").select("cell", *per), ["cell", *per], "left_semi")
-        parent_side, side = side, side / _SPLITS_PER_AXIS
-
-
-def _enough_within(peers: WindowSpec, count: int, radius_m: int) -> Column:
-    """A distance that is sure to hold the ``count`` nearest places: one cell alone has that many within it."""
-    return F.least(F.min(F.when(F.col("weight") >= count, F.col("far"))).over(peers), F.lit(radius_m))
+        to_split = deeper.select("parent", *per).distinct()
+        reached = lookup(in_cells.withColumnRenamed("cell", "parent"), to_split, to_split.columns, "left_semi")
+        frontier, named, side = spread(deeper, *POSITION).withColumns(probe_point), per, side / _SPLITS_PER_AXIS
 
 
 def nearest(probes: DataFrame, places: DataFrame, radius_m: int, count: int = 1, per: Sequence[str] = ()) -> DataFrame:
     """The ``count`` nearest places within the radius of each probe position, overall or ``per`` group.
 
     Rows hold the probe's position, the place's other columns, ``distance_m`` and ``place``, from 1. Ties go
-    to the lowest ``id``.
+    to the lowest ``id``. A probe that has the ``per`` columns itself gets an answer only for that group.
     """
+    # One cell alone has enough places within this distance.
+    sure_within = F.min(F.when(F.col("weight") >= count, F.col("far"))).over(Window.partitionBy(*POSITION, *per))
 
-    def rule(peers: WindowSpec) -> tuple[Column, Column]:
-        return _enough_within(peers, count, radius_m), F.lit(False)
+    def rule(cells: DataFrame) -> DataFrame:
+        return cells.withColumn("wanted_m", F.least(sure_within, F.lit(radius_m))).where("near <= wanted_m")
 
+    asking = probes.select(*POSITION, *(name for name in per if name in probes.columns))
     contenders = top_per_key(places, [*POSITION, *per], ["id"], count).drop("place")
-    found = _descend(probes, contenders.withColumn("weight", F.lit(1)), radius_m, per, rule)
+    found = _descend(asking, contenders.withColumn("weight", F.lit(1)), radius_m, per, rule)
     singles = found.dropna(subset=["distance_m"]).drop("weight")
     return top_per_key(singles, [*POSITION, *per], ["distance_m", "id"], count)
 
 
-def count_within(probes: DataFrame, places: DataFrame, radius_m: int, per: Sequence[str]) -> DataFrame:
-    """For each probe position and group with any places within the radius: ``places`` and ``nearest_m``."""
+def others_within(places: DataFrame, radius_m: int, group: str) -> DataFrame:
+    """What each distinct position and ``group`` has within the radius that belongs to other groups, if anything.
 
-    def rule(peers: WindowSpec) -> tuple[Column, Column]:
-        only_counts = (F.col("far") <= radius_m) & (F.col("near") > _enough_within(peers, 1, radius_m))
-        return F.when(only_counts, _NONE_SINGLY).otherwise(radius_m), only_counts
-
-    spots = places.groupBy(*POSITION, *per).agg(F.count("*").alias("weight"))
-    return (
-        _descend(probes, spots, radius_m, per, rule)
-        .groupBy(*POSITION, *per)
-        .agg(F.sum("weight").alias("places"), F.min("distance_m").alias("nearest_m"))
+    That is a number of ``places``, a number of ``groups`` and the distance ``nearest_m``. A cell that lies wholly
+    within the radius, but cannot hold the nearest place, is counted without being opened.
+    """
+    nearest_at_most = F.min("far").over(Window.partitionBy(*POSITION, group))
+    only_counts = (F.col("far") <= radius_m) & (F.col("near") > nearest_at_most)
+
+    def rule(cells: DataFrame) -> DataFrame:
+        return cells.where(F.col("other") != F.col(group)).withColumn("wanted_m", F.when(~only_counts, radius_m))
+
+    spots = places.groupBy(*POSITION, F.col(group).alias("other")).agg(F.count("*").alias("weight"))
+    found = _descend(places.select(*POSITION, group), spots, radius_m, ["other"], rule)
+    return found.groupBy(*POSITION, group).agg(
+        F.sum("weight").alias("places"),
+        F.count_distinct("other").alias("groups"),
+        F.min("distance_m").alias("nearest_m"),
     )
 
 
@@ -160,15 +159,16 @@ def clusters(places: DataFrame, radius_m: int) -> DataFrame:
     Places in one cube whose diagonal is the radius are connected without being compared. Between two such
     cubes, one link is enough.
     """
+    is_inside = F.col("far") <= radius_m
+    is_linked = F.max(is_inside).over(Window.partitionBy(*POSITION, "target"))
 
-    def rule(peers: WindowSpec) -> tuple[Column, Column]:
-        is_inside = F.col("far") <= radius_m
-        return F.when(F.max(is_inside).over(peers), _NONE_SINGLY).otherwise(radius_m), is_inside
+    def rule(cells: DataFrame) -> DataFrame:
+        later = cells.where(F.col("source") < F.col("target")).withColumn("wanted_m", F.when(~is_linked, radius_m))
+        return later.where(is_inside | F.col("wanted_m").isNotNull())
 
     cube = F.expr(f"array({_cube(_PLACE, (radius_m + 0.25) / 3**0.5)})")
     cubed = places.withColumns(_point(_PLACE)).withColumn("cube", cube).drop(*_PLACE)
     nodes = materialize(lookup(cubed, cubed.groupBy("cube").agg(F.min("id").alias("node")), ["cube"]).drop("cube"))
     spots = nodes.select(*POSITION, F.col("node").alias("source")).distinct()
     targets = spots.withColumnRenamed("source", "target").withColumn("weight", F.lit(1))
-    links = _descend(spots, targets, radius_m, ["target"], rule).join(spots, list(POSITION))
-    return connected_components(nodes, links).drop("node")
+    return connected_components(nodes, _descend(spots, targets, radius_m, ["target"], rule)).drop("node")

@@ -88,12 +88,13 @@ def _publishing_steps(feed: str, run: Run) -> dict[str, Callable[[], None]]:
     warehouse = run.warehouse
     return {
         "promote": lambda: promote_by_retailer(run.staged_from(feed, warehouse.staging_products), run),
-        "index": lambda: refresh_index(warehouse, run.dates or warehouse.raw(feed).dates()),
+        "index": lambda: refresh_index(warehouse, run.dates),
     }
 
 
 def load_tile_products(fetch_log: DataFrame, cache: DataFrame, run: Run, steps: Collection[str] = STEPS) -> None:
     """The tile feed's whole product load, or some ``steps`` of it. Any step can be repeated."""
+    run = run.for_input(fetch_log)
     crawl_order = ["base_url", "cgid", F.col("page_start").cast("long"), F.col("pos").cast("int")]
     plan = {
         "land": lambda: land_tiles(fetch_log, cache, run),
@@ -105,6 +106,7 @@ def load_tile_products(fetch_log: DataFrame, cache: DataFrame, run: Run, steps:
 
 def load_impression_products(pages: DataFrame, run: Run, steps: Collection[str] = STEPS) -> None:
     """The impression feed's whole product load, or some ``steps`` of it. Any step can be repeated."""
+    run = run.for_input(pages)
     plan = {
         "land": lambda: land_impressions(pages, run),
         "stage": lambda: stage_impressions(run.warehouse.raw("impression_products").read(run.dates), run, order=()),

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
+from time import monotonic
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,26 +28,25 @@ class Run:
     """One execution of a load.
 
     ``time`` stamps every row that the run writes; the clock is never read again, so a run can cross
-    midnight or be repeated. With a ``day`` only that date is loaded. Without one, all dates of the input are
-    loaded together, which equals loading them in turn because the date is part of every key.
+    midnight or be repeated. ``dates`` are the dates to load, by default all that the input has. They are loaded
+    together, which equals loading them in turn because the date is part of every key.
     """
 
     warehouse: Warehouse
     time: datetime
-    day: date | None = None
+    dates: Sequence[date] | None = None
 
     def __post_init__(self) -> None:
         if self.time.tzinfo is None:
             raise ValueError("The run time needs a time zone.")
 
-    @property
-    def dates(self) -> list[date] | None:
-        """The dates to read from a stored table; None for all."""
-        return [self.day] if self.day else None
+    def for_input(self, rows: DataFrame) -> Run:
+        """This run with its dates settled, so that later steps leave what other runs have landed alone."""
+        return self if self.dates is not None else replace(self, dates=dates_of(rows))
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The input rows that belong to this run."""
-        return rows.where(F.col("extracted_date") == self.day) if self.day else rows
+        return rows if self.dates is None else rows.where(F.col("extracted_date").isin(list(self.dates)))
 
     def staged_from(self, feed: str, staging: DatedTable, chain: str = "supermarket") -> DataFrame:
         """The staged rows of the snapshots that a feed has landed. Feeds share their staging table."""
@@ -59,9 +59,11 @@ class Run:
             raise ValueError(f"Unknown steps {sorted(unknown)}; choose from {STEPS}.")
         for name, step in plan.items():
             if name in steps:
-                _log.info("Starting step '%s' for %s in %s", name, self.day or "all dates", self.warehouse.root)
+                _log.info("Starting step '%s' in %s", name, self.warehouse.root)
+                started = monotonic()
                 with scratch_space(self.warehouse.spark):
                     step()
+                _log.info("Finished step '%s' in %.1f s", name, monotonic() - started)
 
 
 def landing_order(*columns: str) -> Column:

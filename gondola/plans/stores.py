@@ -78,6 +78,7 @@ def _staged(feed: str, run: Run) -> DataFrame:
 
 def load_json_stores(documents: DataFrame, run: Run, steps: Collection[str] = STEPS) -> None:
     """The tile feed's whole store load, or some ``steps`` of it. Any step can be repeated."""
+    run = run.for_input(documents.where(F.col("doc_format") == "json"))
     plan = {
         "land": lambda: land_json(documents, run),
         "stage": lambda: stage(run.warehouse.raw("json_stores").read(run.dates), run, _DOCUMENT_ORDER),
@@ -88,6 +89,7 @@ def load_json_stores(documents: DataFrame, run: Run, steps: Collection[str] = ST
 
 def load_xml_stores(documents: DataFrame, run: Run, steps: Collection[str] = STEPS) -> None:
     """The impression feed's whole store load, or some ``steps`` of it. Any step can be repeated."""
+    run = run.for_input(documents.where(F.col("doc_format") == "xml"))
     plan = {
         "land": lambda: land_xml(documents, run),
         "stage": lambda: stage(run.warehouse.raw("xml_stores").read(run.dates), run, _DOCUMENT_ORDER),

@@ -19,132 +19,213 @@ def _raw_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published catalog's size, price range, discounts and latest date."""
+    """The published catalog's size, price range, discounts and latest date.
+
+    It is one row over the active rows of all dates, so a product counts once for each day that lists it.
+    """
     return catalog.summary(_products(spark, data_dir))
 
 
 def products_per_retailer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many products each supermarket lists, in what price range, and how many are discounted."""
+    """How many products each supermarket lists, in what price range, and how many are discounted.
+
+    It covers the active rows of all dates, and numbers the supermarkets from the largest.
+    """
     return catalog.per_retailer(_products(spark, data_dir))
 
 
 def extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products, categories, files, prices and discounts of each landed impression snapshot."""
+    """Products, categories, files, prices and discounts of each landed impression snapshot.
+
+    It shows at a glance whether a capture session was complete.
+    """
     return catalog.extraction_summary(_raw_impressions(spark, data_dir))
 
 
 def products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed impression snapshot's products by page category."""
+    """Each landed impression snapshot's products by page category.
+
+    A category that is missing or unusually small was probably not browsed to its end.
+    """
     return catalog.per_category(_raw_impressions(spark, data_dir))
 
 
 def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each supermarket's active products on its own latest day."""
+    """Each supermarket's active products on its own latest day.
+
+    The history lists a product once per day, and this is the view of today. ``days_behind`` tells whose load lags.
+    """
     return catalog.current_catalog(_products(spark, data_dir))
 
 
 def weekly_catalog_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog size, median price and discount share by supermarket and week, with all subtotals."""
+    """Catalog size, median price and discount share by supermarket and week, with all subtotals.
+
+    A null supermarket or week marks a subtotal. Medians and distinct names are exact at every level.
+    """
     return catalog.weekly_rollup(_products(spark, data_dir))
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored list of landed rows that would break a rule of the production tables."""
+    """The stored list of landed rows that would break a rule of the production tables.
+
+    Parquet enforces nothing, so this takes the place of a database's not-null, length and unique constraints.
+    """
     raw = read_table(spark, data_dir, "raw_stores"), read_table(spark, data_dir, "raw_products")
     return new_warehouse(spark).save("reports/violations", quality.constraint_violations(*raw))
 
 
 def landed_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each field is filled in each landed snapshot, and where that share has collapsed."""
+    """How often each field is filled in each landed snapshot, and where that share has collapsed.
+
+    A collapse usually means that a shop has changed its markup and a selector finds nothing.
+    """
     return quality.field_coverage(read_table(spark, data_dir, "raw_products"))
 
 
 def unit_price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offers whose shelf price contradicts their own unit price and pack size."""
+    """Offers whose shelf price contradicts their own unit price and pack size.
+
+    They are off by a factor of two or more, which usually means that the label was misread.
+    """
     return quality.unit_price_mismatches(_products(spark, data_dir))
 
 
 def staging_production_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What promoting each staged snapshot would add or change."""
+    """What promoting each staged snapshot would add or change.
+
+    Products are compared by name with the published rows of the same supermarket and day. Nothing is written.
+    """
     return quality.drift(read_table(spark, data_dir, "staging_products"), _products(spark, data_dir))
 
 
 def snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each supermarket's load of each day was missed, cut short, frozen or fine."""
+    """Whether each supermarket's load of each day was missed, cut short, frozen or fine.
+
+    A frozen load repeats the one before it exactly, which happens when all its pages came from a stale cache.
+    """
     return quality.snapshot_health(_products(spark, data_dir))
 
 
 def daily_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price change in the history."""
+    """Every price change in the history.
+
+    Each active, priced row is compared with the product's previous one, however many days lie between.
+    """
     return history.price_changes(_products(spark, data_dir))
 
 
 def price_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history, stored as intervals in which a product's price and discount stood still."""
+    """The history, stored as intervals in which a product's price and discount stood still.
+
+    They are far fewer than the daily rows, and any day's prices can be looked up in them.
+    """
     return new_warehouse(spark).save("prod/price_intervals", history.price_intervals(_products(spark, data_dir)))
 
 
 def assortment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New, returning, kept and dropped products between each supermarket's consecutive snapshots."""
+    """New, returning, kept and dropped products between each supermarket's consecutive snapshots.
+
+    Days without a load are skipped, so they drop nothing.
+    """
     return history.assortment_churn(_products(spark, data_dir))
 
 
 def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each supermarket's daily price level, unaffected by changes of assortment."""
+    """Each supermarket's daily price level, unaffected by changes of assortment.
+
+    It starts at 100 and moves by the geometric mean change of the products priced in both of two snapshots.
+    """
     return history.chained_price_index(_products(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices that were probably misread, judging by the product's own history."""
+    """Prices that were probably misread, judging by the product's own history.
+
+    They are at least five times above or below the median of a product with five or more prices.
+    """
     return history.price_outliers(_products(spark, data_dir))
 
 
 def pack_size_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products replaced by a smaller pack, and the hidden change in their unit price."""
+    """Products replaced by a smaller pack, and the hidden change in their unit price.
+
+    The new pack has the same name up to its size, and appears within a week of the old one's last day.
+    """
     return history.pack_size_reductions(_products(spark, data_dir))
 
 
 def compare_prices_across_retailers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cheapest supermarket and the price spread of each product that several sell on one day."""
+    """The cheapest supermarket and the price spread of each product that several sell on one day.
+
+    Names are compared without case, accents or punctuation, because every shop writes them its own way.
+    """
     return comparison.price_spreads(_products(spark, data_dir))
 
 
 def retailer_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of each two supermarkets is cheaper on the products that both sell."""
+    """Which of each two supermarkets is cheaper on the products that both sell.
+
+    A ``price_ratio`` below 1 means that the first is cheaper. Only prices of the same day are compared.
+    """
     return comparison.price_gaps(_products(spark, data_dir))
 
 
 def normalize_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unit price labels as euros per kilogram, litre or piece."""
+    """Unit price labels as euros per kilogram, litre or piece.
+
+    Shops quote per kilo, per 100 g or per piece, and this makes them comparable. Other labels are marked
+    unreadable.
+    """
     return promotions.with_unit_prices(_products(spark, data_dir)).select("id", "status", "base_unit", "unit_price")
 
 
 def promotion_effective_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What one unit really costs under each promotion."""
+    """What one unit really costs under each promotion.
+
+    Percentages, offers such as '3x2' and cuts on the second unit are understood, each with the units that it takes.
+    """
     return promotions.effective_prices(_products(spark, data_dir))
 
 
 def promotion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each advertised percentage cut against the lowest price of the thirty days before it."""
+    """Each advertised percentage cut against the lowest price of the thirty days before it.
+
+    ``no_real_cut`` marks the promotions that are no cheaper than the product recently was.
+    """
     return promotions.episodes(_products(spark, data_dir))
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of different products in each trailing week, from stored daily sketches."""
+    """The estimated number of different products in each trailing week, from stored daily sketches.
+
+    Sketches can be merged, so other spans of days need no second look at the history. A null supermarket is the
+    market.
+    """
     daily = new_warehouse(spark).save("prod/name_sketches", sketches.daily_name_sketches(_products(spark, data_dir)))
     return sketches.trailing_distinct_names(daily)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated price distribution of each snapshot and of each day's whole market."""
+    """The estimated price distribution of each snapshot and of each day's whole market.
+
+    It gives the 10th, 50th, 90th and 99th percentile. A null supermarket is the market.
+    """
     return sketches.price_quantiles(_products(spark, data_dir))
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One identity per product across renames, changed addresses and supermarkets."""
+    """One identity per product across renames, changed addresses and supermarkets.
+
+    Listings are linked by an equal plain name or, within a supermarket, by an equal address, and chains of links
+    count.
+    """
     return identity.identity_groups(_products(spark, data_dir))
 
 
 def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of nearly equal product names."""
+    """Pairs of nearly equal product names.
+
+    They share at least three quarters of their trigrams, and are the candidates for matching across supermarkets.
+    """
     return identity.similar_names(_products(spark, data_dir))

@@ -27,21 +27,33 @@ def _raw_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def json_stores_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published stores after landing, staging and promoting all JSON locator documents."""
+    """The published stores after landing, staging and promoting all JSON locator documents.
+
+    This is the tile feed's store job from end to end. The first store with an id wins its day, and unreadable
+    documents and untypable rows are quarantined.
+    """
     run = new_run(spark, data_dir, "prod_stores")
     stores.load_json_stores(read_table(spark, data_dir, "store_documents"), run)
     return run.warehouse.prod_stores.read()
 
 
 def xml_stores_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published stores after landing, staging and promoting all XML locator documents."""
+    """The published stores after landing, staging and promoting all XML locator documents.
+
+    This is the impression feed's store job from end to end. Its ids change from day to day, so stores are matched
+    by their coordinates.
+    """
     run = new_run(spark, data_dir, "prod_stores")
     stores.load_xml_stores(read_table(spark, data_dir, "store_documents"), run)
     return run.warehouse.prod_stores.read()
 
 
 def tile_products_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published products after landing, staging, promoting and indexing all crawls."""
+    """The published products after landing, staging, promoting and indexing all crawls.
+
+    This is the tile feed's product job from end to end. Pages come from the cache where it has them, and the best
+    tile of each name stands for the product that day.
+    """
     run = new_run(spark, data_dir, "prod_products")
     fetch_log, cache = read_table(spark, data_dir, "fetch_log"), read_table(spark, data_dir, "page_cache")
     products.load_tile_products(fetch_log, cache, run)
@@ -49,14 +61,21 @@ def tile_products_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impression_products_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published products after landing, staging, promoting and indexing all captured pages."""
+    """The published products after landing, staging, promoting and indexing all captured pages.
+
+    This is the impression feed's product job from end to end. A faulty page is quarantined and holds up no other.
+    """
     run = new_run(spark, data_dir, "prod_products")
     products.load_impression_products(captures.saved_pages(read_table(spark, data_dir, "proxy_captures")), run)
     return run.warehouse.prod_products.read()
 
 
 def resume_product_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published products after a backfill that stops short of promoting its newest date and is resumed."""
+    """The published products after a backfill that stops short of promoting its newest date and is resumed.
+
+    The second call knows nothing but what the first one stored. It publishes the date that was left over and
+    touches no finished one.
+    """
     raw = read_table(spark, data_dir, "raw_products")
     run = new_run(spark, data_dir, "prod_products")
     backfill.backfill_products(raw, run, hold_from=max(dates_of(raw), default=date.max))
@@ -65,7 +84,10 @@ def resume_product_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_json_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw stores landed from JSON locator documents."""
+    """The raw stores landed from JSON locator documents.
+
+    Every array element is kept as text, unchecked, so that later steps can be repeated without the documents.
+    """
     run = new_run(spark, data_dir)
     stores.land_json(read_table(spark, data_dir, "store_documents"), run)
     landed = _typed(run.warehouse.raw("json_stores").read(), document_id="long", pos="int")
@@ -73,21 +95,30 @@ def land_json_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_xml_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw stores landed from XML markers: one per snapshot and store id, with valid coordinates."""
+    """The raw stores landed from XML markers: one per snapshot and store id, with valid coordinates.
+
+    Addresses and hours are put together from their parts, and a marker without an id is named after its position.
+    """
     run = new_run(spark, data_dir)
     stores.land_xml(read_table(spark, data_dir, "store_documents"), run)
     return _typed(run.warehouse.raw("xml_stores").read(), document_id="long", pos="int")
 
 
 def land_tile_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw tiles landed by walking each crawl from its menu to its grids."""
+    """The raw tiles landed by walking each crawl from its menu to its grids.
+
+    Only pages that the crawl would really ask for count, and a category ends at its first empty page. Repeats stay.
+    """
     run = new_run(spark, data_dir)
     products.land_tiles(read_table(spark, data_dir, "fetch_log"), read_table(spark, data_dir, "page_cache"), run)
     return _typed(run.warehouse.raw("tile_products").read(), page_start="long", pos="int")
 
 
 def land_impression_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw products landed from captured pages: one per snapshot and name."""
+    """The raw products landed from captured pages: one per snapshot and name.
+
+    The embedded list has the prices and the visible cards have the proper names, so each page's two are joined.
+    """
     run = new_run(spark, data_dir)
     products.land_impressions(captures.saved_pages(read_table(spark, data_dir, "proxy_captures")), run)
     landed = _typed(run.warehouse.raw("impression_products").read(), price="double")
@@ -95,28 +126,40 @@ def land_impression_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged stores after reloading every landed store snapshot."""
+    """The staged stores after reloading every landed store snapshot.
+
+    Coordinates become decimals and missing text becomes ''. Snapshots that were not landed keep their rows.
+    """
     run = new_run(spark, data_dir, "staging_stores")
     stores.stage(read_table(spark, data_dir, "raw_stores"), run)
     return run.warehouse.staging_stores.read().select(*schemas.STAGING_STORES.names)
 
 
 def stage_tile_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged products after upserting the best landed tile of each product and day."""
+    """The staged products after upserting the best landed tile of each product and day.
+
+    Shelf labels such as '1,25 €' become prices. A product that a later crawl of the same day misses stays staged.
+    """
     run = new_run(spark, data_dir, "staging_products")
     products.stage_tiles(_raw_feed(spark, data_dir, "tile"), run)
     return run.warehouse.staging_products.read().select(*schemas.STAGING_PRODUCTS.names)
 
 
 def stage_impression_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged products after reloading every landed impression snapshot."""
+    """The staged products after reloading every landed impression snapshot.
+
+    Each raw row is staged or quarantined. Other supermarkets' rows of the same day are left alone.
+    """
     run = new_run(spark, data_dir, "staging_products")
     products.stage_impressions(_raw_feed(spark, data_dir, "impression"), run)
     return run.warehouse.staging_products.read().select(*schemas.STAGING_PRODUCTS.names)
 
 
 def staging_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of staging: how many rows of each landed snapshot it would quarantine, and why."""
+    """A dry run of staging: how many rows of each landed snapshot it would quarantine, and why.
+
+    Run it before a backfill, to see whether a snapshot is worth loading.
+    """
     return quality.refusals(
         {
             "stage_stores": cleaning.check_stores(read_table(spark, data_dir, "raw_stores")),
@@ -127,35 +170,53 @@ def staging_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promote_stores_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published stores after upserting each supermarket's latest staged snapshot by store id."""
+    """The published stores after upserting each supermarket's latest staged snapshot by store id.
+
+    A known store takes the staged address, hours and position, and keeps its identity. Rows without an id or an
+    address are quarantined.
+    """
     run = new_run(spark, data_dir, "prod_stores")
     stores.promote_by_id(latest_snapshots(read_table(spark, data_dir, "staging_stores"), chain="name"), run)
     return run.warehouse.prod_stores.read()
 
 
 def promote_stores_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published stores after upserting each supermarket's latest staged snapshot by coordinates."""
+    """The published stores after upserting each supermarket's latest staged snapshot by coordinates.
+
+    This suits feeds whose ids are unstable. An id that ends up at two places is reported, not refused.
+    """
     run = new_run(spark, data_dir, "prod_stores")
     stores.promote_by_location(latest_snapshots(read_table(spark, data_dir, "staging_stores"), chain="name"), run)
     return run.warehouse.prod_stores.read()
 
 
 def promote_products_by_retailer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published products after upserting the newest staged date by name and supermarket."""
+    """The published products after upserting the newest staged date by name and supermarket.
+
+    This is the usual promotion: supermarkets never overwrite each other, and only that date's files are rewritten.
+    """
     run = new_run(spark, data_dir, "prod_products")
     products.promote_by_retailer(on_last_date(read_table(spark, data_dir, "staging_products")), run)
     return run.warehouse.prod_products.read()
 
 
 def promote_products_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published products after upserting the newest staged date by name alone."""
+    """The published products after upserting the newest staged date by name alone.
+
+    This is for catalogs in which a name is unique, and can hand a product to another supermarket. Names that
+    several rows hold are quarantined.
+    """
     run = new_run(spark, data_dir, "prod_products")
     products.promote_by_name(on_last_date(read_table(spark, data_dir, "staging_products")), run)
     return run.warehouse.prod_products.read()
 
 
 def deactivate_delisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every published row's active flag after switching off the products that are no longer listed."""
+    """Every published row's active flag after switching off the products that are no longer listed.
+
+    A product counts as gone once its supermarket's last three snapshots lack it. Search and statistics then stop
+    showing its history.
+    """
     run = new_run(spark, data_dir, "prod_products")
     maintenance.deactivate_delisted(run)
     published = run.warehouse.prod_products.read()
@@ -163,14 +224,20 @@ def deactivate_delisted_products(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def export_catalog_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published products, exported as JSON Lines and read back."""
+    """The published products, exported as JSON Lines and read back.
+
+    Consumers outside Spark get every column in every object. Reading back shows that nothing was lost.
+    """
     path = new_warehouse(spark).path("exports/products")
     json_lines.export_json(read_table(spark, data_dir, "prod_products"), path)
     return json_lines.read_export(spark, path, schemas.PROD_PRODUCTS)
 
 
 def publish_stores_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active stores, as the session's database returns them after all published rows were copied to it."""
+    """The active stores, as the session's database returns them after all published rows were copied to it.
+
+    The copy serves applications that speak SQL. ``spark.gondola.jdbc.url`` names the database.
+    """
     database = Database.from_session(spark)
     database.replace_table(read_table(spark, data_dir, "prod_stores"), "published_stores")
     return database.read_table(spark, "published_stores").where("is_active").select(*schemas.STORE.names)

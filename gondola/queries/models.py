@@ -10,30 +10,48 @@ from gondola.sources.datasets import read_table
 
 
 def classify_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A category for every landed product name, learnt from the names whose page gave one."""
+    """A category for every landed product name, learnt from the names whose page gave one.
+
+    The tile feed has no categories, and this gives it some. The model is saved with its accuracy on held-out names.
+    """
     return categories.classify_names(read_table(spark, data_dir, "raw_products"), new_warehouse(spark))
 
 
 def learn_product_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The belief that each pair of listings is one product, learnt from the labelled pairs."""
+    """The belief that each pair of listings is one product, learnt from the labelled pairs.
+
+    It looks at shared words, abbreviations and pack sizes. The model is saved with its F1 on held-out pairs.
+    """
     return matches.score_pairs(read_table(spark, data_dir, "match_labels"), new_warehouse(spark))
 
 
 def estimate_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's usual price beside the one that its name and supermarket suggest."""
+    """Each product's usual price beside the one that its name and supermarket suggest.
+
+    The estimate checks new listings and fills in unknown prices. The model is saved with its held-out error.
+    """
     return usual_prices.estimate_prices(read_table(spark, data_dir, "prod_products"), new_warehouse(spark))
 
 
 def predict_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability of an overnight price change for each offer of the last week."""
+    """The probability of an overnight price change for each offer of the last week.
+
+    The model learns only from the days before that week, and is saved with how well it ranks that week's changes.
+    """
     return price_changes.predict_changes(read_table(spark, data_dir, "prod_products"), new_warehouse(spark))
 
 
 def forecast_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that each current offer changes its price by the next day, learnt from the whole history."""
+    """The probability that each current offer changes its price by the next day, learnt from the whole history.
+
+    Pages with likely changes are the ones to refresh first.
+    """
     return price_changes.forecast(read_table(spark, data_dir, "prod_products"))
 
 
 def store_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current store's place in one of twenty compact zones."""
+    """Each current store's place in one of twenty compact zones.
+
+    Zones serve regional reports. Their centres are saved, so that new stores can be assigned to them.
+    """
     return zones.store_zones(read_table(spark, data_dir, "prod_stores"), new_warehouse(spark))

@@ -17,57 +17,88 @@ def _saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def menu_category_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category links in the menu of every fetched home page."""
+    """The category links in the menu of every fetched home page.
+
+    These are the 'Ver todo' links, as written and in page order. They show what a shop's menu offered the crawler.
+    """
     homes = without_copies(tile_pages.home_pages(read_table(spark, data_dir, "fetch_log")), "fetch_id")
     return tile_pages.menu_links(homes).select("fetch_id", "pos", *crawls.CRAWL, "href")
 
 
 def top_level_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top-level categories that each crawl has to visit."""
+    """The top-level categories that each crawl has to visit.
+
+    They are the first path segments of the menu links on the crawl's newest home page.
+    """
     return crawls.top_level_slugs(read_table(spark, data_dir, "fetch_log"))
 
 
 def category_result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of products that every fetched category page announces."""
+    """The number of products that every fetched category page announces.
+
+    The number decides how many grid pages are asked for. A page without a readable counter announces 0.
+    """
     categories = without_copies(tile_pages.category_pages(read_table(spark, data_dir, "fetch_log")), "fetch_id")
     return tile_pages.result_totals(categories).select("fetch_id", *crawls.CATEGORY, "total")
 
 
 def plan_grid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paged requests that cover each crawled category."""
+    """The paged requests that cover each crawled category.
+
+    Each asks for up to a hundred products, and comes with its canonical address and cache key.
+    """
     return tile_pages.grid_requests(crawls.category_totals(read_table(spark, data_dir, "fetch_log")))
 
 
 def extract_product_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product tile of every fetched grid page."""
+    """Every product tile of every fetched grid page.
+
+    Name, prices, discount, image and link are returned as the page shows them, whether or not a crawl reaches the
+    page.
+    """
     grids = without_copies(tile_pages.grid_pages(read_table(spark, data_dir, "fetch_log")), "fetch_id")
     return tile_pages.product_tiles(grids, "fetch_id")
 
 
 def pages_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests of each crawl that neither the cache nor a successful fetch answers."""
+    """The requests of each crawl that neither the cache nor a successful fetch answers.
+
+    This is the crawler's next work. Fetching it can reveal more, one level of the shop at a time.
+    """
     return crawls.replay(read_table(spark, data_dir, "fetch_log"), read_table(spark, data_dir, "page_cache")).to_fetch
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's announced size beside the pages and tiles that were really fetched."""
+    """Each category's announced size beside the pages and tiles that were really fetched.
+
+    A shortfall points to failed requests, to empty pages or to a counter that is wrong.
+    """
     return crawls.coverage(read_table(spark, data_dir, "fetch_log"))
 
 
 def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per supermarket and day, how many requests needed retries or were given up."""
+    """Per supermarket and day, how many requests needed retries or were given up.
+
+    It also gives the mean time to recover, which helps in tuning timeouts and pauses.
+    """
     return crawls.retry_report(read_table(spark, data_dir, "fetch_log"))
 
 
 def resolve_cached_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged request's canonical address and cache key, and whether the cache can answer it."""
+    """Each logged request's canonical address and cache key, and whether the cache can answer it.
+
+    Hits are stored with their markup, and the distinct misses as a list to fetch.
+    """
     fetch_log, cache = read_table(spark, data_dir, "fetch_log"), read_table(spark, data_dir, "page_cache")
     resolved = pages.split_by_cache(fetch_log, cache, new_warehouse(spark))
     return resolved.select("fetch_id", "full_url", "cache_key", "hit", F.md5("html").alias("html_md5"))
 
 
 def upsert_page_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page cache after folding in the successful fetches."""
+    """The page cache after folding in the successful fetches.
+
+    The newest page per address wins and errors are never cached, so batches can be folded in any order.
+    """
     warehouse = new_warehouse(spark)
     pages.import_cache(read_table(spark, data_dir, "page_cache"), warehouse)
     pages.cache_responses(read_table(spark, data_dir, "fetch_log"), warehouse)
@@ -75,12 +106,18 @@ def upsert_page_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_cached_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cached pages that hide a newer successful fetch of their address, and by how many hours."""
+    """The cached pages that hide a newer successful fetch of their address, and by how many hours.
+
+    Crawls prefer the cache, so these pages repeat old prices until they are replaced.
+    """
     return page_cache.stale_entries(read_table(spark, data_dir, "page_cache"), read_table(spark, data_dir, "fetch_log"))
 
 
 def select_captured_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop pages saved from the proxy's log, the last response per file name winning."""
+    """The shop pages saved from the proxy's log, the last response per file name winning.
+
+    The proxy records everything that the browser loads. This keeps the shop's own HTML, which the extraction reads.
+    """
     saved = pages.save_captured_pages(read_table(spark, data_dir, "proxy_captures"), new_warehouse(spark))
     body = F.coalesce("body", F.lit(b""))
     size, digest = F.length(body).cast("long").alias("body_bytes"), F.md5(body).alias("body_md5")
@@ -88,36 +125,57 @@ def select_captured_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overwritten_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The captured addresses that were lost because a later one is saved under the same file name."""
+    """The captured addresses that were lost because a later one is saved under the same file name.
+
+    File names are cut at a hundred characters, so long addresses can collide and take their products with them.
+    """
     return captures.overwritten_pages(read_table(spark, data_dir, "proxy_captures"))
 
 
 def extract_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product list that each sound saved page embeds as JSON."""
+    """The product list that each sound saved page embeds as JSON.
+
+    Shops put it there for their analytics. It has each product's slug, price, coupon and unit price.
+    """
     return impressions.impression_rows(impressions.read_pages(_saved_pages(spark, data_dir)))
 
 
 def extract_product_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved page's display name and link per product slug."""
+    """Each saved page's display name and link per product slug.
+
+    The embedded list knows products only by slug, and this is where their names come from.
+    """
     return impressions.card_rows(impressions.with_cards(_saved_pages(spark, data_dir)))
 
 
 def page_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved pages that a fault keeps from giving products, with the reason."""
+    """The saved pages that a fault keeps from giving products, with the reason.
+
+    The reasons are bytes that are no UTF-8, a missing list, broken JSON and an element without a usable price.
+    """
     read = impressions.read_pages(_saved_pages(spark, data_dir))
     return read.select(*captures.PAGE, "seq", "reason").where(F.col("reason").isNotNull())
 
 
 def extract_nav_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category links in the navigation of saved landing pages."""
+    """The category links in the navigation of saved landing pages.
+
+    Each has its label, slug, category code and absolute address, which tell whoever browses what to open.
+    """
     return captures.nav_categories(_saved_pages(spark, data_dir))
 
 
 def nav_category_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct categories that each supermarket's navigation offered on each day."""
+    """The distinct categories that each supermarket's navigation offered on each day.
+
+    Comparing days shows categories that come and go.
+    """
     return captures.nav_slugs(extract_nav_categories(spark, data_dir))
 
 
 def capture_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many clicks each captured page lies from a landing page."""
+    """How many clicks each captured page lies from a landing page.
+
+    A page without a depth cannot be reached from any, which means that pages in between were never captured.
+    """
     return captures.link_depths(read_table(spark, data_dir, "proxy_captures"))

@@ -9,26 +9,41 @@ from gondola.sources.datasets import read_table
 
 
 def store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Openings, closures, moves and changed hours between consecutive store snapshots."""
+    """Openings, closures, moves and changed hours between consecutive store snapshots.
+
+    Stores are followed by their id. A day on which a supermarket was not loaded closes none.
+    """
     return stores.changes(read_table(spark, data_dir, "prod_stores"))
 
 
 def store_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store row's weekly opening time, and whether it opens on Sunday."""
+    """Each store row's weekly opening time, and whether it opens on Sunday.
+
+    Schedules read like 'L-S 9-21 | D 10:00-14:30'. Pieces in any other form are counted as unread.
+    """
     return stores.opening_hours(read_table(spark, data_dir, "prod_stores"))
 
 
 def nearest_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three nearest current stores within ten kilometres of each located search."""
+    """The three nearest current stores within ten kilometres of each located search.
+
+    Distances are great-circle metres, to stores of any supermarket.
+    """
     searches = read_table(spark, data_dir, "search_log")
     return shopping.nearest_stores(searches, read_table(spark, data_dir, "prod_stores"))
 
 
 def store_competition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rival stores within a kilometre of every current store."""
+    """The rival stores within a kilometre of every current store.
+
+    It counts them and their supermarkets, and gives the distance to the nearest.
+    """
     return stores.competition(read_table(spark, data_dir, "prod_stores"))
 
 
 def store_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current stores merged into sites by chains of steps of at most fifty metres."""
+    """Current stores merged into sites by chains of steps of at most fifty metres.
+
+    A site is a mall, or one store that several markers place slightly apart.
+    """
     return stores.sites(read_table(spark, data_dir, "prod_stores"))

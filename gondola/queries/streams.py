@@ -17,37 +17,58 @@ def _replay_table(job: StreamingJob, data_dir: str, table: str, id_column: str)
 
 
 def stream_captured_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each snapshot's unique products, kept current while revisited pages replace earlier ones."""
+    """Each snapshot's unique products, kept current while revisited pages replace earlier ones.
+
+    When a revisit no longer lists a product, it is withdrawn or taken from another page.
+    """
     return _replay_table(crawling.CapturedProductsJob(new_warehouse(spark)), data_dir, "proxy_captures", "seq")
 
 
 def stream_page_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page cache, built up from the crawler's responses as they arrive."""
+    """The page cache, built up from the crawler's responses as they arrive.
+
+    A response that arrives late never replaces a newer page.
+    """
     cache = _replay_table(crawling.PageCacheJob(new_warehouse(spark)), data_dir, "fetch_log", "fetch_id")
     return cache.select("cache_key", "url", "fetch_id", "fetched_at", F.md5("html").alias("html_md5"))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crawler's errors, timeouts and throttling per supermarket in ten-minute windows."""
+    """The crawler's errors, timeouts and throttling per supermarket in ten-minute windows.
+
+    A fetch counts once however often it is delivered, and a late one corrects its window.
+    """
     return _replay_table(crawling.FetchHealthJob(new_warehouse(spark)), data_dir, "fetch_log", "fetch_id")
 
 
 def stream_offer_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winning tile offer per product and day, staged as the offers land."""
+    """The winning tile offer per product and day, staged as the offers land.
+
+    A rival that comes in a later batch is ranked exactly as if it had come in the same one.
+    """
     return _replay_table(offers.OfferStagingJob(new_warehouse(spark)), data_dir, "raw_products", "row_id")
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for each published price that is at least a tenth below the product's previous one."""
+    """An alert for each published price that is at least a tenth below the product's previous one.
+
+    A snapshot that arrives late can add, correct or withdraw alerts.
+    """
     return _replay_table(offers.PriceDropJob(new_warehouse(spark)), data_dir, "prod_products", "id")
 
 
 def stream_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arriving search's number of hits and best hit in the current catalog."""
+    """Each arriving search's number of hits and best hit in the current catalog.
+
+    The catalog is analysed once, and each distinct term is matched once.
+    """
     job = searches.SearchAnswersJob(new_warehouse(spark), read_table(spark, data_dir, "prod_products"))
     return _replay_table(job, data_dir, "search_log", "query_id")
 
 
 def stream_search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visitor's arriving searches, grouped into shopping sessions."""
+    """Each visitor's arriving searches, grouped into shopping sessions.
+
+    A pause of over half an hour ends a session. A late search can join two.
+    """
     return _replay_table(searches.SearchSessionsJob(new_warehouse(spark)), data_dir, "search_log", "query_id")

@@ -58,7 +58,8 @@ def lexeme_statistics(index: DataFrame) -> DataFrame:
     )
 
 
-def _postings_of(index: DataFrame, lexemes: DataFrame) -> DataFrame:
+def postings_of(index: DataFrame, lexemes: DataFrame) -> DataFrame:
+    """The index rows of some distinct lexemes."""
     listed = [row.lexeme for row in lexemes.take(MAX_FILTER_LEXEMES + 1)]
     if len(listed) > MAX_FILTER_LEXEMES:
         return lookup(index, lexemes, ["lexeme"], "left_semi")
@@ -80,7 +81,7 @@ def search_index(terms: DataFrame, index: DataFrame, products: DataFrame) -> Dat
     Only the postings of the searched lexemes are read, so this is the cheaper way for a few terms.
     """
     clauses = materialize(clause_rows(terms))
-    gathered = _gathered(_postings_of(index, clauses.select("lexeme").distinct()))
+    gathered = _gathered(postings_of(index, clauses.select("lexeme").distinct()))
     active = products.where("is_active")
     only_excluding = clauses.groupBy("term", "config", "branch").agg(F.every("negated").alias("all")).where("all")
     if not only_excluding.isEmpty():

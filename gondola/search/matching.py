@@ -55,7 +55,7 @@ class Searchable:
         branches = materialize(self._anchored_branches(terms))
         entries = spread(self.products).select("*", _each_anchor(F.col("lexemes")))
         pair_counts = branches.groupBy("anchor").agg(F.sum("holders").alias("pairs"))
-        candidates = salted_join(entries, branches.drop("holders"), ["anchor"], pair_counts)
+        candidates = salted_join(entries, spread(branches.drop("holders")), ["anchor"], pair_counts)
         # A product that several branches of a term match is kept only for the first of them.
         matches = candidates.where(scoring.holds(F.col("clauses")) & ~F.exists("earlier_branches", scoring.holds))
         return scoring.with_rank(matches).select(*self.products.drop("lexemes", "name_start").columns, "term", "rank")

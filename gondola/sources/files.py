@@ -39,6 +39,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
 
+    def any_entry(self) -> Folder | None:
+        """One of the entries directly inside, if there is any."""
+        entries = self._file_system.listStatus(self._location) if self.exists() else []
+        return self / entries[0].getPath().getName() if len(entries) else None
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._file_system.mkdirs(self._location)

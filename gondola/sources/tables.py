@@ -40,10 +40,10 @@ def _write_no_rows(folder: Folder, columns: DataFrame) -> None:
 @contextmanager
 def _emptying_unwritten(folders: Iterable[Folder], columns: DataFrame) -> Iterator[None]:
     """Empty those existing ``folders`` that the block did not overwrite. Every write names its files anew."""
-    before = [(folder, folder.names()) for folder in folders]
+    old_files = {folder: folder.any_entry() for folder in folders}
     yield
-    for folder, names in before:
-        if names and folder.names() == names:
+    for folder, old_file in old_files.items():
+        if old_file and old_file.exists():
             _write_no_rows(folder, columns)
 
 

@@ -56,9 +56,10 @@ class StreamingJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
 
-def folder_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet files that appear anywhere below a folder, as a stream."""
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+def folder_stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = 64 << 30) -> DataFrame:
+    """The Parquet files that appear anywhere below a folder, as a stream. A backlog comes in bounded batches."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def in_arrival_order(rows: DataFrame, id_column: str, deliveries: int = 3) -> Column:

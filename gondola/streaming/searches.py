@@ -100,9 +100,8 @@ class SearchSessionsJob(StreamingJob):
             return
         spans = self._last_days_by_first(arrived)
         # The searches of a day's eve show which of its sessions began earlier.
-        needed = [
-            day for day in self.searches.dates() if any(first - _ONE_DAY <= day <= last for first, last in spans.items())
-        ]
+        stretches = [(first - _ONE_DAY, last) for first, last in spans.items()]
+        needed = [day for day in self.searches.dates() if any(eve <= day <= last for eve, last in stretches)]
         found = sessions(self.searches.read(needed)).withColumn("day", utc_date("started_at"))
         self.sessions.update(spans, lambda _: found.where(F.col("day").isin(*spans)))
 

@@ -1,6 +1,7 @@
 """Load input tables outside Spark, and compare results regardless of row order."""
 
 import math
+import re
 from functools import cache
 from pathlib import Path
 
@@ -70,7 +71,9 @@ def assert_same_rows(actual, expected):
 
 def assert_query_is_exact(spark, name, data_dir):
     """Compare a query with its SQL statement or its plain version. New ids only have to be distinct and unused."""
-    actual = rows_of(QUERIES[name](spark, data_dir))
+    result = QUERIES[name](spark, data_dir)
+    actual = rows_of(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     if table := plain.loads.NUMBERED_FROM.get(plain.EXPECTED.get(name)):
         used = {row["id"] for row in tables_in(data_dir)[table]}
         assert len({row["id"] for row in actual} - {None}) == len(actual)

@@ -12,7 +12,8 @@ from tests import awkward, building
 @pytest.fixture(scope="session")
 def spark():
     settings = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[4]", settings)
+    # A failed task is tried once more, as it would be on a cluster.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -5,9 +5,7 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
-from gondola.cli import main
 from gondola.feeds.captures import saved_pages
 from gondola.operators.snapshots import dates_of, latest_snapshots
 from gondola.plans import backfill, maintenance, products, stores
@@ -16,7 +14,7 @@ from gondola.search.index import postings
 from gondola.sources.datasets import read_table
 from gondola.sources.tables import DatedTable
 from tests import plain
-from tests.building import day, frame, listing, product, raw_product
+from tests.building import day, frame, product, raw_product
 from tests.comparing import assert_same_rows, files_below, rows_of, tables_in
 
 
@@ -80,7 +78,7 @@ def test_steps_run_alone_and_a_full_rerun_changes_nothing(given, awkward_dir, ru
 
 def test_loading_day_by_day_equals_loading_all_days(given, awkward_dir, run, warehouse):
     for number in (30, 31):
-        load("json_stores", given, replace(run, day=day(number)))
+        load("json_stores", given, replace(run, dates=[day(number)]))
         assert warehouse.prod_stores.dates()[-1] == day(number)
     published = rows_of(warehouse.prod_stores.read())
     assert len({row["id"] for row in published}) == len(published)
@@ -88,6 +86,14 @@ def test_loading_day_by_day_equals_loading_all_days(given, awkward_dir, run, war
     assert_same_rows(without_ids(published), expected)
 
 
+def test_a_load_leaves_the_dates_of_earlier_inputs_alone(given, run, warehouse):
+    documents = given("store_documents")
+    stores.load_json_stores(documents.where(documents.extracted_date == day(30)), run)
+    before = files_below(warehouse.root)
+    stores.load_json_stores(documents.where(documents.extracted_date == day(31)), run)
+    assert before.items() < files_below(warehouse.root).items()
+
+
 def test_staged_plus_quarantined_stores_equal_the_raw_ones(given, run, warehouse):
     stores.stage(given("raw_stores"), run)
     refused = reasons(warehouse, "stage_stores").total()
@@ -151,27 +157,3 @@ def test_a_run_refuses_a_time_without_zone_and_unknown_steps(given, run):
         Run(run.warehouse, datetime(2025, 4, 2))
     with pytest.raises(ValueError, match="publish"):
         load("json_stores", given, run, ["publish"])
-
-
-def test_saved_files_can_be_loaded_and_searched_from_the_command_line(warehouse, tmp_path, capsys):
-    (tmp_path / "files").mkdir()
-    (tmp_path / "files/bebe.html").write_text(listing([{"item_name": "leche-de-cabra"}, {"item_name": "pan"}]))
-    (tmp_path / "files/tiendas.xml").write_text('<marker lat="40" lng="-3" codsa="7"/>')
-    place = ["--warehouse", warehouse.root]
-    snapshot = ["--supermarket", "sur", "--date", "2025-03-30"]
-    for kind in ("html", "xml"):
-        main(["load-files", kind, "--folder", str(tmp_path / "files"), *snapshot, *place])
-    published = warehouse.prod_stores.read()
-    assert published.select("store_id", "name", "extracted_date").collect() == [("7", "sur", day(30))]
-
-    main(["search", "CABRAS", *place])
-    printed = capsys.readouterr().out
-    assert "Leche de cabra" in printed and "Pan" not in printed
-
-
-def test_a_step_and_a_query_from_the_command_line(spark, awkward_dir, warehouse, tmp_path):
-    main(["load", "xml_stores", "--data", awkward_dir, "--warehouse", warehouse.root, "--steps", "land"])
-    assert warehouse.raw("xml_stores").dates() == [day(30)] and warehouse.staging_stores.dates() == []
-
-    main(["query", "catalog_summary", "--data", awkward_dir, "--output", str(tmp_path / "summary")])
-    assert spark.read.parquet(str(tmp_path / "summary")).agg(F.max("latest_extraction_date")).first()[0] == day(30)

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gondola.functions.elements import Document, compile_selector
+from gondola.functions.elements import Document, KnownTags, compile_selector
 from tests.plain import tree
 
 PIECES = [
@@ -18,7 +18,7 @@ PIECES = [
 @settings(max_examples=600, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from(PIECES), max_size=25).map("".join))
 def test_selection_equals_a_tree(markup):
-    page, root = Document(markup, {}), tree.parse(markup)
+    page, root = Document(markup, KnownTags()), tree.parse(markup)
     for css in ("div", ".a", "div.a.b", ".a .b", "div div a[href]", "a", "img"):
         found = page.select(0, compile_selector(css))
         read = [(page.read(element, [], "text"), page.read(element, [], "@href")) for element in found]
@@ -37,10 +37,10 @@ def test_selection_equals_a_tree(markup):
     ],
 )
 def test_what_holds_no_elements(markup, hrefs):
-    page = Document(markup, {})
+    page = Document(markup, KnownTags())
     assert [page.read(link, [], "@href") for link in page.select(0, compile_selector("a"))] == hrefs
 
 
 def test_deep_nesting_needs_no_recursion():
-    page = Document("<marker id=1>" * 50_000, {})
+    page = Document("<marker id=1>" * 50_000, KnownTags())
     assert len(page.select(0, compile_selector("marker"))) == 50_000

@@ -61,14 +61,14 @@ def test_nearest(spark, small_cells, count, per):
     assert_same_rows(rows_of(found), [row | {"place": i} for near in groups for i, row in enumerate(near[:count], 1)])
 
 
-def test_count_within(spark, small_cells):
-    probes, places = scattered(120, 3), scattered(500, 4)
-    found = proximity.count_within(table(spark, probes).drop("chain"), table(spark, places), 300, ["chain"])
-    expected = [
-        pick(near[0], "latitude longitude chain") | {"places": len(near), "nearest_m": near[0]["distance_m"]}
-        for near in in_reach(probes, places, 300, "chain")
-    ]
-    assert_same_rows(rows_of(found), expected)
+def test_others_within(spark, small_cells):
+    places, expected = scattered(500, 4), []
+    for own, *_ in grouped(places, "latitude longitude chain").values():
+        if near := [place for place in places if place["chain"] != own["chain"] and metres(own, place) <= 300]:
+            counts = {"places": len(near), "groups": len(grouped(near, "chain"))}
+            nearest_m = min(metres(own, place) for place in near)
+            expected.append(pick(own, "latitude longitude chain") | counts | {"nearest_m": nearest_m})
+    assert_same_rows(rows_of(proximity.others_within(table(spark, places), 300, "chain")), expected)
 
 
 def test_clusters(spark, small_cells):
@@ -150,6 +150,15 @@ def test_only_a_small_summary_is_broadcast(spark, max_rows, is_broadcast):
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
+def test_a_salted_join_gives_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_PART", 50)
+    rows = spark.range(90).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    pair_counts = rows.groupBy("key").agg(F.pow(F.count("*"), 2).alias("pairs"))
+    others = rows.withColumnRenamed("id", "other")
+    salted = joins.salted_join(rows, others, ["key"], pair_counts)
+    assert_same_rows(rows_of(salted), rows_of(rows.join(others, "key")))
+
+
 def test_scratch_space_removes_only_what_was_materialized_inside(spark):
     kept = materialize(spark.range(3))
     with scratch_space(spark):

@@ -1,9 +1,12 @@
 """Worked search examples, and the ways to the same answer: product texts, the stored index, salted joins."""
 
+import random
+
 from gondola.analytics.shopping import cheapest_nearby_offers
 from gondola.operators import joins
 from gondola.search import index, matching
 from gondola.search.analysis import compound_tokens
+from gondola.search.terms import clause_rows
 from gondola.sources.datasets import read_table
 from tests import plain
 from tests.building import arrow_table, day, frame, product, search, store
@@ -44,6 +47,15 @@ def test_worked_examples(spark):
     assert ranks(spark, expected, catalog) == expected
 
 
+def test_any_string_is_a_legal_term(spark):
+    pieces = ["leche", "Leches", "de", "or", "OR", "ora", "-", '"', '-"', " ", " ", "\xa0", "\n", "sur", "500g", "."]
+    chance = random.Random(2)
+    searches = [search("".join(chance.choices(pieces, k=chance.randrange(12)))) for _ in range(3000)]
+    searches.append(search(" or ".join(f'"palabra {i}" -otra-{i}' for i in range(200))))
+    expected = plain.search.parse_search_terms({"search_log": arrow_table("search_log", searches).to_pylist()})
+    assert_same_rows(rows_of(clause_rows(frame(spark, "search_log", searches))), expected)
+
+
 def test_compound_tokens_tell_apart_what_plain_ones_confuse(spark):
     catalog = [product(name) for name in ("Yogur bio-natural 1.5 l", "Yogur bio natural 1,5 l", "Omega-3", "Omega 3")]
     expected = {"bio-natural": {1}, "natural": {1, 2}, "1.5": {1}, "5": {2}, "omega-3": {3}, "yogur -bio-natural": {2}}

@@ -36,7 +36,10 @@ def summary(products: DataFrame) -> DataFrame:
 
 
 def per_retailer(products: DataFrame) -> DataFrame:
-    """Statistics over each supermarket's active rows of all dates, numbered from the largest supermarket."""
+    """Statistics over each supermarket's active rows of all dates, numbered from the largest supermarket.
+
+    The numbering runs in one task, which sees one row per supermarket.
+    """
     return (
         products.where("is_active")
         .groupBy("supermarket")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gondola.analytics.history import arrivals, is_carried_over, rows_where, snapshot_timeline
 from gondola.analytics.promotions import with_unit_prices
 from gondola.functions.binding import once
-from gondola.functions.prices import is_offer, pack_quantity
+from gondola.functions.prices import pack_quantity
 from gondola.functions.text import is_filled
 from gondola.operators.execution import union_all
 from gondola.operators.joins import lookup
@@ -84,19 +84,19 @@ def field_coverage(raw_products: DataFrame) -> DataFrame:
     )
 
 
-def unit_price_mismatches(products: DataFrame, factor: int = 2) -> DataFrame:
-    """The offers whose price is at least ``factor`` times above or below their unit price times their pack size.
+def unit_price_mismatches(offers: DataFrame, factor: int = 2) -> DataFrame:
+    """The offers whose price is at least ``factor`` times above or below their ``implied_price``.
 
-    Unlike a comparison with the product's history, this catches a misread price on the first day it is listed.
+    That is their unit price times their pack size. Unlike a comparison with the product's history, this
+    catches a misread price on the first day it is listed.
     """
     price, implied = F.col("price"), F.col("implied_price")
     pack_price = F.when(F.col("unit") == F.col("base_unit"), F.col("unit_price") * F.col("quantity"))
     return (
-        with_unit_prices(products.where(is_offer()))
+        with_unit_prices(offers.where(price > 0))
         .withColumns(pack_quantity("name"))
-        .withColumn("implied_price", once(pack_price))
+        .select(*offers.columns, once(pack_price).alias("implied_price"))
         .where((implied > 0) & ((price >= implied * factor) | (price * factor <= implied)))
-        .select("id", *PRODUCT_KEY, "extracted_date", price, "price_per_unit", implied)
     )
 
 

@@ -37,10 +37,10 @@ _LOG_PRICE_RANGE = (math.log(0.01), math.log(1e8))
 
 def usual_prices(products: DataFrame) -> DataFrame:
     """Each product's median offer price, null if it has none, and whether it is ``held_out``."""
-    medians = median_prices(products.where(is_offer()).groupBy(*PRODUCT_KEY, "price").count(), PRODUCT_KEY)
-    usual = medians.select(*PRODUCT_KEY, F.col("median_price").alias("usual_price"))
-    listed = products.select(*PRODUCT_KEY).distinct().join(usual, list(PRODUCT_KEY), "left")
-    return listed.withColumn("held_out", is_held_out("name", "usual_price"))
+    price = F.when(is_offer(), F.col("price")).alias("price")
+    histogram = products.select(*PRODUCT_KEY, price).groupBy(*PRODUCT_KEY, "price").agg(F.count("price").alias("count"))
+    usual = median_prices(histogram, PRODUCT_KEY).select(*PRODUCT_KEY, F.col("median_price").alias("usual_price"))
+    return usual.withColumn("held_out", is_held_out("name", "usual_price"))
 
 
 def _clamped(value: Column, low: float, high: float) -> Column:

@@ -55,7 +55,9 @@ def salted_join(split: DataFrame, copied: DataFrame, key: Sequence[str], pair_co
     """
     hot = pair_counts.where(F.col("pairs") > PAIRS_PER_PART)
     hot = broadcast_if_small(hot.select(*key, F.ceil(F.col("pairs") / PAIRS_PER_PART).alias("_parts")))
-    parts = F.coalesce("_parts", F.lit(1))
-    in_one_part = lookup(split, hot, key, "left").withColumn("_part", F.pmod(F.xxhash64(*split.columns), parts))
-    in_all_parts = lookup(copied, hot, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    parts = F.col("_parts")
+    own_part = F.when(parts.isNull(), 0).otherwise(F.pmod(F.xxhash64(*split.columns), parts))
+    every_part = F.explode(F.sequence(F.lit(0), F.coalesce(parts - 1, F.lit(0))))
+    in_one_part = lookup(split, hot, key, "left").withColumn("_part", own_part)
+    in_all_parts = lookup(copied, hot, key, "left").withColumn("_part", every_part)
     return in_one_part.join(in_all_parts, [*key, "_part"]).drop("_part", "_parts")

@@ -12,7 +12,8 @@ def median_prices(histogram: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's ``median_price``, from one row per distinct ``price`` with its ``count``.
 
     An even number of ``prices`` gives the mean of the middle two. That number, ``min_price`` and ``max_price``
-    come along. However many rows a key stands for, only its distinct prices are sorted.
+    come along. A null price must have the count 0, and a key without any other gets a null median. However many
+    rows a key stands for, only its distinct prices are sorted.
     """
     by_price = Window.partitionBy(*key).orderBy("price")
     whole_key = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

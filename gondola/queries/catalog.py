@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.analytics import catalog, comparison, history, identity, promotions, quality, sketches
+from gondola.feeds import cleaning
 from gondola.queries.workspace import new_warehouse
 from gondola.sources.datasets import read_table
 
@@ -84,11 +85,14 @@ def landed_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offers whose shelf price contradicts their own unit price and pack size.
+    """Landed tiles whose parsed price contradicts their own unit price and pack size.
 
     They are off by a factor of two or more, which usually means that the label was misread.
     """
-    return quality.unit_price_mismatches(_products(spark, data_dir))
+    tiles = read_table(spark, data_dir, "raw_products").where(F.col("feed") == "tile")
+    offers = cleaning.type_tile_products(tiles.withColumn("price_label", F.col("price")))
+    columns = ("row_id", "supermarket", "name", "extracted_date", "price_label", "price", "price_per_unit")
+    return quality.unit_price_mismatches(offers.select(*columns))
 
 
 def staging_production_drift(spark: SparkSession, data_dir: str) -> DataFrame:

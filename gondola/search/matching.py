@@ -57,7 +57,7 @@ class Searchable:
         pair_counts = branches.groupBy("anchor").agg(F.sum("holders").alias("pairs"))
         candidates = salted_join(entries, spread(branches.drop("holders")), ["anchor"], pair_counts)
         # A product that several branches of a term match is kept only for the first of them.
-        matches = candidates.where(scoring.holds(F.col("clauses")) & ~F.exists("earlier_branches", scoring.holds))
+        matches = candidates.where(scoring.is_first_match())
         return scoring.with_rank(matches).select(*self.products.drop("lexemes", "name_start").columns, "term", "rank")
 
     def _anchored_branches(self, terms: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Whether a product matches a term, and how well.
 
 The expressions work on rows that hold both: a product's ``lexemes`` and ``name_start`` from
-:func:`gondola.search.analysis.with_lexemes`, and branches from :func:`gondola.search.terms.read_terms`.
+:func:`gondola.search.analysis.with_lexemes`, and branches from :func:`gondola.search.terms.read_terms`. The large
+ones are built once per process, because a stream needs them for every batch.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,19 +43,27 @@ def _phrase_occurs(words: Column) -> Column:
     return F.array_contains("lexemes", words[0]["lexeme"]) & ((F.size(words) == 1) | F.exists(_positions(), starts_at))
 
 
-def holds(branch: Column) -> Column:
+def _holds(branch: Column) -> Column:
     """Whether the product has every plain clause of the branch and none of its negated ones."""
     return F.forall(branch, lambda clause: _phrase_occurs(clause["words"]) != clause["negated"])
 
 
+@cache
+def is_first_match() -> Column:
+    """Whether the branch in ``clauses`` holds, and none of the term's ``earlier_branches`` does."""
+    return _holds(F.col("clauses")) & ~F.exists("earlier_branches", _holds)
+
+
 def ranking_basis(branches: Column) -> Column:
     """What :func:`with_rank` needs to know of one configuration. Negated lexemes score like the others."""
     wanted = lexemes_of(F.flatten(branches))
     return F.struct(wanted.alias("wanted"), ((F.size(wanted) == 1) | (F.size(branches) > 1)).alias("by_frequency"))
 
 
-def _hits(wanted: Column) -> Column:
-    """The positions at which the product has a wanted lexeme, null if there is none."""
+@cache
+def _hits(config: str) -> Column:
+    """The positions at which the product has a lexeme that the configuration wants, null if there is none."""
+    wanted = F.col(config)["wanted"]
     found = F.filter(_positions(), lambda pos: F.array_contains(wanted, _lexeme_at(pos)))
     return F.when(F.arrays_overlap(wanted, "lexemes"), found)
 
@@ -81,16 +92,20 @@ def _proximity_score(hits: Column) -> Column:
     return 1 - F.aggregate(hits, F.lit(1.0), times_pairs_from)
 
 
+@cache
+def _score(config: str) -> Column:
+    basis, hits = F.col(config), F.col(f"{config}_hits")
+    return (
+        F.when(hits.isNull(), 0.0)
+        .when(basis["by_frequency"], _frequency_score(hits, basis["wanted"]))
+        .otherwise(_proximity_score(hits))
+    )
+
+
 def with_rank(matches: DataFrame) -> DataFrame:
     """Add ``rank`` to rows that have a :func:`ranking_basis` per configuration, in a column named after it.
 
     The rank is the sum of both configurations' scores, whichever of them matched.
     """
-
-    def score(config: str) -> Column:
-        basis, hits = F.col(config), F.col(f"{config}_hits")
-        by_frequency = F.when(basis["by_frequency"], _frequency_score(hits, basis["wanted"]))
-        return F.when(hits.isNull(), 0.0).otherwise(by_frequency.otherwise(_proximity_score(hits)))
-
-    hits = {f"{config}_hits": _hits(F.col(config)["wanted"]) for config in CONFIGS}
-    return matches.withColumns(hits).withColumn("rank", F.round(sum(map(score, CONFIGS)), RANK_DECIMALS)).drop(*hits)
+    hits = {f"{config}_hits": _hits(config) for config in CONFIGS}
+    return matches.withColumns(hits).withColumn("rank", F.round(sum(map(_score, CONFIGS)), RANK_DECIMALS)).drop(*hits)

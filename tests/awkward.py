@@ -194,12 +194,14 @@ TILE_PRICES = ["1,25", "1.25", "12", "2,675", "1.234 €", "2 x 1,50 €", "-1,5
 BROKEN_TILE_PRICES = ["1.234,56 €", "1,234.56", ",", ",,", "1,25 €/ud.", "100000000", "99999999,995"]
 IMPRESSION_PRICES = ["1.5", "0.005", "-1.5", "1,5", "nan", " 1", "1e-05", "1e999"]
 IMPRESSION_PRICES += [".", "1.2.3", "1" * 9, "", None, "+.5"]
+HALF_LITRES = [("1", "2 €/l"), ("2", "2 €/l"), ("1", "0,40 €/100 ml"), ("9", "1 €/kg"), ("1", "0 €/l"), ("0", "2 €/l")]
 
 RAW_PRODUCTS = [
     *(raw_product(f"Precio {i}", text) for i, text in enumerate(TILE_PRICES + BROKEN_TILE_PRICES)),
     raw_product("Leche entera", "5,00", discount_value="-10%"),
     raw_product("Leche entera", "1,00", discount_value="-9%", url="primera"),
     raw_product("Leche entera", "1,00", discount_value="-9%", url="segunda"),
+    *(raw_product("Zumo 500 ml", price, price_per_unit=label) for price, label in HALF_LITRES),
     raw_product("Nulo gana", "1", discount_value=None),
     raw_product("Nulo gana", "2", discount_value="3x2"),
     *(raw_product("Sin precio gana", text) for text in ("9,99", "Agotado", "10,99")),
@@ -280,7 +282,6 @@ PROD_STORES = [
 
 UNIT_PRICES = ["1.234,5 €/Kg", f"0,40{NBSP}€ / 100 ML.", "2€/unidad", "1.23 €/l", "1,234 €/l", "1 €/m", " ", None]
 UNIT_PRICES += ["999999999999 €/litro", "999999999999 €/100 g", "9" * 50 + "€/ud", "1 €/l\n."]
-HALF_LITRES = [(1, "2 €/l"), (2, "2 €/l"), (1, "0,40 €/100 ml"), (9, "1 €/kg"), (1, "0 €/l")]
 DISCOUNTS = ["- 10 %", "-0%", "-100%", "3X2", "2x3", "2x2", "3x0", "2ª Unidad -50%", "2ª unidad -0%", "NONE", " ", None]
 
 
@@ -313,10 +314,6 @@ PROD_PRODUCTS = [
     product('Leche con leche y más LECHE "2ª" año2\r\n\\ bio-natural 1,5l', price="99999999.99"),
     product("leche " + "de " * 1200 + "vaca"),
     *(product(f"Unidad {i}", price_per_unit=text) for i, text in enumerate(UNIT_PRICES)),
-    *(
-        product(f"Zumo {i} 500 ml", price, price_per_unit=label)
-        for i, (price, label) in enumerate(HALF_LITRES)
-    ),
     *(product(f"Leche en oferta {i}", "3.00", discount_value=text) for i, text in enumerate(DISCOUNTS)),
     *(product(f"Corto {i}", on=on, supermarket="parcial") for on, n in ((26, 5), (27, 2), (28, 1)) for i in range(n)),
 ]

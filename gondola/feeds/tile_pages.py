@@ -93,7 +93,7 @@ def grid_requests(totals: DataFrame, min_price: float = MIN_PRICE) -> DataFrame:
     return (
         totals.where(total > 0)
         .withColumn("block", F.explode(F.sequence(F.lit(0), total - 1, F.lit(block_size))))
-        .repartition("base_url", "cgid", "block")
+        .repartition(totals.sparkSession.sparkContext.defaultParallelism)
         .withColumn("page_start", F.explode(F.sequence(block, last_in_block, F.lit(GRID_PAGE_SIZE))))
         .withColumn("sz", F.least(total - page_start, F.lit(GRID_PAGE_SIZE)).cast("int"))
         .withColumn("full_url", F.format_string(address, "base_url", urls.form_encode(F.col("cgid")), page_start, "sz"))

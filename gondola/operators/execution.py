@@ -73,8 +73,8 @@ def _input_bytes(frame: DataFrame) -> int:
 def spread(frame: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a small input before work that costs far more than its bytes suggest.
 
-    A later window or grouping by ``key`` reuses this shuffle. A large input is already split finely enough
-    and is returned as it is.
+    A later window or grouping by ``key``, which must not be hot, reuses this shuffle. A large input is already
+    split finely enough and is returned as it is.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores, *key) if _input_bytes(frame) < cores * _SMALL_INPUT_BYTES else frame

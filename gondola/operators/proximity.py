@@ -86,7 +86,7 @@ def _descend(probes: DataFrame, places: DataFrame, radius_m: int, per: Sequence[
     # The eight cells around a probe cover everything within half a side of it.
     side = 2.0 * (radius_m + 1)
     around = F.array_distinct(F.array(*(_cell(_PROBE, side, shift) for shift in product((-0.5, 0.5), repeat=3))))
-    frontier = spread(probes, *POSITION).distinct().withColumns(probe_point).withColumn("parent", F.explode(around))
+    frontier = spread(probes.distinct(), *POSITION).withColumns(probe_point).withColumn("parent", F.explode(around))
     reached, found = places.withColumn("parent", _cell(_PLACE, side)), []
     while True:
         met = lookup(frontier, _cells(reached, per, side), ["parent", *named]).withColumns(box_distances)

@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from gondola.analytics import catalog, comparison, history, identity, promotions, quality, sketches
 from gondola.feeds import cleaning
 from gondola.queries.workspace import new_warehouse
-from gondola.sources.datasets import read_table
+from gondola.sources.datasets import read_feed, read_table
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prod_products")
 
 
-def _raw_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_products").where(F.col("feed") == "impression")
-
-
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published catalog's size, price range, discounts and latest date.
 
@@ -40,7 +36,7 @@ def extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows at a glance whether a capture session was complete.
     """
-    return catalog.extraction_summary(_raw_impressions(spark, data_dir))
+    return catalog.extraction_summary(read_feed(spark, data_dir, "impression"))
 
 
 def products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +44,7 @@ def products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A category that is missing or unusually small was probably not browsed to its end.
     """
-    return catalog.per_category(_raw_impressions(spark, data_dir))
+    return catalog.per_category(read_feed(spark, data_dir, "impression"))
 
 
 def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +85,7 @@ def unit_price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They are off by a factor of two or more, which usually means that the label was misread.
     """
-    tiles = read_table(spark, data_dir, "raw_products").where(F.col("feed") == "tile")
-    offers = cleaning.type_tile_products(tiles.withColumn("price_label", F.col("price")))
+    offers = cleaning.type_tile_products(read_feed(spark, data_dir, "tile").withColumn("price_label", F.col("price")))
     columns = ("row_id", "supermarket", "name", "extracted_date", "price_label", "price", "price_per_unit")
     return quality.unit_price_mismatches(offers.select(*columns))
 

@@ -15,17 +15,13 @@ from gondola.plans import backfill, maintenance, products, stores
 from gondola.queries.workspace import new_run, new_warehouse
 from gondola.sources import json_lines
 from gondola.sources.database import Database
-from gondola.sources.datasets import read_table
+from gondola.sources.datasets import read_feed, read_table
 
 
 def _typed(raw: DataFrame, **types: str) -> DataFrame:
     return raw.withColumns({name: F.col(name).cast(data_type) for name, data_type in types.items()})
 
 
-def _raw_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_products").where(F.col("feed") == feed)
-
-
 def json_stores_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published stores after landing, staging and promoting all JSON locator documents.
 
@@ -141,7 +137,7 @@ def stage_tile_products(spark: SparkSession, data_dir: str) -> DataFrame:
     Shelf labels such as '1,25 €' become prices. A product that a later crawl of the same day misses stays staged.
     """
     run = new_run(spark, data_dir, "staging_products")
-    products.stage_tiles(_raw_feed(spark, data_dir, "tile"), run)
+    products.stage_tiles(read_feed(spark, data_dir, "tile"), run)
     return run.warehouse.staging_products.read().select(*schemas.STAGING_PRODUCTS.names)
 
 
@@ -151,7 +147,7 @@ def stage_impression_products(spark: SparkSession, data_dir: str) -> DataFrame:
     Each raw row is staged or quarantined. Other supermarkets' rows of the same day are left alone.
     """
     run = new_run(spark, data_dir, "staging_products")
-    products.stage_impressions(_raw_feed(spark, data_dir, "impression"), run)
+    products.stage_impressions(read_feed(spark, data_dir, "impression"), run)
     return run.warehouse.staging_products.read().select(*schemas.STAGING_PRODUCTS.names)
 
 
@@ -163,8 +159,8 @@ def staging_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.refusals(
         {
             "stage_stores": cleaning.check_stores(read_table(spark, data_dir, "raw_stores")),
-            "stage_tile_products": cleaning.check_tile_products(_raw_feed(spark, data_dir, "tile")),
-            "stage_impression_products": cleaning.check_impression_products(_raw_feed(spark, data_dir, "impression")),
+            "stage_tile_products": cleaning.check_tile_products(read_feed(spark, data_dir, "tile")),
+            "stage_impression_products": cleaning.check_impression_products(read_feed(spark, data_dir, "impression")),
         }
     )
 

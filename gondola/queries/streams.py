@@ -11,8 +11,8 @@ from gondola.streaming import crawling, offers, searches
 from gondola.streaming.runner import StreamingJob, in_arrival_order, replay
 
 
-def _replay_table(job: StreamingJob, data_dir: str, table: str, id_column: str) -> DataFrame:
-    rows = read_table(job.warehouse.spark, data_dir, table)
+def _replay_table(job: StreamingJob, data_dir: str, id_column: str) -> DataFrame:
+    rows = read_table(job.warehouse.spark, data_dir, job.source)
     return replay(job, rows, in_arrival_order(rows, id_column))
 
 
@@ -21,7 +21,7 @@ def stream_captured_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
     When a revisit no longer lists a product, it is withdrawn or taken from another page.
     """
-    return _replay_table(crawling.CapturedProductsJob(new_warehouse(spark)), data_dir, "proxy_captures", "seq")
+    return _replay_table(crawling.CapturedProductsJob(new_warehouse(spark)), data_dir, "seq")
 
 
 def stream_page_cache(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def stream_page_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A response that arrives late never replaces a newer page.
     """
-    cache = _replay_table(crawling.PageCacheJob(new_warehouse(spark)), data_dir, "fetch_log", "fetch_id")
+    cache = _replay_table(crawling.PageCacheJob(new_warehouse(spark)), data_dir, "fetch_id")
     return cache.select("cache_key", "url", "fetch_id", "fetched_at", F.md5("html").alias("html_md5"))
 
 
@@ -38,7 +38,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A fetch counts once however often it is delivered, and a late one corrects its window.
     """
-    return _replay_table(crawling.FetchHealthJob(new_warehouse(spark)), data_dir, "fetch_log", "fetch_id")
+    return _replay_table(crawling.FetchHealthJob(new_warehouse(spark)), data_dir, "fetch_id")
 
 
 def stream_offer_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_offer_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A rival that comes in a later batch is ranked exactly as if it had come in the same one.
     """
-    return _replay_table(offers.OfferStagingJob(new_warehouse(spark)), data_dir, "raw_products", "row_id")
+    return _replay_table(offers.OfferStagingJob(new_warehouse(spark)), data_dir, "row_id")
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A snapshot that arrives late can add, correct or withdraw alerts.
     """
-    return _replay_table(offers.PriceDropJob(new_warehouse(spark)), data_dir, "prod_products", "id")
+    return _replay_table(offers.PriceDropJob(new_warehouse(spark)), data_dir, "id")
 
 
 def stream_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def stream_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     The catalog is analysed once, and each distinct term is matched once.
     """
     job = searches.SearchAnswersJob(new_warehouse(spark), read_table(spark, data_dir, "prod_products"))
-    return _replay_table(job, data_dir, "search_log", "query_id")
+    return _replay_table(job, data_dir, "query_id")
 
 
 def stream_search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def stream_search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A pause of over half an hour ends a session. A late search can join two.
     """
-    return _replay_table(searches.SearchSessionsJob(new_warehouse(spark)), data_dir, "search_log", "query_id")
+    return _replay_table(searches.SearchSessionsJob(new_warehouse(spark)), data_dir, "query_id")

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gondola import schemas
-from gondola.sources.files import Folder
-from gondola.sources.warehouse import TYPED_TABLES
+from gondola.sources.warehouse import TYPED_TABLES, Warehouse
 
 INPUT_SCHEMAS = {
     "store_documents": schemas.STORE_DOCUMENTS,
@@ -29,7 +29,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     The root of a warehouse is a data folder too: it offers its own staging and production tables.
     """
-    path, schema = f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name]
-    if name in TYPED_TABLES and (stored := Folder(spark, f"{data_dir}/{TYPED_TABLES[name]}")).exists():
-        path = stored.path
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    schema = INPUT_SCHEMAS[name]
+    if name in TYPED_TABLES and (stored := getattr(Warehouse(spark, data_dir), name)).folder.exists():
+        return stored.read().select(*schema.names)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The raw products of the 'tile' or the 'impression' feed."""
+    return read_table(spark, data_dir, "raw_products").where(F.col("feed") == feed)

@@ -39,7 +39,7 @@ class Warehouse:
     """All tables under one root folder. A table comes into being with its first write."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+        self.spark, self.root = spark, str(root).rstrip("/")
 
     def path(self, name: str) -> str:
         """The location of a table, report or model."""

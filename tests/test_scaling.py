@@ -5,7 +5,6 @@ import re
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import functions as F
 
 from gondola.analytics import catalog, history
 from gondola.operators.snapshots import latest_snapshots, on_last_date

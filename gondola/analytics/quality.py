@@ -12,7 +12,7 @@ from gondola.analytics.promotions import with_unit_prices
 from gondola.functions.binding import once
 from gondola.functions.prices import pack_quantity
 from gondola.functions.text import is_filled
-from gondola.operators.execution import union_all
+from gondola.operators.execution import spread, union_all
 from gondola.operators.joins import lookup
 from gondola.operators.snapshots import dates_of, last_date
 from gondola.schemas import LISTING_KEY, MAX_CODE_LENGTH, OFFER_FIELDS, PRODUCT_KEY, SNAPSHOT_KEY
@@ -93,7 +93,7 @@ def unit_price_mismatches(offers: DataFrame, factor: int = 2) -> DataFrame:
     price, implied = F.col("price"), F.col("implied_price")
     pack_price = F.when(F.col("unit") == F.col("base_unit"), F.col("unit_price") * F.col("quantity"))
     return (
-        with_unit_prices(offers.where(price > 0))
+        spread(with_unit_prices(offers.where(price > 0)))
         .withColumns(pack_quantity("name"))
         .select(*offers.columns, once(pack_price).alias("implied_price"))
         .where((implied > 0) & ((price >= implied * factor) | (price * factor <= implied)))

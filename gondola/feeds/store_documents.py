@@ -52,7 +52,7 @@ def read_json_documents(documents: DataFrame) -> DataFrame:
         .otherwise("no_store_array")
     )
     return (
-        documents.where(F.col("doc_format") == "json")
+        spread(documents.where(F.col("doc_format") == "json"))
         .withColumn("stores", once(parsed["stores"]))
         .select(*DOCUMENT, "stores", reason.alias("reason"))
     )

@@ -13,7 +13,7 @@ from gondola.feeds.impressions import UNKNOWN_CATEGORY
 from gondola.functions.text import is_filled, match_key
 from gondola.learning.evaluation import is_held_out, model_path, save_quality, training_rows
 from gondola.learning.names import name_terms
-from gondola.operators.execution import materialize
+from gondola.operators.execution import materialize, spread
 from gondola.operators.ranking import first_per_key
 from gondola.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def labelled_names(raw_products: DataFrame) -> DataFrame:
 
 def with_features(names: DataFrame) -> DataFrame:
     """Add ``features`` to rows with a ``name``."""
-    terms = names.withColumn("key", match_key("name")).withColumn("terms", name_terms(F.col("key")))
+    terms = spread(names).withColumn("key", match_key("name")).withColumn("terms", name_terms(F.col("key")))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
     return hashing.transform(terms).select(*names.columns, "features")
 

@@ -16,7 +16,7 @@ from gondola.functions.prices import is_offer, pack_size
 from gondola.functions.text import match_key, single_spaced
 from gondola.learning.evaluation import is_held_out, model_path, save_quality, training_rows
 from gondola.learning.names import name_terms
-from gondola.operators.execution import materialize
+from gondola.operators.execution import materialize, spread
 from gondola.operators.medians import median_prices
 from gondola.schemas import PRODUCT_KEY
 from gondola.sources.warehouse import Warehouse
@@ -58,7 +58,7 @@ def with_features(products: DataFrame) -> DataFrame:
         F.array(F.concat(F.lit("@at "), "supermarket")),
         F.array_repeat(step, F.round(F.abs("steps")).cast("int")),
     )
-    described = products.withColumns({"key": match_key("name"), "steps": steps}).withColumn("terms", terms)
+    described = spread(products).withColumns({"key": match_key("name"), "steps": steps}).withColumn("terms", terms)
     hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES).transform(described)
     return hashed.select(*products.columns, "features")
 

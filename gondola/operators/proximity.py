@@ -53,7 +53,7 @@ def _cell(point: Sequence[str], side: float, shift: Sequence[float] = (0, 0, 0))
 
 def _cells(places: DataFrame, per: Sequence[str], side: float) -> DataFrame:
     """Each group's cells of one side, with their ``parent``, weight and bounding box."""
-    return places.groupBy("parent", _cell(_PLACE, side).alias("cell"), *per).agg(
+    return places.groupBy("parent", "cell", *per).agg(
         ((F.count("*") > CELL_CAPACITY) & F.lit(side > _SMALLEST_CELL_M)).alias("is_crowded"),
         F.sum("weight").alias("weight"),
         *(F.min(axis).alias(low) for axis, low in zip(_PLACE, _LOW)),
@@ -87,15 +87,15 @@ def _descend(probes: DataFrame, places: DataFrame, radius_m: int, per: Sequence[
     side = 2.0 * (radius_m + 1)
     around = F.array_distinct(F.array(*(_cell(_PROBE, side, shift) for shift in product((-0.5, 0.5), repeat=3))))
     frontier = spread(probes.distinct(), *POSITION).withColumns(probe_point).withColumn("parent", F.explode(around))
-    reached, found = places.withColumn("parent", _cell(_PLACE, side)), []
+    parent_side, found = side, []
     while True:
-        met = lookup(frontier, _cells(reached, per, side), ["parent", *named]).withColumns(box_distances)
+        in_cells = places.withColumns({"parent": _cell(_PLACE, parent_side), "cell": _cell(_PLACE, side)})
+        met = lookup(frontier, _cells(in_cells, per, side), ["parent", *named]).withColumns(box_distances)
         kept = rule(met.where(F.col("near") <= radius_m))
         visits = materialize(kept.select(*asker, *per, "cell", "is_crowded", "weight", "wanted_m"))
         opened = visits.where(F.col("wanted_m").isNotNull()).drop("weight")
         found.append(visits.where(F.col("wanted_m").isNull()).select(*asker, *per, "weight"))
         # Every cell has places. The outer join only keeps Spark from streaming the few places past the many probes.
-        in_cells = places.withColumn("cell", _cell(_PLACE, side))
         found.append(
             opened.where(~F.col("is_crowded"))
             .withColumns(probe_point)
@@ -108,9 +108,8 @@ def _descend(probes: DataFrame, places: DataFrame, radius_m: int, per: Sequence[
         deeper = opened.where("is_crowded").select(*asker, *per, F.col("cell").alias("parent"))
         if deeper.isEmpty():
             return union_all(found)
-        to_split = deeper.select("parent", *per).distinct()
-        reached = lookup(in_cells.withColumnRenamed("cell", "parent"), to_split, to_split.columns, "left_semi")
-        frontier, named, side = spread(deeper, *POSITION).withColumns(probe_point), per, side / _SPLITS_PER_AXIS
+        frontier, named = spread(deeper, *POSITION).withColumns(probe_point), per
+        parent_side, side = side, side / _SPLITS_PER_AXIS
 
 
 def nearest(probes: DataFrame, places: DataFrame, radius_m: int, count: int = 1, per: Sequence[str] = ()) -> DataFrame:

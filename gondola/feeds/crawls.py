@@ -46,16 +46,17 @@ def _responses(fetch_log: DataFrame, level: str) -> DataFrame:
 def _with_pages(requests: DataFrame, level: str, fetch_log: DataFrame, cache: DataFrame) -> DataFrame:
     """Add each request's ``body``, from the cache if possible, and whether it is ``missing``.
 
-    Cache entries whose address rules them out for this level stay out of the shuffle.
+    Cache entries whose address rules them out for this level stay out of the shuffle. Asking only what is missing
+    reads no fetched bodies.
     """
     may_answer = F.col("url").like(level) | (F.col("cache_key") != urls.cache_key("url"))
     return (
         requests.withColumn("cache_key", urls.cache_key("full_url"))
         .join(usable_pages(cache.where(may_answer)), "cache_key", "left")
-        .join(_responses(fetch_log, level), list(_REQUEST), "left")
+        .join(_responses(fetch_log, level).withColumn("is_fetched", F.lit(True)), list(_REQUEST), "left")
         .withColumn("body", F.coalesce("html", "body"))
-        .withColumn("missing", F.col("body").isNull())
-        .drop("html")
+        .withColumn("missing", F.col("html").isNull() & F.col("is_fetched").isNull())
+        .drop("html", "is_fetched")
     )
 
 

@@ -18,7 +18,7 @@ Tokenizer = Callable[[Column], Column]
 GAP = ""
 
 # The token kinds of PostgreSQL's text search parser that span more than one run of letters and digits.
-_HOST = r"(?:[a-z0-9][a-z0-9_-]*+\.)+[a-z]{2,}+(?![\p{L}\p{Nd}])"
+_HOST = r"(?:[a-z0-9][a-z0-9_-]*+\.){1,126}[a-z]{2,}+(?![\p{L}\p{Nd}])"
 _URL = rf"{_HOST}(?::[0-9]+)?(?:/[^\s\"<>]+)?"
 _EMAIL = rf"[a-z0-9][a-z0-9._-]*+@{_HOST}"
 _PATH = r"[a-z0-9]++(?:/[a-z0-9]++(?:[._-][a-z0-9]++)*+)++(?![\p{L}\p{Nd}])"

@@ -312,6 +312,7 @@ PROD_PRODUCTS = [
     product(""),
     product("¿?", supermarket="Sur"),
     product('Leche con leche y más LECHE "2ª" año2\r\n\\ bio-natural 1,5l', price="99999999.99"),
+    product("Omega-3 +20% 1.5l 1/2 de https://www.shop.example/a/b y hola@shop.example"),
     product("leche " + "de " * 1200 + "vaca"),
     *(product(f"Unidad {i}", price_per_unit=text) for i, text in enumerate(UNIT_PRICES)),
     *(product(f"Leche en oferta {i}", "3.00", discount_value=text) for i, text in enumerate(DISCOUNTS)),
@@ -324,6 +325,7 @@ TERMS = [
     *("sur pan", "mercados", "mercados leche", "día"),
     *("pan -tostado", "-leche", '-"leche entera" -sur', 'pan-"tostado"'),
     *('leche - "entera"', "sal or -sur", "bio-natural", "año2", "2ª", "más", '"or"', "de", "", " ", "¿?", '""', None),
+    *("omega-3", "omega 3", "+20", "1.5", "5", "1/2", "www.shop.example", "hola@shop.example", "-bio-natural"),
     *("lehce", "lech", "leches lecha", "ssal", "arros", f"leche{NBSP}entera", "-or"),
 ]
 

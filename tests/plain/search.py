@@ -21,6 +21,7 @@ from tests.plain.common import (
     runs,
     unaccented,
 )
+from tests.plain.compounds import compound_runs
 from tests.plain.stemmer import stem
 
 CONFIGS = ("simple", "es_unaccent")
@@ -31,22 +32,23 @@ def stop_words():
     return set(StopWordsRemover.loadDefaultStopWords("spanish"))
 
 
-def lexemes(text, config):
+def lexemes(text, config, split):
     """One entry per token, None for a stop word."""
-    tokens = runs(unicodedata.normalize("NFC", text).lower())
+    tokens = split(unicodedata.normalize("NFC", text).lower())
     return [token if config == "simple" else spanish(token) for token in tokens]
 
 
 @cache
 def spanish(token):
-    if any(c.isdecimal() for c in token):
+    if not token.replace("-", "").isalpha():
         return token
     return None if unaccented(token) in stop_words() else stem(unaccented(token))
 
 
 @cache
-def postings(supermarket, name):
-    entries = [(x, "A") for x in lexemes(supermarket, "simple")] + [(x, "B") for x in lexemes(name, "es_unaccent")]
+def postings(supermarket, name, split=runs):
+    entries = [(x, "A") for x in lexemes(supermarket, "simple", split)]
+    entries += [(x, "B") for x in lexemes(name, "es_unaccent", split)]
     return {(pos, lexeme): weight for pos, (lexeme, weight) in enumerate(entries, 1) if lexeme}
 
 
@@ -57,16 +59,16 @@ def units(term):
         if i % 2:
             yield part, parts[i - 1].endswith("-")
         else:
-            yield from (None if run.lower() == "or" else (run, run.startswith("-")) for run in part.split())
+            yield from (None if run.lower() == "or" else (run.lstrip("-"), run[0] == "-") for run in part.split())
 
 
 @cache
-def branches(term, config):
+def branches(term, config, split=runs):
     found = [[]]
     for unit in units(term):
         if unit is None:
             found.append([])
-        elif words := [(i, lexeme) for i, lexeme in enumerate(lexemes(unit[0], config)) if lexeme]:
+        elif words := [(i, lexeme) for i, lexeme in enumerate(lexemes(unit[0], config, split)) if lexeme]:
             found[-1].append((unit[1], [(i - words[0][0], lexeme) for i, lexeme in words]))
     return list(filter(None, found))
 
@@ -94,16 +96,16 @@ def score(query, entries):
 
 
 @cache
-def rank(term, supermarket, name):
+def rank(term, supermarket, name, split=runs):
     """None unless the product matches."""
-    queries, entries = [branches(term, config) for config in CONFIGS], postings(supermarket, name)
+    queries, entries = [branches(term, config, split) for config in CONFIGS], postings(supermarket, name, split)
     if any(is_match(query, entries) for query in queries):
         return round(float(sum(score(query, entries) for query in queries)), 6)
     return None
 
 
-def hits(term, products):
-    ranked = [(row, rank(term or "", row["supermarket"], row["name"])) for row in products if row["is_active"]]
+def hits(term, products, split=runs):
+    ranked = [(row, rank(term or "", row["supermarket"], row["name"], split)) for row in products if row["is_active"]]
     found = [row | {"term": term, "rank": value} for row, value in ranked if value is not None]
     return sorted(found, key=lambda row: (-row["rank"], row["id"]))
 
@@ -139,15 +141,19 @@ def parse_search_terms(tables):
     ]
 
 
-def results(asked, tables):
+def results(asked, tables, split=runs):
     columns = "term id name supermarket price url image price_per_unit rank"
-    return [pick(hit, columns) for term in asked for hit in hits(term, tables["prod_products"])]
+    return [pick(hit, columns) for term in asked for hit in hits(term, tables["prod_products"], split)]
 
 
 def search_products(tables):
     return results(terms(tables), tables)
 
 
+def search_compound_tokens(tables):
+    return results(terms(tables), tables, compound_runs)
+
+
 def frequent_term_results(tables):
     counts = Counter(" ".join(term.lower().split()) for term in terms(tables).elements() if term.strip())
     return results([term for term, count in counts.items() if 200 * count >= counts.total()], tables)
@@ -244,6 +250,7 @@ QUERIES = [
     refresh_search_index,
     parse_search_terms,
     search_products,
+    search_compound_tokens,
     frequent_term_results,
     search_match_counts,
     search_top_hits_as_of,

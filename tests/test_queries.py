@@ -7,7 +7,7 @@ from tests.estimates import CHECKS
 
 
 def test_every_query_has_a_check():
-    assert set(QUERIES) - {*EXACT_QUERIES, *CHECKS} == {"search_compound_tokens"}
+    assert set(QUERIES) == {*EXACT_QUERIES, *CHECKS}
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])

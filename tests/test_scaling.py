@@ -7,6 +7,7 @@ import pytest
 from pyspark import TaskContext
 
 from gondola.analytics import catalog, history
+from gondola.feeds import crawls
 from gondola.operators.snapshots import latest_snapshots, on_last_date
 from gondola.plans import products
 from gondola.search import index
@@ -56,6 +57,12 @@ def test_the_newest_rows_are_read_without_the_older_folders(spark, warehouse, ca
     assert [row.extracted_date for row in rows.collect()] == [day(3)]
 
 
+def test_missing_pages_are_listed_without_reading_fetched_bodies(spark, awkward_dir, capsys):
+    replayed = crawls.replay(*(read_table(spark, awkward_dir, name) for name in ("fetch_log", "page_cache")))
+    schemas = scans(replayed.to_fetch, capsys, "ReadSchema")
+    assert schemas and not any("body" in schema for schema in schemas)
+
+
 def test_searched_lexemes_reach_the_index_scan(spark, warehouse, capsys):
     index.rebuild_index(warehouse, frame(spark, "prod_products", [product("Pan 7"), product("Sal 70")]))
     lexemes = spark.createDataFrame(pa.table({"lexeme": [str(number) for number in range(25)]}))

@@ -6,6 +6,7 @@ import heapq
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from gondola.operators.joins import lookup
 
 # One task searches the edges of at most 2**BLOCK_BITS nodes at a time.
 BLOCK_BITS = 14
+# One task merges the nodes of about this many edges at a time.
+EDGES_PER_LOT = 500_000
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -22,27 +25,36 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("source") != F.col("target")).select(*ends).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's pick, by a hashed order, among the nodes that one batch of edges or another connects it to."""
-
-    def pick_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def leader(node: tuple[int, int]) -> tuple[int, int]:
-            while (above := leaders.setdefault(node, node)) != node:
-                leaders[node], node = leaders[above], above
-            return node
-
+def _leaders(edges: DataFrame, count: int, seed: int) -> DataFrame:
+    """Each node's pick, by a hashed order, among the nodes that one lot of edges or another connects it to."""
+    lot_size = EDGES_PER_LOT
+
+    def pick(lot: list[pa.RecordBatch]) -> pa.RecordBatch:
+        source_turn, target_turn, source, target = (column.to_numpy() for column in pa.Table.from_batches(lot))
+        # The hash of a single bigint is one to one, so a turn identifies its node.
+        turns, first, ends = np.unique(np.append(source_turn, target_turn), return_index=True, return_inverse=True)
+        nodes, leader, ends = np.append(source, target)[first], np.arange(len(turns)), ends.reshape(2, -1)
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+            ends = leader[ends]
+        return pa.record_batch({"node": nodes, "turn": turns[leader], "pick": nodes[leader]})
+
+    def pick_in_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lot = []
         for batch in batches:
-            leaders = {}
-            for source_turn, target_turn, source, target in zip(*batch.to_pydict().values()):
-                first, second = sorted([leader((source_turn, source)), leader((target_turn, target))])
-                leaders[second] = first
-            picks = [(node[1], *leader(node)) for node in leaders]
-            yield pa.record_batch(list(map(pa.array, zip(*picks))), names=["node", "turn", "pick"])
-
-    ends = ("source", "target")
-    turns = [F.xxhash64(end, F.lit(seed)).alias(f"{end}_turn") for end in ends]
-    neighbours_together = edges.sortWithinPartitions("source").select(*turns, *ends)
-    picks = neighbours_together.mapInArrow(pick_in_batches, "node bigint, turn bigint, pick bigint")
+            lot.append(batch)
+            if sum(map(len, lot)) >= lot_size:
+                yield pick(lot)
+                lot = []
+        if lot:
+            yield pick(lot)
+
+    ends = [F.col(end).cast("bigint") for end in ("source", "target")]
+    turns = [F.xxhash64(F.lit(seed), end).alias(f"turn_{side}") for side, end in enumerate(ends)]
+    neighbours_together = edges.coalesce(count // lot_size + 1).sortWithinPartitions("source").select(*turns, *ends)
+    picks = neighbours_together.mapInArrow(pick_in_lots, "node bigint, turn bigint, pick bigint")
     return picks.groupBy("node").agg(F.min_by("pick", "turn").alias("component"))
 
 
@@ -61,8 +73,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = materialize(_undirected(edges))
-    while not edges.isEmpty():
-        merges.append(materialize(_leaders(edges, seed=len(merges))))
+    while count := edges.count():
+        merges.append(materialize(_leaders(edges, count, seed=len(merges))))
         edges = materialize(_undirected(_renamed(_renamed(edges, "source", merges[-1]), "target", merges[-1])))
 
     # Later merges are smaller, so composing them from the last one backwards keeps the joins small.

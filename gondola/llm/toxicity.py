@@ -19,17 +19,20 @@ from gondola.llm.tasks import Texts, derive
 from gondola.llm.words import WITHOUT_PUNCTUATION, Words
 from gondola.operators.execution import materialize
 
-STEM_BYTES = 4
-# A cue has to explain so many toxic examples that no other cue explains, or it fades.
+STEM_BYTES = (4, 6)
+# The log-likelihood ratio that one among tens of thousands of harmless words reaches by chance. A cue with less
+# evidence fades, unless it explains at least SPARSITY toxic examples that no other cue explains.
+CHANCE_EVIDENCE = 11
 SPARSITY = 0.5
-_FITTING_STEPS = 300
-_ALMOST_SURE = 0.999
+_FITTING_STEPS = 100
+_MAX_STRENGTH = 0.95
 
 
 def _features(texts: Texts) -> Ragged:
-    """The distinct words and word beginnings of each text."""
+    """The distinct words of each text, and the beginnings of the longer ones."""
     words = Words(texts, WITHOUT_PUNCTUATION)
-    return Ragged.of([distinct(np.concatenate(both)) for both in zip(words.hashes(), words.beginnings(STEM_BYTES))])
+    stems = [words.beginnings(length).where(words.lengths > length) for length in STEM_BYTES]
+    return Ragged.of([distinct(np.concatenate(parts)) for parts in zip(words.hashes(), *stems)])
 
 
 def _cues_in(texts: Texts, cues: KeyIndex) -> Ragged:
@@ -67,8 +70,8 @@ def _examples(documents: DataFrame, labels: DataFrame, decoder: Decoder, limit:
     return materialize(restored.select(F.col("restored").alias("text"), "toxic"))
 
 
-def _likely_cues(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features whose texts are most surprisingly often toxic, by their log-likelihood ratio."""
+def _likely_cues(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose texts are most surprisingly often toxic, and the log-likelihood ratio of each."""
 
     def surprise(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
@@ -78,19 +81,20 @@ def _likely_cues(examples: DataFrame, limit: int) -> np.ndarray:
     toxic, total = F.col("marked"), F.col("total")
     evidence = surprise(toxic, total * rate) + surprise(total - toxic, total * (1 - rate))
     suspects = count_keys(examples, _features, F.col("toxic")).where((toxic > 1) & (toxic > total * (1 + rate) / 2))
-    best = suspects.orderBy(evidence.desc(), "key").limit(limit)
-    return best.toArrow()["key"].to_numpy().view(np.uint64)
+    best = suspects.select("key", evidence.alias("evidence")).orderBy(F.desc("evidence"), "key").limit(limit).toArrow()
+    return best["key"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
 
 
-def _fit_strengths(present: Ragged, toxic: np.ndarray, total: np.ndarray, cues: int) -> tuple[np.ndarray, float]:
+def _strengths(present: Ragged, toxic: np.ndarray, total: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, float]:
     """Expectation maximization over sets of cues, each with its number of ``toxic`` and ``total`` examples."""
-    owners = present.owners
+    owners, cues = present.owners, len(evidence)
     support = np.bincount(present.values, total[owners], cues)
-    strengths, leak = support / (support + 20), 0.01
+    doubt = np.exp(-np.logaddexp(0, evidence - CHANCE_EVIDENCE))
+    strengths, leak = np.full(cues, 0.1), 0.01
     for _ in range(_FITTING_STEPS):
         blame = toxic / _noisy_or(present, strengths, leak)
         fired = strengths * np.bincount(present.values, blame[owners], cues)
-        strengths = np.clip((fired - SPARSITY) / support, 0, _ALMOST_SURE)
+        strengths = np.clip((fired - SPARSITY * doubt) / support, 0, _MAX_STRENGTH)
         leak = (leak * blame.sum() + 0.01) / (total.sum() + 1)
     return strengths, float(leak)
 
@@ -105,14 +109,14 @@ def fit_toxicity(
     """
     decoder = fit_decoder(documents)
     examples = _examples(documents, labels, decoder, max_examples)
-    keys = _likely_cues(examples, max_cues)
+    keys, evidence = _likely_cues(examples, max_cues)
     cues = KeyIndex(keys)
     found = derive(examples, lambda texts: [_cues_in(texts, cues).to_arrow()], "cues array<bigint>")
     sets = sorted(found.groupBy("cues").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("total")).collect())
     members = np.array([cue for row in sets for cue in row.cues], np.int64)
     present = Ragged(members, bounds_of([len(row.cues) for row in sets]))
     toxic, total = np.array([row.toxic for row in sets]), np.array([row.total for row in sets])
-    return ToxicityModel(decoder, cues, *_fit_strengths(present, toxic, total, len(keys)))
+    return ToxicityModel(decoder, cues, *_strengths(present, toxic, total, evidence))
 
 
 def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions.text import is_filled, match_key, trigrams
-from gondola.operators.execution import materialize, spread
+from gondola.operators.execution import materialize
 from gondola.operators.graph import connected_components
 from gondola.operators.joins import lookup
 from gondola.operators.similarity import similar_pairs
@@ -20,7 +20,7 @@ def identity_groups(products: DataFrame) -> DataFrame:
     lowest of them. So the graph grows with the number of products, not with the number of linked pairs.
     """
     addresses = materialize(
-        spread(products.groupBy(*PRODUCT_KEY, "url").agg(F.min("id").alias("id"))).withColumn("key", match_key("name"))
+        products.groupBy(*PRODUCT_KEY, "url").agg(F.min("id").alias("id")).withColumn("key", match_key("name"))
     )
     keyed = addresses.groupBy(*PRODUCT_KEY, "key").agg(F.min("id").alias("id"))
     key_nodes = addresses.where(is_filled("key")).groupBy("key").agg(F.min("id").alias("node"))
@@ -43,4 +43,4 @@ def identity_groups(products: DataFrame) -> DataFrame:
 def similar_names(products: DataFrame, threshold: float = 0.75) -> DataFrame:
     """All pairs of distinct match keys whose trigram sets have at least this Jaccard similarity."""
     keys = products.select("name").distinct().select(match_key("name").alias("key")).where(is_filled("key")).distinct()
-    return similar_pairs(spread(keys).withColumn("tokens", trigrams(F.col("key"))), threshold)
+    return similar_pairs(keys.withColumn("tokens", trigrams(F.col("key"))), threshold)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gondola.functions import markup, urls
 from gondola.functions.text import is_filled, or_null
-from gondola.operators.execution import materialize, spread
+from gondola.operators.execution import materialize
 from gondola.operators.graph import hops_from
 from gondola.operators.joins import lookup
 from gondola.operators.ranking import first_per_key
@@ -62,7 +62,7 @@ def nav_categories(pages: DataFrame) -> DataFrame:
     labelled = F.filter(links, lambda link: is_filled(link["name"]) & is_filled(link["href"]))
     href = F.col("link.href")
     return (
-        spread(pages.where(body_text().contains(CATEGORY_NAV_CLASS)))
+        pages.where(body_text().contains(CATEGORY_NAV_CLASS))
         .select(*PAGE, "shop_domain", F.posexplode(labelled).alias("pos", "link"))
         .select(
             *PAGE,
@@ -91,7 +91,7 @@ def link_depths(captures: DataFrame) -> DataFrame:
     elements = markup.select(body_text(), f"a[href], {CATEGORY_NAV}", tag=markup.tag(), href=markup.attribute("href"))
     hrefs = F.array_distinct(F.filter("elements", lambda element: element["tag"] == "a")["href"])
     parsed = materialize(
-        spread(latest)
+        latest
         .withColumn("elements", elements)
         .select(*SNAPSHOT_KEY, "url", F.array_contains("elements.tag", "nav").alias("is_landing"), hrefs.alias("hrefs"))
     )

@@ -14,7 +14,7 @@ from gondola.feeds import tile_pages
 from gondola.feeds.page_cache import keyed, newest_first, succeeded, usable_pages
 from gondola.functions import urls
 from gondola.functions.text import or_empty
-from gondola.operators.execution import materialize, spread, union_all
+from gondola.operators.execution import materialize, union_all
 from gondola.operators.joins import lookup
 from gondola.operators.ranking import first_per_key
 from gondola.schemas import SNAPSHOT_KEY
@@ -93,7 +93,7 @@ def replay(fetch_log: DataFrame, cache: DataFrame, min_price: float = tile_pages
     categories = materialize(tile_pages.result_totals(_with_pages(category_requests, _FOLDERS, fetch_log, cache)))
 
     grid_requests = tile_pages.grid_requests(categories.select(*CATEGORY, "total"), min_price)
-    grid_pages = spread(_with_pages(grid_requests, _GRIDS, fetch_log, cache))
+    grid_pages = _with_pages(grid_requests, _GRIDS, fetch_log, cache)
     grids = materialize(grid_pages.withColumn("tiles", tile_pages.page_tiles("body")).drop("body"))
 
     return Replay(
@@ -105,7 +105,7 @@ def replay(fetch_log: DataFrame, cache: DataFrame, min_price: float = tile_pages
 def coverage(fetch_log: DataFrame) -> DataFrame:
     """Each category's announced size beside the grid pages and tiles that its crawl really fetched."""
     totals = materialize(category_totals(fetch_log))
-    fetched = spread(_responses(fetch_log, _GRIDS)).select(*_REQUEST, tile_pages.tile_count("body").alias("tiles"))
+    fetched = _responses(fetch_log, _GRIDS).select(*_REQUEST, tile_pages.tile_count("body").alias("tiles"))
     tiles = F.col("tiles")
     counts = {
         "planned_pages": F.count("*"),

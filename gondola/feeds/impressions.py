@@ -11,7 +11,6 @@ from gondola.functions.binding import once
 from gondola.functions.json_values import member_text, parse_strictly
 from gondola.functions.numbers import finite_number
 from gondola.functions.text import is_filled, or_empty, sentence_case, strip
-from gondola.operators.execution import spread
 from gondola.operators.ranking import first_per_key
 from gondola.schemas import LISTING_KEY, SNAPSHOT_KEY
 
@@ -67,7 +66,7 @@ def with_cards(pages: DataFrame) -> DataFrame:
         ),
     )
     complete = F.filter(cards, lambda card: is_filled(card["name"]) & is_filled(card["slug"]))
-    return spread(pages).withColumn("cards", complete)
+    return pages.withColumn("cards", complete)
 
 
 def read_pages(pages: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from gondola.functions.geo import is_on_earth
 from gondola.functions.json_values import member_text, parse_strictly
 from gondola.functions.numbers import finite_number, plain_decimal_text
 from gondola.functions.text import is_filled, join_non_blank, or_empty, or_null, strip
-from gondola.operators.execution import spread
 from gondola.operators.ranking import first_per_key
 from gondola.schemas import SNAPSHOT_KEY
 
@@ -52,7 +51,7 @@ def read_json_documents(documents: DataFrame) -> DataFrame:
         .otherwise("no_store_array")
     )
     return (
-        spread(documents.where(F.col("doc_format") == "json"))
+        documents.where(F.col("doc_format") == "json")
         .withColumn("stores", once(parsed["stores"]))
         .select(*DOCUMENT, "stores", reason.alias("reason"))
     )
@@ -78,7 +77,7 @@ def read_markers(documents: DataFrame) -> DataFrame:
         ~is_on_earth(latitude, longitude), "coordinates_out_of_range"
     )
     return (
-        spread(documents.where(F.col("doc_format") == "xml"))
+        documents.where(F.col("doc_format") == "xml")
         .select(*DOCUMENT, F.posexplode(attributes).alias("pos", "marker"))
         .select(*DOCUMENT, "pos", "marker.*")
         .withColumns({"latitude": finite_number(strip("lat")), "longitude": finite_number(strip("lng"))})

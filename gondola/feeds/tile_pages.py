@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gondola.feeds.page_cache import succeeded
 from gondola.functions import markup, urls
 from gondola.functions.text import is_filled, or_empty
-from gondola.operators.execution import spread
 
 GRID_PAGE_SIZE = 100
 MIN_PRICE = 0.01
@@ -61,7 +60,7 @@ def menu_links(pages: DataFrame) -> DataFrame:
     """Replace each page's ``body`` by one row per category link, with its ``pos`` and unresolved ``href``."""
     links = markup.select("body", "a", label=markup.sole_text(), href=markup.attribute("href"))
     category_links = F.filter(links, lambda link: link["label"].contains(MENU_LINK_LABEL))
-    return spread(pages).select("*", F.posexplode(category_links["href"]).alias("pos", "href")).drop("body")
+    return pages.select("*", F.posexplode(category_links["href"]).alias("pos", "href")).drop("body")
 
 
 def category_slugs(pages: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def result_totals(pages: DataFrame) -> DataFrame:
     counter = markup.read("body", inner=markup.text(f"{RESULT_COUNTER} span"), whole=markup.text(RESULT_COUNTER))
     first_word = F.substring_index(F.coalesce("counter.inner", "counter.whole"), " ", 1)
     total = F.coalesce(F.regexp_replace(first_word, "[^0-9]", "").try_cast("long"), F.lit(0))
-    return spread(pages).withColumn("counter", counter).withColumn("total", total).drop("body", "counter")
+    return pages.withColumn("counter", counter).withColumn("total", total).drop("body", "counter")
 
 
 def grid_requests(totals: DataFrame, min_price: float = MIN_PRICE) -> DataFrame:
@@ -128,4 +127,4 @@ def tile_rows(pages: DataFrame, tiles: Column, *keep: str) -> DataFrame:
 
 def product_tiles(pages: DataFrame, *keep: str) -> DataFrame:
     """One raw product per tile in the ``body`` of each grid page."""
-    return tile_rows(spread(pages), page_tiles("body"), *keep)
+    return tile_rows(pages, page_tiles("body"), *keep)

@@ -15,7 +15,7 @@ from gondola.functions.prices import pack_size
 from gondola.functions.text import all_matches, match_key, single_spaced, trigrams
 from gondola.learning.evaluation import binary_label, is_held_out, model_path, save_quality, training_rows
 from gondola.learning.names import description
-from gondola.operators.execution import materialize, spread
+from gondola.operators.execution import materialize
 from gondola.sources.warehouse import Warehouse
 
 MODEL = "product_matches"
@@ -86,7 +86,7 @@ def predict(model: LogisticRegressionModel | None, featured: DataFrame) -> DataF
 def score_pairs(pairs: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Train and save the model, report its held-out quality, and score every pair."""
     held_out = is_held_out(F.least("left_name", "right_name"), "same_product").alias("held_out")
-    featured = materialize(with_features(spread(pairs)).select("pair_id", "same_product", held_out, "features"))
+    featured = materialize(with_features(pairs).select("pair_id", "same_product", held_out, "features"))
     training = training_rows(featured, "same_product").select("features", binary_label("same_product"))
     model = None
     if not training.isEmpty():

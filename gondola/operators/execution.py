@@ -15,11 +15,6 @@ from pyspark.sql.types import StructType
 from gondola.session import application_folder
 from gondola.sources.files import Folder
 
-# Stored input below which Spark's size-based task counts leave cores idle: per core for work that is costly
-# per row, and in all for plain writing.
-_SMALL_FOR_COSTLY_WORK = 128 << 20
-_SMALL_FOR_WRITING = 16 << 20
-
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -64,33 +59,3 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
-
-
-def _cores(frame: DataFrame) -> int:
-    return frame.sparkSession.sparkContext.defaultParallelism
-
-
-def _input_bytes(frame: DataFrame) -> int:
-    """The stored size of the tables that the frame reads, as the planner knows it."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-
-
-def spread(frame: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of a small input before work that costs far more than its bytes suggest.
-
-    A later window or grouping by ``key``, which must not be hot, reuses this shuffle. A large input is already
-    split finely enough and is returned as it is.
-    """
-    is_small = _input_bytes(frame) < _cores(frame) * _SMALL_FOR_COSTLY_WORK
-    return frame.repartition(_cores(frame), *key) if is_small else frame
-
-
-def clustered(frame: DataFrame, *columns: str) -> DataFrame:
-    """Bring each output folder's rows together, so that it gets a few well-sized files.
-
-    Rebalancing lets adaptive execution split a large folder over many tasks. But it would leave all folders
-    of a small table to one task.
-    """
-    is_small = _input_bytes(frame) < _SMALL_FOR_WRITING
-    return frame.repartition(_cores(frame), *columns) if is_small else frame.hint("rebalance", *columns)

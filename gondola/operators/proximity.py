@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.functions.geo import point_in_space, surface_distance_m
-from gondola.operators.execution import materialize, spread, union_all
+from gondola.operators.execution import materialize, union_all
 from gondola.operators.graph import connected_components
 from gondola.operators.joins import lookup
 from gondola.operators.ranking import top_per_key
@@ -86,7 +86,7 @@ def _descend(probes: DataFrame, places: DataFrame, radius_m: int, per: Sequence[
     # The eight cells around a probe cover everything within half a side of it.
     side = 2.0 * (radius_m + 1)
     around = F.array_distinct(F.array(*(_cell(_PROBE, side, shift) for shift in product((-0.5, 0.5), repeat=3))))
-    frontier = spread(probes.distinct(), *POSITION).withColumns(probe_point).withColumn("parent", F.explode(around))
+    frontier = probes.distinct().withColumns(probe_point).withColumn("parent", F.explode(around))
     parent_side, found = side, []
     while True:
         in_cells = places.withColumns({"parent": _cell(_PLACE, parent_side), "cell": _cell(_PLACE, side)})
@@ -108,7 +108,7 @@ def _descend(probes: DataFrame, places: DataFrame, radius_m: int, per: Sequence[
         deeper = opened.where("is_crowded").select(*asker, *per, F.col("cell").alias("parent"))
         if deeper.isEmpty():
             return union_all(found)
-        frontier, named = spread(deeper, *POSITION).withColumns(probe_point), per
+        frontier, named = deeper.withColumns(probe_point), per
         parent_side, side = side, side / _SPLITS_PER_AXIS
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gondola.functions.binding import let
 from gondola.functions.spanish import is_stop_word, stem
 from gondola.functions.text import WORD, all_matches, composed, or_empty, without_accents
-from gondola.operators.execution import spread
 
 Tokenizer = Callable[[Column], Column]
 
@@ -67,7 +66,7 @@ def with_lexemes(products: DataFrame, tokenize: Tokenizer = word_tokens) -> Data
     ``name_start`` is the position, counted from 1, at which the name begins.
     """
     return (
-        spread(products)
+        products
         .withColumn("lexemes", tokenize(F.col("supermarket")))
         .withColumn("name_start", F.size("lexemes") + 1)
         .withColumn("lexemes", F.concat("lexemes", spanish_lexemes(tokenize(F.col("name")))))

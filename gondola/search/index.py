@@ -10,12 +10,13 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.operators.execution import clustered, materialize
+from gondola.operators.execution import materialize
 from gondola.operators.joins import lookup, once_per_key
 from gondola.schemas import PRODUCT_KEY
 from gondola.search.analysis import GAP, with_lexemes
 from gondola.search.matching import Searchable, best_first
 from gondola.search.terms import clause_rows
+from gondola.sources.tables import clustered
 from gondola.sources.warehouse import Warehouse
 
 # Up to this many searched lexemes go into the index scan as a filter, which skips most of each sorted file.

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.operators.execution import materialize, spread
+from gondola.operators.execution import materialize
 from gondola.operators.joins import lookup, salted_join
 from gondola.operators.ranking import first_per_key
 from gondola.schemas import PRODUCT_KEY
@@ -53,9 +53,9 @@ class Searchable:
     def match(self, terms: DataFrame) -> DataFrame:
         """One row per distinct ``term`` and matching product, with its ``rank``."""
         branches = materialize(self._anchored_branches(terms))
-        entries = spread(self.products).select("*", _each_anchor(F.col("lexemes")))
+        entries = self.products.select("*", _each_anchor(F.col("lexemes")))
         pair_counts = branches.groupBy("anchor").agg(F.sum("holders").alias("pairs"))
-        candidates = salted_join(entries, spread(branches.drop("holders")), ["anchor"], pair_counts)
+        candidates = salted_join(entries, branches.drop("holders"), ["anchor"], pair_counts)
         # A product that several branches of a term match is kept only for the first of them.
         matches = candidates.where(scoring.is_first_match())
         return scoring.with_rank(matches).select(*self.products.drop("lexemes", "name_start").columns, "term", "rank")

@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing and matching cost far more than their input's bytes suggest, so even small shuffles are worth sharing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load runs some hundred small generated classes, and a stream runs the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -46,16 +49,20 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="gondola-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.getCheckpointDir() is None:
-        if not runs_in_one_process(spark):
-            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gondola-"))
-    return spark.sparkContext.getCheckpointDir()
+    if not runs_in_one_process(spark):
+        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+    return _own_folder().name
 
 
 def application_folder(spark: SparkSession) -> str:

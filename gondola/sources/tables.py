@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gondola.operators.execution import clustered, empty_frame, union_all
+from gondola.operators.execution import empty_frame, union_all
 from gondola.operators.joins import lookup
 from gondola.operators.ranking import without_copies
 from gondola.operators.snapshots import dates_of, snapshots_of
@@ -27,6 +27,11 @@ _PENDING, _READY, _APPLIED = "_pending", "_READY", "_APPLIED"
 _FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
+def clustered(rows: DataFrame, *columns: str) -> DataFrame:
+    """Bring each output folder's rows together. Adaptive execution splits a large folder over many tasks."""
+    return rows.hint("rebalance", *columns)
+
+
 def _write(rows: DataFrame, root: Folder, partitions: Sequence[str], sort_by: Sequence[str], mode: str) -> None:
     """Write by partition. Overwriting replaces only the partition folders that get rows."""
     writer = rows.sortWithinPartitions(*partitions, *sort_by).write.option("partitionOverwriteMode", "dynamic")

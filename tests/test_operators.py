@@ -78,8 +78,9 @@ def test_clusters(spark, small_cells):
     assert partition(found, "id") == {frozenset(place["id"] for place in site) for site in expected}
 
 
-@pytest.mark.parametrize("edges_per_batch", ["1", "50"])
-def test_components_of_a_long_chain_a_hub_and_a_loner(spark, edges_per_batch):
+@pytest.mark.parametrize("edges_per_batch", ["1", "50", "1000"])
+def test_components_of_a_long_chain_a_hub_and_a_loner(spark, monkeypatch, edges_per_batch):
+    monkeypatch.setattr(graph, "EDGES_PER_LOT", int(edges_per_batch))
     spark = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     chain = spark.range(1, 400).select(F.col("id").alias("source"), (F.col("id") - 1).alias("target"))
     hub = spark.range(400, 900).select(F.lit(700).alias("source"), F.col("id").alias("target"))

@@ -5,17 +5,21 @@ import re
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from gondola.analytics import catalog, history
 from gondola.feeds import crawls
+from gondola.operators.execution import materialize
 from gondola.operators.snapshots import latest_snapshots, on_last_date
 from gondola.plans import products
 from gondola.search import index
+from gondola.session import session_with
 from gondola.sources.database import Database
 from gondola.sources.datasets import read_table
+from gondola.sources.warehouse import Warehouse
 from tests import plain
 from tests.building import day, frame, product, store
-from tests.comparing import assert_same_rows, rows_of, tables_in
+from tests.comparing import assert_same_rows, files_below, rows_of, tables_in
 
 
 def scans(rows, capsys, detail):
@@ -93,3 +97,11 @@ def test_rows_doubled_in_the_database_are_written_anew(spark, monkeypatch):
     monkeypatch.setattr(type(rows.write), "jdbc", commit_twice)
     database.replace_table(rows, "doubled_under_test")
     assert database.read_table(spark, "doubled_under_test").count() == 2
+
+
+def test_a_crowded_date_is_written_by_several_tasks(spark, sample_dir, tmp_path):
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    spark = session_with(spark, small_tasks)
+    rows = read_table(spark, sample_dir, "prod_products").withColumn("extracted_date", F.lit(day(1))).repartition(4)
+    Warehouse(spark, str(tmp_path)).prod_products.overwrite(materialize(rows))
+    assert len(files_below(tmp_path)) > 1

@@ -71,7 +71,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load_files(spark: SparkSession, options: argparse.Namespace) -> None:
     run = _run(spark, options)
     snapshot = {"supermarket": F.lit(options.supermarket), "extracted_date": F.lit(options.date or run.time.date())}
-    files = read_folder(spark, options.folder, f"*.{options.format}").withColumns(snapshot)
+    files = read_folder(spark, options.folder, f".{options.format}").withColumns(snapshot)
     if options.format == "html":
         products.load_impression_products(files, run, options.steps)
     else:

@@ -2,21 +2,49 @@
 
 from __future__ import annotations
 
+import os
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.sources.files import Folder
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the absolute path within it."""
+    if re.match(r"\w+:/", path):
+        return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+    return fs.LocalFileSystem(), os.path.abspath(path)
 
 
-def read_folder(spark: SparkSession, path: str, pattern: str = "*.html") -> DataFrame:
-    """Each matching file directly in the folder, whole: its bare name ``source_file`` and its bytes ``body``.
+def read_folder(spark: SparkSession, path: str, ending: str = ".html") -> DataFrame:
+    """Each file with this ending directly in the folder, whole: its bare name ``source_file`` and its ``body``.
 
+    Executors list and read the files themselves. Spark's file sources would skip names that start with '_' or '.',
+    fail on a ':' and take a subfolder such as 'page=2' for a partition, and saved addresses give all of these.
     A missing folder is an error, since it usually means a wrong path. An empty one gives no rows.
     """
-    if not Folder(spark, path).exists():
+    file_system, folder = locate(path)
+    if file_system.get_file_info(folder).type != fs.FileType.Directory:
         raise FileNotFoundError(f"No such folder: {path}")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    return files.select(F.substring_index("path", "/", -1).alias("source_file"), F.col("content").alias("body"))
+
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [entry.base_name for entry in file_system.get_file_info(fs.FileSelector(folder)) if entry.is_file]
+        yield from pa.table({"source_file": pa.array(names, pa.string())}).to_batches(10_000)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["source_file"].to_pylist():
+                with file_system.open_input_file(f"{folder}/{name}") as file:
+                    yield pa.record_batch({"source_file": [name], "body": [file.read()]})
+
+    listed = spark.range(1, numPartitions=1).mapInArrow(list_files, "source_file string")
+    # A name says nothing about its file's size, so the number of tasks is not left to adaptive execution.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = listed.where(F.col("source_file").endswith(ending)).repartition(tasks, "source_file")
+    return wanted.mapInArrow(read_files, "source_file string, body binary")
 
 
 def describe_files(files: DataFrame) -> DataFrame:

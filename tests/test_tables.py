@@ -118,6 +118,16 @@ def test_a_folder_is_read_without_its_subfolders(spark, tmp_path):
     assert sorted(described.collect()) == [("a b%.html", 4, True, 3), ("c.html", 1, False, None)]
 
 
+def test_no_file_is_lost_to_its_name_or_its_neighbours(spark, tmp_path):
+    names = [".c.html", "_b.html", "a.html", "http:__h_x.html"]
+    (tmp_path / "page=2").mkdir()
+    (tmp_path / "folder.html").mkdir()
+    for name in [*names, "page=2/sub.html"]:
+        (tmp_path / name).write_text(name)
+    for path in (str(tmp_path), tmp_path.as_uri()):
+        assert sorted(read_folder(spark, path).collect()) == [(name, name.encode()) for name in names]
+
+
 def test_an_export_spells_out_nulls_and_replaces_the_one_before(spark, tmp_path):
     rows, path = frame(spark, "prod_products", [product("Piña", url=None)]), str(tmp_path / "export")
     for _ in range(2):

@@ -12,6 +12,7 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from html import unescape
 from html.entities import html5
+from itertools import accumulate
 from typing import NamedTuple
 
 # The HTML elements that have no end tag.
@@ -93,54 +94,45 @@ class Document:
         pieces = _MARKUP.split(markup)
         self._texts = pieces[0::2]
         self._tags = [None, *[source and known_tags[source] for source in pieces[1::2]]]
-        self._parents = [0] * len(self._tags)
         self._ends = [len(self._tags)] * len(self._tags)
         self._by_marks: dict[frozenset[str], list[int]] = defaultdict(list)
         self._matches: dict[Selector, list[int]] = {}
         self._nest()
 
     def _nest(self) -> None:
-        parents, ends, by_marks = self._parents, self._ends, self._by_marks
-        open_names, current = [], 0
+        ends, by_marks = self._ends, self._by_marks
+        unclosed, open_names = [], defaultdict(int)
         for number, tag in enumerate(self._tags):
             if tag is None:
                 continue
             name, is_end, has_content, marks, _ = tag
             if not is_end:
-                parents[number] = current
                 by_marks[marks].append(number)
                 if has_content:
-                    open_names.append(name)
-                    current = number
+                    unclosed.append((name, number))
+                    open_names[name] += 1
                 else:
                     ends[number] = number
-            elif name in open_names:
+            elif open_names[name]:
                 closed = None
                 while closed != name:
-                    closed = open_names.pop()
-                    ends[current] = number
-                    current = parents[current]
-
-    def _lies_within(self, element: int, steps: tuple[frozenset[str], ...]) -> bool:
-        missing = len(steps)
-        while missing and (element := self._parents[element]):
-            if steps[missing - 1] <= self._tags[element].marks:
-                missing -= 1
-        return not missing
-
-    def _all_matches(self, selector: Selector) -> list[int]:
-        found = set()
-        for *ancestors, last in selector:
-            for marks, elements in self._by_marks.items():
-                if last <= marks:
-                    found.update([element for element in elements if self._lies_within(element, ancestors)])
-        return sorted(found)
+                    closed, element = unclosed.pop()
+                    open_names[closed] -= 1
+                    ends[element] = number
+
+    def _chain_matches(self, steps: tuple[frozenset[str], ...]) -> list[int]:
+        found = sorted(element for marks, some in self._by_marks.items() if steps[-1] <= marks for element in some)
+        if len(steps) == 1:
+            return found
+        ancestors = self._chain_matches(steps[:-1])
+        reach = [0, *accumulate((self._ends[ancestor] for ancestor in ancestors), max)]
+        return [element for element in found if element < reach[bisect_left(ancestors, element)]]
 
     def select(self, scope: int, selector: Selector) -> list[int]:
         """The matching descendants of an element, in document order."""
         matches = self._matches.get(selector)
         if matches is None:
-            matches = self._matches[selector] = self._all_matches(selector)
+            matches = self._matches[selector] = sorted(set().union(*map(self._chain_matches, selector)))
         return matches[bisect_right(matches, scope) : bisect_left(matches, self._ends[scope])]
 
     def read(self, element: int, path: list[Selector], what: str) -> str | None:
@@ -153,9 +145,10 @@ class Document:
             return self._tags[element].attributes.get(what[1:])
         if what == "tag":
             return self._tags[element].name
-        texts = map(unescape, self._texts[element : self._ends[element]])
+        end = self._ends[element]
         if what == "text":
-            return "".join(map(str.strip, texts))
-        nodes = [text for text in texts if text]
-        has_other_children = any(not (tag and tag.is_end) for tag in self._tags[element + 1 : self._ends[element]])
-        return nodes[0] if len(nodes) == 1 and not has_other_children else None
+            return "".join(map(str.strip, map(unescape, self._texts[element:end])))
+        if not all(tag and tag.is_end for tag in map(self._tags.__getitem__, range(element + 1, end))):
+            return None
+        nodes = list(filter(None, map(unescape, self._texts[element:end])))
+        return nodes[0] if len(nodes) == 1 else None

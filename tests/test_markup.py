@@ -1,5 +1,7 @@
 """The markup helper against a tree built with the standard library's parser, on made-up tag soup."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,3 +46,14 @@ def test_what_holds_no_elements(markup, hrefs):
 def test_deep_nesting_needs_no_recursion():
     page = Document("<marker id=1>" * 50_000, KnownTags())
     assert len(page.select(0, compile_selector("marker"))) == 50_000
+
+
+def test_unclosed_links_cost_in_proportion_to_their_number():
+    def seconds(links):
+        started = time.process_time()
+        page = Document("<p>" + "<a href=x>y</b>" * links, KnownTags())
+        labels = [page.read(link, [], "sole_text") for link in page.select(0, compile_selector("p a"))]
+        assert labels == [None] * (links - 1) + ["y"]
+        return time.process_time() - started
+
+    assert min(map(seconds, [8000] * 3)) < 8 * min(map(seconds, [2000] * 3))

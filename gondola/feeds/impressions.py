@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gondola.feeds.captures import PAGE, body_text
 from gondola.functions import markup, urls
 from gondola.functions.binding import once
-from gondola.functions.json_values import member_text, parse_strictly
+from gondola.functions.json_values import member_text, parse_objects, parse_strictly
 from gondola.functions.numbers import finite_number
 from gondola.functions.text import is_filled, or_empty, sentence_case, strip
 from gondola.operators.ranking import first_per_key
@@ -28,7 +28,7 @@ CATEGORY_RULES = (
 )
 UNKNOWN_CATEGORY = "Unknown"
 
-_LIST_SCHEMA = "array<struct<item_name: variant, price: variant, coupon: variant, item_variant: variant>>"
+_ITEM_MEMBERS = ("item_name", "price", "coupon", "item_variant")
 
 
 def page_category(source_file: Column) -> Column:
@@ -87,7 +87,7 @@ def read_pages(pages: DataFrame) -> DataFrame:
     return (
         with_cards(pages)
         .withColumn("listed", once(F.regexp_extract(body_text(), EMBEDDED_LIST, 1)))
-        .withColumn("impressions", once(F.transform(parse_strictly(listed, _LIST_SCHEMA), _impression)))
+        .withColumn("impressions", once(F.transform(parse_objects(listed, _ITEM_MEMBERS), _impression)))
         .withColumns({"reason": reason, "impressions": F.when(is_sound, impressions)})
         .drop("body", "listed")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gondola.functions import markup
 from gondola.functions.binding import once
 from gondola.functions.geo import is_on_earth
-from gondola.functions.json_values import member_text, parse_strictly
+from gondola.functions.json_values import member_text, parse_objects, parse_strictly
 from gondola.functions.numbers import finite_number, plain_decimal_text
 from gondola.functions.text import is_filled, join_non_blank, or_empty, or_null, strip
 from gondola.operators.ranking import first_per_key
@@ -41,9 +41,7 @@ def documents_from_files(files: DataFrame, doc_format: str) -> DataFrame:
 
 def read_json_documents(documents: DataFrame) -> DataFrame:
     """Each JSON document with its parsed ``stores``, or the ``reason`` why it is unreadable."""
-    members = ", ".join(f"{member}: variant" for member in JSON_MEMBERS.values())
     body, stores = F.col("body"), F.col("stores")
-    parsed = parse_strictly(body, f"struct<stores: array<struct<{members}>>>")
     reason = (
         F.when(F.forall(stores, lambda store: store.isNotNull()), None)
         .when(~is_filled(body), "empty_body")
@@ -52,7 +50,7 @@ def read_json_documents(documents: DataFrame) -> DataFrame:
     )
     return (
         documents.where(F.col("doc_format") == "json")
-        .withColumn("stores", once(parsed["stores"]))
+        .withColumn("stores", once(parse_objects(body, JSON_MEMBERS.values(), inside="stores")))
         .select(*DOCUMENT, "stores", reason.alias("reason"))
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,12 +16,41 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 def parse_strictly(text: Column, schema: str) -> Column:
     """The text as a value of type ``schema``; null unless all of it is valid JSON that fits that type.
 
-    On its own, ``from_json`` keeps partial results and ignores whatever follows the first value. Parsing
-    the text as the first member of a wrapper object exposes both.
+    On its own, ``from_json`` keeps partial results and ignores whatever follows the first value. So the text is
+    parsed as the first of exactly two members of a wrapper. The second is its digest, which it cannot forge.
+    """
+
+    def read(wrapped: Column) -> Column:
+        def checked(result: Column) -> Column:
+            is_sound = result["fault"].isNull() & (result["digest"] == F.md5(text))
+            return F.when(is_sound & (F.size(F.json_object_keys(wrapped)) == 2), result["value"])
+
+        return let(F.from_json(wrapped, f"value {schema}, digest string, fault string", _STRICT), checked)
+
+    return let(F.concat(F.lit('{"value":'), text, F.lit(',"digest":"'), F.md5(text), F.lit('"}')), read)
+
+
+def parse_objects(text: Column, members: Collection[str], inside: str | None = None) -> Column:
+    """The ``members``, as variants, of each object in a JSON array, which is the text or its member ``inside``.
+
+    A variant cannot hold an object with a repeated key, although that is valid JSON. If any member is one, all are
+    read as strings instead.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"value {schema}, complete boolean, fault string", _STRICT)
-    return let(parsed, lambda result: F.when(result["complete"] & result["fault"].isNull(), result["value"]))
+
+    def array_of(element: str) -> Column:
+        if inside is None:
+            return parse_strictly(text, f"array<{element}>")
+        return parse_strictly(text, f"struct<{inside}: array<{element}>>")[inside]
+
+    def as_variants(strings: Column) -> Column:
+        def variant(name: str) -> Column:
+            value = F.coalesce(F.try_element_at(strings, F.lit(name)).cast("variant"), F.parse_json(F.lit("null")))
+            return F.when(F.map_contains_key(strings, name), value).alias(name)
+
+        return F.when(strings.isNotNull(), F.struct(*map(variant, members)))
+
+    variants = ", ".join(f"{name}: variant" for name in members)
+    return F.coalesce(array_of(f"struct<{variants}>"), F.transform(array_of("map<string, string>"), as_variants))
 
 
 def member_text(member: Column) -> Column:

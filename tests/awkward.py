@@ -39,6 +39,7 @@ STORE_DOCUMENTS = [
     *(document("json", body) for body in (None, "", "null", "[]", "{}", '{"stores": []}', '{"stores": {}}')),
     *(document("json", '{"stores": [{"codtda": "x"}' + end) for end in (", 1]}", ", null]}", ",]}", "]} y", "]}}", "")),
     document("json", "{'stores': [{'codtda': 'x'}]}"),
+    document("json", '{"stores":[{"codtda":"1"}]},"total":1'),
     document("json", '[{"stores": [{"codtda": "x"}]}]'),
     *(document("json", '{"stores": [{"codtda": "1"}]}', on=31, supermarket=chain) for chain in ODD_CHAINS),
     document(
@@ -124,6 +125,7 @@ BAD_LISTS = [
     '[{"item_name": "a];"}]',
     '[{"item_name": "a"}] + [{}]',
     '[{"price": NaN}]',
+    '[{"item_name":"a","price":1}],"more":[1]',
     *(f'[{{"item_name": "a"}}, {bad}]' for bad in ("1", "null", "[]", '"x"', '""')),
     *(f'[{{"price": {bad}}}]' for bad in ("null", '"1,5"', '"nan"', '""', "1e999", "[1]", "true")),
 ]

@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gondola.functions import numbers, spanish, text, urls
+from gondola.functions import json_values, numbers, spanish, text, urls
 from gondola.search.analysis import compound_tokens
 from tests.plain import stemmer
 from tests.plain.common import match_key
+from tests.plain.pages import strict_json
 
 
 def evaluate(spark, function, values):
@@ -91,3 +92,32 @@ def test_stem_patterns_equal_the_stepwise_algorithm(spark):
 )
 def test_compound_tokens(spark, name, tokens):
     assert_maps(spark, compound_tokens, {name: tokens.split()})
+
+
+def test_json_is_valid_exactly_if_the_standard_library_reads_it(spark):
+    def is_valid(candidate):
+        try:
+            return strict_json(candidate) is not None
+        except ValueError:
+            return False
+
+    # Made-up valid documents, which are then corrupted on purpose.
+    documents = [['{', '"a"', ":", "[", "1", ",", "{}", "]", "}"], ["[", '"x"', ",", "-2.5e3", "]"], ["true"]]
+    scraps = [*'{}[],:" \n0.', "'a'", "NaN", "null", "/**/", '"\\q"', '"\t"', ',"total":1', ',"value":1', ',"digest":""}']
+    chance, candidates = random.Random(4), set()
+    for _ in range(6000):
+        pieces = list(chance.choice(documents))
+        for _ in range(chance.randrange(3)):
+            place = chance.randrange(len(pieces) + 1)
+            pieces[place : place + chance.randrange(2)] = [chance.choice(scraps)]
+        candidates.add("".join(pieces))
+    expected = {candidate: is_valid(candidate) for candidate in candidates}
+    assert_maps(spark, lambda value: json_values.parse_strictly(value, "string").isNotNull(), expected)
+
+
+def test_a_repeated_key_inside_a_member_spoils_no_other_object(spark):
+    def names(value):
+        objects = json_values.parse_objects(value, ["name", "coupon"])
+        return F.transform(objects, lambda item: json_values.member_text(item["name"]))
+
+    assert_maps(spark, names, {'[{"name":"a","coupon":{"a":1,"a":2}},{"name":7},{"name":null}]': ["a", "7", None]})

@@ -44,7 +44,7 @@ def load(feed, given, run, steps=STEPS):
 
 REFUSED = {
     "json_stores": {
-        "land_json_stores": {"empty_body": 2, "bad_json": 6, "no_store_array": 6},
+        "land_json_stores": {"empty_body": 2, "bad_json": 7, "no_store_array": 6},
         "stage_stores": {"bad_latitude": 1, "long_supermarket": 1},
     },
     "xml_stores": {
@@ -53,7 +53,7 @@ REFUSED = {
     },
     "tile_products": {"stage_tile_products": {"bad_price": 1}},
     "impression_products": {
-        "land_impression_products": {"invalid_utf8": 1, "no_array": 15, "bad_json": 5, "bad_element": 12},
+        "land_impression_products": {"invalid_utf8": 1, "no_array": 15, "bad_json": 6, "bad_element": 12},
         "stage_impression_products": {"bad_price": 1},
     },
 }

@@ -10,8 +10,8 @@ from __future__ import annotations
 import math
 import string
 import unicodedata
-from collections.abc import Callable
-from functools import cache, cached_property, lru_cache
+from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -52,7 +52,9 @@ _BREAK = _GAP + 1
 
 # An edit is one of these, or the code of the letter to write instead.
 _KEEP, _DROP = 0, 1
-_LONGEST_REMEMBERED = 64
+
+# Short stretches recur, so a decoder remembers their edits.
+_LONGEST_REMEMBERED, _MOST_REMEMBERED = 64, 1 << 18
 
 
 class _Reading(NamedTuple):
@@ -162,6 +164,7 @@ class Decoder:
         # Several boundaries in a row are one.
         chances[0, _BOUNDARY] = 1
         self.log_chances = np.log(chances).astype(np.float32).ravel()
+        self._remembered: dict[bytes, bytes] = {}
 
     def best_edits(self, columns: bytes) -> bytes:
         """The edit for each column on the most likely path. Of equally likely readings the earlier one wins."""
@@ -186,25 +189,27 @@ class Decoder:
             edits.append(edit)
         return bytes(edits[::-1])
 
-    @cached_property
-    def _remembered(self) -> Callable[[bytes], bytes]:
-        return lru_cache(1 << 17)(self.best_edits)
+    def _learn(self, columns: bytes) -> bytes:
+        edits = self.best_edits(columns)
+        if len(self._remembered) >= _MOST_REMEMBERED:
+            self._remembered.clear()
+        if len(columns) <= _LONGEST_REMEMBERED:
+            self._remembered[columns] = edits
+        return edits
 
     def restore(self, texts: Texts) -> Texts:
         """The most likely intended texts, in lower case."""
         lattice = Lattice(texts)
         starts, ends = lattice.stretches()
         columns = lattice.columns.tobytes()
-        decoded = [
-            (self._remembered if end - start <= _LONGEST_REMEMBERED else self.best_edits)(columns[start:end])
-            for start, end in zip(starts.tolist(), ends.tolist())
-        ]
+        stretches = (columns[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+        decoded = [self._remembered.get(stretch) or self._learn(stretch) for stretch in stretches]
         edits, places = np.frombuffer(b"".join(decoded), np.uint8), ranges(starts, ends - starts)
         codes, dropped = lattice.codes.copy(), places[edits == _DROP]
         codes[places[edits > _DROP]] = edits[edits > _DROP]
         restored = np.delete(codes, dropped).tobytes().decode("utf-32-le")
         bounds = (lattice.starts - np.searchsorted(dropped, lattice.starts)).tolist()
-        return [restored[start : end - 1].encode() for start, end in zip(bounds, bounds[1:])]
+        return [restored[start : end - 1].encode() for start, end in pairwise(bounds)]
 
 
 def fit_decoder(documents: DataFrame) -> Decoder:

@@ -31,6 +31,8 @@ _HASH_BITS = 21
 _TIE_BITS = 2 * _HASH_BITS
 _PAST_ALL_KEYS = 1 << 62
 
+_ADDED = ("size", "shard", "slot")
+
 
 @dataclass
 class _Node:
@@ -78,8 +80,8 @@ def _descend(rows: DataFrame, nodes: Sequence[_Node]) -> DataFrame:
     return rows.withColumn("node", once((first_child + goes_right.cast("int")).cast("int")))
 
 
-def _points(documents: DataFrame, dimensions: Sequence[Column | str], columns: Sequence[Column | str]) -> DataFrame:
-    """Each document's ``row`` of columns, its ``size``, its ``tie`` breaker and its ``position`` in each dimension."""
+def _point(documents: DataFrame, dimensions: Sequence[Column | str]) -> dict[str, Column]:
+    """A document's id, its ``size``, its ``tie`` breaker and its ``position`` in each dimension."""
 
     def position(dimension: Column | str) -> Column:
         value = F.col(dimension) if isinstance(dimension, str) else dimension
@@ -88,12 +90,12 @@ def _points(documents: DataFrame, dimensions: Sequence[Column | str], columns: S
         return F.when(F.abs(value.cast("double")) < float("inf"), value.cast("double"))
 
     text_bits, id_bits = (F.shiftrightunsigned(F.xxhash64(name), 64 - _HASH_BITS) for name in ("text", "doc_id"))
-    return documents.select(
-        F.struct(*columns).alias("row"),
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
-        (F.shiftleft(text_bits, _HASH_BITS) + id_bits).alias("tie"),
-        F.array(*map(position, dimensions)).alias("position"),
-    )
+    return {
+        "doc_id": F.col("doc_id"),
+        "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_OVERHEAD_BYTES,
+        "tie": F.shiftleft(text_bits, _HASH_BITS) + id_bits,
+        "position": F.array(*map(position, dimensions)),
+    }
 
 
 def _extremes(values: str, count: int) -> list[Column]:
@@ -157,7 +159,7 @@ def _numbered(rows: DataFrame, points: DataFrame, parts: int) -> DataFrame:
     part = F.pmod(F.xxhash64("tie"), F.lit(parts))
     earlier = F.sum("count").over(Window.partitionBy("node").orderBy("part")) - F.col("count")
     offsets = points.groupBy("node", part.alias("part")).count().select("node", "part", earlier.alias("earlier"))
-    in_part = F.row_number().over(Window.partitionBy("node", "part").orderBy("tie", "row.doc_id"))
+    in_part = F.row_number().over(Window.partitionBy("node", "part").orderBy("tie", "doc_id"))
     joined = rows.withColumn("part", part).join(offsets, ["node", "part"])
     return joined.withColumn("slot", F.col("earlier") + in_part - 1)
 
@@ -169,7 +171,7 @@ def assign_shards(
     shards: int | None = None,
     columns: Sequence[Column | str] = ("*",),
 ) -> DataFrame:
-    """The documents' ``columns``, which include ``doc_id``, with ``size``, ``shard`` and a gapless ``slot`` there.
+    """The documents' ``columns``, with their ``size``, ``shard`` and a gapless ``slot`` there.
 
     A row's size is its text's UTF-8 bytes plus 16. There are as many shards as ``target_bytes`` calls for, unless
     ``shards`` says how many. Each misses the mean size by at most the largest row, and may be empty if rows are few.
@@ -179,8 +181,10 @@ def assign_shards(
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("Give at least one dimension, and a positive size or number of shards")
-    described = _points(documents, dimensions, columns)
-    points = materialize(described.drop("row"))
+    point = _point(documents, dimensions)
+    given = {f"given_{number}": name for number, name in enumerate(documents.select(*columns).columns)}
+    described = documents.select(*columns, *point.values()).toDF(*given, *point)
+    points = materialize(described.select("size", "tie", "position"))
     count, total, lows, highs = points.agg(F.count("*"), F.sum("size"), *_extremes("position", len(dimensions))).first()
     total = total or 0
     shards = shards or max(-(-total // target_bytes), 1)
@@ -192,10 +196,9 @@ def assign_shards(
         rows, points = _descend(rows, nodes), _descend(points, nodes)
         nodes = [child for node in nodes for child in node.children()]
 
-    placed = F.col("row")
-    for name, value in {"size": "size", "shard": "node", "slot": "slot"}.items():
-        placed = placed.withField(name, F.col(value))
-    return _numbered(rows, points, count // (shards * ROWS_PER_PART) + 1).select(placed.alias("row")).select("row.*")
+    placed = _numbered(rows, points, count // (shards * ROWS_PER_PART) + 1).withColumnRenamed("node", "shard")
+    kept = [F.col(number).alias(name) for number, name in given.items() if name.lower() not in _ADDED]
+    return placed.select(*kept, *_ADDED)
 
 
 def write_shards(documents: DataFrame, path: str, dimensions: Sequence[Column | str], target_bytes: int) -> None:

@@ -119,8 +119,8 @@ def _nearest_decided(labels: dict[int, Label], order: Iterable[int]) -> dict[int
 def _inherited(blocks: Sequence[Block], labels: dict[int, Label], edge: Label) -> list[int]:
     """The positions of the good blocks, once the undecided ones follow their neighbours, or the ``edge``.
 
-    Between a good and a bad neighbour, a block is good if it is plausible or running text, and lies in the same
-    container as the good one.
+    Between a good and a bad neighbour, a block is good if it reads like running text and lies in the same container
+    as the good one.
     """
     before, after = _nearest_decided(labels, labels), _nearest_decided(labels, reversed(labels))
 
@@ -130,10 +130,12 @@ def _inherited(blocks: Sequence[Block], labels: dict[int, Label], edge: Label) -
         good = [near for near in (before[position], after[position]) if labels.get(near, edge) is Label.GOOD]
         if len(good) != 1:
             return bool(good)
-        if labels[position] is not Label.PLAUSIBLE and blocks[position].element.tag not in RUNNING_TEXT_TAGS:
-            return False
-        container = None if edge is Label.GOOD else blocks[good[0]].element.parent
-        return container is None or container.start <= position < container.end
+        block = blocks[position]
+        is_running_text = labels[position] is Label.PLAUSIBLE or block.element.tag in RUNNING_TEXT_TAGS
+        if edge is Label.GOOD:
+            return is_running_text or block.element.role >= Role.LIKELY_CONTENT or block.text.endswith(tuple(".!?"))
+        container = blocks[good[0]].element.parent
+        return is_running_text and (container is None or container.start <= position < container.end)
 
     return list(filter(is_good, labels))
 

@@ -66,8 +66,13 @@ CHARACTER_CLASSES = (
 # Whole strings that look random but are not secret.
 ALLOWED_STRINGS = (
     # Words, identifiers, slugs and paths.
-    r"(?:[A-Z]?[a-z]{3,}+|[A-Z][a-z](?=[A-Z][a-z]{2})|(?<![^\W_])(?:[A-Z]++|[a-z]++|[0-9]++)(?![A-Za-z])"
-    r"|[0-9]{1,4}+(?![a-z0-9])|[+/_-])++",
+    r"""(?x:
+        [A-Za-z][a-z]{2,}+                                          # a word
+        | [A-Z][a-z](?=[A-Z][a-z]{2})                               # a short one in camel case
+        | (?<![A-Za-z0-9])(?:[A-Z]++|[a-z]++|[0-9]++)(?![A-Za-z])   # a whole piece of one kind
+        | [0-9]{1,4}+(?![a-z0-9])                                   # a version
+        | [+/_-]
+    )++""",
     # Words that have run together in any case.
     r"[A-Z]*+[a-z]*+[A-Z]*+",
     # UUIDs, subresource digests, placeholders and alphabets.
@@ -171,6 +176,7 @@ def redact_secrets(documents: DataFrame, rules: SecretRules = SecretRules(), mas
     """All documents, with ``mask`` in place of each secret. Overlapping secrets get one mask; null stays null."""
 
     def redact(texts: Texts) -> Columns:
-        return [[_masked(text.decode(), found, mask) if found else None for text, found in zip(texts, rules.find(texts))]]
+        scanned = zip(texts, rules.find(texts))
+        return [[_masked(text.decode(), found, mask) if found else None for text, found in scanned]]
 
     return unpacked(derive(packed(documents), redact, "redacted string"), F.col("redacted"))

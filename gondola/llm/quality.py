@@ -29,8 +29,9 @@ BOILERPLATE_PHRASES = (
 )
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_SYMBOLS = "#*$%&|<>"
-_MENU_SEPARATORS = (" |", " »", " ›", " •", " ·", " >")
+_SYMBOL = "[#*$%&|<>]"
+# A guillemet that closes a French quotation is followed by punctuation or a small letter.
+_MENU_SEPARATOR = r" (?:[|•·>]|[»›](?= \p{Lu}))"
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*(\s|\z)|[。！？؟।]"""
 _REPEAT_WORDS = 5
 
@@ -54,12 +55,8 @@ class QualityRules:
     max_repeat_percent: int = 20
 
 
-def _occurrences(text: Column, needles: Sequence[str]) -> Column:
-    def count(needle: str) -> Column:
-        removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(needle)))
-        return (removed / len(needle.encode())).cast("bigint")
-
-    return sum(map(count, needles))
+def _occurrences(text: Column, pattern: str) -> Column:
+    return F.regexp_count(text, F.lit(pattern)).cast("bigint")
 
 
 def _any_of(phrases: Sequence[str]) -> str:
@@ -74,11 +71,11 @@ def line_fault(line: Column, rules: QualityRules) -> Column:
         is_label = is_short & F.lower(line).rlike(rf"\A\W*+({_any_of(rules.navigation_labels)})\W*+\z")
         return (
             F.when(~line.rlike(_WORD), None)
-            .when(is_label | (_occurrences(line, _MENU_SEPARATORS) * rules.chars_per_separator > length), "navigation")
+            .when(is_label | (_occurrences(line, _MENU_SEPARATOR) * rules.chars_per_separator > length), "navigation")
             .when(is_short & F.lower(line).rlike(_any_of(rules.boilerplate_phrases)), "boilerplate")
             .when(~F.right(line, F.lit(rules.max_trailing_chars)).rlike(_SENTENCE_END), "punctuation")
-            .when(100 * _occurrences(line, _SYMBOLS) > rules.max_symbol_percent * length, "punctuation")
-            .when(_occurrences(line, ["!!"]) * rules.chars_per_separator > length, "punctuation")
+            .when(100 * _occurrences(line, _SYMBOL) > rules.max_symbol_percent * length, "punctuation")
+            .when(_occurrences(line, "!!") * rules.chars_per_separator > length, "punctuation")
         )
 
     return let(F.length(line).cast("bigint"), fault)
@@ -89,7 +86,7 @@ def _sum(numbers: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting keeps long texts from being quadratic."""
+    """How many words lie in a window whose hash occurs twice or more. Sorting keeps long texts cheap."""
 
     def covered(starts: Column) -> Column:
         return _sum(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(_REPEAT_WORDS))))
@@ -105,8 +102,8 @@ def _repeated_words(words: Column) -> Column:
         in_repeats = let(let(F.sort_array(numbered), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WORDS + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, _REPEAT_WORDS)))
+    starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WORDS)
+    windows = F.transform(starts, lambda start: F.xxhash64(*(words[start + i] for i in range(_REPEAT_WORDS))))
     return F.when(F.size(words) > _REPEAT_WORDS, let(windows, count)).otherwise(0)
 
 
@@ -117,7 +114,7 @@ def _statistics(text: Column) -> Column:
         return F.struct(
             F.size(words).cast("bigint").alias("n_words"),
             F.length(F.concat_ws("", words)).cast("bigint").alias("word_chars"),
-            _occurrences(text, _SYMBOLS).alias("n_symbols"),
+            _occurrences(text, _SYMBOL).alias("n_symbols"),
             repeated_lines.cast("bigint").alias("n_dup_lines"),
             _repeated_words(words).alias("n_repeat_words"),
         )

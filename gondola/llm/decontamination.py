@@ -26,7 +26,8 @@ from gondola.operators.execution import materialize
 # fingerprints of clean text. A benchmark too large for it only lets more of them through.
 SIEVE_BITS = 26
 
-_FINGERPRINTS = "array<struct<fingerprint: bigint, span: int, position: bigint, before: array<bigint>, after: array<bigint>>>"
+_FINGERPRINTS = """array<struct<
+    fingerprint: bigint, span: int, position: bigint, before: array<bigint>, after: array<bigint>>>"""
 
 
 def _gram_words(span: int | np.ndarray) -> int | np.ndarray:

@@ -115,7 +115,7 @@ class _Search:
         ranked = hub_links.join(self.nodes.select(F.col("node").alias("source"), "centrality"), "source")
         best_hub = F.max(F.struct("centrality", "source"))["source"]
         labels = ranked.groupBy(F.col("target").alias("node")).agg(best_hub.alias("label"))
-        members = lookup(spokes.select("bucket", "node", "load", F.col("hub.node").alias("hub")), labels, ["node"], "left")
+        members = lookup(spokes.withColumn("hub", F.col("hub.node")), labels, ["node"], "left")
         members = lookup(members, labels.toDF("hub", "hub_label"), ["hub"], "left")
         label = F.coalesce("label", "node")
         settled = label.isin(F.col("hub"), F.coalesce("hub_label", "hub"))

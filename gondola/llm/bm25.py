@@ -103,3 +103,9 @@ class ShardIndex:
         terms = self._terms_of[seed]
         postings = ranges(self._starts[terms], self._sizes[terms])
         return np.bincount(self._texts.take(postings), self._weights.take(postings), len(self._terms_of))
+
+    def neighbours(self, seed: int, eligible: np.ndarray) -> np.ndarray:
+        """All eligible texts that share a term with text ``seed``, best first and then in their order."""
+        scores = self.scores(seed)
+        found = np.flatnonzero(eligible & (scores > 0))
+        return found[np.argsort(-scores[found], kind="stable")]

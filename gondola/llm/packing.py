@@ -1,7 +1,9 @@
 """Training sequences made of related documents, found by lexical retrieval (after Zhao and others, 2024).
 
 A seed document opens a window, and the unused documents that BM25 ranks highest for it fill the rest. The one that
-does not fit is cut, and its remainder seeds the next window, so every sequence but a shard's last is full.
+does not fit is cut, and its remainder seeds the next window. Where neighbours run out, a fresh seed goes on. So every
+sequence but a shard's last is full.
+
 A document belongs to one shard of the index, which lets the shards be packed independently and in parallel.
 """
 
@@ -47,8 +49,7 @@ def _fill_windows(index: ShardIndex, lengths: Sequence[int], window: int) -> Ite
             if room == window:
                 break
             if neighbours is None:
-                candidates = np.flatnonzero(unused)
-                neighbours = iter(candidates[np.argsort(-index.scores(document)[candidates], kind="stable")])
+                neighbours = iter(index.neighbours(document, unused))
             document = next(neighbours, None)
 
 

@@ -87,4 +87,5 @@ class Encoder:
             places = zip(words.starts[unknown[first]].tolist(), words.lengths[unknown[first]].tolist())
             ids = self._encode_words([words.data[start : start + length].decode() for start, length in places])
             entries[unknown] = memory.store(new, ids)[which]
-        return Ragged(memory.ids.take(ranges(entries["start"], entries["size"])), bounds_of(entries["size"])[words.bounds])
+        sizes = entries["size"]
+        return Ragged(memory.ids.take(ranges(entries["start"], sizes)), bounds_of(sizes)[words.bounds])

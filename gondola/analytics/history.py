@@ -1,7 +1,7 @@
 """How each product's listing and price developed from snapshot to snapshot.
 
-Windows here run over one product's rows, which the number of snapshot dates bounds, and over one
-supermarket's rows only after these have been reduced to daily totals.
+If a product has several rows on a date, the last published of those that a report takes stands for it. So the
+number of dates bounds every window here: over one product's rows, or over one supermarket's daily totals.
 """
 
 from __future__ import annotations
@@ -16,18 +16,18 @@ from gondola.functions.prices import is_offer, pack_size, ratio
 from gondola.operators.execution import materialize
 from gondola.operators.joins import lookup
 from gondola.operators.medians import median_prices
-from gondola.operators.snapshots import with_calendar
-from gondola.schemas import PRODUCT_KEY, SNAPSHOT_KEY
+from gondola.operators.snapshots import one_per_day, snapshot_calendar
+from gondola.schemas import LISTING_KEY, PRODUCT_KEY, SNAPSHOT_KEY
 
 
 def product_timeline() -> WindowSpec:
-    """One product's rows, oldest first."""
-    return Window.partitionBy(*PRODUCT_KEY).orderBy("extracted_date", "id")
+    """One product's rows, oldest first, once there is one per day."""
+    return Window.partitionBy(*PRODUCT_KEY).orderBy("extracted_date")
 
 
 def price_steps(offers: DataFrame) -> DataFrame:
-    """Add ``previous_date`` and ``previous_price``, those of the product's offer before this one."""
-    return offers.withColumns(
+    """Each product's offer of each day, with ``previous_date`` and ``previous_price``, those of the one before."""
+    return one_per_day(offers).withColumns(
         {
             "previous_date": F.lag("extracted_date").over(product_timeline()),
             "previous_price": F.lag("price").over(product_timeline()),
@@ -47,8 +47,9 @@ def price_changes(products: DataFrame) -> DataFrame:
 
 
 def price_drops(offers: DataFrame, min_drop: Decimal = Decimal("0.1")) -> DataFrame:
-    """The offers that are at least the fraction ``min_drop`` below the product's previous offer."""
-    drops = price_steps(offers).where(F.col("price") <= F.col("previous_price") * F.lit(1 - min_drop))
+    """The offers that are at least the fraction ``min_drop`` below the product's offer on its previous date."""
+    compared = lookup(offers, price_steps(offers).select(*LISTING_KEY, "previous_date", "previous_price"), LISTING_KEY)
+    drops = compared.where(F.col("price") <= F.col("previous_price") * F.lit(1 - min_drop))
     return drops.select("id", *PRODUCT_KEY, "extracted_date", "price", "previous_date", "previous_price")
 
 
@@ -63,15 +64,16 @@ def price_intervals(products: DataFrame) -> DataFrame:
     continues = (F.lag("extracted_date").over(product_timeline()) == F.col("previous_date")) & (
         F.lag(state).over(product_timeline()) == state
     )
+    days = products.groupBy(*LISTING_KEY).agg(F.max_by(state, "id").alias("last"), F.count("*").alias("rows"))
     return (
-        with_calendar(products)
+        lookup(days.select("*", "last.*"), snapshot_calendar(products), SNAPSHOT_KEY)
         .withColumn("starts_run", ~continues.eqNullSafe(True))
         .withColumn("run", run_number(F.col("starts_run")))
         .groupBy(*PRODUCT_KEY, "run", "price", "discount_value")
         .agg(
             F.min("extracted_date").alias("valid_from"),
             F.max("extracted_date").alias("valid_to"),
-            F.count("*").alias("snapshots"),
+            F.sum("rows").alias("snapshots"),
             (F.min("age") == 0).alias("is_current"),
         )
         .select(*PRODUCT_KEY, "valid_from", "valid_to", "price", "discount_value", "snapshots", "is_current")
@@ -81,10 +83,10 @@ def price_intervals(products: DataFrame) -> DataFrame:
 def arrivals(rows: DataFrame, identity: Sequence[str], *totals: Column) -> DataFrame:
     """Count each snapshot's ``rows`` by the date ``last_seen`` on which their ``identity`` was listed before.
 
-    ``previous_date`` is the supermarket's snapshot before this one, so rows that were last seen on it have
-    been listed without a break. This takes one pass over the history and no self-join.
+    An identity must have one row per day. ``previous_date`` is the supermarket's snapshot before this one, so rows
+    that were last seen on it have been listed without a break. This takes one pass over the history and no self-join.
     """
-    timeline = Window.partitionBy(*identity).orderBy("extracted_date", "id")
+    timeline = Window.partitionBy(*identity).orderBy("extracted_date")
     by_day = Window.partitionBy("supermarket").orderBy(F.unix_date("extracted_date"))
     earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
     return (
@@ -114,7 +116,7 @@ def assortment_churn(products: DataFrame) -> DataFrame:
     """How many names each snapshot kept, launched, relisted and dropped against the one before it."""
     size = F.col("kept") + F.col("launched") + F.col("relisted")
     return (
-        arrivals(products, PRODUCT_KEY)
+        arrivals(products.select(*LISTING_KEY).distinct(), PRODUCT_KEY)
         .groupBy(*SNAPSHOT_KEY, "previous_date")
         .agg(
             rows_where(is_carried_over()).alias("kept"),
@@ -170,8 +172,8 @@ def pack_size_reductions(products: DataFrame, max_gap_days: int = 7) -> DataFram
         .agg(
             F.min("extracted_date").alias("first_date"),
             F.max("extracted_date").alias("last_date"),
-            F.min_by("price", "extracted_date").alias("first_price"),
-            F.max_by("price", "extracted_date").alias("last_price"),
+            F.min_by("price", F.struct("extracted_date", F.bitwise_not("id"))).alias("first_price"),
+            F.max_by("price", F.struct("extracted_date", "id")).alias("last_price"),
         )
         .withColumns(pack_size("name"))
     )

@@ -9,6 +9,7 @@ from gondola.analytics.history import product_timeline, run_number
 from gondola.functions import prices
 from gondola.functions.text import is_filled
 from gondola.operators.joins import once_per_key
+from gondola.operators.snapshots import one_per_day
 from gondola.schemas import PRODUCT_KEY
 
 # Compact discount labels that announce nothing. 'none' is a null coupon that was turned into text.
@@ -48,7 +49,7 @@ def episodes(products: DataFrame, lookback_days: int = 30) -> DataFrame:
     before = Window.partitionBy(*PRODUCT_KEY).orderBy(F.unix_date("extracted_date")).rangeBetween(-lookback_days, -1)
     claim, promo_price, prior_low = F.col("claimed_pct"), F.col("promo_price"), F.col("prior_low")
     return (
-        products.where(prices.is_offer())
+        one_per_day(products.where(prices.is_offer()))
         .withColumn("claimed_pct", prices.claimed_percent("discount_value"))
         .withColumn("starts_run", ~claim.eqNullSafe(F.lag(claim).over(product_timeline())))
         .withColumns({"run": run_number(F.col("starts_run")), "prior_low": F.min("price").over(before)})

@@ -14,7 +14,7 @@ from gondola.functions.prices import pack_quantity
 from gondola.functions.text import is_filled
 from gondola.operators.execution import union_all
 from gondola.operators.joins import lookup
-from gondola.operators.snapshots import dates_of, last_date
+from gondola.operators.snapshots import dates_of, last_date, one_per_day
 from gondola.schemas import LISTING_KEY, MAX_CODE_LENGTH, OFFER_FIELDS, PRODUCT_KEY, SNAPSHOT_KEY
 
 
@@ -101,10 +101,13 @@ def unit_price_mismatches(offers: DataFrame, factor: int = 2) -> DataFrame:
 
 
 def drift(staging: DataFrame, production: DataFrame) -> DataFrame:
-    """Per staged snapshot, how many products a promotion would add, change or leave as they are."""
+    """Per staged snapshot, how many products a promotion would add, change or leave as they are.
+
+    A name that production has several times that day is compared as it was last published.
+    """
     offer = F.struct(*OFFER_FIELDS)
     first_staged = staging.groupBy(*LISTING_KEY).agg(F.min_by(offer, "id").alias("staged"), F.count("*").alias("rows"))
-    same_days = production.where(F.col("extracted_date").isin(dates_of(staging)))
+    same_days = one_per_day(production.where(F.col("extracted_date").isin(dates_of(staging))))
     staged, published = F.col("staged"), F.col("published")
     return (
         first_staged.join(same_days.select(*LISTING_KEY, offer.alias("published")), list(LISTING_KEY), "full")
@@ -129,12 +132,13 @@ def snapshot_health(products: DataFrame) -> DataFrame:
     """
     day, timeline = F.col("extracted_date"), snapshot_timeline()
     is_frozen = (F.col("unchanged") == F.col("listings")) & (F.col("listings") == F.lag("listings").over(timeline))
+    listing = [*PRODUCT_KEY, "price", "discount_value"]
     loads = (
-        arrivals(products, [*PRODUCT_KEY, "price", "discount_value"])
+        arrivals(products.groupBy(*listing, "extracted_date").count(), listing, F.sum("count").alias("copies"))
         .groupBy(*SNAPSHOT_KEY, "previous_date")
         .agg(
-            F.sum("rows").alias("products"),
-            rows_where(~F.col("last_seen").eqNullSafe(day)).alias("listings"),
+            F.sum("copies").alias("products"),
+            F.sum("rows").alias("listings"),
             rows_where(is_carried_over()).alias("unchanged"),
         )
         .withColumns(

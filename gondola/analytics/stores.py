@@ -12,7 +12,7 @@ from gondola.operators import proximity
 from gondola.operators.execution import materialize
 from gondola.operators.joins import lookup, once_per_key
 from gondola.operators.proximity import POSITION
-from gondola.operators.snapshots import latest_snapshots, with_calendar
+from gondola.operators.snapshots import latest_snapshots, one_per_day, with_calendar
 
 # The columns behind each kind of difference between two snapshots of a store.
 CHANGE_FLAGS = {"moved": POSITION, "address_changed": ("address",), "hours_changed": ("schedule", "holidays")}
@@ -31,12 +31,16 @@ def current_stores(stores: DataFrame) -> DataFrame:
 
 
 def changes(stores: DataFrame) -> DataFrame:
-    """The stores that opened, closed or changed from one snapshot of their supermarket to the next."""
-    timeline = Window.partitionBy("name", "store_id").orderBy("extracted_date", "id")
+    """The stores that opened, closed or changed from one snapshot of their supermarket to the next.
+
+    Where a snapshot has a store id several times, as promotion by location allows, its last published row counts.
+    """
+    identity = ("name", "store_id")
+    timeline = Window.partitionBy(*identity).orderBy("extracted_date")
     differences = {
         flag: F.struct(*names) != F.lag(F.struct(*names)).over(timeline) for flag, names in CHANGE_FLAGS.items()
     }
-    compared = with_calendar(stores, chain="name").withColumns(
+    compared = one_per_day(with_calendar(stores, chain="name"), identity).withColumns(
         {
             "was_listed": F.lag("extracted_date").over(timeline).eqNullSafe(F.col("previous_date")),
             "stays_listed": F.lead("extracted_date").over(timeline).eqNullSafe(F.col("next_date")),

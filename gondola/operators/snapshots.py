@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.operators.joins import broadcast_if_small, lookup
+from gondola.operators.ranking import first_per_key
+from gondola.schemas import PRODUCT_KEY
 
 
 def dates_of(rows: DataFrame, column: str = "extracted_date") -> list[date]:
@@ -38,6 +41,11 @@ def latest_snapshots(rows: DataFrame, chain: str = "supermarket") -> DataFrame:
     return lookup(recent, latest, [chain, "extracted_date"], "left_semi")
 
 
+def one_per_day(rows: DataFrame, identity: Sequence[str] = PRODUCT_KEY) -> DataFrame:
+    """One row per product or store and date. Of several, the last published stands for it: the greatest ``id``."""
+    return first_per_key(rows, [*identity, "extracted_date"], [F.desc("id")])
+
+
 def snapshot_calendar(rows: DataFrame, chain: str = "supermarket") -> DataFrame:
     """One row per snapshot, with its neighbours ``previous_date`` and ``next_date`` and its ``age``.
 

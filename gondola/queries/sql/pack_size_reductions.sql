@@ -1,4 +1,8 @@
-WITH units (unit, base_unit, factor) AS (
+WITH offers AS (
+    SELECT * FROM prod_products
+    WHERE is_active AND price > 0
+    QUALIFY id = max(id) OVER (PARTITION BY supermarket, name, extracted_date)
+), units (unit, base_unit, factor) AS (
     VALUES ('g', 'g', 1), ('gr', 'g', 1), ('kg', 'g', 1000), ('ml', 'ml', 1), ('cl', 'ml', 10), ('l', 'ml', 1000),
            ('ud', 'ud', 1), ('uds', 'ud', 1)
 ), lives AS (
@@ -6,8 +10,7 @@ WITH units (unit, base_unit, factor) AS (
            arg_min(price, extracted_date) AS first_price, arg_max(price, extracted_date) AS last_price,
            regexp_extract(name, '(?s)^(.*) ([0-9]+(?:,[0-9]+)?) ?([A-Za-z]+)\.?$', ['family', 'amount', 'unit'])
                AS parts
-    FROM prod_products
-    WHERE is_active AND price > 0
+    FROM offers
     GROUP BY supermarket, name
 ), packs AS (
     SELECT lives.*, parts.family, base_unit,

@@ -3,6 +3,7 @@ WITH offers AS (
                                       '^-([0-9]{1,2})%$', 1) AS INTEGER) AS claimed_pct
     FROM prod_products
     WHERE is_active AND price > 0
+    QUALIFY id = max(id) OVER (PARTITION BY supermarket, name, extracted_date)
 ), numbered AS (
     SELECT *, row_number() OVER (PARTITION BY supermarket, name ORDER BY extracted_date)
             - row_number() OVER (PARTITION BY supermarket, name, claimed_pct ORDER BY extracted_date) AS run

@@ -1,6 +1,9 @@
 WITH kept AS (
     SELECT * FROM staging_products
     QUALIFY row_number() OVER (PARTITION BY supermarket, extracted_date, name ORDER BY id) = 1
+), published AS (
+    SELECT * FROM prod_products
+    QUALIFY id = max(id) OVER (PARTITION BY supermarket, name, extracted_date)
 ), compared AS (
     SELECT supermarket, extracted_date,
            CASE WHEN p.id IS NULL THEN 'only_staged'
@@ -8,7 +11,7 @@ WITH kept AS (
                 WHEN (s.discount_value, s.price, s.price_per_unit, s.image, s.url) IS DISTINCT FROM
                      (p.discount_value, p.price, p.price_per_unit, p.image, p.url) THEN 'changed'
                 ELSE 'unchanged' END AS outcome
-    FROM kept s FULL JOIN prod_products p USING (supermarket, extracted_date, name)
+    FROM kept s FULL JOIN published p USING (supermarket, extracted_date, name)
 ), sizes AS (
     SELECT supermarket, extracted_date, count(*) AS staged_rows, count(*) - count(DISTINCT name) AS duplicates
     FROM staging_products

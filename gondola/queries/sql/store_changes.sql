@@ -3,10 +3,12 @@ WITH steps AS (
            lag(extracted_date) OVER (PARTITION BY name ORDER BY extracted_date) AS previous_date
     FROM (SELECT DISTINCT name, extracted_date FROM prod_stores)
     QUALIFY previous_date IS NOT NULL
+), stores AS (
+    SELECT * FROM prod_stores QUALIFY id = max(id) OVER (PARTITION BY name, store_id, extracted_date)
 ), earlier AS (
-    SELECT * FROM steps JOIN prod_stores USING (name) WHERE extracted_date = previous_date
+    SELECT * FROM steps JOIN stores USING (name) WHERE extracted_date = previous_date
 ), later AS (
-    SELECT * FROM steps JOIN prod_stores USING (name) WHERE extracted_date = later_date
+    SELECT * FROM steps JOIN stores USING (name) WHERE extracted_date = later_date
 )
 SELECT * FROM (
     SELECT name AS supermarket, store_id, later_date AS extracted_date, previous_date,

@@ -1,7 +1,12 @@
-SELECT id, supermarket, name, extracted_date, price,
-       lag(extracted_date) OVER timeline AS previous_date,
-       lag(price) OVER timeline AS previous_price
-FROM prod_products
-WHERE is_active AND price > 0
-WINDOW timeline AS (PARTITION BY supermarket, name ORDER BY extracted_date)
-QUALIFY price <= 0.9 * previous_price
+WITH offers AS (
+    SELECT * FROM prod_products
+    WHERE is_active AND price > 0
+    QUALIFY id = max(id) OVER (PARTITION BY supermarket, name, extracted_date)
+)
+SELECT later.id, later.supermarket, later.name, later.extracted_date, later.price,
+       earlier.extracted_date AS previous_date, earlier.price AS previous_price
+FROM prod_products later
+ASOF JOIN offers earlier
+  ON earlier.supermarket = later.supermarket AND earlier.name = later.name
+ AND later.extracted_date > earlier.extracted_date
+WHERE later.is_active AND later.price > 0 AND later.price <= 0.9 * earlier.price

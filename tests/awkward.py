@@ -246,6 +246,7 @@ STAGING_PRODUCTS = [
     product("Sal", image=None),
     product("Nuevo de hoy"),
     product("De ayer", on=29, supermarket="atrasado"),
+    product("Miel", "2.00", on=29, supermarket="gemelos"),
 ]
 
 SCHEDULES = [
@@ -262,6 +263,9 @@ SCHEDULES = [
     "l 9-10 | L  9-10 | L 9-24:01 | L 9:5-10 | L 25-26 | L 9:60-10",
 ]
 
+# A store id that is listed twice on its second day.
+TWIN_STORES = [store("t", north, on=on, name="gemelas") for on, north in ((25, 30), (26, 31), (26, 30), (27, 32))]
+
 PROD_STORES = [
     store("a", on=27),
     store("a", on=28, address="Calle Nueva 2", holidays=None),
@@ -280,6 +284,7 @@ PROD_STORES = [
     *(store(f"polo {east}", 89.9999, east, name=f"polar {east}") for east in (0, 90, 180)),
     *(store(f"borde {east}", 0, east, name=f"borde {east}") for east in (-180, 179.9999, 179.995, 0, 180.5)),
     store("imposible", 95),
+    *TWIN_STORES,
 ]
 
 UNIT_PRICES = ["1.234,5 €/Kg", f"0,40{NBSP}€ / 100 ML.", "2€/unidad", "1.23 €/l", "1,234 €/l", "1 €/m", " ", None]
@@ -293,6 +298,15 @@ def _history(name, prices, **fields):
     return [product(name, price, on, discount_value=discount, **fields) for on, (price, discount) in offers.items()]
 
 
+# Products that are listed several times on one day.
+TWIN_PRODUCTS = [
+    product(name, price, on, supermarket="gemelos")
+    for name, price, on in [
+        *(("Miel", "2.00", 28), ("Miel", "1.00", 29), ("Miel", "2.00", 29), ("Miel", "3.00", 30)),
+        *(("Nata", "1.00", 29), ("Nata", "1.00", 29)),
+    ]
+]
+
 PROD_PRODUCTS = [
     *_history("Leche entera", {-5: "0.50", 20: "1.00", 21: "0.90", 24: None, 25: ("0.82", "-10%"), 30: ("5", "-10%")}),
     *_history("Pan tostado", {20: ("1.00", "-5%"), 21: ("1.00", None), 25: ("1.00", "-5%"), 30: ("0.80", "-20%")}),
@@ -319,6 +333,7 @@ PROD_PRODUCTS = [
     *(product(f"Unidad {i}", price_per_unit=text) for i, text in enumerate(UNIT_PRICES)),
     *(product(f"Leche en oferta {i}", "3.00", discount_value=text) for i, text in enumerate(DISCOUNTS)),
     *(product(f"Corto {i}", on=on, supermarket="parcial") for on, n in ((26, 5), (27, 2), (28, 1)) for i in range(n)),
+    *TWIN_PRODUCTS,
 ]
 
 TERMS = [
@@ -338,6 +353,7 @@ SEARCH_LOG = [
     *(search("sal", latitude=north, longitude=east) for north, east in [(None, 0), (91, 0), (nan, 0), (0, inf)]),
     *(search(term, visitor_id=9, minute=minute, on=28) for term, minute in [(None, 1400), ("b", 1460), ("a", 1430)]),
     search("c", visitor_id=9, searched_at=at(28, minutes=1490, microseconds=1)),
+    search("miel", on=29),
     *[search("pan", visitor_id=9, query_id=900)] * 3,
 ]
 

@@ -103,7 +103,8 @@ def test_json_is_valid_exactly_if_the_standard_library_reads_it(spark):
 
     # Made-up valid documents, which are then corrupted on purpose.
     documents = [['{', '"a"', ":", "[", "1", ",", "{}", "]", "}"], ["[", '"x"', ",", "-2.5e3", "]"], ["true"]]
-    scraps = [*'{}[],:" \n0.', "'a'", "NaN", "null", "/**/", '"\\q"', '"\t"', ',"total":1', ',"value":1', ',"digest":""}']
+    scraps = [*'{}[],:" \n0.', "'a'", "NaN", "null", "/**/", '"\\q"', '"\t"']
+    scraps += [',"total":1', ',"value":1', ',"digest":""}']
     chance, candidates = random.Random(4), set()
     for _ in range(6000):
         pieces = list(chance.choice(documents))

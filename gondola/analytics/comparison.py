@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.functions.prices import is_offer, ratio
 from gondola.functions.text import match_key
 
-_PAIR = ("supermarket_a", "supermarket_b")
-_PAIR_COUNTS = ("comparisons", "products", "a_cheaper", "b_cheaper")
-
 
 def _lowest_prices(products: DataFrame) -> DataFrame:
     """Each supermarket's lowest offer per match key and day."""
@@ -44,50 +36,68 @@ def price_spreads(products: DataFrame) -> DataFrame:
     )
 
 
-def _pair_totals(shared: DataFrame) -> DataFrame:
-    """Partial totals per pair of supermarkets, from rows that each hold one product's ``prices``.
-
-    A product is a matrix of days by supermarkets, and a whole batch of products is summed into square
-    matrices of supermarkets. So no row is ever made for a single comparison.
-    """
-    measures = (*_PAIR_COUNTS, "log_ratio")
-
-    def compare(prices: np.ndarray) -> np.ndarray:
-        is_priced = np.isfinite(prices).astype(float)
-        shared_days = is_priced.T @ is_priced
-        cheaper_days = (prices[:, :, None] < prices[:, None, :]).sum(axis=0)
-        log_prices = np.nan_to_num(np.log(prices)).T @ is_priced
-        return np.dstack([shared_days, shared_days > 0, cheaper_days, cheaper_days.T, log_prices - log_prices.T])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            day, supermarket, price = batch["prices"].values.flatten()
-            encoded = supermarket.dictionary_encode()
-            day, seller, price, names = day.to_numpy(), encoded.indices.to_numpy(), price.to_numpy(), encoded.dictionary
-            totals = np.zeros((len(names), len(names), len(measures)))
-            for start, end in pairwise(batch["prices"].offsets.to_pylist()):
-                days, row = np.unique(day[start:end], return_inverse=True)
-                sellers, column = np.unique(seller[start:end], return_inverse=True)
-                prices = np.full((len(days), len(sellers)), np.nan)
-                prices[row, column] = price[start:end]
-                totals[np.ix_(sellers, sellers)] += compare(prices)
-            a, b = np.nonzero(totals[:, :, 0])
-            yield pa.record_batch([names.take(a), names.take(b), *totals[a, b].T], [*_PAIR, *measures])
-
-    schema = ", ".join([*(f"{side} string" for side in _PAIR), *(f"{measure} double" for measure in measures)])
-    return shared.select("prices").mapInArrow(add_up, schema).where(F.col("supermarket_a") < F.col("supermarket_b"))
+def _shelves(prices: DataFrame, *fields: Column | str) -> DataFrame:
+    """Per product and day, a ``shelf`` with one entry for each of two or more supermarkets, in their order."""
+    shelf = F.sort_array(F.collect_list(F.struct("supermarket", *fields))).alias("shelf")
+    return prices.groupBy("match_key", "extracted_date").agg(shelf).where(F.size("shelf") > 1)
 
 
 def price_gaps(products: DataFrame) -> DataFrame:
     """For each pair of supermarkets, which one is cheaper on the products that both sell on the same day.
 
-    A product's prices are gathered only once they are down to one per supermarket and day.
+    Prices are down to one per supermarket and day before a product's are brought together. Its comparisons are then
+    made and summed in one stage, so none of them is shuffled.
     """
-    entry = F.struct(F.unix_date("extracted_date").alias("day"), "supermarket", F.col("price").cast("double"))
-    gathered = _lowest_prices(products).repartition("match_key").groupBy("match_key")
-    shared = gathered.agg(F.collect_list(entry).alias("prices")).where(
-        F.array_min("prices.supermarket") != F.array_max("prices.supermarket")
+    a, b = F.col("a"), F.col("b")
+    per_product = (
+        _shelves(_lowest_prices(products).repartition("match_key"), "price", F.log("price").alias("log_price"))
+        .select("match_key", "shelf", F.posexplode("shelf").alias("place", "a"))
+        .select("match_key", "a", F.explode(F.slice("shelf", F.col("place") + 2, F.size("shelf"))).alias("b"))
+        .groupBy("match_key", a["supermarket"].alias("supermarket_a"), b["supermarket"].alias("supermarket_b"))
+        .agg(
+            F.count("*").alias("days"),
+            F.count_if(a["price"] < b["price"]).alias("a_days"),
+            F.count_if(b["price"] < a["price"]).alias("b_days"),
+            F.sum(a["log_price"] - b["log_price"]).alias("log_ratio"),
+        )
+    )
+    return per_product.groupBy("supermarket_a", "supermarket_b").agg(
+        F.sum("days").alias("comparisons"),
+        F.count("*").alias("products"),
+        F.sum("a_days").alias("a_cheaper"),
+        F.sum("b_days").alias("b_cheaper"),
+        F.exp(F.sum("log_ratio") / F.sum("days")).alias("price_ratio"),
+    )
+
+
+def followers(products: DataFrame, max_lag_days: int = 7) -> DataFrame:
+    """How often and how soon each supermarket follows another's price moves, by their ``direction``.
+
+    A leader's move is a chance for every other supermarket that prices the product that day. It is followed by that
+    supermarket's first move in the same direction within ``max_lag_days`` after it.
+    """
+    day, price = F.col("extracted_date"), F.col("price")
+    timeline = Window.partitionBy("match_key", "supermarket").orderBy("day_number")
+    previous = F.lag(price).over(timeline)
+
+    def days_until(direction: str) -> Column:
+        next_move = F.min(F.when(F.col("direction") == direction, day)).over(timeline.rangeBetween(1, max_lag_days))
+        return F.datediff(next_move, day)
+
+    moves = (
+        _lowest_prices(products)
+        .repartition("match_key")
+        .withColumn("day_number", F.unix_date(day))
+        .withColumn("direction", F.when(price > previous, "up").when(price < previous, "down"))
+        .withColumns({"until_up": days_until("up"), "until_down": days_until("down")})
+    )
+    leader, follower = F.col("leader"), F.col("follower")
+    lag = F.when(leader["direction"] == "up", follower["until_up"]).otherwise(follower["until_down"])
+    return (
+        _shelves(moves, "direction", "until_up", "until_down")
+        .select("shelf", F.explode(F.filter("shelf", lambda entry: entry["direction"].isNotNull())).alias("leader"))
+        .select(leader, F.explode("shelf").alias("follower"))
+        .where(leader["supermarket"] != follower["supermarket"])
+        .groupBy(leader["supermarket"].alias("leader"), follower["supermarket"].alias("follower"), "leader.direction")
+        .agg(F.count("*").alias("chances"), F.count(lag).alias("followed"), F.avg(lag).alias("avg_lag_days"))
     )
-    counts = (F.sum(name).cast("long").alias(name) for name in _PAIR_COUNTS)
-    price_ratio = F.exp(F.sum("log_ratio") / F.sum("comparisons")).alias("price_ratio")
-    return _pair_totals(shared).groupBy(*_PAIR).agg(*counts, price_ratio)

@@ -170,6 +170,14 @@ def retailer_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.price_gaps(_products(spark, data_dir))
 
 
+def price_change_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which supermarkets follow another's price rises and cuts within a week, how often and how fast.
+
+    A chain that follows most of a rival's moves within a day or two is probably watching that rival's prices.
+    """
+    return comparison.followers(_products(spark, data_dir))
+
+
 def normalize_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit price labels as euros per kilogram, litre or piece.
 

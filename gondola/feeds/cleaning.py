@@ -71,13 +71,17 @@ def type_tile_products(raw: DataFrame) -> DataFrame:
     return raw.withColumn("price", _tile_price_digits().try_cast(PRICE))
 
 
-def best_offers(offers: DataFrame, source_order: Sequence[Column | str]) -> DataFrame:
-    """One offer per product and day: the greatest discount text, then the greatest price, nulls highest.
+def offer_priority(source_order: Sequence[Column | str]) -> list[Column | str]:
+    """The order among rival offers: the greatest discount text, then the greatest price, nulls highest.
 
     Discounts compare as text, so '-9%' beats '-10%'.
     """
-    priority = [F.desc_nulls_first("discount_value"), F.desc_nulls_first("price"), *source_order]
-    return first_per_key(offers, LISTING_KEY, priority)
+    return [F.desc_nulls_first("discount_value"), F.desc_nulls_first("price"), *source_order]
+
+
+def best_offers(offers: DataFrame, source_order: Sequence[Column | str]) -> DataFrame:
+    """The first offer of each product and day by :func:`offer_priority`."""
+    return first_per_key(offers, LISTING_KEY, offer_priority(source_order))
 
 
 def without_null_texts(products: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gondola.functions import urls
 from gondola.functions.instants import micros, utc_date
 from gondola.functions.text import is_filled, or_empty
-from gondola.operators.ranking import first_per_key
 
 FIRST_ERROR_STATUS = 400
 
@@ -42,8 +41,8 @@ def with_cached_html(requests: DataFrame, cache: DataFrame) -> DataFrame:
 
 
 def cache_entries(fetch_log: DataFrame) -> DataFrame:
-    """The newest successful response per cache key, in the layout of the stored cache."""
-    entries = keyed(fetch_log.where(succeeded())).select(
+    """The successful responses, in the layout of the stored cache."""
+    return keyed(fetch_log.where(succeeded())).select(
         "cache_key",
         F.col("full_url").alias("url"),
         or_empty("body").alias("html"),
@@ -51,7 +50,6 @@ def cache_entries(fetch_log: DataFrame) -> DataFrame:
         "fetch_id",
         utc_date("fetched_at").alias("fetched_date"),
     )
-    return first_per_key(entries, ["cache_key"], newest_first())
 
 
 def stale_entries(cache: DataFrame, fetch_log: DataFrame) -> DataFrame:

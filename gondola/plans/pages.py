@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gondola import schemas
 from gondola.feeds import captures, page_cache
 from gondola.functions.instants import utc_date
-from gondola.operators.execution import materialize, union_all
 from gondola.operators.ranking import without_copies
 from gondola.sources.tables import DatedTable
 from gondola.sources.warehouse import Warehouse
@@ -16,22 +15,15 @@ from gondola.sources.warehouse import Warehouse
 
 def import_cache(entries: DataFrame, warehouse: Warehouse) -> None:
     """Start the stored cache from entries that were kept elsewhere."""
-    warehouse.page_cache.overwrite(entries.withColumn("fetched_date", utc_date("fetched_at")))
+    warehouse.page_cache.versions.overwrite(entries.withColumn("fetched_date", utc_date("fetched_at")))
 
 
 def cache_responses(fetch_log: DataFrame, warehouse: Warehouse) -> None:
     """Fold successful responses into the stored cache. An entry only ever gives way to a newer one.
 
-    Who wins is decided from the cache's key and time columns. Markup is rewritten only for the days that
-    gain or lose an entry.
+    No stored markup is read or rewritten: the responses are appended, and a reader takes each page's newest.
     """
-    cache = warehouse.page_cache
-    version = F.struct("fetched_at", "fetch_id")
-    held = cache.read().select("cache_key", version.alias("held_version"), F.col("fetched_date").alias("held_date"))
-    is_newer = F.col("held_version").isNull() | (version > F.col("held_version"))
-    winners = materialize(page_cache.cache_entries(fetch_log).join(held, "cache_key", "left").where(is_newer))
-    days = winners.select(F.explode(F.array("fetched_date", "held_date")).alias("fetched_date")).dropna()
-    cache.update(days, lambda stored: union_all([stored.join(winners, "cache_key", "left_anti"), winners]))
+    warehouse.page_cache.add(page_cache.cache_entries(fetch_log))
 
 
 def split_by_cache(fetch_log: DataFrame, cache: DataFrame, warehouse: Warehouse) -> DataFrame:

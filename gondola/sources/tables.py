@@ -100,6 +100,7 @@ class DatedTable:
         """
         dates, lowest, highest = rows.agg(F.collect_set(self.date_column), F.min(id_column), F.max(id_column)).first()
         if dates:
+            self.recover()
             stored = self.read(dates).where(F.col(id_column).between(lowest, highest))
             self.append(without_copies(rows, id_column).join(stored, id_column, "left_anti"))
         return sorted(dates)

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from gondola import schemas
 from gondola.sources.tables import DatedTable, RawTable
+from gondola.sources.versions import VersionedTable
 
 _STORE_FIELDS = ("store_id", "address", "schedule", "holidays", "latitude", "longitude")
 _PRODUCT_FIELDS = ("discount_value", "price", "price_per_unit", "name", "image", "url")
@@ -79,10 +80,11 @@ class Warehouse:
         return DatedTable(self.spark, self.path("prod/search_index"), schemas.SEARCH_INDEX, sort_by=("lexeme",))
 
     @property
-    def page_cache(self) -> DatedTable:
-        """One page per cache key, stored by the day it was fetched. ``fetch_id`` is null in imported rows."""
+    def page_cache(self) -> VersionedTable:
+        """The newest page per cache key, stored by the day it was fetched. ``fetch_id`` is null in imported rows."""
         schema = schemas.extended(schemas.PAGE_CACHE, fetch_id=schemas.BIGINT, fetched_date=schemas.DATE)
-        return DatedTable(self.spark, self.path("crawl/page_cache"), schema, "fetched_date", ("cache_key",))
+        versions = DatedTable(self.spark, self.path("crawl/page_cache"), schema, "fetched_date", ("cache_key",))
+        return VersionedTable(versions, ["cache_key"], [F.desc("fetched_at"), F.desc("fetch_id")], "fetch_id")
 
     @property
     def pages_to_fetch(self) -> DatedTable:
@@ -108,13 +110,13 @@ class Warehouse:
 
         This replaces what the step refused earlier for the same snapshots, so a rerun lists each row once.
         """
-        entries = quarantine_entries(checked.where(F.col("reason").isNotNull()), chain)
+        entries = _quarantine_entries(checked.where(F.col("reason").isNotNull()), chain)
         scope = checked.select(F.col(chain).alias("supermarket"), "extracted_date")
         self.quarantine(step).replace_snapshots(scope, entries)
         return checked.where(F.col("reason").isNull()).drop("reason")
 
 
-def quarantine_entries(refused: DataFrame, chain: str = "supermarket") -> DataFrame:
+def _quarantine_entries(refused: DataFrame, chain: str = "supermarket") -> DataFrame:
     """Rows with a ``reason``, in the layout of a quarantine table."""
     others = [name for name in refused.columns if name not in (chain, "extracted_date", "reason")]
     record = F.to_json(F.struct(*others), {"ignoreNullFields": "false"})

@@ -2,6 +2,6 @@
 
 No stream here may drop a row for being late, which rules out watermarks, and without watermarks Spark's
 in-memory state would grow for ever. So each job keeps its state in tables stored by date, and a micro-batch
-reads and rewrites only the dates that it touches. Applying a batch twice changes nothing, which makes a
-restart from the stream's checkpoint exact.
+works out the keys that it touches and appends what has changed. Applying a batch twice changes nothing, which
+makes a restart from the stream's checkpoint exact.
 """

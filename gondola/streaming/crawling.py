@@ -11,11 +11,14 @@ from pyspark.sql.types import ArrayType
 from gondola.feeds import captures, impressions
 from gondola.feeds.page_cache import succeeded
 from gondola.functions.instants import utc_date, window_start
+from gondola.operators.execution import cached
+from gondola.operators.joins import lookup
 from gondola.operators.ranking import first_per_key
-from gondola.operators.snapshots import dates_of
+from gondola.operators.snapshots import snapshots_of
 from gondola.plans.pages import cache_responses
-from gondola.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIMESTAMP, layout
-from gondola.sources.warehouse import Warehouse, quarantine_entries
+from gondola.schemas import BIGINT, DATE, DOUBLE, INT, LISTING_KEY, SNAPSHOT_KEY, TEXT, TIMESTAMP, layout
+from gondola.sources.versions import VersionedTable
+from gondola.sources.warehouse import Warehouse
 from gondola.streaming.runner import StreamingJob
 
 TOO_MANY_REQUESTS = 429
@@ -40,6 +43,7 @@ _CAPTURED_PRODUCTS = layout(
     source_file=TEXT,
     extracted_category=TEXT,
 )
+_FAULTY_PAGES = layout(supermarket=TEXT, extracted_date=DATE, source_file=TEXT, seq=BIGINT, reason=TEXT)
 _FETCHES = layout(fetch_id=BIGINT, supermarket=TEXT, status=INT, window_start=TIMESTAMP, day=DATE)
 _HEALTH_COUNTS = ("attempts", "succeeded", "http_errors", "timeouts", "throttled")
 _WINDOWS = layout(supermarket=TEXT, window_start=TIMESTAMP, **dict.fromkeys(_HEALTH_COUNTS, BIGINT), day=DATE)
@@ -51,11 +55,15 @@ class PageCacheJob(StreamingJob):
     name = "page_cache"
     source = "fetch_log"
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.cache = warehouse.page_cache
+
     def apply(self, batch: DataFrame) -> None:
         cache_responses(batch, self.warehouse)
 
     def result(self) -> DataFrame:
-        return self.warehouse.page_cache.read()
+        return self.cache.read()
 
 
 class FetchHealthJob(StreamingJob):
@@ -68,7 +76,7 @@ class FetchHealthJob(StreamingJob):
         super().__init__(warehouse)
         self.window = window
         self.fetches = self.table("fetches", _FETCHES, "day")
-        self.windows = self.table("windows", _WINDOWS, "day")
+        self.windows = self.revised_table("windows", _WINDOWS, ["window_start", "supermarket"], "day")
 
     def apply(self, batch: DataFrame) -> None:
         fetches = batch.withColumn("window_start", window_start("fetched_at", self.window))
@@ -87,7 +95,7 @@ class FetchHealthJob(StreamingJob):
             F.count_if(status.isNull()).alias("timeouts"),
             F.count_if(status == TOO_MANY_REQUESTS).alias("throttled"),
         )
-        self.windows.update(days, lambda stored: stored.where(~is_touched).unionByName(counts))
+        self.windows.replace(days, lambda stored: stored.where(is_touched), counts)
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("day")
@@ -105,17 +113,23 @@ class CapturedProductsJob(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.pages = self.table("pages", _READ_PAGES)
-        self.products = self.table("products", _CAPTURED_PRODUCTS)
+        self.pages = VersionedTable(self.table("pages", _READ_PAGES), captures.PAGE, [F.desc("seq")], "seq")
+        self.products = self.revised_table("products", _CAPTURED_PRODUCTS, LISTING_KEY)
+        self.quarantine = self.revised_table("quarantine", _FAULTY_PAGES, captures.PAGE)
 
     def apply(self, batch: DataFrame) -> None:
-        dates = dates_of(captures.shop_responses(batch))
-        read = impressions.read_pages(captures.saved_pages(batch).select(*captures.PAGE, "seq", "body"))
-        self.pages.update(dates, lambda stored: first_per_key(stored.unionByName(read), captures.PAGE, [F.desc("seq")]))
-        pages = self.pages.read(dates)
-        faulty = pages.where(F.col("reason").isNotNull()).select(*captures.PAGE, "seq", "reason")
-        self.warehouse.quarantine(self.name).overwrite(quarantine_entries(faulty), dates)
-        self.products.overwrite(impressions.unique_products(pages), dates)
+        responses = captures.shop_responses(batch).select(*captures.PAGE, "seq", "body")
+        with cached(impressions.read_pages(responses)) as read:
+            dates, snapshots = self.pages.add(read), snapshots_of(read)
+        if not dates:
+            return
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return lookup(rows, snapshots, SNAPSHOT_KEY, "left_semi")
+
+        pages = first_per_key(touched(self.pages.versions.read(dates)), self.pages.key, self.pages.order)
+        self.quarantine.replace(dates, touched, pages.where(F.col("reason").isNotNull()))
+        self.products.replace(dates, touched, impressions.unique_products(pages))
 
     def result(self) -> DataFrame:
         return self.products.read()

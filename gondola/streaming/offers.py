@@ -11,13 +11,17 @@ from gondola.analytics.history import price_drops
 from gondola.feeds import cleaning
 from gondola.functions.prices import is_offer
 from gondola.operators.execution import union_all
-from gondola.operators.joins import lookup
+from gondola.operators.joins import broadcast_if_small, lookup
 from gondola.operators.ranking import first_per_key
 from gondola.operators.snapshots import dates_of
-from gondola.schemas import BIGINT, DATE, PRICE, PRODUCT_KEY, RAW_PRODUCTS, TEXT, extended, layout
+from gondola.schemas import BIGINT, DATE, LISTING_KEY, PRICE, PRODUCT_KEY, RAW_PRODUCTS, TEXT, extended, layout
+from gondola.sources.versions import VersionedTable
 from gondola.sources.warehouse import Warehouse
 from gondola.streaming.runner import StreamingJob
 
+# A snapshot that is later than so many days' opening prices has to search the history itself.
+KEPT_OPENINGS = 3
+
 _OFFERS = layout(
     name=TEXT,
     supermarket=TEXT,
@@ -44,14 +48,14 @@ class OfferStagingJob(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.offers = self.table("staging", _OFFERS)
+        priority = cleaning.offer_priority(["row_id"])
+        self.offers = VersionedTable(self.table("staging", _OFFERS), LISTING_KEY, priority, "row_id")
         self.quarantine = self.table("quarantine", extended(RAW_PRODUCTS, reason=TEXT))
 
     def apply(self, batch: DataFrame) -> None:
         checked = cleaning.check_tile_products(batch.where(F.col("feed") == "tile"))
         self.quarantine.add_unseen(checked.where(F.col("reason").isNotNull()), "row_id")
-        offers = cleaning.type_tile_products(checked.where(F.col("reason").isNull())).select(*_OFFERS.names)
-        self.offers.update(offers, lambda stored: cleaning.best_offers(stored.unionByName(offers), ["row_id"]))
+        self.offers.add(cleaning.type_tile_products(checked.where(F.col("reason").isNull())).select(*_OFFERS.names))
 
     def result(self) -> DataFrame:
         return cleaning.without_null_texts(self.offers.read())
@@ -71,16 +75,18 @@ class PriceDropJob(StreamingJob):
         super().__init__(warehouse)
         self.prices = self.table("prices", _PRICES)
         self.openings = self.table("openings", extended(_PRICES, day=DATE), "day")
-        self.alerts = self.table("alerts", _ALERTS)
+        self.alerts = self.revised_table("alerts", _ALERTS, ["id"])
 
     def _opening_prices(self, day: date) -> DataFrame:
         """Each product's last offer before the day, so that a batch need not search the whole history.
 
-        They are rolled forward from an earlier day's. Those of later days are outdated by now and emptied.
+        They are rolled forward from an earlier day's. Those of later days are outdated by now and emptied, as are
+        all but the last few of the earlier ones.
         """
         stored = dates_of(self.openings.read(), "day")
-        self.openings.clear(later for later in stored if later > day)
-        start = max((earlier for earlier in stored if earlier <= day), default=date.min)
+        kept = [earlier for earlier in stored if earlier <= day][-KEPT_OPENINGS:]
+        self.openings.clear(set(stored).difference(kept))
+        start = max(kept, default=date.min)
         between = [earlier for earlier in self.prices.dates() if start <= earlier < day]
         if between:
             known = union_all([self.openings.read([start]), self.prices.read(between)])
@@ -93,12 +99,14 @@ class PriceDropJob(StreamingJob):
         arrived = self.prices.add_unseen(offers, "id")
         if not arrived:
             return
+        products = broadcast_if_small(offers.select(*PRODUCT_KEY).distinct())
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return lookup(rows, products, PRODUCT_KEY, "left_semi")
+
         days = [day for day in self.prices.dates() if day >= arrived[0]]
-        touched = offers.select(*PRODUCT_KEY).distinct()
-        history = self._opening_prices(arrived[0]).unionByName(self.prices.read(days))
-        drops = price_drops(lookup(history, touched, PRODUCT_KEY, "left_semi"))
-        current = drops.where(F.col("extracted_date") >= arrived[0])
-        self.alerts.update(days, lambda stored: lookup(stored, touched, PRODUCT_KEY, "left_anti").unionByName(current))
+        drops = price_drops(touched(self._opening_prices(arrived[0]).unionByName(self.prices.read(days))))
+        self.alerts.replace(days, touched, drops.where(F.col("extracted_date") >= arrived[0]))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

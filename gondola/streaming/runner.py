@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from gondola.operators.execution import scratch_space
 from gondola.sources.files import Folder
 from gondola.sources.tables import DatedTable
+from gondola.sources.versions import RevisedTable, VersionedTable
 from gondola.sources.warehouse import Warehouse
 
 
@@ -33,6 +34,18 @@ class StreamingJob(ABC):
         """One of the job's own tables."""
         return DatedTable(self.warehouse.spark, self.path(name), schema, date_column)
 
+    def revised_table(
+        self, name: str, schema: StructType, key: Sequence[str], date_column: str = "extracted_date"
+    ) -> RevisedTable:
+        """One of the job's own tables whose rows can change or be withdrawn."""
+        return RevisedTable(self.warehouse.spark, self.path(name), schema, key, date_column)
+
+    def compact(self) -> None:
+        """Drop the outdated rows of the job's tables. Like any writer, this must not run beside the stream."""
+        for table in vars(self).values():
+            if isinstance(table, (RevisedTable, VersionedTable)):
+                table.compact()
+
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
         """Bring the tables up to date with the batch. After a stop, the last batch may come again."""

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.analytics.catalog import current_products
 from gondola.functions.instants import utc_date
-from gondola.operators.joins import lookup
+from gondola.operators.execution import materialize
+from gondola.operators.joins import broadcast_if_small, lookup
 from gondola.schemas import BIGINT, DATE, DOUBLE, TEXT, TIMESTAMP, layout
 from gondola.search.matching import Searchable
 from gondola.search.reports import best_hits
@@ -20,8 +21,6 @@ from gondola.sources.files import Folder
 from gondola.sources.warehouse import Warehouse
 from gondola.streaming.runner import StreamingJob
 
-_ONE_DAY = timedelta(days=1)
-
 _FOUND_TERMS = layout(term=TEXT, hits=BIGINT, best_id=BIGINT, best_rank=DOUBLE)
 _ANSWERS = layout(query_id=BIGINT, hits=BIGINT, best_id=BIGINT, best_rank=DOUBLE, day=DATE)
 _SEARCHES = layout(query_id=BIGINT, visitor_id=BIGINT, term=TEXT, searched_at=TIMESTAMP, day=DATE)
@@ -40,7 +39,7 @@ class SearchAnswersJob(StreamingJob):
     """Answers each search once, against the catalog that is current when the job is made.
 
     The catalog comes from ``products``, or else from the warehouse's published products. The same terms are
-    searched again and again, so the job remembers what each of them has found in it.
+    searched again and again, so the job remembers what each of them has found in it, if only nothing.
     """
 
     name = "search_answers"
@@ -60,8 +59,10 @@ class SearchAnswersJob(StreamingJob):
 
     def apply(self, batch: DataFrame) -> None:
         searches = batch.select("query_id", "term", utc_date("searched_at").alias("day"))
-        new_terms = searches.select("term").distinct().join(self._found(), "term", "left_anti")
-        best_hits(new_terms, self.catalog).write.parquet(self._found_terms.path, mode="append")
+        new_terms = searches.select("term").dropna().distinct().join(self._found(), "term", "left_anti")
+        if not new_terms.isEmpty():
+            found = new_terms.join(best_hits(new_terms, self.catalog), "term", "left")
+            found.write.parquet(self._found_terms.path, mode="append")
         self.answers.add_unseen(lookup(searches, self._found(), ["term"], "left").fillna(0, ["hits"]), "query_id")
 
     def result(self) -> DataFrame:
@@ -77,33 +78,39 @@ class SearchSessionsJob(StreamingJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.searches = self.table("searches", _SEARCHES, "day")
-        self.sessions = self.table("sessions", _SESSIONS, "day")
+        self.sessions = self.revised_table("sessions", _SESSIONS, ["visitor_id", "started_at"], "day")
 
-    def _last_days_by_first(self, arrived: Sequence[date]) -> dict[date, date]:
-        """The days whose sessions can change, each with the last day that a session starting on it reaches.
+    def _sessions_around(self, visits: DataFrame, arrived: Sequence[date]) -> tuple[DataFrame, list[date]]:
+        """The whole sessions that touch their visitor's ``visit_days``, and the days that had to be read for them.
 
-        The gap that ends a session is shorter than a day, so a search can only extend sessions that touch its
-        own day or a neighbouring one.
+        The pause that ends a session is shorter than a day. So a session is whole if a day more than it lasts has
+        been read on both sides, and the margin is doubled until that holds for all.
         """
-        eve = datetime.combine(arrived[0] - _ONE_DAY, time(), UTC)
-        recent = self.sessions.read().where(F.col("ended_at") >= eve)
-        spans = recent.groupBy("day").agg(utc_date(F.max("ended_at"))).collect()
-        touching = {
-            first: last for first, last in spans if any(first - _ONE_DAY <= day <= last + _ONE_DAY for day in arrived)
-        }
-        return {day: day for day in arrived} | touching
+        first, last, margin = utc_date("started_at"), utc_date("ended_at"), 2
+        is_touched = F.exists("visit_days", lambda day: day.between(first, last))
+        while True:
+            days = [day for day in self.searches.dates() if any(abs((day - new).days) <= margin for new in arrived)]
+            nearby = sessions(lookup(self.searches.read(days), visits, ["visitor_id"], "left_semi"))
+            found = materialize(lookup(nearby, visits, ["visitor_id"]).where(is_touched).withColumn("day", first))
+            if found.where(F.datediff(last, first) >= margin).isEmpty():
+                return found, days
+            margin *= 2
 
     def apply(self, batch: DataFrame) -> None:
-        identified = batch.where(F.col("visitor_id").isNotNull())
-        arrived = self.searches.add_unseen(identified.withColumn("day", utc_date("searched_at")), "query_id")
+        identified = batch.where(F.col("visitor_id").isNotNull()).withColumn("day", utc_date("searched_at"))
+        arrived = self.searches.add_unseen(identified, "query_id")
         if not arrived:
             return
-        spans = self._last_days_by_first(arrived)
-        # The searches of a day's eve show which of its sessions began earlier.
-        stretches = [(first - _ONE_DAY, last) for first, last in spans.items()]
-        needed = [day for day in self.searches.dates() if any(eve <= day <= last for eve, last in stretches)]
-        found = sessions(self.searches.read(needed)).withColumn("day", utc_date("started_at"))
-        self.sessions.update(spans, lambda _: found.where(F.col("day").isin(*spans)))
+        visits = broadcast_if_small(identified.groupBy("visitor_id").agg(F.collect_set("day").alias("visit_days")))
+        found, days = self._sessions_around(visits, arrived)
+
+        def absorbed(stored: DataFrame) -> DataFrame:
+            """Searches are only ever added, so a stored session lies within the one that it has become."""
+            is_within = F.col("old.started_at").between(F.col("new.started_at"), F.col("new.ended_at"))
+            same_visitor = F.col("old.visitor_id") == F.col("new.visitor_id")
+            return stored.alias("old").join(found.alias("new"), same_visitor & is_within, "left_semi")
+
+        self.sessions.replace(days, absorbed, found)
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop("day")

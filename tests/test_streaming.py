@@ -12,8 +12,8 @@ from gondola.streaming.crawling import CapturedProductsJob, FetchHealthJob, Page
 from gondola.streaming.offers import OfferStagingJob, PriceDropJob
 from gondola.streaming.runner import folder_stream
 from gondola.streaming.searches import SearchAnswersJob, SearchSessionsJob
-from tests.building import at, frame, product, search
-from tests.comparing import Stopped, assert_same_rows, expected_rows, rows_of
+from tests.building import at, capture, fetch, frame, listing, product, raw_product, search
+from tests.comparing import Stopped, assert_same_rows, expected_rows, files_below, rows_of
 
 JOBS = {
     "stream_captured_products": (CapturedProductsJob, "proxy_captures"),
@@ -49,14 +49,40 @@ def test_disorder_repeats_and_a_stop_before_the_commit(spark, awkward_dir, wareh
     resumed = job_type(warehouse, *catalog)
     resumed.catch_up(stream)
 
+    before = rows_of(resumed.result())
+    resumed.compact()
     result = resumed.result()
+    assert_same_rows(rows_of(result), before)
     if job_type is PageCacheJob:
         result = result.withColumn("html_md5", F.md5("html")).drop("html", "fetched_date")
     assert_same_rows(rows_of(result), expected_rows(query, awkward_dir))
     if job_type is OfferStagingJob:
         assert resumed.quarantine.read().count() == 7
     if job_type is CapturedProductsJob:
-        assert warehouse.quarantine(resumed.name).read().count() == len(expected_rows("page_error_report", awkward_dir))
+        assert resumed.quarantine.read().count() == len(expected_rows("page_error_report", awkward_dir))
+
+
+@pytest.mark.parametrize(
+    ("job_type", "row"),
+    [
+        (PageCacheJob, lambda i, turn: fetch(f"/{i}", f"page {turn}", minute=turn)),
+        (FetchHealthJob, lambda i, turn: fetch("/", "", minute=10 * i)),
+        (CapturedProductsJob, lambda i, turn: capture(f"/{i}", listing([{"item_name": f"p{i}", "price": turn}]))),
+        (OfferStagingJob, lambda i, turn: raw_product(f"p{i}", str(turn))),
+        (PriceDropJob, lambda i, turn: product(f"p{i // 2}", 9 - turn - 4 * (1 - i % 2), on=30 - i % 2)),
+        (SearchSessionsJob, lambda i, turn: search("pan", visitor_id=i, minute=turn)),
+    ],
+)
+def test_a_one_row_batch_appends_a_few_rows_and_rewrites_nothing(spark, warehouse, job_type, row):
+    job, id_column = job_type(warehouse), INPUT_SCHEMAS[job_type.source].names[0]
+    job.apply(frame(spark, job.source, [row(i, 1) for i in range(40)]))
+    files, result = files_below(warehouse.root), rows_of(job.result())
+    job.apply(frame(spark, job.source, [row(0, 2) | {id_column: 99}]))
+
+    assert files.items() < files_below(warehouse.root).items()
+    added = [path for path in files_below(warehouse.root).keys() - files.keys() if "/openings/" not in path]
+    assert sum(pq.read_metadata(path).num_rows for path in added) <= 2
+    assert sum(new not in result for new in rows_of(job.result())) == 1
 
 
 def test_late_snapshots_add_correct_and_withdraw_alerts(spark, warehouse):

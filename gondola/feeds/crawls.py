@@ -1,19 +1,21 @@
 """Whole crawls of the tile feed, replayed from the fetch log, and reports on how they went.
 
-A crawl is one shop on one day. All crawls advance together, one join per level of the shop.
+A crawl is one shop on one day. All crawls advance together, one join per level of the shop. Markup is the bulk of
+the data, so each page is parsed where it is scanned, and only what it says is ever shuffled.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.feeds import tile_pages
-from gondola.feeds.page_cache import keyed, newest_first, succeeded, usable_pages
+from gondola.feeds.page_cache import keyed, newest_first, succeeded
+from gondola.feeds.tile_pages import GRID_PAGE_SIZE, Grid
 from gondola.functions import urls
-from gondola.functions.text import or_empty
+from gondola.functions.text import is_filled
 from gondola.operators.execution import materialize, union_all
 from gondola.operators.joins import lookup
 from gondola.operators.ranking import first_per_key
@@ -24,7 +26,8 @@ CATEGORY = (*CRAWL, "cgid")
 _REQUEST = (*CRAWL, "full_url")
 
 # What the addresses of home and category pages, and of grid pages, look like.
-_FOLDERS, _GRIDS = "%/", "%/grid?cgid=%"
+_FOLDERS, _GRIDS = "%/", "%?cgid=%&start=%"
+_PAGING = r"(?s)\A(.*)&start=(0|[1-9][0-9]*)&sz=([1-9][0-9]*)\z"
 
 
 class Replay(NamedTuple):
@@ -34,41 +37,21 @@ class Replay(NamedTuple):
     to_fetch: DataFrame
 
 
-def _newest(pages: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    return first_per_key(pages, key, newest_first()).select(*key, or_empty("body").alias("body"))
-
-
-def _responses(fetch_log: DataFrame, level: str) -> DataFrame:
-    """Each crawl's newest page per address, for the addresses that can belong to one level."""
-    return _newest(keyed(fetch_log.where(succeeded())).where(F.col("full_url").like(level)), _REQUEST)
-
-
-def _with_pages(requests: DataFrame, level: str, fetch_log: DataFrame, cache: DataFrame) -> DataFrame:
-    """Add each request's ``body``, from the cache if possible, and whether it is ``missing``.
-
-    Cache entries whose address rules them out for this level stay out of the shuffle. Asking only what is missing
-    reads no fetched bodies.
-    """
-    may_answer = F.col("url").like(level) | (F.col("cache_key") != urls.cache_key("url"))
-    return (
-        requests.withColumn("cache_key", urls.cache_key("full_url"))
-        .join(usable_pages(cache.where(may_answer)), "cache_key", "left")
-        .join(_responses(fetch_log, level).withColumn("is_fetched", F.lit(True)), list(_REQUEST), "left")
-        .withColumn("body", F.coalesce("html", "body"))
-        .withColumn("missing", F.col("html").isNull() & F.col("is_fetched").isNull())
-        .drop("html", "is_fetched")
-    )
+def _newest(pages: DataFrame, key: tuple[str, ...], **values: Column) -> DataFrame:
+    """The ``values`` of the newest page per key."""
+    return first_per_key(pages.withColumns(values), key, newest_first()).select(*key, *values)
 
 
 def top_level_slugs(fetch_log: DataFrame) -> DataFrame:
     """The categories that each crawl has to visit, by its newest home page, numbered alphabetically."""
-    slugs = tile_pages.category_slugs(_newest(tile_pages.home_pages(fetch_log), CRAWL))
-    return slugs.withColumn("slug_order", F.row_number().over(Window.partitionBy(*CRAWL).orderBy("slug")))
+    homes = _newest(tile_pages.home_pages(fetch_log), CRAWL, slugs=tile_pages.menu_slugs("body"))
+    slugs = homes.select(*CRAWL, F.posexplode(F.sort_array("slugs")).alias("place", "slug"))
+    return slugs.select(*CRAWL, "slug", (F.col("place") + 1).alias("slug_order"))
 
 
 def category_totals(fetch_log: DataFrame) -> DataFrame:
     """The ``total`` that each crawled category announced on its newest page."""
-    return tile_pages.result_totals(_newest(tile_pages.category_pages(fetch_log), CATEGORY))
+    return _newest(tile_pages.category_pages(fetch_log), CATEGORY, total=tile_pages.result_total("body"))
 
 
 def before_first_empty_page(grids: DataFrame) -> DataFrame:
@@ -79,50 +62,98 @@ def before_first_empty_page(grids: DataFrame) -> DataFrame:
     return lookup(grids, ends, CATEGORY, "left").where(reached).drop("end")
 
 
-def replay(fetch_log: DataFrame, cache: DataFrame, min_price: float = tile_pages.MIN_PRICE) -> Replay:
-    """Walk every crawl from its menu through its categories to their grids.
+def _read_pages(fetch_log: DataFrame, cache: DataFrame, with_tiles: bool) -> DataFrame:
+    """Every fetched or ``cached`` page that a crawl may ask for, with its ``slugs``, ``total`` and ``tiles``.
 
-    Each level's pages are parsed once and kept without their markup. Fetches that a crawl would never ask
-    for are ignored.
+    A page is parsed only as what its address allows it to be. A cache entry whose key does not follow from its
+    address may be anything.
     """
-    home_requests = fetch_log.select(*CRAWL).distinct().withColumn("full_url", F.format_string("%s/", "base_url"))
-    homes = _with_pages(home_requests, _FOLDERS, fetch_log, cache)
+    address, url = F.col("full_url"), F.col("url")
+    is_home = address == F.concat("base_url", F.lit("/"))
+    fetched = keyed(fetch_log.where(succeeded())).withColumns(
+        {"cached": F.lit(False), "home": is_home, "category": address.like(_FOLDERS) & ~is_home}
+    )
+    is_misfiled = F.col("cache_key") != urls.cache_key(url)
+    is_folder = url.like(_FOLDERS) | is_misfiled
+    stored = cache.where(is_filled("html")).withColumnRenamed("html", "body")
+    stored = stored.withColumns({"cached": F.lit(True), "home": is_folder, "category": is_folder})
+    pages = union_all(
+        [fetched.withColumn("grid", address.like(_GRIDS)), stored.withColumn("grid", url.like(_GRIDS) | is_misfiled)]
+    )
 
-    slugs = tile_pages.category_slugs(homes.select(*CRAWL, "body")).withColumnRenamed("slug", "cgid")
-    category_requests = slugs.withColumn("full_url", F.format_string("%s/%s/", "base_url", "cgid"))
-    categories = materialize(tile_pages.result_totals(_with_pages(category_requests, _FOLDERS, fetch_log, cache)))
+    def body_if(kind: str) -> Column:
+        return F.when(F.col(kind), F.col("body"))
+
+    values = {"slugs": tile_pages.menu_slugs(body_if("home")), "total": tile_pages.result_total(body_if("category"))}
+    values["tiles"] = tile_pages.page_tiles(body_if("grid")) if with_tiles else F.lit(None).cast("string")
+    parsed = pages.where("home OR category OR grid").withColumns(values)
+    return materialize(parsed.select("cached", *_REQUEST, "cache_key", "fetched_at", "fetch_id", *values))
 
-    grid_requests = tile_pages.grid_requests(categories.select(*CATEGORY, "total"), min_price)
-    grid_pages = _with_pages(grid_requests, _GRIDS, fetch_log, cache)
-    grids = materialize(grid_pages.withColumn("tiles", tile_pages.page_tiles("body")).drop("body"))
 
-    return Replay(
-        tile_pages.tile_rows(before_first_empty_page(grids), F.col("tiles"), *CATEGORY, "page_start"),
-        union_all(level.where("missing").select(*_REQUEST, "cache_key") for level in (homes, categories, grids)),
+def _answered(requests: DataFrame, pages: DataFrame, value: str) -> DataFrame:
+    """Add a ``value`` of each request's page, from the cache if possible, and whether the page is ``missing``."""
+    cached = pages.where("cached").select("cache_key", F.struct(value).alias("in_cache"))
+    fetched = _newest(pages.where("NOT cached"), _REQUEST, in_log=F.struct(value))
+    page = F.coalesce("in_cache", "in_log")
+    return (
+        requests.withColumn("cache_key", urls.cache_key("full_url"))
+        .join(cached, "cache_key", "left")
+        .join(fetched, list(_REQUEST), "left")
+        .withColumns({value: page[value], "missing": page.isNull()})
+        .drop("in_cache", "in_log")
     )
 
 
-def coverage(fetch_log: DataFrame) -> DataFrame:
-    """Each category's announced size beside the grid pages and tiles that its crawl really fetched."""
-    totals = materialize(category_totals(fetch_log))
-    fetched = _responses(fetch_log, _GRIDS).select(*_REQUEST, tile_pages.tile_count("body").alias("tiles"))
-    tiles = F.col("tiles")
-    counts = {
-        "planned_pages": F.count("*"),
-        "fetched_pages": F.count(tiles),
-        "empty_pages": F.count_if(tiles == 0),
-        "tiles": F.sum(tiles),
-    }
-    found = (
-        tile_pages.grid_requests(totals)
-        .join(fetched, list(_REQUEST), "left")
-        .groupBy(*CATEGORY)
-        .agg(*(count.alias(name) for name, count in counts.items()))
+def _walk(fetch_log: DataFrame, pages: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame]:
+    """The grid requests of all crawls with their ``tiles``, and the requests of any level that have no page."""
+    home_requests = fetch_log.select(*CRAWL).distinct().withColumn("full_url", F.format_string("%s/", "base_url"))
+    homes = _answered(home_requests, pages, "slugs")
+    slugs = homes.select(*CRAWL, F.explode("slugs").alias("cgid"))
+    category_requests = slugs.withColumn("full_url", F.format_string("%s/%s/", "base_url", "cgid"))
+    categories = materialize(_answered(category_requests, pages, "total"))
+    grids = _answered(tile_pages.grid_requests(categories.select(*CATEGORY, "total"), grid), pages, "tiles")
+    missing = (level.where("missing").select(*_REQUEST, "cache_key") for level in (homes, categories, grids))
+    return grids, union_all(missing)
+
+
+def replay(fetch_log: DataFrame, cache: DataFrame, grid: Grid = Grid()) -> Replay:
+    """Walk every crawl from its menu through its categories to their grids. Other fetches are ignored."""
+    grids, missing = _walk(fetch_log, _read_pages(fetch_log, cache, with_tiles=True), grid)
+    tiles = tile_pages.tile_rows(before_first_empty_page(grids), F.col("tiles"), *CATEGORY, "page_start")
+    return Replay(tiles, missing)
+
+
+def to_fetch(fetch_log: DataFrame, cache: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """The requests of :func:`replay` that have no page yet, found without parsing any grid."""
+    return _walk(fetch_log, _read_pages(fetch_log, cache, with_tiles=False), grid)[1]
+
+
+def coverage(fetch_log: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """Each category's announced size beside the grid pages and tiles that its crawl really fetched.
+
+    A fetched page counts if its start and size are those of a planned one. The plan itself is never written out,
+    so a garbled counter costs nothing.
+    """
+    totals = category_totals(fetch_log).withColumn("address", grid.category_address())
+    grids = keyed(fetch_log.where(succeeded())).where(F.col("full_url").like(_GRIDS))
+    address, start, size = (F.regexp_extract("full_url", _PAGING, part) for part in (1, 2, 3))
+    fetched = _newest(grids, _REQUEST, tiles=tile_pages.tile_count("body")).select(
+        *CRAWL, address.alias("address"), start.try_cast("long").alias("start"), size.alias("sz"), "tiles"
     )
+    total, start = F.col("total"), F.col("start")
+    is_planned = (start % GRID_PAGE_SIZE == 0) & (F.col("sz").try_cast("long") == tile_pages.page_size(total, start))
+    tiles = F.sum(F.when(is_planned, F.col("tiles")).otherwise(0))
+    planned_pages = F.expr(f"total DIV {GRID_PAGE_SIZE}") + (total % GRID_PAGE_SIZE > 0).cast("int")
     return (
-        totals.join(found, list(CATEGORY), "left")
-        .fillna(0, list(counts))
-        .withColumn("shortfall", F.col("total") - tiles)
+        totals.join(fetched, [*CRAWL, "address"], "left")
+        .groupBy(*CATEGORY, "total")
+        .agg(
+            planned_pages.alias("planned_pages"),
+            F.count_if(is_planned).alias("fetched_pages"),
+            F.count_if(is_planned & (F.col("tiles") == 0)).alias("empty_pages"),
+            tiles.alias("tiles"),
+            (total - tiles).alias("shortfall"),
+        )
     )
 
 

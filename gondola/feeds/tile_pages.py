@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.feeds.page_cache import succeeded
 from gondola.functions import markup, urls
+from gondola.functions.binding import let
 from gondola.functions.text import is_filled, or_empty
 
 GRID_PAGE_SIZE = 100
-MIN_PRICE = 0.01
 
 # How the shops mark up category links, result counters and product tiles.
 MENU_LINK_LABEL = "Ver todo"
@@ -32,6 +36,32 @@ TILE_LINKS = {
 _PAGES_PER_BLOCK = 10_000
 
 
+@dataclass(frozen=True)
+class Grid:
+    """Where below its base address a shop serves product grids, and the lowest price to ask for.
+
+    ``by_shop`` has the base addresses of the shops that differ from this.
+    """
+
+    path: str = "/grid"
+    min_price: float = 0.01
+    by_shop: Mapping[str, Grid] = field(default_factory=dict)
+
+    def _of_shop(self, value: Callable[[Grid], str]) -> Column:
+        exceptions = json.dumps({shop: value(grid) for shop, grid in self.by_shop.items()})
+        exception = F.try_element_at(F.from_json(F.lit(exceptions), "map<string, string>"), F.col("base_url"))
+        return F.coalesce(exception, F.lit(value(self)))
+
+    def endpoint(self) -> Column:
+        """The grid address of the shop at ``base_url``, without parameters."""
+        return F.concat("base_url", self._of_shop(lambda grid: grid.path))
+
+    def category_address(self) -> Column:
+        """What the addresses of all grid pages of the category ``cgid`` begin with."""
+        min_price = self._of_shop(lambda grid: f"{grid.min_price:.2f}")
+        return F.format_string("%s?cgid=%s&pmin=%s", self.endpoint(), urls.form_encode(F.col("cgid")), min_price)
+
+
 def _plain_fetches(fetch_log: DataFrame) -> DataFrame:
     return fetch_log.where(succeeded() & (F.col("params").isNull() | (F.size("params") == 0)))
 
@@ -51,36 +81,43 @@ def category_pages(fetch_log: DataFrame) -> DataFrame:
     )
 
 
-def grid_pages(fetch_log: DataFrame) -> DataFrame:
+def grid_pages(fetch_log: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """The successful fetches of a product grid."""
-    return fetch_log.where(succeeded() & (F.col("url") == F.concat("base_url", F.lit("/grid"))))
+    return fetch_log.where(succeeded() & (F.col("url") == grid.endpoint()))
 
 
-def menu_links(pages: DataFrame) -> DataFrame:
-    """Replace each page's ``body`` by one row per category link, with its ``pos`` and unresolved ``href``."""
-    links = markup.select("body", "a", label=markup.sole_text(), href=markup.attribute("href"))
-    category_links = F.filter(links, lambda link: link["label"].contains(MENU_LINK_LABEL))
-    return pages.select("*", F.posexplode(category_links["href"]).alias("pos", "href")).drop("body")
+def menu_hrefs(body: Column | str) -> Column:
+    """The unresolved addresses of a home page's category links, in page order."""
+    links = markup.select(body, "a", label=markup.sole_text(), href=markup.attribute("href"))
+    return F.filter(links, lambda link: link["label"].contains(MENU_LINK_LABEL))["href"]
 
 
-def category_slugs(pages: DataFrame) -> DataFrame:
-    """Replace each home page's ``body`` by one row per distinct top-level ``slug`` that its menu links."""
-    slugs = menu_links(pages).withColumn("slug", F.lower(urls.path_segment("href", 1)))
-    return slugs.where(is_filled("slug")).drop("pos", "href").distinct()
+def menu_slugs(body: Column | str) -> Column:
+    """The distinct top-level categories that a home page's menu links."""
+    slugs = F.transform(menu_hrefs(body), lambda href: F.lower(urls.path_segment(href, 1)))
+    return F.array_distinct(F.filter(slugs, lambda slug: is_filled(slug)))
 
 
-def result_totals(pages: DataFrame) -> DataFrame:
-    """Replace each category page's ``body`` by the ``total`` it announces, 0 if that is unreadable.
+def result_total(body: Column | str) -> Column:
+    """The number of products that a category page announces, 0 if that is unreadable.
 
     Only the first word counts: '2.311 Resultados' is 2311, but '2 311 Resultados' is 2.
     """
-    counter = markup.read("body", inner=markup.text(f"{RESULT_COUNTER} span"), whole=markup.text(RESULT_COUNTER))
-    first_word = F.substring_index(F.coalesce("counter.inner", "counter.whole"), " ", 1)
-    total = F.coalesce(F.regexp_replace(first_word, "[^0-9]", "").try_cast("long"), F.lit(0))
-    return pages.withColumn("counter", counter).withColumn("total", total).drop("body", "counter")
 
+    def number(counter: Column) -> Column:
+        first_word = F.substring_index(F.coalesce(counter["inner"], counter["whole"]), " ", 1)
+        return F.coalesce(F.regexp_replace(first_word, "[^0-9]", "").try_cast("long"), F.lit(0))
+
+    texts = markup.read(body, inner=markup.text(f"{RESULT_COUNTER} span"), whole=markup.text(RESULT_COUNTER))
+    return let(texts, number)
+
+
+def page_size(total: Column, page_start: Column) -> Column:
+    """How many products the grid page at ``page_start`` is asked for."""
+    return F.least(total - page_start, F.lit(GRID_PAGE_SIZE))
 
-def grid_requests(totals: DataFrame, min_price: float = MIN_PRICE) -> DataFrame:
+
+def grid_requests(totals: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Expand each category's ``total`` into requests: ``page_start``, ``sz``, ``full_url`` and ``cache_key``.
 
     A total is whatever a page claims, so it is cut into blocks that are expanded by different tasks.
@@ -88,14 +125,13 @@ def grid_requests(totals: DataFrame, min_price: float = MIN_PRICE) -> DataFrame:
     total, block, page_start = F.col("total"), F.col("block"), F.col("page_start")
     block_size = GRID_PAGE_SIZE * _PAGES_PER_BLOCK
     last_in_block = block + F.least(total - block, F.lit(block_size)) - 1
-    address = f"%s/grid?cgid=%s&pmin={min_price:.2f}&start=%d&sz=%d"
     return (
         totals.where(total > 0)
         .withColumn("block", F.explode(F.sequence(F.lit(0), total - 1, F.lit(block_size))))
         .repartition(totals.sparkSession.sparkContext.defaultParallelism)
         .withColumn("page_start", F.explode(F.sequence(block, last_in_block, F.lit(GRID_PAGE_SIZE))))
-        .withColumn("sz", F.least(total - page_start, F.lit(GRID_PAGE_SIZE)).cast("int"))
-        .withColumn("full_url", F.format_string(address, "base_url", urls.form_encode(F.col("cgid")), page_start, "sz"))
+        .withColumn("sz", page_size(total, page_start).cast("int"))
+        .withColumn("full_url", F.format_string("%s&start=%d&sz=%d", grid.category_address(), page_start, "sz"))
         .withColumn("cache_key", urls.cache_key("full_url"))
         .drop("total", "block")
     )
@@ -123,8 +159,3 @@ def tile_rows(pages: DataFrame, tiles: Column, *keep: str) -> DataFrame:
         F.when(tile["image_tag"].isNull(), "").otherwise(tile["image"]).alias("image"),
         F.when(is_filled(href), urls.resolve(F.col("base_url"), href)).otherwise("").alias("url"),
     )
-
-
-def product_tiles(pages: DataFrame, *keep: str) -> DataFrame:
-    """One raw product per tile in the ``body`` of each grid page."""
-    return tile_rows(pages, page_tiles("body"), *keep)

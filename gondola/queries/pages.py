@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.feeds import captures, crawls, impressions, page_cache, tile_pages
@@ -16,13 +16,19 @@ def _saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return captures.saved_pages(read_table(spark, data_dir, "proxy_captures"))
 
 
+def _read_once(pages: DataFrame, **values: Column) -> DataFrame:
+    """Each distinct fetch with ``values`` in place of its body, which is thus never shuffled."""
+    return without_copies(pages.withColumns(values).drop("body"), "fetch_id")
+
+
 def menu_category_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category links in the menu of every fetched home page.
 
     These are the 'Ver todo' links, as written and in page order. They show what a shop's menu offered the crawler.
     """
-    homes = without_copies(tile_pages.home_pages(read_table(spark, data_dir, "fetch_log")), "fetch_id")
-    return tile_pages.menu_links(homes).select("fetch_id", "pos", *crawls.CRAWL, "href")
+    homes = tile_pages.home_pages(read_table(spark, data_dir, "fetch_log"))
+    links = _read_once(homes, hrefs=tile_pages.menu_hrefs("body")).select("*", F.posexplode("hrefs"))
+    return links.select("fetch_id", "pos", *crawls.CRAWL, F.col("col").alias("href"))
 
 
 def top_level_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +44,8 @@ def category_result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The number decides how many grid pages are asked for. A page without a readable counter announces 0.
     """
-    categories = without_copies(tile_pages.category_pages(read_table(spark, data_dir, "fetch_log")), "fetch_id")
-    return tile_pages.result_totals(categories).select("fetch_id", *crawls.CATEGORY, "total")
+    categories = tile_pages.category_pages(read_table(spark, data_dir, "fetch_log"))
+    return _read_once(categories, total=tile_pages.result_total("body")).select("fetch_id", *crawls.CATEGORY, "total")
 
 
 def plan_grid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +62,8 @@ def extract_product_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     Name, prices, discount, image and link are returned as the page shows them, whether or not a crawl reaches the
     page.
     """
-    grids = without_copies(tile_pages.grid_pages(read_table(spark, data_dir, "fetch_log")), "fetch_id")
-    return tile_pages.product_tiles(grids, "fetch_id")
+    grids = tile_pages.grid_pages(read_table(spark, data_dir, "fetch_log"))
+    return tile_pages.tile_rows(_read_once(grids, tiles=tile_pages.page_tiles("body")), F.col("tiles"), "fetch_id")
 
 
 def pages_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +71,7 @@ def pages_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the crawler's next work. Fetching it can reveal more, one level of the shop at a time.
     """
-    return crawls.replay(read_table(spark, data_dir, "fetch_log"), read_table(spark, data_dir, "page_cache")).to_fetch
+    return crawls.to_fetch(read_table(spark, data_dir, "fetch_log"), read_table(spark, data_dir, "page_cache"))
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gondola.analytics import catalog, history
-from gondola.feeds import crawls
+from gondola.feeds import crawls, tile_pages
 from gondola.operators.execution import materialize
 from gondola.operators.snapshots import latest_snapshots, on_last_date
 from gondola.plans import products
@@ -18,7 +18,7 @@ from gondola.sources.database import Database
 from gondola.sources.datasets import read_table
 from gondola.sources.warehouse import Warehouse
 from tests import plain
-from tests.building import day, frame, product, store
+from tests.building import counter, day, fetch, frame, grid, product, store, tile
 from tests.comparing import assert_same_rows, files_below, rows_of, tables_in
 
 
@@ -61,10 +61,40 @@ def test_the_newest_rows_are_read_without_the_older_folders(spark, warehouse, ca
     assert [row.extracted_date for row in rows.collect()] == [day(3)]
 
 
-def test_missing_pages_are_listed_without_reading_fetched_bodies(spark, awkward_dir, capsys):
-    replayed = crawls.replay(*(read_table(spark, awkward_dir, name) for name in ("fetch_log", "page_cache")))
-    schemas = scans(replayed.to_fetch, capsys, "ReadSchema")
-    assert schemas and not any("body" in schema for schema in schemas)
+def plans_of_all_jobs(spark, work):
+    """The physical plans of everything that ``work`` has Spark execute."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList().takeRight(100))
+
+    last = max((execution.executionId() for execution in executions()), default=-1)
+    work()
+    return "\n".join(run.physicalPlanDescription() for run in executions() if run.executionId() > last)
+
+
+def test_a_tile_load_parses_each_page_at_its_scan(spark, awkward_dir, run):
+    fetch_log, cache = (read_table(spark, awkward_dir, name) for name in ("fetch_log", "page_cache"))
+    plans = plans_of_all_jobs(spark, lambda: products.land_tiles(fetch_log, cache, run))
+    moved = re.findall(r"\) \w*Exchange\nInput \[\d+\]: (.*)", plans)
+    assert moved and not any(re.search(r"\b(body|html)#", columns) for columns in moved)
+    reading = [plan for plan in plans.split("== Physical Plan ==") if re.search(r"ReadSchema: .*(body|html):", plan)]
+    assert len(reading) == 1
+
+
+def test_missing_pages_are_listed_without_parsing_a_grid(spark, awkward_dir, monkeypatch):
+    monkeypatch.delattr(tile_pages, "page_tiles")
+    missing = crawls.to_fetch(*(read_table(spark, awkward_dir, name) for name in ("fetch_log", "page_cache")))
+    assert_same_rows(rows_of(missing), plain.pages.pages_to_fetch(tables_in(awkward_dir)))
+
+
+def test_a_garbled_counter_costs_its_coverage_nothing(spark):
+    total = 9 * 10**15
+    pages = [fetch("/pan/", counter("9.000.000.000.000.000 Resultados")), grid("pan", total - 100, 100, tile("Pan"))]
+    pages += [grid("pan", *unplanned, tile("Otro")) for unplanned in [(50, 100), (100, 99), (total, 100), ("00", 100)]]
+    (row,) = crawls.coverage(frame(spark, "fetch_log", pages)).collect()
+    assert row[4:] == (total, total // 100, 1, 0, 1, total - 1)
 
 
 def test_searched_lexemes_reach_the_index_scan(spark, warehouse, capsys):

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.feeds import captures, cleaning, crawls, impressions
+from gondola.feeds.tile_pages import Grid
 from gondola.functions.numbers import plain_decimal_text
 from gondola.operators.execution import cached, materialize, union_all
 from gondola.operators.joins import lookup
@@ -16,15 +17,15 @@ from gondola.operators.ranking import first_per_key
 from gondola.operators.snapshots import dates_of
 from gondola.plans.run import STEPS, Run, landing_order, reload_snapshots, staging_order, upsert
 from gondola.schemas import LISTING_KEY, OFFER_FIELDS
-from gondola.search.index import refresh_index
+from gondola.search.index import has_index, refresh_index
 
 NAME_KEY = ("name", "extracted_date")
 
 
-def land_tiles(fetch_log: DataFrame, cache: DataFrame, run: Run) -> None:
+def land_tiles(fetch_log: DataFrame, cache: DataFrame, run: Run, grid: Grid = Grid()) -> None:
     """Land every tile that the crawls reach, and list the pages that they still have to fetch."""
     fetch_log = run.select(fetch_log)
-    replayed = crawls.replay(fetch_log, cache)
+    replayed = crawls.replay(fetch_log, cache, grid)
     run.warehouse.pages_to_fetch.replace_snapshots(fetch_log, replayed.to_fetch)
     run.warehouse.raw("tile_products").replace_snapshots(fetch_log, replayed.tiles)
 
@@ -64,10 +65,16 @@ def stage_impressions(raw: DataFrame, run: Run, order: Sequence[str] = ("row_id"
     reload_snapshots(run.warehouse.staging_products, raw, typed, [*LISTING_KEY, *order], run)
 
 
+def _publish(rows: DataFrame, key: Sequence[str], columns: Sequence[str], run: Run) -> None:
+    """Upsert into the published products, and keep their search index in step if there is one."""
+    dates = dates_of(rows) if has_index(run.warehouse) else []
+    upsert(run.warehouse.prod_products, rows, key, columns, run)
+    refresh_index(run.warehouse, dates)
+
+
 def promote_by_retailer(staged: DataFrame, run: Run) -> None:
     """Publish the first staged row of each name, supermarket and day."""
-    products = first_per_key(staged, LISTING_KEY, staging_order(staged))
-    upsert(run.warehouse.prod_products, products, LISTING_KEY, OFFER_FIELDS, run)
+    _publish(first_per_key(staged, LISTING_KEY, staging_order(staged)), LISTING_KEY, OFFER_FIELDS, run)
 
 
 def promote_by_name(staged: DataFrame, run: Run) -> None:
@@ -81,23 +88,26 @@ def promote_by_name(staged: DataFrame, run: Run) -> None:
     ambiguous = union_all(repeated_keys(rows, NAME_KEY).withColumn("reason", F.lit(why)) for why, rows in sides.items())
     reasons = ambiguous.groupBy(*NAME_KEY).agg(F.max("reason").alias("reason"))
     accepted = run.warehouse.set_aside("promote_products", materialize(lookup(staged, reasons, NAME_KEY, "left")))
-    upsert(published, accepted, NAME_KEY, [*OFFER_FIELDS, "supermarket"], run)
+    _publish(accepted, NAME_KEY, [*OFFER_FIELDS, "supermarket"], run)
 
 
 def _publishing_steps(feed: str, run: Run) -> dict[str, Callable[[], None]]:
+    """The last two steps. Promotion keeps an index current, so 'index' has work only where it starts one."""
     warehouse = run.warehouse
     return {
         "promote": lambda: promote_by_retailer(run.staged_from(feed, warehouse.staging_products), run),
-        "index": lambda: refresh_index(warehouse, run.dates),
+        "index": lambda: refresh_index(warehouse, set(run.dates).difference(warehouse.search_index.dates())),
     }
 
 
-def load_tile_products(fetch_log: DataFrame, cache: DataFrame, run: Run, steps: Collection[str] = STEPS) -> None:
+def load_tile_products(
+    fetch_log: DataFrame, cache: DataFrame, run: Run, steps: Collection[str] = STEPS, grid: Grid = Grid()
+) -> None:
     """The tile feed's whole product load, or some ``steps`` of it. Any step can be repeated."""
     run = run.for_input(fetch_log)
     crawl_order = ["base_url", "cgid", F.col("page_start").cast("long"), F.col("pos").cast("int")]
     plan = {
-        "land": lambda: land_tiles(fetch_log, cache, run),
+        "land": lambda: land_tiles(fetch_log, cache, run, grid),
         "stage": lambda: stage_tiles(run.warehouse.raw("tile_products").read(run.dates), run, crawl_order),
         **_publishing_steps("tile_products", run),
     }

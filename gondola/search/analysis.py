@@ -50,6 +50,9 @@ def compound_tokens(text: Column) -> Column:
     return F.flatten(F.transform(all_matches(lowered, _COMPOUND_TOKEN), _with_parts))
 
 
+TOKENIZERS: dict[str, Tokenizer] = {"words": word_tokens, "compounds": compound_tokens}
+
+
 def spanish_lexemes(tokens: Column) -> Column:
     """Each word's stem without accents, or ``GAP`` for a stop word. Other tokens, such as '500g', stay as they are."""
 

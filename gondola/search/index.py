@@ -1,11 +1,16 @@
-"""The stored search index: one posting per lexeme occurrence in each published product row."""
+"""The stored search index: one posting per lexeme occurrence in each published product row.
+
+Once a warehouse has an index, every promotion refreshes the dates that it wrote. Postings cover inactive rows too,
+so switching a product off needs no refresh.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +18,10 @@ from pyspark.sql import functions as F
 from gondola.operators.execution import materialize
 from gondola.operators.joins import lookup, once_per_key
 from gondola.schemas import PRODUCT_KEY
-from gondola.search.analysis import GAP, with_lexemes
+from gondola.search.analysis import GAP, TOKENIZERS, Tokenizer, with_lexemes, word_tokens
 from gondola.search.matching import Searchable, best_first
 from gondola.search.terms import clause_rows
+from gondola.sources.files import Folder
 from gondola.sources.tables import clustered
 from gondola.sources.warehouse import Warehouse
 
@@ -26,12 +32,12 @@ MAX_FILTER_LEXEMES = 200
 _VALUES_PER_LIST = 10
 
 
-def postings(products: DataFrame) -> DataFrame:
+def postings(products: DataFrame, tokenize: Tokenizer = word_tokens) -> DataFrame:
     """The index rows of product rows, active or not, clustered by date.
 
     Each distinct product is analysed once, and rows are shuffled before they multiply into postings.
     """
-    analysed = once_per_key(products, PRODUCT_KEY, with_lexemes)
+    analysed = once_per_key(products, PRODUCT_KEY, lambda distinct: with_lexemes(distinct, tokenize))
     pos = F.col("place") + 1
     weight = F.when(pos < F.col("name_start"), "A").otherwise("B")
     return (
@@ -42,14 +48,34 @@ def postings(products: DataFrame) -> DataFrame:
     )
 
 
-def refresh_index(warehouse: Warehouse, dates: Sequence[date]) -> None:
+def _settings(warehouse: Warehouse) -> Folder:
+    """Marks named '<number>-<tokens>', of which the last tells the index's kind of tokens."""
+    return warehouse.search_index.folder / "_tokens"
+
+
+def has_index(warehouse: Warehouse) -> bool:
+    """Whether the warehouse keeps a search index."""
+    return warehouse.search_index.folder.exists()
+
+
+def tokenizer_of(warehouse: Warehouse) -> Tokenizer:
+    """The tokenizer that the stored index was built with."""
+    marks = _settings(warehouse).names()
+    return TOKENIZERS[marks[-1].partition("-")[2]] if marks else word_tokens
+
+
+def refresh_index(warehouse: Warehouse, dates: Collection[date]) -> None:
     """Index some dates of the published products anew, leaving the other dates' files alone."""
-    warehouse.search_index.overwrite(postings(warehouse.prod_products.read(dates)), dates, is_clustered=True)
+    if dates:
+        rows = postings(warehouse.prod_products.read(dates), tokenizer_of(warehouse))
+        warehouse.search_index.overwrite(rows, dates, is_clustered=True)
 
 
-def rebuild_index(warehouse: Warehouse, products: DataFrame) -> None:
-    """Replace the whole index by that of ``products``."""
-    warehouse.search_index.overwrite(postings(products), warehouse.search_index.dates(), is_clustered=True)
+def rebuild_index(warehouse: Warehouse, products: DataFrame, tokens: str = "words") -> None:
+    """Replace the whole index by that of ``products``. Refreshes and searches then use the same ``tokens``."""
+    rows = postings(products, TOKENIZERS[tokens])
+    warehouse.search_index.overwrite(rows, warehouse.search_index.dates(), is_clustered=True)
+    _settings(warehouse).mark(f"{len(_settings(warehouse).names()):06}-{tokens}")
 
 
 def lexeme_statistics(index: DataFrame) -> DataFrame:
@@ -76,20 +102,60 @@ def _gathered(relevant: DataFrame) -> DataFrame:
     )
 
 
-def search_index(terms: DataFrame, index: DataFrame, products: DataFrame) -> DataFrame:
-    """The result of :func:`gondola.search.matching.search`, from stored postings instead of product texts.
+class IndexedMatches(NamedTuple):
+    """Active published ``rows`` with their ``profile``, and each term's ``matches`` among the profiles, with ``rank``.
 
-    Only the postings of the searched lexemes are read, so this is the cheaper way for a few terms.
+    A profile stands for having the same searched lexemes in the same places, as all days of a product do.
     """
-    clauses = materialize(clause_rows(terms))
+
+    rows: DataFrame
+    matches: DataFrame
+
+
+def match_index(warehouse: Warehouse, terms: DataFrame) -> IndexedMatches:
+    """Match terms by the stored postings of their lexemes. Dates that were never indexed are analysed on the spot."""
+    tokenize, index = tokenizer_of(warehouse), warehouse.search_index.read()
+    if unindexed := set(warehouse.prod_products.dates()).difference(warehouse.search_index.dates()):
+        index = index.unionByName(postings(warehouse.prod_products.read(unindexed), tokenize))
+    clauses = materialize(clause_rows(terms, tokenize))
     gathered = _gathered(postings_of(index, clauses.select("lexeme").distinct()))
-    active = products.where("is_active")
+    # A branch that only excludes also matches the products that hold none of the searched lexemes.
     only_excluding = clauses.groupBy("term", "config", "branch").agg(F.every("negated").alias("all")).where("all")
-    if not only_excluding.isEmpty():
-        # Such a branch also matches the products that hold none of the searched lexemes.
-        gathered = active.select("id").join(gathered, "id", "left")
-
     positions = F.sequence(F.lit(1), F.coalesce(F.array_max(F.map_keys("found")), F.lit(1)))
-    lexemes = F.transform(positions, lambda pos: F.coalesce(F.try_element_at("found", pos), F.lit(GAP)))
-    catalog = Searchable.of_analysed(gathered.select("id", lexemes.alias("lexemes"), "name_start"))
-    return best_first(active.join(materialize(catalog.match(clauses)), "id"))
+    rows = materialize(
+        warehouse.prod_products.read()
+        .where("is_active")
+        .join(gathered, "id", "inner" if only_excluding.isEmpty() else "left")
+        .withColumn("lexemes", F.transform(positions, lambda at: F.coalesce(F.try_element_at("found", at), F.lit(GAP))))
+        .withColumn("profile", F.concat_ws(" ", "name_start", "lexemes"))
+        .drop("found")
+    )
+    profiles = Searchable.of_analysed(rows.select("profile", "lexemes", "name_start").distinct(), tokenize)
+    return IndexedMatches(rows.drop("lexemes", "name_start"), profiles.match(clauses))
+
+
+def search_index(warehouse: Warehouse, terms: DataFrame) -> DataFrame:
+    """The result of :func:`gondola.search.matching.search`, from stored postings instead of product texts."""
+    rows, matches = match_index(warehouse, terms)
+    return best_first(rows.join(materialize(matches), "profile"))
+
+
+def best_indexed_hits(warehouse: Warehouse, terms: DataFrame) -> DataFrame:
+    """Each distinct ``term`` with its number of ``hits`` and the best one: by rank, newest date, supermarket and name.
+
+    A profile's rows are reduced to their count and their best before they meet any term.
+    """
+    rows, matches = match_index(warehouse, terms)
+    age = (-F.unix_date("extracted_date")).alias("age")
+    best_row = F.min(F.struct(age, "supermarket", "name", "id", "extracted_date", "price")).alias("row")
+    found = (
+        lookup(matches, rows.groupBy("profile").agg(F.count("*").alias("rows"), best_row), ["profile"])
+        .groupBy("term")
+        .agg(
+            F.sum("rows").alias("hits"),
+            F.min(F.struct(-F.col("rank"), "row"))["row"].alias("best"),
+            F.max("rank").alias("rank"),
+        )
+    )
+    answers = terms.select("term").dropna().distinct().join(found, "term", "left").fillna(0, ["hits"])
+    return answers.select("term", "hits", "best.name", "best.supermarket", "best.extracted_date", "best.price", "rank")

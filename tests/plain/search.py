@@ -159,6 +159,28 @@ def frequent_term_results(tables):
     return results([term for term, count in counts.items() if 200 * count >= counts.total()], tables)
 
 
+def search_after_each_write(tables):
+    def delisted(rows):
+        chains = grouped(rows, "supermarket")
+        recent = {chain: sorted({row["extracted_date"] for row in own})[-3:] for (chain,), own in chains.items()}
+        current = [row for row in rows if row["extracted_date"] in recent[row["supermarket"]]]
+        listed = grouped(current, "supermarket name")
+        return [row for row in rows if key_of(row, "supermarket name") in listed]
+
+    def order(hit):
+        return -hit["rank"], -hit["extracted_date"].toordinal(), key_of(hit, "supermarket name id")
+
+    promoted = loads.promote_products_by_retailer(tables)
+    backfilled = loads.resume_product_backfill(tables | {"prod_products": promoted})
+    shown = "name supermarket extracted_date price rank"
+    for stage, rows in enumerate([tables["prod_products"], promoted, backfilled, delisted(backfilled)]):
+        numbered = [row | {"id": row["id"] or 0} for row in rows]
+        for term in terms(tables):
+            found = hits(term, numbered, compound_runs)
+            best = pick(min(found, key=order), shown) if found else dict.fromkeys(shown.split())
+            yield {"stage": stage, "term": term, "hits": len(found)} | best
+
+
 def search_match_counts(tables):
     for term, count in terms(tables).items():
         found = hits(term, tables["prod_products"])
@@ -252,6 +274,7 @@ QUERIES = [
     search_products,
     search_compound_tokens,
     frequent_term_results,
+    search_after_each_write,
     search_match_counts,
     search_top_hits_as_of,
     stream_search_results,

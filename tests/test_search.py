@@ -2,15 +2,19 @@
 
 import random
 
+import pytest
+
 from gondola.analytics.shopping import cheapest_nearby_offers
 from gondola.operators import joins
-from gondola.search import index, matching
+from gondola.plans import products as plans
+from gondola.queries.search import frequent_term_results
+from gondola.search import index, matching, pages
 from gondola.search.analysis import compound_tokens
 from gondola.search.terms import clause_rows
 from gondola.sources.datasets import read_table
 from tests import plain
 from tests.building import arrow_table, day, frame, product, search, store
-from tests.comparing import assert_same_rows, files_below, rows_of, tables_in
+from tests.comparing import Stopped, assert_same_rows, files_below, rows_of, tables_in
 
 
 def ranks(spark, terms, products, **options):
@@ -79,11 +83,39 @@ def test_salting_changes_neither_the_hits_nor_their_order(spark, awkward_dir, mo
 def test_the_stored_index_answers_more_terms_than_fit_a_filter(spark, awkward_dir, warehouse, monkeypatch):
     monkeypatch.setattr(index, "MAX_FILTER_LEXEMES", 3)
     products = read_table(spark, awkward_dir, "prod_products")
+    warehouse.prod_products.overwrite(products)
     index.rebuild_index(warehouse, products)
-    hits = index.search_index(read_table(spark, awkward_dir, "search_log"), warehouse.search_index.read(), products)
+    hits = index.search_index(warehouse, read_table(spark, awkward_dir, "search_log"))
     assert_same_rows(rows_of(hits), plain.search.search_products(tables_in(awkward_dir)))
 
 
+def test_frequent_terms_are_answered_from_an_existing_index(spark, warehouse):
+    warehouse.prod_products.overwrite(frame(spark, "prod_products", [product("Pan", on=1), product("Sal", on=2)]))
+    frame(spark, "search_log", [search("sal")]).write.parquet(warehouse.path("search_log.parquet"))
+    # The first day is indexed under a made-up other name, which only the index can find. The second is not indexed.
+    index.rebuild_index(warehouse, frame(spark, "prod_products", [product("Sal", on=1)]))
+    assert sorted(hit.name for hit in frequent_term_results(spark, warehouse.root).collect()) == ["Pan", "Sal"]
+
+
+def test_a_stopped_promotion_is_searchable_once_it_is_repeated(spark, run, warehouse, monkeypatch):
+    def stop(*_):
+        raise Stopped
+
+    warehouse.prod_products.overwrite(frame(spark, "prod_products", [product("Omega 3", on=1)]))
+    index.rebuild_index(warehouse, warehouse.prod_products.read(), tokens="compounds")
+    first_day, staged = files_below(warehouse.root), frame(spark, "staging_products", [product("Omega-3", on=2)])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(plans, "refresh_index", stop)
+        plans.promote_by_retailer(staged, run)
+    plans.promote_by_retailer(staged, run)
+
+    assert first_day.items() <= files_below(warehouse.root).items()
+    expected = index.postings(warehouse.prod_products.read(), compound_tokens)
+    assert_same_rows(rows_of(warehouse.search_index.read()), rows_of(expected))
+    hits = index.search_index(warehouse, frame(spark, "search_log", [search("omega-3")]))
+    assert [hit.name for hit in hits.collect()] == ["Omega-3"]
+
+
 def test_a_refresh_rewrites_one_date_and_a_rebuild_all(spark, warehouse):
     def lexemes():
         return sorted(row.lexeme for row in warehouse.search_index.read().where("weight = 'B'").collect())
@@ -100,6 +132,22 @@ def test_a_refresh_rewrites_one_date_and_a_rebuild_all(spark, warehouse):
     assert lexemes() == ["miel"]
 
 
+def test_short_pages_are_widened_until_they_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(pages, "FIRST_TRY_PAGES", 1)
+    monkeypatch.setattr(pages, "WIDENING", 4)
+    chance = random.Random(3)
+    catalog = [product(f"Pan pan {i}", on=1) for i in range(30)]
+    catalog += [product(f"Pan {i}", on=on, supermarket=f"c{i % 3}") for i in range(200) for on in (1, 3) if i % on == 0]
+    catalog += [product("Sal", on=2), product("Sal", on=5, supermarket="c0")]
+    rows = {
+        "search_log": [search(term, on=on) for term in ("pan", "sal", "-sal") for on in range(7)],
+        "prod_products": chance.sample(catalog, len(catalog)),
+    }
+    found = pages.top_hits_as_of(*(frame(spark, name, table) for name, table in rows.items()))
+    tables = {name: arrow_table(name, table).to_pylist() for name, table in rows.items()}
+    assert_same_rows(rows_of(found), plain.search.search_top_hits_as_of(tables))
+
+
 def test_shortlists_keep_the_cheapest_offer_at_the_edge_of_reach(spark):
     rows = {
         "prod_stores": [store("1", f"0.0{10 + 3 * i}", f"0.0{17 * i % 50:02}", name=f"c{i}") for i in range(20)],

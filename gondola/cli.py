@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from gondola.feeds.captures import saved_pages
 from gondola.feeds.store_documents import documents_from_files
-from gondola.plans import backfill, maintenance, products, stores
+from gondola.feeds.tile_pages import Grid
+from gondola.plans import backfill, maintenance, nightly, products, stores
 from gondola.plans.run import STEPS, Run
 from gondola.queries import all_queries
-from gondola.search.index import refresh_index, search_index
+from gondola.search.analysis import TOKENIZERS
+from gondola.search.index import rebuild_index, refresh_index, search_index
 from gondola.session import build_session
 from gondola.sources.database import URL_SETTING, Database
 from gondola.sources.datasets import INPUT_SCHEMAS, read_table
@@ -46,6 +48,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Run:
     return Run(Warehouse(spark, options.warehouse), options.time or datetime.now(UTC), dates)
 
 
+def _grid(options: argparse.Namespace) -> Grid:
+    by_shop = {shop: Grid(path, float(min_price)) for shop, path, min_price in options.shop_grid}
+    return Grid(options.grid_path, options.min_price, by_shop)
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -63,7 +70,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.feed == "xml_stores":
         stores.load_xml_stores(table("store_documents"), run, steps)
     elif options.feed == "tile_products":
-        products.load_tile_products(table("fetch_log"), table("page_cache"), run, steps)
+        products.load_tile_products(table("fetch_log"), table("page_cache"), run, steps, _grid(options))
     else:
         products.load_impression_products(saved_pages(table("proxy_captures")), run, steps)
 
@@ -79,13 +86,20 @@ def _load_files(spark: SparkSession, options: argparse.Namespace) -> None:
         load(documents_from_files(files, options.format), run, options.steps)
 
 
+def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
+    nightly.run_nightly(options.data, _run(spark, options), _grid(options))
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     backfill.backfill_products(read_table(spark, options.data, "raw_products"), _run(spark, options))
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
-    refresh_index(warehouse, options.dates or warehouse.prod_products.dates())
+    if options.tokens:
+        rebuild_index(warehouse, warehouse.prod_products.read(), options.tokens)
+    else:
+        refresh_index(warehouse, options.dates or warehouse.prod_products.dates())
 
 
 def _deactivate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,6 +115,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job.catch_up(arrivals)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    _STREAMING_JOBS[options.job](Warehouse(spark, options.warehouse)).compact()
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     export_json(read_table(spark, options.warehouse, options.table), options.folder)
 
@@ -110,9 +128,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
     terms = spark.range(1).select(F.explode(F.lit(options.terms)).alias("term"))
-    _deliver(search_index(terms, warehouse.search_index.read(), warehouse.prod_products.read()), options)
+    _deliver(search_index(Warehouse(spark, options.warehouse), terms), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -125,21 +142,28 @@ def _list_queries() -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, warehouse, run, steps, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    data, warehouse, run, steps, grid, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     data.add_argument("--data", required=True, help="folder of the input tables, or the root of a warehouse")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the raw, staging and production tables")
     run.add_argument("--date", type=date.fromisoformat, help="the one date to load (default: all in the input)")
     run.add_argument("--time", type=datetime.fromisoformat, help="stamp for written rows, with a zone (default: now)")
     steps.add_argument("--steps", nargs="+", choices=STEPS, default=STEPS, help="steps to run (default: all)")
+    grid.add_argument("--grid-path", default=Grid.path, help="where shops serve product grids (default: %(default)s)")
+    grid.add_argument("--min-price", type=float, default=Grid.min_price, help="the lowest price that grids ask for")
+    shop = ("BASE_URL", "PATH", "MIN_PRICE")
+    grid.add_argument("--shop-grid", nargs=3, metavar=shop, action="append", default=[], help="a shop that differs")
     output.add_argument("--output", help="new folder for the result as Parquet (default: print its first rows)")
 
     parser = argparse.ArgumentParser(prog="gondola", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    load = commands.add_parser("load", parents=[data, warehouse, run, steps], help="load one feed from input tables")
+    load = commands.add_parser("load", parents=[data, warehouse, run, steps, grid], help="load one feed's input")
     load.add_argument("feed", choices=RAW_COLUMNS)
     load.set_defaults(command=_load)
 
+    night = commands.add_parser("nightly", parents=[data, warehouse, run, grid], help="load all feeds, with a ledger")
+    night.set_defaults(command=_nightly)
+
     files = commands.add_parser("load-files", parents=[warehouse, run, steps], help="load a snapshot from saved files")
     files.add_argument("format", choices=["html", "json", "xml"], help="list pages, or store locator documents")
     files.add_argument("--folder", required=True, help="folder of the files")
@@ -153,8 +177,10 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("terms", nargs="+", metavar="term")
     search.set_defaults(command=_search)
 
-    index = commands.add_parser("index", parents=[warehouse], help="index published products, as after a backfill")
-    index.add_argument("--dates", nargs="+", type=date.fromisoformat, help="the dates to index (default: all)")
+    index = commands.add_parser("index", parents=[warehouse], help="start or renew the search index")
+    extent = index.add_mutually_exclusive_group()
+    extent.add_argument("--dates", nargs="+", type=date.fromisoformat, help="the dates to index (default: all)")
+    extent.add_argument("--tokens", choices=TOKENIZERS, help="build the whole index anew with this kind of tokens")
     index.set_defaults(command=_index)
 
     switch_off = commands.add_parser("deactivate", parents=[warehouse], help="switch off delisted products")
@@ -167,6 +193,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="run on, with this interval, such as '1 minute' (default: catch up and stop)")
     stream.set_defaults(command=_stream)
 
+    compact = commands.add_parser("compact", parents=[warehouse], help="drop a stopped stream's outdated rows")
+    compact.add_argument("job", choices=_STREAMING_JOBS)
+    compact.set_defaults(command=_compact)
+
     export = commands.add_parser("export", parents=[warehouse], help="write a table as JSON Lines")
     export.add_argument("table", choices=TYPED_TABLES)
     export.add_argument("--folder", required=True, help="a new folder, or that of an earlier export")

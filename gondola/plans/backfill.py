@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,25 +10,7 @@ from pyspark.sql import functions as F
 from gondola.operators.execution import union_all
 from gondola.operators.snapshots import dates_of
 from gondola.plans import products
-from gondola.plans.run import Run, landing_order, reload_snapshots
-from gondola.sources.files import Folder
-from gondola.sources.warehouse import Warehouse
-
-
-class Progress:
-    """Which dates have been staged and which promoted, as marks in the warehouse."""
-
-    def __init__(self, warehouse: Warehouse):
-        self._folder = Folder(warehouse.spark, warehouse.path("backfill"))
-
-    def finished(self, step: str) -> set[date]:
-        """The dates for which the step is complete."""
-        return {date.fromisoformat(name) for name in (self._folder / step).names()}
-
-    def record(self, step: str, dates: Sequence[date]) -> None:
-        """Note that the step is complete. A stop just before this only repeats the step, to the same end."""
-        for day in dates:
-            (self._folder / step).mark(day.isoformat())
+from gondola.plans.run import Progress, Run, landing_order, reload_snapshots
 
 
 def _stage(raw: DataFrame, run: Run) -> None:
@@ -51,11 +32,11 @@ def backfill_products(raw: DataFrame, run: Run, hold_from: date = date.max, date
     Dates go in batches, which keeps the cluster busy and bounds the work that a stop can lose. Dates from
     ``hold_from`` on are staged but not promoted; a later call without it publishes them.
     """
-    progress = Progress(run.warehouse)
-    unfinished = sorted(set(dates_of(run.select(raw))) - progress.finished("promote"))
+    progress = Progress(run.warehouse, "backfill")
+    unfinished = progress.unfinished("promote", dates_of(run.select(raw)))
     for start in range(0, len(unfinished), dates_per_batch):
         batch = unfinished[start : start + dates_per_batch]
-        to_stage = sorted(set(batch) - progress.finished("stage"))
+        to_stage = progress.unfinished("stage", batch)
         if to_stage:
             _stage(raw.where(F.col("extracted_date").isin(to_stage)), run)
             progress.record("stage", to_stage)

@@ -15,6 +15,7 @@ from gondola.operators import merge
 from gondola.operators.execution import cached, scratch_space, union_all
 from gondola.operators.joins import lookup
 from gondola.operators.snapshots import dates_of, snapshots_of
+from gondola.sources.files import Folder
 from gondola.sources.tables import DatedTable
 from gondola.sources.warehouse import Warehouse
 
@@ -66,6 +67,22 @@ class Run:
                 _log.info("Finished step '%s' in %.1f s", name, monotonic() - started)
 
 
+class Progress:
+    """Which steps of a job are complete for which dates, as marks in a folder of the warehouse."""
+
+    def __init__(self, warehouse: Warehouse, folder: str):
+        self._folder = Folder(warehouse.spark, warehouse.path(folder))
+
+    def unfinished(self, step: str, dates: Collection[date]) -> list[date]:
+        """Those of the dates for which the step is not complete, oldest first."""
+        return sorted(set(dates).difference(map(date.fromisoformat, (self._folder / step).names())))
+
+    def record(self, step: str, dates: Collection[date]) -> None:
+        """Note that the step is complete. A stop just before this only repeats the step, to the same end."""
+        for day in dates:
+            (self._folder / step).mark(day.isoformat())
+
+
 def landing_order(*columns: str) -> Column:
     """A raw row's place in its source, from integer columns that the raw layer may hold as text."""
     return F.array(*(F.col(name).cast("long") for name in columns)).alias("landing_order")

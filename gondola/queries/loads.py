@@ -11,7 +11,7 @@ from gondola import schemas
 from gondola.analytics import quality
 from gondola.feeds import captures, cleaning
 from gondola.operators.snapshots import dates_of, latest_snapshots, on_last_date
-from gondola.plans import backfill, maintenance, products, stores
+from gondola.plans import backfill, maintenance, nightly, products, stores
 from gondola.queries.workspace import new_run, new_warehouse
 from gondola.sources import json_lines
 from gondola.sources.database import Database
@@ -66,6 +66,16 @@ def impression_products_daily_load(spark: SparkSession, data_dir: str) -> DataFr
     return run.warehouse.prod_products.read()
 
 
+def all_feeds_nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of running all four loads on one warehouse: what became of each snapshot's landed rows.
+
+    Every row was rejected, was superseded by a rival, matched a published row or was inserted.
+    """
+    run = new_run(spark, data_dir, "prod_stores", "prod_products")
+    nightly.run_nightly(data_dir, run)
+    return nightly.ledger(run.warehouse).read()
+
+
 def resume_product_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published products after a backfill that stops short of promoting its newest date and is resumed.
 

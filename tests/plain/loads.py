@@ -13,6 +13,7 @@ SNAPSHOT = "supermarket extracted_date"
 LISTING = "name supermarket extracted_date"
 OFFER = "discount_value price price_per_unit image url"
 STORE = "store_id address schedule holidays latitude longitude"
+STORE_ID = "store_id extracted_date name"
 LOCATION = "latitude longitude extracted_date name"
 NEW_STAGED = {"id": None, "created_at": NOW, "updated_at": NOW}
 NEW_PUBLISHED = {"id": None, "created_at": NOW, "last_updated": NOW, "is_active": True}
@@ -111,8 +112,7 @@ def stage_stores(tables):
 
 
 def publish_by_id(tables, stores, order):
-    key = "store_id extracted_date name"
-    return upsert(tables["prod_stores"], first_per(stores, key, order), key, STORE)
+    return upsert(tables["prod_stores"], first_per(stores, STORE_ID, order), STORE_ID, STORE)
 
 
 def publish_by_location(tables, stores):
@@ -215,6 +215,34 @@ def resume_product_backfill(tables):
     return upsert(tables["prod_products"], first_per(candidates, LISTING, "row_id"), LISTING, OFFER)
 
 
+def all_feeds_nightly_run(tables):
+    documents = grouped(tables["store_documents"], "doc_format")
+    impressions = [row | {"price": number_text(row["price"])} for row in pages.land_impression_products(tables)]
+    loads = {
+        json_stores_daily_load: (documents.get(("json",), []), land_json_stores(tables), STORE_ID),
+        xml_stores_daily_load: (documents.get(("xml",), []), land_xml_stores(tables), LOCATION),
+        tile_products_daily_load: (tables["fetch_log"], pages.land_tile_products(tables), LISTING),
+        impression_products_daily_load: (tables["proxy_captures"], impressions, LISTING),
+    }
+    entries = []
+    for (load, (source, raw, key)), typed in zip(loads.items(), [typed_store] * 2 + [tile_price, typed_impression]):
+        table = "prod_stores" if typed is typed_store else "prod_products"
+        landed, held = grouped(raw, SNAPSHOT), grouped(tables[table], key)
+        for snapshot, (example, *_) in grouped(source, SNAPSHOT).items():
+            rows = landed.get(snapshot, [])
+            accepted = list(unrejected([row for row in rows if typed is not tile_price or row["name"]], typed))
+            keys = grouped(accepted, key).keys()
+            losses = {"rejected": len(rows) - len(accepted), "superseded": len(accepted) - len(keys)}
+            counts = {"landed": len(rows), "matched": len(keys & held.keys()), "inserted": len(keys - held.keys())}
+            entries.append((table, {"load_name": load.__name__} | pick(example, SNAPSHOT) | losses | counts))
+        tables = tables | {table: load(tables)}
+    published = {
+        "prod_stores": grouped(tables["prod_stores"], "name extracted_date"),
+        "prod_products": grouped(tables["prod_products"], SNAPSHOT),
+    }
+    return [row | {"published": len(published[table].get(key_of(row, SNAPSHOT), []))} for table, row in entries]
+
+
 # For each query that inserts rows, the table whose ids the new ones must avoid.
 NUMBERED_FROM = {
     stage_stores: "staging_stores",
@@ -230,4 +258,4 @@ NUMBERED_FROM = {
     impression_products_daily_load: "prod_products",
     resume_product_backfill: "prod_products",
 }
-QUERIES = [land_json_stores, land_xml_stores, stream_offer_upserts, *NUMBERED_FROM]
+QUERIES = [land_json_stores, land_xml_stores, stream_offer_upserts, all_feeds_nightly_run, *NUMBERED_FROM]

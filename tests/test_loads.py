@@ -7,15 +7,16 @@ from datetime import datetime
 import pytest
 
 from gondola.feeds.captures import saved_pages
+from gondola.feeds.tile_pages import Grid
 from gondola.operators.snapshots import dates_of, latest_snapshots
-from gondola.plans import backfill, maintenance, products, stores
+from gondola.plans import backfill, maintenance, nightly, products, stores
 from gondola.plans.run import STEPS, Run
 from gondola.search.index import postings
 from gondola.sources.datasets import read_table
 from gondola.sources.tables import DatedTable
 from tests import plain
-from tests.building import day, frame, product, raw_product
-from tests.comparing import assert_same_rows, files_below, rows_of, tables_in
+from tests.building import SHOP, counter, day, fetch, frame, menu, product, raw_product, tile
+from tests.comparing import Stopped, assert_same_rows, files_below, rows_of, tables_in
 
 
 @pytest.fixture
@@ -132,6 +133,35 @@ def test_a_resumed_backfill_repeats_no_finished_work(given, awkward_dir, run, wa
     assert reasons(warehouse, "stage_impression_products") == {"bad_price": 4}
 
 
+def test_a_stopped_night_repeats_no_finished_load_and_keeps_its_counts(awkward_dir, run, warehouse, monkeypatch):
+    promote = products.promote_by_retailer
+
+    def promote_and_stop(*arguments):
+        promote(*arguments)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(products, "promote_by_retailer", promote_and_stop)
+        nightly.run_nightly(awkward_dir, run)
+    finished = files_below(warehouse.path("prod/stores")) | files_below(warehouse.path("raw"))
+
+    nightly.run_nightly(awkward_dir, run)
+    assert finished.items() <= files_below(warehouse.root).items()
+    expected = plain.loads.all_feeds_nightly_run(tables_in(awkward_dir) | {"prod_stores": [], "prod_products": []})
+    assert_same_rows(rows_of(nightly.ledger(warehouse).read()), expected)
+
+
+def test_each_shop_can_have_its_own_grid_address(spark, run, warehouse):
+    other, fetches = "https://otra.example", []
+    for shop, address in {SHOP: "/lista?cgid=pan&pmin=0.01", other: "/es/Search-Grid?cgid=pan&pmin=2.50"}.items():
+        pages = {"/": menu("/pan/"), "/pan/": counter("1"), f"{address}&start=0&sz=1": tile(shop)}
+        fetches += [fetch(path, body, base_url=shop, url=shop + path) for path, body in pages.items()]
+    grid = Grid("/lista", by_shop={other: Grid("/es/Search-Grid", min_price=2.5)})
+    products.load_tile_products(frame(spark, "fetch_log", fetches), frame(spark, "page_cache", []), run, ["land"], grid)
+    assert {row.name for row in warehouse.raw("tile_products").read().collect()} == {SHOP, other}
+    assert warehouse.pages_to_fetch.read().isEmpty()
+
+
 def test_deactivating_again_rewrites_nothing(given, run, warehouse):
     warehouse.prod_products.overwrite(given("prod_products"))
     maintenance.deactivate_delisted(run)

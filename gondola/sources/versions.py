@@ -49,7 +49,7 @@ class VersionedTable:
 
 
 class RevisedTable:
-    """Computed rows, one per ``key``. A change is appended as the key's next revision, and so is a withdrawal."""
+    """Computed rows, one per ``key``, which must fix their date. A change or withdrawal is the next revision."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], date_column: str):
         self.revisions = DatedTable(spark, path, extended(schema, revision=INT, withdrawn=BOOLEAN), date_column, key)

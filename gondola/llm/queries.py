@@ -40,11 +40,14 @@ def deobfuscated_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 40 shards of near-equal bytes, cut by language, source and order of length."""
+    """Each document's place in 40 shards of near-equal bytes, cut by language, source and order of length.
+
+    Equal texts share a shard, unless there are so many that the balance needs them divided.
+    """
     documents = read_table(spark, data_dir, "documents")
     checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
     dimensions = ["lang", "source", F.log1p("n_chars")]
-    return assign_shards(documents, dimensions, shards=SHARDS, columns=["doc_id", checksum]).select(
+    return assign_shards(documents, dimensions, shards=SHARDS, columns=["doc_id", checksum], group_copies=True).select(
         "doc_id",
         "size",
         "text_crc32",

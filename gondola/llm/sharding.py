@@ -19,11 +19,14 @@ from pyspark.sql.types import NumericType
 
 from gondola.functions.binding import once
 from gondola.operators.execution import materialize
+from gondola.operators.joins import lookup
 
 ROW_OVERHEAD_BYTES = 16
 HISTOGRAM_BITS = 14
 # A shard's rows are numbered in parts of about this many, so that no task sorts a whole shard.
 ROWS_PER_PART = 500_000
+# Equal texts that are kept together can be divided if they outweigh both this share of a shard and the largest row.
+MAX_GROUP_SHARE = 0.02
 
 # A row's key in a dimension is its cell there, followed by bits of its text's and its id's hash that break ties.
 _CELLS = 1 << 20
@@ -81,7 +84,7 @@ def _descend(rows: DataFrame, nodes: Sequence[_Node]) -> DataFrame:
 
 
 def _point(documents: DataFrame, dimensions: Sequence[Column | str]) -> dict[str, Column]:
-    """A document's id, its ``size``, its ``tie`` breaker and its ``position`` in each dimension."""
+    """A document's id, ``size``, ``text_hash``, ``tie`` breaker and ``position`` in each dimension."""
 
     def position(dimension: Column | str) -> Column:
         value = F.col(dimension) if isinstance(dimension, str) else dimension
@@ -93,11 +96,28 @@ def _point(documents: DataFrame, dimensions: Sequence[Column | str]) -> dict[str
     return {
         "doc_id": F.col("doc_id"),
         "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_OVERHEAD_BYTES,
+        "text_hash": F.xxhash64("text"),
         "tie": F.shiftleft(text_bits, _HASH_BITS) + id_bits,
         "position": F.array(*map(position, dimensions)),
     }
 
 
+def _homes(points: DataFrame, max_bytes: float) -> DataFrame:
+    """For each text that several rows have: the ``home`` position of the first, and whether they stay ``whole``."""
+    groups = points.groupBy("text_hash").agg(
+        F.count("*").alias("rows"),
+        F.min(F.struct("doc_id", "position"))["position"].alias("home"),
+        (F.sum("size") <= max_bytes).alias("whole"),
+    )
+    return materialize(groups.where("rows > 1").drop("rows"))
+
+
+def _at_home(points: DataFrame, homes: DataFrame) -> DataFrame:
+    same_tie = F.when(F.col("whole"), F.shiftrightunsigned("text_hash", 64 - _TIE_BITS))
+    moved = {"position": F.coalesce("home", "position"), "tie": F.coalesce(same_tie, "tie")}
+    return lookup(points, homes, ["text_hash"], "left").withColumns(moved).drop("home", "whole")
+
+
 def _extremes(values: str, count: int) -> list[Column]:
     """``lows`` and ``highs``: the least and the greatest of each element of an array column."""
     picks = {"lows": F.min, "highs": F.max}
@@ -170,24 +190,30 @@ def assign_shards(
     target_bytes: int = 1 << 30,
     shards: int | None = None,
     columns: Sequence[Column | str] = ("*",),
+    group_copies: bool = False,
 ) -> DataFrame:
     """The documents' ``columns``, with their ``size``, ``shard`` and a gapless ``slot`` there.
 
     A row's size is its text's UTF-8 bytes plus 16. There are as many shards as ``target_bytes`` calls for, unless
     ``shards`` says how many. Each misses the mean size by at most the largest row, and may be empty if rows are few.
     Numeric ``dimensions`` are ordered, with null, NaN and infinities as the least value. Others are categories.
-    Ties go by text and then by id, so equal texts with equal metadata are neighbours, yet a cut can divide any
-    group of them. Only rows that also share their id stay together. The three new columns replace their namesakes.
+    Ties go by text and then by id, and rows that share both stay together. The new columns replace their namesakes.
+
+    With ``group_copies``, equal texts go where the one with the least id goes, and count as one row. So holding out
+    a shard leaks no copies. Only a group over ``MAX_GROUP_SHARE`` is divided, and only if a cut falls inside it.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("Give at least one dimension, and a positive size or number of shards")
     point = _point(documents, dimensions)
     given = {f"given_{number}": name for number, name in enumerate(documents.select(*columns).columns)}
     described = documents.select(*columns, *point.values()).toDF(*given, *point)
-    points = materialize(described.select("size", "tie", "position"))
-    count, total, lows, highs = points.agg(F.count("*"), F.sum("size"), *_extremes("position", len(dimensions))).first()
-    total = total or 0
+    points = materialize(described.select(*point))
+    sizes = (F.coalesce(measure("size"), F.lit(0)) for measure in (F.count, F.sum, F.max))
+    count, total, largest, lows, highs = points.agg(*sizes, *_extremes("position", len(dimensions))).first()
     shards = shards or max(-(-total // target_bytes), 1)
+    if group_copies:
+        homes = _homes(points, max(largest, MAX_GROUP_SHARE * total / shards))
+        described, points = _at_home(described, homes), materialize(_at_home(points, homes))
 
     rows, points = _at_root(described, lows, highs), _at_root(points, lows, highs)
     nodes = [_Node(0, shards - 1, 0, total)]

@@ -8,6 +8,7 @@ from itertools import accumulate, combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gondola.llm import queries, sharding
 from tests.comparing import rows_of
@@ -71,6 +72,14 @@ def test_a_hot_source_of_copies_is_divided(points, monkeypatch):
     assert_balanced(rows_of(sharding.assign_shards(points, ["source", "odd", "x"], shards=13)), 13)
 
 
+def test_copies_share_a_shard_unless_they_would_unbalance_it(points):
+    pairs = points.withColumn("text", F.expr("IF(text = 'copy', text, string(doc_id % 999))"))
+    rows = rows_of(sharding.assign_shards(pairs, ["source", "y"], shards=7, group_copies=True))
+    assert [text for (text,), own in grouped(rows, "text").items() if len(grouped(own, "shard")) > 1] == ["copy"]
+    sizes = [sum(row["size"] for row in own) for own in grouped(rows, "shard").values()]
+    assert len(sizes) == 7 and max(sizes) < 1.02 * min(sizes)
+
+
 def test_written_shards_follow_the_target_size_and_keep_other_columns(spark, odd_corpus, tmp_path):
     given = spark.read.parquet(f"{odd_corpus}/documents.parquet").where("length(text) < 2000")
     sharding.write_shards(given, str(tmp_path / "shards"), ["lang"], target_bytes=10_000)

@@ -10,28 +10,32 @@ from __future__ import annotations
 import math
 import string
 import unicodedata
-from functools import cache
+from functools import cache, cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gondola.llm.arrays import bounds_of, ranges, run_bounds
-from gondola.llm.counting import histograms
+from gondola.llm.arrays import Ragged, bounds_of, ranges, run_bounds
+from gondola.llm.counting import count_keys
 from gondola.llm.tasks import Texts, derive
+from gondola.operators.execution import materialize
 
 # The letters that each sign can stand for.
 LEETSPEAK = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou",
 }
-# What writers put between the letters of a word.
-SPACERS = " .-_~/"
+# What writers put between the letters of a word: inside it, or between all of them and then up to three at a time.
+BREAKERS = ".-_~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
+SPACERS = " ,\N{NO-BREAK SPACE}"
+MAX_GAP = 3
 
 # The channel: the chance of seeing a character, given what was meant.
-REPLACED_LETTER = 0.05
-GLUED_SIGN = 0.001
+REPLACED_LETTER = 0.01
+GLUED_SIGN = 0.002
 GLUED_EXCLAMATION = 0.05
 SAME_AGAIN = 0.5
 DOUBLED_LETTER = 0.002
@@ -41,8 +45,11 @@ BROKEN_WORD = 0.005
 # The model's alphabet: a word boundary, a-z, accented vowels, other Latin letters, and letters of other scripts.
 _BOUNDARY, _ACCENTED_VOWEL, _OTHER_LATIN, _OTHER_SCRIPT = 0, 27, 28, 29
 _SYMBOLS = 32
-_CONTEXT = 3
-_STATES = _SYMBOLS**_CONTEXT
+_CONTEXT = 6
+_NO_GRAM = _SYMBOLS ** (_CONTEXT + 1)
+
+# The model has the grams that make up more than one in so many of the corpus's, which bounds their number.
+MODEL_ONE_IN = 1 << 22
 
 # Lattice columns. Below _DOUBLE a column is a certain symbol; the next two ranges add the repeated symbol.
 _DOUBLE, _STRETCHED, _SIGN = _SYMBOLS, 2 * _SYMBOLS, 3 * _SYMBOLS
@@ -54,7 +61,7 @@ _BREAK = _GAP + 1
 _KEEP, _DROP = 0, 1
 
 # Short stretches recur, so a decoder remembers their edits.
-_LONGEST_REMEMBERED, _MOST_REMEMBERED = 64, 1 << 18
+_LONGEST_REMEMBERED, _MOST_REMEMBERED = 64, 1 << 19
 
 
 class _Reading(NamedTuple):
@@ -76,8 +83,8 @@ def _kinds() -> np.ndarray:
     """The symbol, sign or spacer column of each code point of the Basic Multilingual Plane."""
     kinds = np.array([_symbol(c) if c.isalpha() else _BOUNDARY for c in map(chr, range(1 << 16))], np.uint8)
     kinds[list(map(ord, LEETSPEAK))] = range(_SIGN, _SIGN_AGAIN)
-    kinds[list(map(ord, SPACERS))] = _BREAK
-    kinds[ord(" ")] = _GAP
+    kinds[list(map(ord, BREAKERS))] = _BREAK
+    kinds[list(map(ord, SPACERS))] = _GAP
     return kinds
 
 
@@ -99,6 +106,15 @@ def readings(column: int) -> list[_Reading]:
     return [_Reading(_BOUNDARY, _KEEP, GLUED_EXCLAMATION if sign == "!" else GLUED_SIGN), *letters]
 
 
+def _gaps(alone: np.ndarray, is_spacer: np.ndarray) -> np.ndarray:
+    """The short runs of spacers between two characters that stand alone."""
+    is_gap, before = np.zeros(len(alone), bool), np.flatnonzero(alone)
+    for width in range(1, MAX_GAP + 1):
+        before = before[is_spacer[before + width]]
+        is_gap[before[alone[before + width + 1], None] + np.arange(1, width + 1)] = True
+    return is_gap
+
+
 class Lattice:
     """The lower-cased code points of some texts, each between line breaks, and their lattice columns."""
 
@@ -108,15 +124,18 @@ class Lattice:
         self.codes = np.frombuffer("\n".join(["", *lowered, "\n" * _CONTEXT]).encode("utf-32-le"), np.uint32)
         kinds = _kinds().take(self.codes, mode="clip")
         is_letter = (kinds != _BOUNDARY) & (kinds < _DOUBLE)
+        # A star hides a vowel only if it stands alone inside a word.
+        between_letters, is_star = np.roll(is_letter, 1) & np.roll(is_letter, -1), self.codes == ord("*")
+        kinds[is_star & (np.roll(is_star, 2) | np.roll(is_star, -2))] = _GAP
+        kinds[is_star & ~between_letters] = _BOUNDARY
         is_sign = (kinds >= _SIGN) & (kinds < _GAP)
         in_word = is_letter | is_sign
         alone = in_word & ~np.roll(in_word, 1) & ~np.roll(is_letter, -1)
-        is_gap = (kinds >= _GAP) & np.roll(alone, 1) & np.roll(alone, -1)
-        is_break = (kinds == _BREAK) & np.roll(is_letter, 1) & np.roll(is_letter, -1)
+        is_gap = _gaps(alone, kinds >= _GAP)
         again = self.codes == np.roll(self.codes, 1)
 
         columns = kinds * in_word
-        columns[is_break] = _BREAK
+        columns[(kinds == _BREAK) & between_letters] = _BREAK
         columns[is_gap] = _GAP
         columns[is_sign & again] += len(LEETSPEAK)
         repeats = np.flatnonzero(is_letter & again)
@@ -139,50 +158,77 @@ class Lattice:
         return np.append(starts[:1], starts[apart + 1]), np.append(ends[apart], ends[-1:])
 
 
-def _count_plain_spellings(texts: Texts, counts: np.ndarray) -> None:
-    columns = Lattice(texts).columns
-    symbols, suspect = (columns % _SYMBOLS).astype(np.uint32), columns >= _STRETCHED
-    cells, usable, same_word = symbols.copy(), ~suspect, np.ones(len(columns), bool)
-    for back in range(1, _CONTEXT + 1):
-        same_word &= np.roll(columns, back) != _BOUNDARY
-        cells += np.roll(symbols, back) * same_word * np.uint32(_SYMBOLS**back)
-        usable &= ~(np.roll(suspect, back) & same_word)
-    np.add.at(counts, cells[usable & (cells != 0)], 1)
+def _plain_grams(texts: Texts) -> Ragged:
+    """Each symbol after those before it in its word, as digits of a number, unless any of them may be a disguise."""
+    lattice = Lattice(texts)
+    symbols = np.where(lattice.columns < _STRETCHED, lattice.columns % _SYMBOLS, np.uint64(_NO_GRAM))
+    grams, continues = symbols, (lattice.columns != _BOUNDARY) * np.uint64(_SYMBOLS)
+    for _ in range(_CONTEXT):
+        grams = np.minimum(np.roll(grams * continues, 1) + symbols, _NO_GRAM)
+    return Ragged(grams, lattice.starts).where((grams > 0) & (grams < _NO_GRAM))
+
+
+def _log_table(grams: np.ndarray, length: int, chances: np.ndarray) -> dict[bytes, float]:
+    symbols = (grams[:, None] // _SYMBOLS ** np.arange(length)[::-1] % _SYMBOLS).astype(np.uint8)
+    return dict(zip(map(np.ndarray.tobytes, symbols), np.log(chances).tolist()))
+
+
+class Spelling:
+    """A model of a word's next symbol, interpolated from no context to the longest known one after Witten and Bell."""
+
+    WORD_START = bytes(_CONTEXT)
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        self._grams, self._counts = grams, counts
+
+    @cached_property
+    def _tables(self) -> tuple[dict[bytes, float], dict[bytes, float]]:
+        """The log chance of each known gram's last symbol, and the log cost of backing off from each context."""
+        known, costs = {b"": -math.log(_SYMBOLS)}, {}
+        shorter, chances = np.zeros(1, np.int64), np.full(1, 1 / _SYMBOLS)
+        for length in range(_CONTEXT + 1) if len(self._grams) else ():
+            grams, which = np.unique(self._grams % _SYMBOLS ** (length + 1), return_inverse=True)
+            # In units of the rarest gram, so that smoothing is the same for a corpus of any size.
+            counts = np.bincount(which, self._counts) / self._counts.min()
+            contexts, owner, novelty = np.unique(grams // _SYMBOLS, return_inverse=True, return_counts=True)
+            totals = np.bincount(owner, counts) + novelty
+            fallback = chances[np.searchsorted(shorter, grams % _SYMBOLS**length)]
+            shorter, chances = grams, (counts + novelty[owner] * fallback) / totals[owner]
+            known |= _log_table(grams, length + 1, chances)
+            costs |= _log_table(contexts, length, novelty / totals)
+        # Several boundaries in a row are one.
+        known[bytes(_CONTEXT + 1)] = 0.0
+        return known, costs
+
+    def step(self, context: bytes, symbol: int) -> tuple[float, bytes]:
+        """A symbol's log chance after a context, and the next context: only as much as the model can tell apart."""
+        known, costs = self._tables
+        gram, backed_off = context + symbol.to_bytes(), 0.0
+        while gram not in known:
+            backed_off += costs.get(gram[:-1], 0.0)
+            gram = gram[1:]
+        return backed_off + known[gram], gram[-_CONTEXT:] if symbol else self.WORD_START
 
 
 class Decoder:
-    """Restores texts under a model of the next symbol of a word, given up to three before it."""
-
-    def __init__(self, counts: np.ndarray):
-        """Smooth ``counts`` by interpolating each context with its shorter ones, after Witten and Bell."""
-        chances = np.full((1, _SYMBOLS), 1 / _SYMBOLS)
-        for length in range(_CONTEXT + 1):
-            seen = counts.reshape(-1, _SYMBOLS**length, _SYMBOLS).sum(axis=0)
-            novelty = np.maximum(np.count_nonzero(seen, axis=1, keepdims=True), 1)
-            shorter = np.tile(chances, (len(seen) // len(chances), 1))
-            chances = (seen + novelty * shorter) / (seen.sum(axis=1, keepdims=True) + novelty)
-        # Several boundaries in a row are one.
-        chances[0, _BOUNDARY] = 1
-        self.log_chances = np.log(chances).astype(np.float32).ravel()
+    """Restores texts under a model of spelling."""
+
+    def __init__(self, spelling: Spelling):
+        self.spelling = spelling
         self._remembered: dict[bytes, bytes] = {}
 
     def best_edits(self, columns: bytes) -> bytes:
         """The edit for each column on the most likely path. Of equally likely readings the earlier one wins."""
-        log_chance = self.log_chances.item
-        paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
+        paths: dict[bytes, tuple[float, tuple | None]] = {Spelling.WORD_START: (0.0, None)}
         for column in columns:
-            extended: dict[int, tuple[float, tuple | None]] = {}
+            earlier, paths = paths, {}
             for symbol, edit, chance in readings(column):
                 channel = math.log(chance)
-                for state, (score, trail) in paths.items():
-                    score += channel
-                    if symbol is not None:
-                        cell = state * _SYMBOLS + symbol
-                        score += log_chance(cell)
-                        state = cell % _STATES if symbol else 0
-                    if state not in extended or score > extended[state][0]:
-                        extended[state] = score, (edit, trail)
-            paths = extended
+                for context, (score, trail) in earlier.items():
+                    spelled, context = (0, context) if symbol is None else self.spelling.step(context, symbol)
+                    score += channel + spelled
+                    if context not in paths or score > paths[context][0]:
+                        paths[context] = score, (edit, trail)
         edits, (_, trail) = bytearray(), max(paths.values(), key=lambda path: path[0])
         while trail:
             edit, trail = trail
@@ -214,7 +260,9 @@ class Decoder:
 
 def fit_decoder(documents: DataFrame) -> Decoder:
     """Learn spelling from all texts. Characters that may be a disguise are left out, so it is never learned."""
-    return Decoder(*histograms(documents, _count_plain_spellings, [_STATES * _SYMBOLS]))
+    counts = materialize(count_keys(documents, _plain_grams, F.lit(False)))
+    common = counts.where(F.col("total") > counts.agg(F.sum("total") / MODEL_ONE_IN).scalar()).toArrow()
+    return Decoder(Spelling(common["key"].to_numpy(), common["total"].to_numpy()))
 
 
 def restored_texts(documents: DataFrame, decoder: Decoder) -> DataFrame:

@@ -19,11 +19,12 @@ DISGUISES = {
     "a l0$3r, w0rthl355": "a loser, worthless",
     "so S T U P I D now": "so stupid now",
     "i.d.i.o.t and l-o-s-e-r": "idiot and loser",
+    "l  o  s  e  r; s, t, u, p, i, d; i*d*i*o*t; lo\N{ZERO WIDTH SPACE}ser": "loser; stupid; idiot; loser",
     "i m b é c i l e": "imbécile",
     "stuuuuupid looooser worthlessssss": "stupid loser worthless",
     "1 d 1 0 t, st*pid, id.iot": "idiot, stupid, idiot",
 }
-HARMLESS = ["", "call 555-1234 at 10.30 for $5", "good, tall trees!", "中文 \N{GRINNING FACE}\x00"]
+HARMLESS = ["", "call 555-1234 at 10.30 for $5", "**good**, tall trees!", "中文 \N{GRINNING FACE}\x00"]
 
 
 @pytest.fixture(scope="module")
@@ -40,10 +41,10 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
 
 def test_viterbi_finds_the_best_of_all_paths(model):
     def log_chance(path):
-        total, context = sum(math.log(reading.chance) for reading in path), 0
+        total, context = sum(math.log(reading.chance) for reading in path), deobfuscation.Spelling.WORD_START
         for symbol in (reading.symbol for reading in path if reading.symbol is not None):
-            total += float(model.decoder.log_chances[32 * context + symbol])
-            context = (32 * context + symbol) % 32**3 if symbol else 0
+            spelled, context = model.decoder.spelling.step(context, symbol)
+            total += spelled
         return total
 
     chance = random.Random(1)

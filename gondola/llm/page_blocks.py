@@ -158,8 +158,10 @@ class _Reader(HTMLParser):
 
 def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The non-empty blocks and the elements in page order. An unclosed element ends with its parent."""
-    reader = _Reader()
     # The standard parser raises on unknown "<![" sections, which HTML reads as comments, and on endless numbers.
-    reader.feed(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html.replace("<![", "<! [")))
+    html = re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html.replace("<![", "<! ["))
+    reader = _Reader()
+    # This comment ends whatever tag or comment a cut-off page leaves open, which would else be taken for text.
+    reader.feed(html + """<!--"'-->""")
     reader.close()
     return reader.blocks, reader.elements

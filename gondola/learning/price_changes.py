@@ -12,8 +12,9 @@ from gondola.analytics.history import price_steps, product_timeline
 from gondola.functions.prices import claimed_percent, is_offer, ratio
 from gondola.learning.evaluation import binary_label, model_path, save_quality
 from gondola.operators.execution import materialize, union_all
+from gondola.operators.joins import lookup
 from gondola.operators.snapshots import last_date, latest_snapshots
-from gondola.schemas import PRODUCT_KEY
+from gondola.schemas import LISTING_KEY, PRODUCT_KEY
 from gondola.sources.warehouse import Warehouse
 
 MODEL = "price_changes"
@@ -100,14 +101,19 @@ def area_under_curve(scored: DataFrame) -> DataFrame:
 
 
 def predict_changes(products: DataFrame, warehouse: Warehouse, test_days: int = 7) -> DataFrame:
-    """Train and save the model on all but the last ``test_days`` days, then score those and report on them."""
+    """Train and save the model on all but the last ``test_days`` days, then score those and report on them.
+
+    Where a product has several offers on one of those days, each is scored.
+    """
     is_test = F.datediff(last_date(products), "extracted_date") < test_days
-    known = materialize(cases(products).withColumn("is_test", is_test))
+    known = materialize(cases(products, "previous_price").withColumn("is_test", is_test))
     model = train(known.where(~F.col("is_test")))
     if model is not None:
         model.write().overwrite().save(model_path(warehouse, MODEL))
 
-    scored = predict(model, known.where("is_test").drop("is_test"))
+    tested = lookup(products.where(is_offer() & is_test), known.where("is_test").drop("id"), LISTING_KEY)
+    changed = (F.col("price") != F.col("previous_price")).alias("changed")
+    scored = predict(model, tested.select("id", *PRODUCT_KEY, "extracted_date", changed, "clues"))
     save_quality(warehouse, MODEL, area_under_curve(scored))
     return scored
 

@@ -104,28 +104,32 @@ def _answered(requests: DataFrame, pages: DataFrame, value: str) -> DataFrame:
     )
 
 
-def _walk(fetch_log: DataFrame, pages: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame]:
-    """The grid requests of all crawls with their ``tiles``, and the requests of any level that have no page."""
+def _walk(fetch_log: DataFrame, pages: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The answered requests of all crawls for home pages, for categories and for grids."""
     home_requests = fetch_log.select(*CRAWL).distinct().withColumn("full_url", F.format_string("%s/", "base_url"))
     homes = _answered(home_requests, pages, "slugs")
     slugs = homes.select(*CRAWL, F.explode("slugs").alias("cgid"))
     category_requests = slugs.withColumn("full_url", F.format_string("%s/%s/", "base_url", "cgid"))
     categories = materialize(_answered(category_requests, pages, "total"))
     grids = _answered(tile_pages.grid_requests(categories.select(*CATEGORY, "total"), grid), pages, "tiles")
-    missing = (level.where("missing").select(*_REQUEST, "cache_key") for level in (homes, categories, grids))
-    return grids, union_all(missing)
+    return homes, categories, grids
+
+
+def _missing(*levels: DataFrame) -> DataFrame:
+    return union_all(level.where("missing").select(*_REQUEST, "cache_key") for level in levels)
 
 
 def replay(fetch_log: DataFrame, cache: DataFrame, grid: Grid = Grid()) -> Replay:
     """Walk every crawl from its menu through its categories to their grids. Other fetches are ignored."""
-    grids, missing = _walk(fetch_log, _read_pages(fetch_log, cache, with_tiles=True), grid)
+    homes, categories, grids = _walk(fetch_log, _read_pages(fetch_log, cache, with_tiles=True), grid)
+    grids = materialize(grids)
     tiles = tile_pages.tile_rows(before_first_empty_page(grids), F.col("tiles"), *CATEGORY, "page_start")
-    return Replay(tiles, missing)
+    return Replay(tiles, _missing(homes, categories, grids))
 
 
 def to_fetch(fetch_log: DataFrame, cache: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """The requests of :func:`replay` that have no page yet, found without parsing any grid."""
-    return _walk(fetch_log, _read_pages(fetch_log, cache, with_tiles=False), grid)[1]
+    return _missing(*_walk(fetch_log, _read_pages(fetch_log, cache, with_tiles=False), grid))
 
 
 def coverage(fetch_log: DataFrame, grid: Grid = Grid()) -> DataFrame:

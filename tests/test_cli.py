@@ -1,11 +1,28 @@
 """Every command of the command line."""
 
+from itertools import starmap
+
 import pyarrow.parquet as pq
 
 from gondola.cli import main
+from gondola.plans.nightly import ledger
+from gondola.plans.pages import cache_responses
 from gondola.sources.database import Database
 from gondola.streaming.searches import SearchAnswersJob
-from tests.building import arrow_table, day, frame, listing, product, search
+from tests.building import (
+    SHOP,
+    arrow_table,
+    counter,
+    day,
+    fetch,
+    frame,
+    listing,
+    menu,
+    product,
+    search,
+    tile,
+    write_tables,
+)
 from tests.comparing import QUERIES
 
 
@@ -62,6 +79,26 @@ def test_deactivating_and_streaming(spark, warehouse, tmp_path):
     assert dict(SearchAnswersJob(warehouse).result().select("query_id", "hits").collect()) == {1: 0, 2: 1}
 
 
+def test_a_night_with_another_grid_address_and_an_index_of_compounds(warehouse, tmp_path, capsys):
+    tiles = tile("Omega-3") + tile("Omega 3")
+    pages = {"/": menu("/a/"), "/a/": counter("2"), "/g?cgid=a&pmin=1.00&start=0&sz=2": tiles}
+    data, place = write_tables(tmp_path, {"fetch_log": starmap(fetch, pages.items())}), ["--warehouse", warehouse.root]
+    main(["index", "--tokens", "compounds", *place])
+    main(["nightly", "--data", data, "--shop-grid", SHOP, "/g", "1", *place])
+    assert ledger(warehouse).read().collect() == [("tile_products_daily_load", "sur", day(30), 2, 0, 0, 0, 2, 2)]
+
+    main(["search", "omega-3", *place])
+    printed = capsys.readouterr().out
+    assert "Omega-3" in printed and "Omega 3" not in printed
+
+
+def test_compacting_drops_outdated_pages(spark, warehouse):
+    for on in (1, 2):
+        cache_responses(frame(spark, "fetch_log", [fetch("/", f"day {on}", on=on, fetch_id=on)]), warehouse)
+    main(["compact", "page_cache", "--warehouse", warehouse.root])
+    assert [page.html for page in spark.read.parquet(warehouse.path("crawl/page_cache")).collect()] == ["day 2"]
+
+
 def test_every_query_is_listed(capsys):
     main(["queries"])
     assert set(QUERIES) <= set(capsys.readouterr().out.splitlines())

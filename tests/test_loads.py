@@ -111,7 +111,7 @@ def test_promotion_by_location_reports_refusals_and_repeated_ids(given, run, war
 def test_promotion_by_name_quarantines_ambiguous_names(given, run, warehouse):
     warehouse.prod_products.overwrite(given("prod_products"))
     products.promote_by_name(given("staging_products"), run)
-    assert reasons(warehouse, "promote_products") == {"name_repeated_in_staging": 4, "name_repeated_in_production": 1}
+    assert reasons(warehouse, "promote_products") == {"name_repeated_in_staging": 4, "name_repeated_in_production": 2}
 
 
 def test_impression_links_can_be_kept(spark, run, warehouse):

@@ -53,7 +53,7 @@ ODD_TEXTS = [
     "la " * 3000,
     *[prose("copied", 80)] * 3,
     edited(prose("copied", 80), 1, 1),
-    f"{prose('leak', 40)} {QUESTION.upper()}",
+    f"{prose('leak', 40)} {QUESTION.encode().upper().decode()}",
     f"{prose('key', 40)} é password=9f86d081884c7d659a2feaa0c55ad015 {prose('rest', 20)}",
     f"Home | News | About\n{prose('page', 60)}\n\nAll rights reserved.",
     *(prose(seed, 20 + 7 * seed) for seed in range(25)),

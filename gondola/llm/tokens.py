@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import string
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -64,14 +66,32 @@ class Encoder:
     def _ignores_white_space(self) -> bool:
         return self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
 
+    @cached_property
+    def _only_lowers_letters(self) -> bool:
+        """Whether a run of ASCII letters reaches the tokenizer's model in one piece and just lower-cased."""
+        probes = [string.ascii_letters, *string.ascii_letters]
+        is_reserved = (token.content.isalpha() for token in self._tokenizer.get_added_tokens_decoder().values())
+        return self._encode_letters(probes) == list(map(self._ids, probes)) and not any(is_reserved)
+
+    def _encode_letters(self, words: list[str]) -> list[list[int]]:
+        tokenize = self._tokenizer.model.tokenize
+        return [[token.id for token in tokenize(word.lower())] for word in words]
+
     def _encode_words(self, words: list[str]) -> Ragged:
-        ids, sizes = [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return Ragged(np.concatenate(ids), bounds_of(np.concatenate(sizes)))
+        """Each word's ids. Normalizing costs more than the model, so words that need none of it skip it."""
+        is_plain = np.array([word.isascii() and word.isalpha() for word in words]) & self._only_lowers_letters
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        encoded = self._encode_letters([words[number] for number in plain.tolist()])
+        ids, owners = list(chain.from_iterable(encoded)), [np.repeat(plain, list(map(len, encoded)))]
+        for first in range(0, len(others), _WORDS_PER_CALL):
+            some = others[first : first + _WORDS_PER_CALL]
+            spelled = [words[number] for number in some.tolist()]
+            encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            owners.append(some[encoding.word_ids])
+        owners = np.concatenate(owners)
+        in_order = np.array(ids, np.uint32)[np.argsort(owners, kind="stable")]
+        return Ragged(in_order, bounds_of(np.bincount(owners, minlength=len(words))))
 
     def encode(self, texts: Texts) -> Ragged:
         """Each text's ids, without special tokens added. A tokenizer that codes white space gets whole texts."""

@@ -1,88 +1,113 @@
-"""A BM25 inverted index that is sharded by document, with term statistics of the whole corpus."""
+"""A BM25 inverted index that is sharded by document, with term statistics of the whole corpus.
+
+A document's shard follows from its anchor, a MinHash of its terms. So the documents that would retrieve each other
+tend to lie in one shard, however many shards there are, and a query needs to visit only that one.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.llm.arrays import Ragged, bounds_of, distinct, ranges, run_bounds
-from gondola.llm.counting import histograms
-from gondola.llm.tasks import ROW_BYTES, Columns, Texts, derive
+from gondola.llm.arrays import GOLDEN, Ragged, bounds_of, distinct, ranges, run_bounds
+from gondola.llm.tasks import ROW_BYTES, Columns, Texts, derive, scan
 from gondola.llm.words import WITHOUT_PUNCTUATION, Words
+from gondola.operators.execution import materialize
+from gondola.operators.joins import broadcast_if_small, lookup
 
 # The usual BM25 parameters: how fast repeats of a term saturate, and how much a text's length counts.
 K1, B = 1.2, 0.75
 # Document frequencies are kept for 2**SLOT_BITS hashed slots, which bounds them whatever the vocabulary.
 SLOT_BITS = 18
-ROUTES = 1 << 16
+# Long words tell more, so each byte up to this length doubles a word's chance of being the anchor.
+ANCHOR_BYTES = 12
+# The documents of one anchor stay together in parts of about one in so many of a shard. Those that share both
+# anchors do so up to a share of a shard.
+PARTS_PER_SHARD = 32
+MAX_GROUP_SHARE = 0.25
+
+_ANCHORS = "anchor bigint, second bigint"
+_COUNTS = f"slot bigint, {_ANCHORS}, texts bigint, terms bigint, bytes bigint"
 
 # A posting is a term's hash with its low bits replaced by the document's number in the shard.
 _DOCUMENT_BITS = 24
 
 
-def _terms(texts: Texts) -> Ragged:
-    return Words(texts, WITHOUT_PUNCTUATION).hashes()
-
-
 def _slots(terms: np.ndarray) -> np.ndarray:
     return (terms >> 64 - SLOT_BITS).view(np.int64)
 
 
-def _routes(terms: Ragged) -> np.ndarray:
-    """The MinHash of each text's terms. The more terms two texts share, the likelier they have the same."""
-    return (terms.reduce(np.minimum) % ROUTES).view(np.int64)
+def _terms_and_anchors(texts: Texts) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """Each text's terms, its anchor, and a second, independent one."""
+    words = Words(texts, WITHOUT_PUNCTUATION)
+    terms, advantage = words.hashes(), np.minimum(words.lengths, ANCHOR_BYTES).view(np.uint64)
+    draws = (Ragged(values >> advantage, terms.bounds) for values in (terms.values, terms.values * GOLDEN))
+    return terms, *(drawn.reduce(np.minimum).view(np.int64) for drawn in draws)
+
+
+def _count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Rows of ``_COUNTS``: one per text under its anchors, and then the task's number of texts per slot."""
+    frequencies = np.zeros(1 << SLOT_BITS, np.int64)
+    for chunk in chunks:
+        texts = chunk["text"].to_pylist()
+        terms, *anchors = _terms_and_anchors(texts)
+        np.add.at(frequencies, distinct(terms.owners << SLOT_BITS | _slots(terms.values)) & len(frequencies) - 1, 1)
+        yield [None] * len(texts), *anchors, [1] * len(texts), terms.sizes, [len(text) + ROW_BYTES for text in texts]
+    used = np.flatnonzero(frequencies)
+    nothing = [None] * len(used)
+    yield used, nothing, nothing, frequencies[used], nothing, nothing
 
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """Each slot's inverse document frequency, the mean terms per text, and the bytes before each route."""
+    """Each slot's inverse document frequency, and the mean number of terms in a text."""
 
     rarity: np.ndarray
     mean_length: float
-    route_bounds: np.ndarray
-
 
-def corpus_statistics(documents: DataFrame) -> CorpusStatistics:
-    """Count over all texts, in one pass."""
 
-    def add(texts: Texts, frequencies: np.ndarray, route_bytes: np.ndarray, totals: np.ndarray) -> None:
-        terms = _terms(texts)
-        np.add.at(frequencies, distinct(terms.owners << SLOT_BITS | _slots(terms.values)) & len(frequencies) - 1, 1)
-        np.add.at(route_bytes, _routes(terms), [len(text) + ROW_BYTES for text in texts])
-        totals += len(texts), len(terms.values)
+class ShardedCorpus(NamedTuple):
+    """Each row's ``doc_id``, ``text`` and ``shard``, and the statistics of all of them."""
 
-    frequencies, route_bytes, (count, length) = histograms(documents, add, [1 << SLOT_BITS, ROUTES, 2])
-    rarity = np.log1p((count - frequencies + 0.5) / (frequencies + 0.5))
-    return CorpusStatistics(rarity, max(length, 1) / max(count, 1), bounds_of(route_bytes))
+    rows: DataFrame
+    statistics: CorpusStatistics
 
 
-def with_shards(documents: DataFrame, statistics: CorpusStatistics, shard_bytes: int) -> DataFrame:
-    """Each row's ``doc_id``, ``text`` and ``shard``, for shards of about ``shard_bytes``.
+def shard_corpus(documents: DataFrame, shard_bytes: int) -> ShardedCorpus:
+    """Count over all texts, and deal them out to shards of about ``shard_bytes``.
 
-    The routes are laid end to end by their bytes, and that line is cut into shards. So related texts tend to meet,
-    while the documents of a crowded route, such as copies of one text, are spread over all the shards it fills.
+    A crowded anchor is divided by the second one. Where even that leaves a crowd, as copies do, ids divide it.
     """
-    bounds = statistics.route_bounds
-
-    def stretch(texts: Texts) -> Columns:
-        routes = _routes(_terms(texts))
-        return bounds[routes], bounds[routes + 1] - bounds[routes]
-
-    total = max(int(bounds[-1]), 1)
-    shards = -(-total // shard_bytes)
-    place = F.col("first") + F.pmod(F.xxhash64("doc_id", "text"), F.col("width"))
-    routed = derive(documents.select("doc_id", "text"), stretch, "first bigint, width bigint")
-    return routed.select("doc_id", "text", F.floor(place * (shards / total)).alias("shard"))
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("texts", "terms", "bytes")]
+    counts = materialize(scan(documents.select("text"), _count, _COUNTS).groupBy("slot", "anchor", "second").agg(*sums))
+    groups, slots = counts.where("slot IS NULL"), counts.where("slot IS NOT NULL").select("slot", "texts").toArrow()
+    texts, terms, total_bytes = groups.agg(*sums).first()
+    frequencies = np.bincount(slots["slot"].to_numpy(), slots["texts"].to_numpy(), 1 << SLOT_BITS)
+    rarity = np.log1p((texts - frequencies + 0.5) / (frequencies + 0.5))
+
+    crowds = groups.groupBy("anchor").agg(
+        F.ceil(F.sum("bytes") * PARTS_PER_SHARD / shard_bytes).alias("parts"),
+        (F.max("bytes") > MAX_GROUP_SHARE * shard_bytes).alias("by_id"),
+    )
+    anchored = derive(documents.select("doc_id", "text"), lambda some: _terms_and_anchors(some)[1:], _ANCHORS)
+    divider = F.when(F.col("by_id"), F.xxhash64("doc_id", "text")).otherwise(F.xxhash64("second"))
+    shard = F.pmod(F.xxhash64("anchor", F.pmod(divider, F.col("parts"))), F.lit(total_bytes // shard_bytes + 1))
+    rows = lookup(anchored, broadcast_if_small(crowds.where("parts > 1")), ["anchor"], "left")
+    statistics = CorpusStatistics(rarity, max(terms, 1) / max(texts, 1))
+    return ShardedCorpus(rows.select("doc_id", "text", shard.alias("shard")), statistics)
 
 
 class ShardIndex:
     """The postings of one shard's texts, each with its BM25 weight."""
 
     def __init__(self, texts: Texts, statistics: CorpusStatistics):
-        terms = _terms(texts)
+        terms = Words(texts, WITHOUT_PUNCTUATION).hashes()
         occurrences = np.sort(terms.values >> _DOCUMENT_BITS << _DOCUMENT_BITS | terms.owners.view(np.uint64))
         runs = run_bounds(occurrences)
         postings, repeats = occurrences[runs[:-1]], np.diff(runs)

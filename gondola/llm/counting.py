@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.llm.arrays import KeyIndex, Ragged, bounds_of, run_bounds
+from gondola.llm.arrays import KeyIndex, Ragged, run_bounds
 from gondola.llm.corpus import IDENTITY, identified
 from gondola.llm.tasks import Columns, Texts, derive, scan
 from gondola.operators.execution import materialize
@@ -22,24 +22,6 @@ KEYS_PER_TASK = 1 << 21
 COMMON_ONE_IN = 1 << 23
 
 
-def histograms(documents: DataFrame, add: Callable[..., None], sizes: Sequence[int]) -> list[np.ndarray]:
-    """Integer arrays of fixed ``sizes``, summed over all texts. ``add(texts, *arrays)`` counts some texts in."""
-    bounds = bounds_of(sizes)
-
-    def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        cells = np.zeros(bounds[-1], np.int64)
-        for chunk in chunks:
-            add(chunk["text"].to_pylist(), *np.split(cells, bounds[1:-1]))
-        used = np.flatnonzero(cells)
-        yield used, cells[used]
-
-    partial = scan(documents.select("text"), count, "cell bigint, total bigint")
-    summed = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    totals = np.zeros(bounds[-1], np.int64)
-    totals[summed["cell"].to_numpy()] = summed["total"].to_numpy()
-    return np.split(totals, bounds[1:-1])
-
-
 class _Tally:
     """Counts of keys, kept sorted. New keys wait until enough have come to be worth a merge."""
 

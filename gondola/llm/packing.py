@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.llm.arrays import bounds_of
-from gondola.llm.bm25 import ShardIndex, corpus_statistics, with_shards
+from gondola.llm.bm25 import ShardIndex, shard_corpus
 from gondola.llm.tasks import Columns, per_group, utf8
 from gondola.llm.tokens import Encoder
 
@@ -63,7 +63,7 @@ def pack_by_retrieval(
     ``sequence_id``, the ``offset`` there, and ``token_ids`` as little-endian unsigned 32-bit numbers. Of equally
     good neighbours, and for a fresh seed, the least id comes first and null last. A repeated row is packed again.
     """
-    statistics = corpus_statistics(documents)
+    sharded, statistics = shard_corpus(documents, shard_bytes)
     shared = documents.sparkSession.sparkContext.broadcast((Encoder(tokenizer_path), statistics))
 
     def pack(shard: pa.Table) -> Columns:
@@ -85,7 +85,7 @@ def pack_by_retrieval(
             [ids[begin:end].tobytes() for begin, end in zip(first, first + length)],
         )
 
-    sharded = with_shards(documents, statistics, shard_bytes).withColumn("text", utf8("text"))
+    sharded = sharded.withColumn("text", utf8("text"))
     places = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
     id_type = sharded.schema["doc_id"].dataType.simpleString()
     return per_group(sharded, ["shard"], pack, f"doc_id {id_type}, {places}, token_ids binary")

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from gondola.llm import bm25, queries, tokens
 from gondola.llm.packing import assemble_sequences, pack_by_retrieval
 from tests.comparing import rows_of
-from tests.llm.building import ODD_TEXTS, documents, plain_words, prose, table_rows
+from tests.llm.building import ODD_TEXTS, documents, edited, plain_words, prose, table_rows
 from tests.plain.common import grouped
 
 
@@ -79,7 +79,8 @@ def test_a_shard_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
         rarity = math.log(1 + (len(bags) - holders + 0.5) / (holders + 0.5))
         return rarity * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean_length))
 
-    index = bm25.ShardIndex([text.encode() for text in texts[:20]], bm25.corpus_statistics(documents(spark, texts)))
+    statistics = bm25.shard_corpus(documents(spark, texts), shard_bytes=1000).statistics
+    index = bm25.ShardIndex([text.encode() for text in texts[:20]], statistics)
     for seed in range(20):
         others = [other for other in range(20) if other != seed]
         expected = [sum(weight(term, bags[other]) for term in bags[seed]) for other in others]
@@ -106,5 +107,16 @@ def test_sequences_hold_one_topic_and_give_back_every_document(spark):
 
 def test_a_crowd_of_copies_is_spread_over_shards(spark):
     crowd = documents(spark, [prose(number if number % 3 else "copy", 20) for number in range(3000)])
-    sizes = Counter(row.shard for row in bm25.with_shards(crowd, bm25.corpus_statistics(crowd), 40_000).collect())
+    sizes = Counter(row.shard for row in bm25.shard_corpus(crowd, 40_000).rows.collect())
     assert len(sizes) >= 15 and max(sizes.values()) < 1.4 * 3000 / len(sizes)
+
+
+def test_related_texts_meet_as_often_as_they_agree_in_both_anchors(spark):
+    def weight(words):
+        return sum(2 ** min(len(word.encode()), bm25.ANCHOR_BYTES) for word in words)
+
+    texts = [text for seed in range(1000) for text in (prose(seed, 100), edited(prose(seed, 100), seed % 9, 5))]
+    terms = [set(plain_words(text)) for text in texts]
+    agreeing = sum((weight(a & b) / weight(a | b)) ** 2 for a, b in zip(terms[::2], terms[1::2]))
+    shards = [row.shard for row in sorted(bm25.shard_corpus(documents(spark, texts), 70_000).rows.collect())]
+    assert len(set(shards)) > 20 and sum(a == b for a, b in zip(shards[::2], shards[1::2])) > agreeing > 700

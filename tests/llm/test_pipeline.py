@@ -11,6 +11,7 @@ from gondola.operators.execution import materialize
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.building import prose, table_rows
 from tests.llm.test_packing import assert_packs
+from tests.test_scaling import failing_once
 
 STAGES = dict(corpus_pipeline.STAGES)
 QUERIES = [
@@ -63,6 +64,13 @@ def test_the_pipeline_packs_what_its_filters_leave(spark, odd_corpus):
     assert_packs(rows_of(corpus_pipeline.run(spark, odd_corpus)), left)
 
 
+@pytest.mark.parametrize("stage", ["near_dedup", "decontamination", "packing"])
+def test_failed_tasks_and_other_partitions_change_nothing(spark, sample_dir, stage):
+    docs = read_table(spark, sample_dir, "documents")
+    shaken = failing_once(docs.repartition(5, "text"))
+    assert_same_rows(*(rows_of(STAGES[stage](spark, given, sample_dir)) for given in (shaken, docs)))
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []

@@ -10,6 +10,7 @@ A document belongs to one shard of the index, which lets the shards be packed in
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gondola.llm.arrays import bounds_of
 from gondola.llm.bm25 import ShardIndex, shard_corpus
-from gondola.llm.tasks import Columns, per_group, utf8
+from gondola.llm.tasks import Columns, in_chunks, per_group, utf8
 from gondola.llm.tokens import Encoder
 
 # A sequence's id is its shard, followed by this many bits for its number there.
@@ -69,20 +70,20 @@ def pack_by_retrieval(
     def pack(shard: pa.Table) -> Columns:
         encoder, corpus = shared.value
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        texts = shard["text"].to_pylist()
-        encoded = encoder.encode(texts)
-        ids, lengths = np.insert(encoded.values, encoded.bounds[1:], end_id).astype("<u4"), encoded.sizes + 1
-        document, start, length = np.array([*_fill_windows(ShardIndex(texts, corpus), lengths.tolist(), window)]).T
+        chunks = [chunk["text"].to_pylist() for chunk in in_chunks(shard.to_batches())]
+        ids = [np.append(own, end_id).astype("<u4") for texts in chunks for own in encoder.encode(texts)]
+        index = ShardIndex(list(chain.from_iterable(chunks)), corpus)
+        pieces = list(_fill_windows(index, list(map(len, ids)), window))
+        document, start, length = np.array(pieces).T
         sequence, offset = np.divmod(bounds_of(length)[:-1], window)
-        first = bounds_of(lengths)[document] + start
         return (
             shard["doc_id"].take(document).combine_chunks(),
             start,
             length,
-            lengths[document],
+            [len(ids[piece.document]) for piece in pieces],
             sequence + (shard["shard"][0].as_py() << _SEQUENCE_BITS),
             offset,
-            [ids[begin:end].tobytes() for begin, end in zip(first, first + length)],
+            [ids[piece.document][piece.start : piece.start + piece.length].tobytes() for piece in pieces],
         )
 
     sharded = sharded.withColumn("text", utf8("text"))

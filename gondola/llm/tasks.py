@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -41,8 +41,11 @@ def _ready_for_workers(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows, in slices with about ``CHUNK_BYTES`` of ``text``."""
     for batch in batches:
+        # Workers outlive their tasks, and Arrow would keep the memory of earlier batches for good.
+        pa.default_memory_pool().release_unused()
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES
         for start, end in pairwise(run_bounds(np.cumsum(sizes) // CHUNK_BYTES)):
             yield batch.slice(start, end - start)
@@ -58,7 +61,7 @@ def scan(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Co
     layout = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch(columns, layout) for columns in work(_chunks(batches)))
+        return (_batch(columns, layout) for columns in work(in_chunks(batches)))
 
     return _ready_for_workers(rows).withColumn("text", utf8("text")).mapInArrow(run, result)
 
@@ -69,7 +72,7 @@ def derive(rows: DataFrame, work: Callable[[Texts], Columns], schema: str) -> Da
     layout = to_arrow_schema(result)
 
     def run(texts: pa.Array) -> pa.Array:
-        chunks = _chunks(pa.table({"text": texts}).to_batches())
+        chunks = in_chunks(pa.table({"text": texts}).to_batches())
         parts = [_batch(work(chunk["text"].to_pylist()), layout).to_struct_array() for chunk in chunks]
         return pa.chunked_array(parts, pa.struct(layout)).combine_chunks()
 

@@ -15,8 +15,8 @@ from gondola.llm.tasks import Texts
 from gondola.llm.words import AS_WRITTEN, Words
 
 # A worker remembers the ids of up to 2**MEMORY_BITS words, and forgets them all once it holds MEMORY_IDS ids.
-MEMORY_BITS = 22
-MEMORY_IDS = 1 << 24
+MEMORY_BITS = 21
+MEMORY_IDS = 1 << 23
 
 _WORDS_PER_CALL = 256
 _PROBE = "Some  words,\tit's\n 42 of\r\nthém\x0b-\x0c(all told). "

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from functools import cached_property
 from itertools import chain
@@ -18,7 +19,11 @@ from gondola.llm.words import AS_WRITTEN, Words
 MEMORY_BITS = 21
 MEMORY_IDS = 1 << 23
 
-_WORDS_PER_CALL = 256
+# A plain word is some Latin-1 letters, which Unicode normalization leaves alone, and perhaps some marks after them.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?#$%&*"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+
 _PROBE = "Some  words,\tit's\n 42 of\r\nthém\x0b-\x0c(all told). "
 
 
@@ -67,31 +72,34 @@ class Encoder:
         return self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
 
     @cached_property
-    def _only_lowers_letters(self) -> bool:
-        """Whether a run of ASCII letters reaches the tokenizer's model in one piece and just lower-cased."""
-        probes = [string.ascii_letters, *string.ascii_letters]
-        is_reserved = (token.content.isalpha() for token in self._tokenizer.get_added_tokens_decoder().values())
-        return self._encode_letters(probes) == list(map(self._ids, probes)) and not any(is_reserved)
+    def _spellings(self) -> dict[int, str]:
+        """What each plain letter has become when it reaches the tokenizer's model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        forms = list(_LETTERS if normalizer is None else map(normalizer.normalize_str, _LETTERS))
+        if splitter is not None:
+            forms = ["".join(piece for piece, _ in splitter.pre_tokenize_str(form)) for form in forms]
+        return dict(zip(map(ord, _LETTERS), forms))
 
-    def _encode_letters(self, words: list[str]) -> list[list[int]]:
-        tokenize = self._tokenizer.model.tokenize
-        return [[token.id for token in tokenize(word.lower())] for word in words]
+    @cached_property
+    def _plain_words_are_simple(self) -> bool:
+        """Whether a plain word reaches the model in two pieces: its letters, each spelled alone, and its marks."""
+        probes = [_LETTERS + _MARKS, *_LETTERS, *(f"a{mark}" for mark in _MARKS)]
+        reserved = (set(token.content) for token in self._tokenizer.get_added_tokens_decoder().values())
+        is_same = self._plain_ids(probes) == list(map(self._ids, probes))
+        return is_same and not any(characters <= set(_LETTERS + _MARKS) for characters in reserved)
+
+    def _plain_ids(self, words: list[str]) -> list[list[int] | None]:
+        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
+        return [
+            match and [token.id for token in tokenize(match[1].translate(spellings)) + tokenize(match[2])]
+            for match in map(_PLAIN_WORD.fullmatch, words)
+        ]
 
     def _encode_words(self, words: list[str]) -> Ragged:
-        """Each word's ids. Normalizing costs more than the model, so words that need none of it skip it."""
-        is_plain = np.array([word.isascii() and word.isalpha() for word in words]) & self._only_lowers_letters
-        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
-        encoded = self._encode_letters([words[number] for number in plain.tolist()])
-        ids, owners = list(chain.from_iterable(encoded)), [np.repeat(plain, list(map(len, encoded)))]
-        for first in range(0, len(others), _WORDS_PER_CALL):
-            some = others[first : first + _WORDS_PER_CALL]
-            spelled = [words[number] for number in some.tolist()]
-            encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            owners.append(some[encoding.word_ids])
-        owners = np.concatenate(owners)
-        in_order = np.array(ids, np.uint32)[np.argsort(owners, kind="stable")]
-        return Ragged(in_order, bounds_of(np.bincount(owners, minlength=len(words))))
+        """Each word's ids. Normalizing costs more than the model, so plain words go straight to that."""
+        plain = self._plain_ids(words) if self._plain_words_are_simple else [None] * len(words)
+        encoded = [ids or self._ids(word) for word, ids in zip(words, plain)]
+        return Ragged(np.fromiter(chain.from_iterable(encoded), np.uint32), bounds_of(list(map(len, encoded))))
 
     def encode(self, texts: Texts) -> Ragged:
         """Each text's ids, without special tokens added. A tokenizer that codes white space gets whole texts."""

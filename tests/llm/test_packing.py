@@ -60,7 +60,7 @@ def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch, name):
     monkeypatch.setattr(tokens, "MEMORY_BITS", 6)
     monkeypatch.setattr(tokens, "MEMORY_IDS", 3000)
     chance = random.Random(1)
-    pieces = [*"aAJsé'.1Σİ \n\x1c\x85\xa0́̌\x00", "'ll", "<|endoftext|>", "word"]
+    pieces = [*"aAJséßÞ×'.,!&1Σİ \n\x1c\x85\xa0́̌\x00", "'ll", "<|endoftext|>", "word"]
     texts = [text or "" for text in ODD_TEXTS[:7]] + ["".join(chance.choices(pieces, k=40)) for _ in range(500)]
     encoder = tokens.Encoder(tokenizer_path(name))
     for start in range(0, len(texts), 20):

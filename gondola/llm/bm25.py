@@ -1,13 +1,14 @@
 """A BM25 inverted index that is sharded by document, with term statistics of the whole corpus.
 
-A document's shard follows from its anchor, a MinHash of its terms. So the documents that would retrieve each other
-tend to lie in one shard, however many shards there are, and a query needs to visit only that one.
+A document's shard follows from its anchor, a MinHash of its terms. Shards only bound what a task holds at a time:
+a query has to visit all of them, and their scores are comparable.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,8 +36,13 @@ MAX_GROUP_SHARE = 0.25
 _ANCHORS = "anchor bigint, second bigint"
 _COUNTS = f"slot bigint, {_ANCHORS}, texts bigint, terms bigint, bytes bigint"
 
-# A posting is a term's hash with its low bits replaced by the document's number in the shard.
-_DOCUMENT_BITS = 24
+# Weights are multiples of this, so their sums are exact in any order and equal texts get equal scores.
+_WEIGHT_STEP = 2.0**-30
+# A matrix product is the faster way to add a term that links more than one in so many pairs of query and text.
+_DENSE_ONE_IN = 300
+# So many of the most asked terms can go that way. All others are added pair by pair, so many pairs at a time.
+_DENSE_TERMS = 4096
+_PAIRS_AT_ONCE = 1 << 16
 
 
 def _slots(terms: np.ndarray) -> np.ndarray:
@@ -103,34 +109,71 @@ def shard_corpus(documents: DataFrame, shard_bytes: int) -> ShardedCorpus:
     return ShardedCorpus(rows.select("doc_id", "text", shard.alias("shard")), statistics)
 
 
+class Queries:
+    """A block of queries, each a set of terms, turned around: the sorted ``terms``, and the ``askers`` of each."""
+
+    def __init__(self, queries: Ragged):
+        order = np.argsort(queries.values)
+        terms = queries.values[order]
+        runs = run_bounds(terms)
+        self.count, self.terms = len(queries), terms[runs[:-1]]
+        self.askers = Ragged(queries.owners[order].astype(np.min_scalar_type(self.count)), runs)
+        sizes = self.askers.sizes
+        most_asked = np.argsort(-sizes)[:_DENSE_TERMS]
+        askers = Ragged(self.askers.values[ranges(runs[most_asked], sizes[most_asked])], bounds_of(sizes[most_asked]))
+        self.matrix = np.zeros((len(most_asked), self.count), bool)
+        self.matrix[askers.owners, askers.values] = True
+        self.matrix_rows = np.full(len(self.terms), -1, np.int16)
+        self.matrix_rows[most_asked] = np.arange(len(most_asked))
+
+
 class ShardIndex:
-    """The postings of one shard's texts, each with its BM25 weight."""
+    """The postings of one shard's texts, with all that their BM25 weights depend on."""
 
     def __init__(self, texts: Texts, statistics: CorpusStatistics):
-        terms = Words(texts, WITHOUT_PUNCTUATION).hashes()
-        occurrences = np.sort(terms.values >> _DOCUMENT_BITS << _DOCUMENT_BITS | terms.owners.view(np.uint64))
-        runs = run_bounds(occurrences)
-        postings, repeats = occurrences[runs[:-1]], np.diff(runs)
-        # A term that only one text of the shard has can lead to no other.
-        sizes = np.diff(run_bounds(postings >> _DOCUMENT_BITS))
-        shared, sizes = np.repeat(sizes > 1, sizes), sizes[sizes > 1]
-        postings, repeats = postings[shared], repeats[shared]
-
-        self._texts = (postings & (1 << _DOCUMENT_BITS) - 1).view(np.int64)
-        damping = K1 * (1 - B + B * terms.sizes / statistics.mean_length)
-        self._weights = statistics.rarity[_slots(postings)] * repeats * (K1 + 1) / (repeats + damping[self._texts])
-        self._starts, self._sizes = bounds_of(sizes)[:-1], sizes
-        by_text = np.sort(self._texts << 32 | np.repeat(np.arange(len(sizes)), sizes))
-        self._terms_of = Ragged(by_text & 0xFFFFFFFF, bounds_of(np.bincount(self._texts, minlength=len(texts))))
+        words = Words(texts, WITHOUT_PUNCTUATION).hashes()
+        self._terms, numbers = np.unique(words.values, return_inverse=True)
+        postings, repeats = np.unique(words.owners << 32 | numbers, return_counts=True)
+        bounds = np.searchsorted(postings, np.arange(len(texts) + 1) << 32)
+        self._postings = Ragged(postings.astype(np.uint32), bounds)
+        self._repeats = repeats.astype(np.min_scalar_type(repeats.max(initial=0)))
+        self._damping = K1 * (1 - B + B * words.sizes / statistics.mean_length)
+        self._rarity = statistics.rarity[_slots(self._terms)]
+
+    def terms_of(self, text: int) -> np.ndarray:
+        """The distinct terms of a text."""
+        return self._terms[self._postings[text]]
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every other text's BM25 score for the query made of all distinct terms of text ``seed``."""
-        terms = self._terms_of[seed]
-        postings = ranges(self._starts[terms], self._sizes[terms])
-        return np.bincount(self._texts.take(postings), self._weights.take(postings), len(self._terms_of))
-
-    def neighbours(self, seed: int, eligible: np.ndarray) -> np.ndarray:
-        """All eligible texts that share a term with text ``seed``, best first and then in their order."""
-        scores = self.scores(seed)
-        found = np.flatnonzero(eligible & (scores > 0))
-        return found[np.argsort(-scores[found], kind="stable")]
+        """Every text's BM25 score for the query made of all distinct terms of text ``seed``."""
+        query = Queries(Ragged.of([self.terms_of(seed)]))
+        return next(self.block_scores(query, [np.arange(len(self._postings))]))[:, 0]
+
+    def block_scores(self, queries: Queries, groups: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """For each group of texts their BM25 scores, in a row per text and a column per query."""
+        at = np.searchsorted(queries.terms, self._terms)
+        asked = np.flatnonzero(at < len(queries.terms))
+        asked = asked[queries.terms[at[asked]] == self._terms[asked]]
+        first, askers, rows = queries.askers.bounds[at], np.zeros_like(at), np.full_like(at, -1)
+        askers[asked], rows[asked] = queries.askers.bounds[at[asked] + 1] - first[asked], queries.matrix_rows[at[asked]]
+        for texts in groups:
+            sizes = self._postings.sizes[texts]
+            postings, owners = ranges(self._postings.bounds[texts], sizes), np.repeat(np.arange(len(texts)), sizes)
+            terms, repeats = self._postings.values[postings].astype(np.int64), self._repeats[postings]
+            weights = self._rarity[terms] * repeats * (K1 + 1) / (repeats + self._damping[texts][owners])
+            weights = np.ceil(weights / _WEIGHT_STEP) * _WEIGHT_STEP
+
+            pairs = askers * np.bincount(terms, minlength=len(askers))
+            is_dense = (rows >= 0) & (pairs * _DENSE_ONE_IN > len(texts) * queries.count)
+            dense, sparse = np.flatnonzero(is_dense[terms]), np.flatnonzero((~is_dense & (askers > 0))[terms])
+            matrix = np.zeros((len(texts), is_dense.sum()))
+            matrix[owners[dense], np.cumsum(is_dense)[terms[dense]] - 1] = weights[dense]
+            scores = matrix @ queries.matrix[rows[is_dense]].astype(float)
+
+            for start, end in pairwise(run_bounds(np.cumsum(askers[terms[sparse]]) // _PAIRS_AT_ONCE)):
+                some = sparse[start:end]
+                counts = askers[terms[some]]
+                cells = np.repeat(owners[some] * queries.count, counts)
+                cells += queries.askers.values.take(ranges(first[terms[some]], counts))
+                np.add.at(scores.reshape(-1), cells, np.repeat(weights[some], counts))
+            yield scores

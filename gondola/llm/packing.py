@@ -1,95 +1,197 @@
 """Training sequences made of related documents, found by lexical retrieval (after Zhao and others, 2024).
 
-A seed document opens a window, and the unused documents that BM25 ranks highest for it fill the rest. The one that
-does not fit is cut, and its remainder seeds the next window. Where neighbours run out, a fresh seed goes on. So every
-sequence but a shard's last is full.
+A seed document opens a window, and the unused documents of the whole corpus that BM25 ranks highest for it fill the
+rest. The one that does not fit is cut, and its remainder seeds the next window. Where neighbours run out, a fresh
+seed goes on. No more windows are opened than the tokens need, so the last remainders are retrieved as neighbours.
 
-A document belongs to one shard of the index, which lets the shards be packed independently and in parallel.
+Many such chains of windows grow side by side, so that one pass over the index serves a block of seeds. A window
+whose candidates other chains have taken stays open and asks again. Texts, tokens and postings stay on the executors,
+and the calling process keeps two token counts per document. Scoring costs seeds times documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import chain
+import math
+import pickle
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gondola.llm.arrays import bounds_of
 from gondola.llm.bm25 import ShardIndex, shard_corpus
+from gondola.llm.retrieval import CorpusIndex, Ranking
 from gondola.llm.tasks import Columns, in_chunks, per_group, utf8
 from gondola.llm.tokens import Encoder
+from gondola.operators.execution import empty_frame, materialize, union_all
+from gondola.operators.joins import broadcast_if_small
 
-# A sequence's id is its shard, followed by this many bits for its number there.
+# A block has at most so many seeds, and ends with the seed that takes it over so many tokens. The others wait.
+SEEDS_PER_BLOCK = 2048
+TOKENS_PER_BLOCK = 1 << 24
+# There is one chain for so many windows, as long as a block can serve them all.
+WINDOWS_PER_CHAIN = 12
+
+# A sequence's id is its chain, followed by this many bits for its number there.
 _SEQUENCE_BITS = 32
+_PIECES_AT_ONCE = 1 << 19
 
 
 class _Piece(NamedTuple):
-    document: int
-    start: int
+    number: int
     length: int
-
-
-def _fill_windows(index: ShardIndex, lengths: Sequence[int], window: int) -> Iterator[_Piece]:
-    """The pieces of a shard's documents in the order in which they fill one window after the other."""
-    unused = np.ones(len(lengths), bool)
-    room = window
-    while unused.any():
-        document, neighbours = int(unused.argmax()), None
-        while document is not None:
-            unused[document], start = False, 0
-            while start < lengths[document]:
-                if start:
-                    neighbours = None
-                length = min(room, lengths[document] - start)
-                yield _Piece(document, start, length)
-                start, room = start + length, room - length or window
-            if room == window:
-                break
-            if neighbours is None:
-                neighbours = iter(index.neighbours(document, unused))
-            document = next(neighbours, None)
-
-
-def pack_by_retrieval(
-    documents: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096, shard_bytes: int = 4 << 20
-) -> DataFrame:
-    """One row per piece of a document: which of its ids it has, and where they lie in which sequence.
-
-    A document is its text's token ids followed by ``end_id``, so an empty one is that id alone. Each id is in
-    exactly one piece. The columns are ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens``,
-    ``sequence_id``, the ``offset`` there, and ``token_ids`` as little-endian unsigned 32-bit numbers. Of equally
-    good neighbours, and for a fresh seed, the least id comes first and null last. A repeated row is packed again.
+    sequence_id: int
+    offset: int
+
+
+@dataclass
+class _Chain:
+    """The id of a chain's latest window, the room left there, and the document whose neighbours are to fill it."""
+
+    sequence_id: int
+    room: int = 0
+    seed: int | None = None
+
+
+class _Packer:
+    """Which tokens go into which window. Documents are known by their numbers, and unused while any token is left."""
+
+    def __init__(self, lengths: np.ndarray, window: int):
+        self._lengths, self._left, self._window = lengths, lengths.copy(), window
+        self._unopened = math.ceil(lengths.sum() / window)
+        self._first_unused = self._fresh_seeds = 0
+
+    def _fresh_seed(self) -> int | None:
+        while self._first_unused < len(self._left) and not self._left[self._first_unused]:
+            self._first_unused += 1
+        return self._first_unused if self._first_unused < len(self._left) else None
+
+    def _place(self, own: _Chain, document: int) -> Iterator[_Piece]:
+        while self._left[document] and (own.room or self._unopened):
+            if not own.room:
+                own.sequence_id, own.room, own.seed = own.sequence_id + 1, self._window, document
+                self._unopened -= 1
+            length = min(own.room, int(self._left[document]))
+            yield _Piece(document, length, own.sequence_id, self._window - own.room)
+            own.room -= length
+            self._left[document] -= length
+        if not own.room:
+            own.seed = None
+
+    def _grow(self, own: _Chain, rankings: Mapping[int, Ranking]) -> Iterator[_Piece]:
+        """Extend a chain until it needs a new ranking for its seed. One that is left without a seed has ended."""
+        while own.room or self._unopened:
+            if own.seed is None:
+                own.seed = self._fresh_seed()
+                if own.seed is None:
+                    return
+                self._fresh_seeds += own.room > 0
+                yield from self._place(own, own.seed)
+                continue
+            if own.seed not in rankings:
+                return
+            seed, (neighbours, is_complete) = own.seed, rankings[own.seed]
+            for document in neighbours[self._left[neighbours] > 0]:
+                yield from self._place(own, int(document))
+                if own.seed != seed:
+                    break
+            else:
+                if not is_complete:
+                    return
+                own.seed = None
+
+    def fill_windows(self, index: CorpusIndex) -> Iterator[_Piece]:
+        """All pieces, in the order in which they are chosen."""
+        count = min(math.ceil(self._unopened / WINDOWS_PER_CHAIN), SEEDS_PER_BLOCK)
+        chains, rankings = [_Chain((number << _SEQUENCE_BITS) - 1) for number in range(count)], {}
+        while True:
+            for own in chains:
+                yield from self._grow(own, rankings)
+            chains, unused = [own for own in chains if own.seed is not None], self._left > 0
+            if not unused.any():
+                return
+            # Where neighbours keep running out, the next fresh seeds are ranked ahead, so none costs a pass alone.
+            ahead, self._fresh_seeds = np.flatnonzero(unused)[: 4 * self._fresh_seeds], 0
+            seeds = np.append([own.seed for own in chains], ahead)[:SEEDS_PER_BLOCK]
+            seeds = seeds[bounds_of(self._lengths[seeds])[:-1] < TOKENS_PER_BLOCK]
+            rankings = index.neighbours(seeds, unused)
+            chains = chains[len(seeds) :] + chains[: len(seeds)]
+
+
+def _tokenize_and_index(documents: DataFrame, tokenizer_path: str, end_id: int, shard_bytes: int) -> DataFrame:
+    """Each document's ``token_ids`` and ``position`` in its ``shard``.
+
+    The row at position zero also has the shard's ``index`` and the ``lengths`` of its documents.
     """
     sharded, statistics = shard_corpus(documents, shard_bytes)
     shared = documents.sparkSession.sparkContext.broadcast((Encoder(tokenizer_path), statistics))
 
-    def pack(shard: pa.Table) -> Columns:
+    def prepare(shard: pa.Table) -> Columns:
         encoder, corpus = shared.value
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         chunks = [chunk["text"].to_pylist() for chunk in in_chunks(shard.to_batches())]
         ids = [np.append(own, end_id).astype("<u4") for texts in chunks for own in encoder.encode(texts)]
-        index = ShardIndex(list(chain.from_iterable(chunks)), corpus)
-        pieces = list(_fill_windows(index, list(map(len, ids)), window))
-        document, start, length = np.array(pieces).T
-        sequence, offset = np.divmod(bounds_of(length)[:-1], window)
+        index, nothing = ShardIndex(list(chain.from_iterable(chunks)), corpus), [None] * (len(ids) - 1)
         return (
-            shard["doc_id"].take(document).combine_chunks(),
-            start,
-            length,
-            [len(ids[piece.document]) for piece in pieces],
-            sequence + (shard["shard"][0].as_py() << _SEQUENCE_BITS),
-            offset,
-            [ids[piece.document][piece.start : piece.start + piece.length].tobytes() for piece in pieces],
+            shard["doc_id"].combine_chunks(),
+            shard["shard"].combine_chunks(),
+            np.arange(len(ids)),
+            [own.tobytes() for own in ids],
+            [pickle.dumps(index), *nothing],
+            [list(map(len, ids)), *nothing],
         )
 
     sharded = sharded.withColumn("text", utf8("text"))
-    places = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
+    columns = "shard bigint, position bigint, token_ids binary, index binary, lengths array<bigint>"
     id_type = sharded.schema["doc_id"].dataType.simpleString()
-    return per_group(sharded, ["shard"], pack, f"doc_id {id_type}, {places}, token_ids binary")
+    return materialize(per_group(sharded, ["shard"], prepare, f"doc_id {id_type}, {columns}"))
+
+
+def _stored(spark: SparkSession, pieces: Iterator[_Piece]) -> DataFrame:
+    """The pieces as a table, written part by part as they come."""
+    schema = StructType.fromDDL(", ".join(f"{name} bigint" for name in _Piece._fields))
+    parts = [empty_frame(spark, schema)]
+    while len(some := np.fromiter(islice(pieces, _PIECES_AT_ONCE), (np.int64, len(schema)))):
+        parts.append(materialize(spark.createDataFrame(pa.table(list(some.T), schema.names), schema)))
+    return union_all(parts)
+
+
+def pack_by_retrieval(
+    documents: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096, shard_bytes: int = 4 << 20
+) -> DataFrame:
+    """One row per piece of a document: which of its ids it has, and where they lie in which sequence.
+
+    A document is its text's token ids followed by ``end_id``, so an empty one is that id alone. Each id is in
+    exactly one piece. The columns are ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens``,
+    ``sequence_id``, the ``offset`` there, and ``token_ids`` as little-endian unsigned 32-bit numbers. A document's
+    pieces follow the order of the sequence ids. Of equally good neighbours in a shard, and for a fresh seed there,
+    the least id comes first and null last. A repeated row is packed again.
+    """
+    prepared = _tokenize_and_index(documents, tokenizer_path, end_id, shard_bytes)
+    shards = prepared.where("position = 0")
+    listed = shards.select("shard", "lengths", F.size("lengths").alias("size")).toArrow().sort_by("shard")
+    bounds = bounds_of(np.bincount(listed["shard"].to_numpy(), listed["size"].to_numpy()).astype(np.int64))
+    packer = _Packer(listed["lengths"].combine_chunks().flatten().to_numpy(), window)
+    pieces = _stored(documents.sparkSession, packer.fill_windows(CorpusIndex(shards, bounds)))
+
+    end = F.sum("length").over(Window.partitionBy("number").orderBy("sequence_id", "offset"))
+    pieces = broadcast_if_small(pieces.withColumn("start", end - F.col("length")), _PIECES_AT_ONCE)
+    numbered = prepared.withColumn("number", F.lit(bounds)[F.col("shard").cast("int")] + F.col("position"))
+    return numbered.join(pieces, "number").select(
+        "doc_id",
+        "start",
+        "length",
+        (F.length("token_ids") / 4).cast("bigint").alias("doc_tokens"),
+        "sequence_id",
+        "offset",
+        F.expr("substring(token_ids, int(4 * start + 1), int(4 * length))").alias("token_ids"),
+    )
 
 
 def assemble_sequences(pieces: DataFrame, padding_id: int, window: int = 4096) -> DataFrame:

@@ -87,6 +87,17 @@ def derive(rows: DataFrame, work: Callable[[Texts], Columns], schema: str) -> Da
     return packed.select(*rows.columns, "_derived.*")
 
 
+def per_batch(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterator[Columns]], schema: str) -> DataFrame:
+    """What ``work`` yields from each batch of rows, which need not have a text."""
+    result = StructType.fromDDL(schema)
+    layout = to_arrow_schema(result)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_batch(columns, layout) for batch in batches for columns in work(batch))
+
+    return _ready_for_workers(rows).mapInArrow(run, result)
+
+
 def per_group(rows: DataFrame, key: Sequence[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """What ``work`` returns for the rows of each key. The caller makes sure that no key has too many."""
     result = StructType.fromDDL(schema)

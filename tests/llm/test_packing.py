@@ -11,7 +11,7 @@ from itertools import accumulate
 import pytest
 from tokenizers import Tokenizer
 
-from gondola.llm import bm25, queries, tokens
+from gondola.llm import bm25, packing, queries, retrieval, tokens
 from gondola.llm.packing import assemble_sequences, pack_by_retrieval
 from tests.comparing import rows_of
 from tests.llm.building import ODD_TEXTS, documents, edited, plain_words, prose, table_rows
@@ -96,7 +96,7 @@ def test_sequences_hold_one_topic_and_give_back_every_document(spark):
     assert sum(a["doc_id"] % 10 == b["doc_id"] % 10 for a, b in zip(pieces, pieces[1:])) > 0.9 * len(pieces)
 
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, padding_id=7, window=128).collect()}
-    assert 1 < sum(row.n_tokens < 128 for row in sequences.values()) <= 4
+    assert sum(row.n_tokens < 128 for row in sequences.values()) == 1
     assert all(row.token_ids[4 * row.n_tokens :] == as_bytes([7] * (128 - row.n_tokens)) for row in sequences.values())
     restored = [b""] * len(texts)
     for piece in pieces:
@@ -120,3 +120,40 @@ def test_related_texts_meet_as_often_as_they_agree_in_both_anchors(spark):
     agreeing = sum((weight(a & b) / weight(a | b)) ** 2 for a, b in zip(terms[::2], terms[1::2]))
     shards = [row.shard for row in sorted(bm25.shard_corpus(documents(spark, texts), 70_000).rows.collect())]
     assert len(set(shards)) > 20 and sum(a == b for a, b in zip(shards[::2], shards[1::2])) > agreeing > 700
+
+
+def plain_scores(texts):
+    """For each text as the query, the BM25 scores of all texts."""
+    bags = [Counter(plain_words(text)) for text in texts]
+    holders, mean_length = Counter(term for bag in bags for term in bag), sum(bag.total() for bag in bags) / len(bags)
+    rarity = {term: math.log(1 + (len(bags) - count + 0.5) / (count + 0.5)) for term, count in holders.items()}
+
+    def score(query, bag):
+        damping = 1.2 * (0.25 + 0.75 * bag.total() / mean_length)
+        return sum(rarity[term] * bag[term] * 2.2 / (bag[term] + damping) for term in query.keys() & bag.keys())
+
+    return [[score(query, bag) for bag in bags] for query in bags]
+
+
+def test_a_window_takes_the_best_neighbours_of_all_shards(spark):
+    texts = [prose(seed, 20) for seed in range(100)]
+    packed = pack_by_retrieval(documents(spark, texts), tokenizer_path(), 2, window=20_000, shard_bytes=1500)
+    seed, *others = [row.doc_id for row in packed.orderBy("sequence_id", "offset").collect()]
+    ranked = plain_scores(texts)[seed]
+    scores = [ranked[other] for other in others]
+    assert scores[:10] == pytest.approx(sorted(scores, reverse=True)[:10])
+
+
+def test_competing_windows_ask_again_and_always_get_the_best_unused_neighbour(spark, monkeypatch):
+    chosen, store = [], packing._stored
+    monkeypatch.setattr(packing, "_stored", lambda session, new: chosen.extend(new) or store(session, iter(chosen)))
+    monkeypatch.setattr(retrieval, "CANDIDATES_PER_BLOCK", 40)
+    texts = [f"All {prose(seed, 10 + seed % 20)}" for seed in range(60)]
+    packed = pack_by_retrieval(documents(spark, texts), tokenizer_path(), 2, window=160, shard_bytes=2500)
+    rows = {(row.sequence_id, row.offset): row for row in packed.collect()}
+    scores, left = plain_scores(texts), Counter({row.doc_id: row.doc_tokens for row in rows.values()})
+    for piece in chosen:
+        row, ranked = rows[piece.sequence_id, piece.offset], scores[rows[piece.sequence_id, 0].doc_id]
+        assert not row.offset or ranked[row.doc_id] == pytest.approx(max(ranked[other] for other in +left))
+        left[row.doc_id] -= row.length
+    assert len(left) == len(texts) and not any(left.values())

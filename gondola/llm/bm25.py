@@ -7,7 +7,7 @@ a query has to visit all of them, and their scores are comparable.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.llm.arrays import GOLDEN, Ragged, bounds_of, distinct, ranges, run_bounds
+from gondola.llm.counting import COMMON_ONE_IN, count_keys
 from gondola.llm.tasks import ROW_BYTES, Columns, Texts, derive, scan
 from gondola.llm.words import WITHOUT_PUNCTUATION, Words
 from gondola.operators.execution import materialize
@@ -24,8 +25,6 @@ from gondola.operators.joins import broadcast_if_small, lookup
 
 # The usual BM25 parameters: how fast repeats of a term saturate, and how much a text's length counts.
 K1, B = 1.2, 0.75
-# Document frequencies are kept for 2**SLOT_BITS hashed slots, which bounds them whatever the vocabulary.
-SLOT_BITS = 18
 # Long words tell more, so each byte up to this length doubles a word's chance of being the anchor.
 ANCHOR_BYTES = 12
 # The documents of one anchor stay together in parts of about one in so many of a shard. Those that share both
@@ -34,7 +33,7 @@ PARTS_PER_SHARD = 32
 MAX_GROUP_SHARE = 0.25
 
 _ANCHORS = "anchor bigint, second bigint"
-_COUNTS = f"slot bigint, {_ANCHORS}, texts bigint, terms bigint, bytes bigint"
+_COUNTS = f"{_ANCHORS}, texts bigint, terms bigint, bytes bigint"
 
 # Weights are multiples of this, so their sums are exact in any order and equal texts get equal scores.
 _WEIGHT_STEP = 2.0**-30
@@ -45,8 +44,15 @@ _DENSE_TERMS = 4096
 _PAIRS_AT_ONCE = 1 << 16
 
 
-def _slots(terms: np.ndarray) -> np.ndarray:
-    return (terms >> 64 - SLOT_BITS).view(np.int64)
+def _locate(terms: np.ndarray, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each term belongs among the sorted ``listed`` ones, and which of the terms are there."""
+    at = np.searchsorted(listed, terms)
+    inside = np.flatnonzero(at < len(listed))
+    return at, inside[listed[at[inside]] == terms[inside]]
+
+
+def _distinct_terms(texts: Texts) -> Ragged:
+    return Ragged.of([distinct(terms) for terms in Words(texts, WITHOUT_PUNCTUATION).hashes()])
 
 
 def _terms_and_anchors(texts: Texts) -> tuple[Ragged, np.ndarray, np.ndarray]:
@@ -58,31 +64,73 @@ def _terms_and_anchors(texts: Texts) -> tuple[Ragged, np.ndarray, np.ndarray]:
 
 
 def _count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Rows of ``_COUNTS``: one per text under its anchors, and then the task's number of texts per slot."""
-    frequencies = np.zeros(1 << SLOT_BITS, np.int64)
+    """Rows of ``_COUNTS``: one per text under its anchors."""
     for chunk in chunks:
         texts = chunk["text"].to_pylist()
         terms, *anchors = _terms_and_anchors(texts)
-        np.add.at(frequencies, distinct(terms.owners << SLOT_BITS | _slots(terms.values)) & len(frequencies) - 1, 1)
-        yield [None] * len(texts), *anchors, [1] * len(texts), terms.sizes, [len(text) + ROW_BYTES for text in texts]
-    used = np.flatnonzero(frequencies)
-    nothing = [None] * len(used)
-    yield used, nothing, nothing, frequencies[used], nothing, nothing
+        yield *anchors, [1] * len(texts), terms.sizes, [len(text) + ROW_BYTES for text in texts]
+
+
+class Frequencies(NamedTuple):
+    """Some terms in their order, and how many texts of the corpus hold each."""
+
+    terms: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, keys: pa.ChunkedArray, totals: pa.ChunkedArray) -> Frequencies:
+        """The frequencies in the columns that ``count_keys`` gives."""
+        terms = keys.to_numpy().view(np.uint64)
+        order = np.argsort(terms)
+        return cls(terms[order], totals.to_numpy()[order])
 
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """Each slot's inverse document frequency, and the mean number of terms in a text."""
+    """The number of texts, their mean number of terms, and document frequencies. An unlisted term has one holder."""
 
-    rarity: np.ndarray
+    texts: int
     mean_length: float
+    frequencies: tuple[Frequencies, ...]
+
+    def including(self, rare: Frequencies) -> CorpusStatistics:
+        """The statistics for a shard that has these rare terms."""
+        return replace(self, frequencies=(*self.frequencies, rare))
+
+    def holders(self, terms: np.ndarray) -> np.ndarray:
+        """How many texts hold each term."""
+        holders = np.ones(len(terms), np.int64)
+        for listed in self.frequencies:
+            at, found = _locate(terms, listed.terms)
+            holders[found] = listed.holders[at[found]]
+        return holders
 
 
 class ShardedCorpus(NamedTuple):
-    """Each row's ``doc_id``, ``text`` and ``shard``, and the statistics of all of them."""
+    """Each row's ``doc_id``, ``text`` and ``shard``, and the statistics of all of them.
+
+    ``statistics`` lists the common terms, whose number is bounded. The others that several texts hold are ``rare``.
+    """
 
     rows: DataFrame
     statistics: CorpusStatistics
+    rare: DataFrame
+
+    def rare_by_shard(self) -> DataFrame:
+        """Per ``shard`` the ``keys`` and ``totals`` of its rare terms, which by being rare cannot skew the join."""
+        shared = self.rows.sparkSession.sparkContext.broadcast(self.statistics)
+
+        def unlisted(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for chunk in chunks:
+                terms = _distinct_terms(chunk["text"].to_pylist())
+                terms = terms.where(shared.value.holders(terms.values) == 1)
+                yield chunk["shard"].take(terms.owners), terms.values.view(np.int64)
+
+        rows = self.rows.select("shard", "text")
+        found = scan(rows.limit(0) if self.rare.isEmpty() else rows, unlisted, "shard bigint, key bigint")
+        listed = F.collect_list(F.struct("key", "total"))
+        by_shard = found.join(self.rare, "key").groupBy("shard")
+        return by_shard.agg(listed["key"].alias("keys"), listed["total"].alias("totals"))
 
 
 def shard_corpus(documents: DataFrame, shard_bytes: int) -> ShardedCorpus:
@@ -91,11 +139,11 @@ def shard_corpus(documents: DataFrame, shard_bytes: int) -> ShardedCorpus:
     A crowded anchor is divided by the second one. Where even that leaves a crowd, as copies do, ids divide it.
     """
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("texts", "terms", "bytes")]
-    counts = materialize(scan(documents.select("text"), _count, _COUNTS).groupBy("slot", "anchor", "second").agg(*sums))
-    groups, slots = counts.where("slot IS NULL"), counts.where("slot IS NOT NULL").select("slot", "texts").toArrow()
+    groups = materialize(scan(documents.select("text"), _count, _COUNTS).groupBy("anchor", "second").agg(*sums))
     texts, terms, total_bytes = groups.agg(*sums).first()
-    frequencies = np.bincount(slots["slot"].to_numpy(), slots["texts"].to_numpy(), 1 << SLOT_BITS)
-    rarity = np.log1p((texts - frequencies + 0.5) / (frequencies + 0.5))
+    holders = materialize(count_keys(documents, _distinct_terms, F.lit(False)).drop("marked").where("total > 1"))
+    is_common = F.col("total") > terms // COMMON_ONE_IN
+    common = Frequencies.of(*holders.where(is_common).toArrow().columns)
 
     crowds = groups.groupBy("anchor").agg(
         F.ceil(F.sum("bytes") * PARTS_PER_SHARD / shard_bytes).alias("parts"),
@@ -105,8 +153,8 @@ def shard_corpus(documents: DataFrame, shard_bytes: int) -> ShardedCorpus:
     divider = F.when(F.col("by_id"), F.xxhash64("doc_id", "text")).otherwise(F.xxhash64("second"))
     shard = F.pmod(F.xxhash64("anchor", F.pmod(divider, F.col("parts"))), F.lit(total_bytes // shard_bytes + 1))
     rows = lookup(anchored, broadcast_if_small(crowds.where("parts > 1")), ["anchor"], "left")
-    statistics = CorpusStatistics(rarity, max(terms, 1) / max(texts, 1))
-    return ShardedCorpus(rows.select("doc_id", "text", shard.alias("shard")), statistics)
+    statistics = CorpusStatistics(texts, max(terms, 1) / max(texts, 1), (common,))
+    return ShardedCorpus(rows.select("doc_id", "text", shard.alias("shard")), statistics, holders.where(~is_common))
 
 
 class Queries:
@@ -138,7 +186,10 @@ class ShardIndex:
         self._postings = Ragged(postings.astype(np.uint32), bounds)
         self._repeats = repeats.astype(np.min_scalar_type(repeats.max(initial=0)))
         self._damping = K1 * (1 - B + B * words.sizes / statistics.mean_length)
-        self._rarity = statistics.rarity[_slots(self._terms)]
+        frequencies, kinds = np.unique(statistics.holders(self._terms), return_inverse=True)
+        # Terms with the same document frequency are of one kind, which takes less space than a rarity for each.
+        self._kinds = kinds.astype(np.min_scalar_type(len(frequencies)))
+        self._rarity = np.log1p((statistics.texts - frequencies + 0.5) / (frequencies + 0.5))
 
     def terms_of(self, text: int) -> np.ndarray:
         """The distinct terms of a text."""
@@ -151,16 +202,15 @@ class ShardIndex:
 
     def block_scores(self, queries: Queries, groups: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         """For each group of texts their BM25 scores, in a row per text and a column per query."""
-        at = np.searchsorted(queries.terms, self._terms)
-        asked = np.flatnonzero(at < len(queries.terms))
-        asked = asked[queries.terms[at[asked]] == self._terms[asked]]
+        at, asked = _locate(self._terms, queries.terms)
         first, askers, rows = queries.askers.bounds[at], np.zeros_like(at), np.full_like(at, -1)
         askers[asked], rows[asked] = queries.askers.bounds[at[asked] + 1] - first[asked], queries.matrix_rows[at[asked]]
+        rarity = self._rarity[self._kinds]
         for texts in groups:
             sizes = self._postings.sizes[texts]
             postings, owners = ranges(self._postings.bounds[texts], sizes), np.repeat(np.arange(len(texts)), sizes)
             terms, repeats = self._postings.values[postings].astype(np.int64), self._repeats[postings]
-            weights = self._rarity[terms] * repeats * (K1 + 1) / (repeats + self._damping[texts][owners])
+            weights = rarity[terms] * repeats * (K1 + 1) / (repeats + self._damping[texts][owners])
             weights = np.ceil(weights / _WEIGHT_STEP) * _WEIGHT_STEP
 
             pairs = askers * np.bincount(terms, minlength=len(askers))

@@ -20,12 +20,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gondola.llm.arrays import bounds_of
-from gondola.llm.bm25 import ShardIndex, shard_corpus
+from gondola.llm.bm25 import Frequencies, ShardIndex, shard_corpus
 from gondola.llm.retrieval import CorpusIndex, Ranking
 from gondola.llm.tasks import Columns, in_chunks, per_group, utf8
 from gondola.llm.tokens import Encoder
@@ -129,15 +130,16 @@ def _tokenize_and_index(documents: DataFrame, tokenizer_path: str, end_id: int,
 
     The row at position zero also has the shard's ``index`` and the ``lengths`` of its documents.
     """
-    sharded, statistics = shard_corpus(documents, shard_bytes)
-    shared = documents.sparkSession.sparkContext.broadcast((Encoder(tokenizer_path), statistics))
+    corpus = shard_corpus(documents, shard_bytes)
+    shared = documents.sparkSession.sparkContext.broadcast((Encoder(tokenizer_path), corpus.statistics))
 
     def prepare(shard: pa.Table) -> Columns:
-        encoder, corpus = shared.value
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        encoder, common = shared.value
+        statistics = common.including(Frequencies.of(pc.list_flatten(shard["keys"]), pc.list_flatten(shard["totals"])))
+        shard = shard.filter(shard["keys"].is_null()).sort_by([("doc_id", "ascending"), ("text", "ascending")])
         chunks = [chunk["text"].to_pylist() for chunk in in_chunks(shard.to_batches())]
         ids = [np.append(own, end_id).astype("<u4") for texts in chunks for own in encoder.encode(texts)]
-        index, nothing = ShardIndex(list(chain.from_iterable(chunks)), corpus), [None] * (len(ids) - 1)
+        index, nothing = ShardIndex(list(chain.from_iterable(chunks)), statistics), [None] * (len(ids) - 1)
         return (
             shard["doc_id"].combine_chunks(),
             shard["shard"].combine_chunks(),
@@ -147,7 +149,7 @@ def _tokenize_and_index(documents: DataFrame, tokenizer_path: str, end_id: int,
             [list(map(len, ids)), *nothing],
         )
 
-    sharded = sharded.withColumn("text", utf8("text"))
+    sharded = union_all([corpus.rows.withColumn("text", utf8("text")), corpus.rare_by_shard()])
     columns = "shard bigint, position bigint, token_ids binary, index binary, lengths array<bigint>"
     id_type = sharded.schema["doc_id"].dataType.simpleString()
     return materialize(per_group(sharded, ["shard"], prepare, f"doc_id {id_type}, {columns}"))

@@ -2,6 +2,7 @@
 
 import math
 import os
+import pickle
 import random
 import struct
 import zlib
@@ -157,3 +158,17 @@ def test_competing_windows_ask_again_and_always_get_the_best_unused_neighbour(sp
         assert not row.offset or ranked[row.doc_id] == pytest.approx(max(ranked[other] for other in +left))
         left[row.doc_id] -= row.length
     assert len(left) == len(texts) and not any(left.values())
+
+
+@pytest.mark.parametrize("common_one_in", [1 << 23, 10_000, 1])
+def test_every_term_of_a_large_vocabulary_has_its_own_frequency(spark, monkeypatch, common_one_in):
+    monkeypatch.setattr(bm25, "COMMON_ONE_IN", common_one_in)
+    chance = random.Random(4)
+    texts = [" ".join(f"w{chance.randrange(20_000)}" for _ in range(2000)) for _ in range(12)]
+    prepared = packing._tokenize_and_index(documents(spark, texts), tokenizer_path(), 2, shard_bytes=60_000)
+    expected, shards = plain_scores(texts), grouped(rows_of(prepared.orderBy("position")), "shard")
+    assert len(shards) > 1
+    for rows in shards.values():
+        index, ids = pickle.loads(rows[0]["index"]), [row["doc_id"] for row in rows]
+        for position, seed in enumerate(ids):
+            assert index.scores(position).tolist() == pytest.approx([expected[seed][other] for other in ids])

@@ -1,8 +1,9 @@
 """The main text of web pages, by two passes over their blocks (after Pomikálek, 2011).
 
 The first pass classifies each block alone, by its link density, length and stop-word density. The second gives the
-undecided blocks the label of their nearest decided neighbours. Markup narrows the field beforehand: what a page
-itself marks as furniture is out, and where it marks its article, only that is considered.
+undecided blocks the label of their nearest decided neighbours. What a page itself marks as furniture is out. Where it
+marks articles, their blocks get the benefit of the doubt, and all others must pass on their own merits. Unmarked text
+above the headline of the first article is taken for a banner.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,6 +108,29 @@ def _article(blocks: Sequence[Block], elements: Sequence[Element], usable: Seque
     return max(filter(qualifies, elements), key=lambda e: (e.role, headlines[e] > 0, chars[e]), default=None)
 
 
+def _article_spans(
+    blocks: Sequence[Block], elements: Sequence[Element], labels: Sequence[Label], furniture: Sequence[bool]
+) -> list[range]:
+    """The blocks of the main article and of every other one with prose, in page order.
+
+    An article without a headline starts at the one above it, unless links or another article lie in between.
+    """
+    usable = [label is not Label.BAD and not out for label, out in zip(labels, furniture)]
+    is_headline = [block.element.tag == "h1" and use for block, use in zip(blocks, usable)]
+    prose = _Sums(label is Label.GOOD and use for label, use in zip(labels, usable))
+    main, spans, reached = _article(blocks, elements, usable), [], 0
+    for element in elements if main else ():
+        is_apart = element.end <= main.start or element.start >= main.end
+        if element is main or is_apart and element.start >= reached and element.role is Role.ARTICLE and prose[element]:
+            start = element.start
+            if not any(is_headline[start : element.end]):
+                above = takewhile(lambda at: labels[at] is not Label.BAD, reversed(range(reached, start)))
+                start = next((at for at in above if is_headline[at]), start)
+            spans.append(range(start, element.end))
+            reached = element.end
+    return spans
+
+
 def _nearest_decided(labels: dict[int, Label], order: Iterable[int]) -> dict[int, int | None]:
     nearest, last = {}, None
     for position in order:
@@ -145,15 +169,18 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks, elements = read_blocks(html)
     alone = [rules.classify(block, in_article=True) for block in blocks]
     furniture = _furniture(blocks, elements, alone)
-    article = _article(blocks, elements, [label is not Label.BAD and not out for label, out in zip(alone, furniture)])
-    if article:
-        labels = {at: alone[at] for at in range(article.start, article.end) if not furniture[at]}
-    else:
-        labels = {at: Label.BAD if furniture[at] else rules.classify(block, False) for at, block in enumerate(blocks)}
-        plausible = [at for at, label in labels.items() if label is Label.PLAUSIBLE]
-        if plausible and Label.GOOD not in labels.values():
-            labels[max(plausible, key=lambda at: len(blocks[at].text))] = Label.GOOD
-    return "\n".join(blocks[at].text for at in _inherited(blocks, labels, Label.GOOD if article else Label.BAD))
+    spans = _article_spans(blocks, elements, alone, furniture)
+    articles = [_inherited(blocks, {at: alone[at] for at in span if not furniture[at]}, Label.GOOD) for span in spans]
+    labels = {at: Label.BAD if furniture[at] else rules.classify(block, False) for at, block in enumerate(blocks)}
+    for span, good in zip(spans, articles):
+        labels |= dict.fromkeys(span, Label.BAD) | dict.fromkeys(good, Label.GOOD)
+    if spans and any(blocks[at].element.tag == "h1" for at in articles[0]):
+        marked = (e.start for e in elements if (e.role >= Role.LIKELY_CONTENT or e.tag == "h1") and e.start < e.end)
+        labels |= dict.fromkeys(range(min([spans[0].start, *(at for at in marked if not furniture[at])])), Label.BAD)
+    plausible = [at for at, label in labels.items() if label is Label.PLAUSIBLE]
+    if plausible and Label.GOOD not in labels.values():
+        labels[max(plausible, key=lambda at: len(blocks[at].text))] = Label.GOOD
+    return "\n".join(blocks[at].text for at in _inherited(blocks, labels, Label.BAD))
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:

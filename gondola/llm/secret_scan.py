@@ -56,11 +56,16 @@ SHAPES = (
     Shape("hex", r"[0-9a-f]{16,}", 16),
 )
 
-# Hexadecimal, upper-case base 32 or 36, and base 64 in both alphabets. About 99% of random windows reach the limits.
+# Hexadecimal, base 32 or 36 in one case, and base 64 in both alphabets. About 99% of random windows reach the limits,
+# which are lower for the windows that short keys fit.
 CHARACTER_CLASSES = (
     CharacterClass("0-9A-Fa-f", 32, 3.2),
     CharacterClass("A-Z0-9", 20, 3.3),
     CharacterClass("A-Za-z0-9+/_-", 20, 3.6),
+    CharacterClass("0-9A-Fa-f", 16, 2.65),
+    CharacterClass("A-Z0-9", 16, 3.1),
+    CharacterClass("a-z0-9", 16, 3.1),
+    CharacterClass("A-Za-z0-9+/_-", 16, 3.35),
 )
 
 # Whole strings that look random but are not secret.

@@ -69,6 +69,15 @@ def test_nearly_all_random_keys_are_found_whole(alphabet, length):
     assert sum(("entropy", key) in found_in(f"é uses {key}.") for key in keys) >= 970
 
 
+@pytest.mark.parametrize("length", [16, 19, 20, 24])
+@pytest.mark.parametrize("letters", ["ABCDEF", string.ascii_uppercase, string.ascii_lowercase, string.ascii_letters])
+def test_short_random_keys_are_found_whole(letters, length):
+    # The keys are made up for the test.
+    chance = random.Random(2)
+    keys = ["".join(chance.choices(letters + string.digits, k=length)) for _ in range(1000)]
+    assert sum(("entropy", key) in found_in(f"é uses {key}.") for key in keys) >= 970
+
+
 def test_padding_does_not_hide_a_key():
     padded = "A" * 300 + "q7Zp2LxV9mKd4TgW8rYb3NcJ" + "A" * 300
     assert found_in(padded) == [("entropy", padded)]

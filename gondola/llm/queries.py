@@ -115,17 +115,26 @@ def license_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entropy_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document has secrets, as ``kind:start:end``. The base columns leave out those found by entropy."""
+    """Where each document has secrets, as ``kind:start:end``. The base columns leave out those found by entropy.
+
+    A span is a whole match, so that of an assignment begins at its keyword.
+    """
+    kinds = ["assign", "access", "hex"]
+
+    def span(secret: Column) -> Column:
+        order = F.array_position(F.lit([*kinds, ENTROPY_KIND]), secret["kind"])
+        text = F.concat_ws(":", secret["kind"], secret["match_start"], secret["end"])
+        return F.struct(secret["match_start"].alias("start"), order.alias("order"), text.alias("text"))
 
     def written(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span))["text"], ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda secret: secret["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     return find_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        *map(count, ("assign", "access", "hex")),
+        *map(count, kinds),
         F.sha2(written(F.filter("secrets", lambda secret: secret["kind"] != ENTROPY_KIND)), 256).alias("base_sha256"),
         written(F.col("secrets")).alias("spans"),
     )

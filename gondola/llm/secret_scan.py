@@ -42,11 +42,15 @@ class CharacterClass(NamedTuple):
 
 
 class Secret(NamedTuple):
-    """The code points from ``start`` to before ``end``. Those found by entropy tell their highest one."""
+    """The code points from ``start`` to before ``end``. Those found by entropy tell their highest one.
+
+    From ``match_start`` on, they include what a shape asks for before the secret, such as 'password='.
+    """
 
     kind: str
     start: int
     end: int
+    match_start: int
     entropy: float | None = None
 
 
@@ -135,7 +139,7 @@ class SecretRules:
             for match in re.finditer(pattern, text, re.ASCII):
                 start, end = match.span(match.re.groups)
                 if end - start >= min_length:
-                    yield Secret(kind, start, end)
+                    yield Secret(kind, start, end, match.start())
 
     def _is_allowed(self, run: re.Match) -> bool:
         before = run.string[max(run.start() - _CONTEXT_CHARS, 0) : run.start()]
@@ -151,7 +155,7 @@ class SecretRules:
         reached = 0
         for run, peak in sorted(found, key=lambda find: (find[0].start(), -find[0].end(), -find[1])):
             if run.end() > reached and not self._is_allowed(run):
-                yield Secret(ENTROPY_KIND, *run.span(), peak)
+                yield Secret(ENTROPY_KIND, *run.span(), run.start(), peak)
             reached = max(reached, run.end())
 
     def find(self, texts: Texts) -> list[list[Secret]]:
@@ -164,7 +168,7 @@ class SecretRules:
 
 def find_secrets(documents: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
     """Per row its ``doc_id`` and its ``secrets``, as ``SecretRules.find`` lists them. Needs no shuffle."""
-    schema = "secrets array<struct<kind: string, start: bigint, end: bigint, entropy: double>>"
+    schema = "secrets array<struct<kind: string, start: bigint, end: bigint, match_start: bigint, entropy: double>>"
     return derive(documents.select("doc_id", "text"), lambda texts: [rules.find(texts)], schema).drop("text")
 
 

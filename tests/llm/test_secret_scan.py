@@ -28,7 +28,7 @@ def found_in(text):
 def assert_shapes_are_exact(spark, data_dir):
     for row, given in zip(queries.entropy_secrets(spark, data_dir).collect(), table_rows(data_dir), strict=True):
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, length) in enumerate(SHAPES)
             for match in re.finditer(pattern, given["text"] or "")
             if len(match[group]) >= length
@@ -52,6 +52,14 @@ def test_shapes_that_overlap_or_just_fail(spark, tmp_path):
     assert_shapes_are_exact(spark, write_tables(tmp_path, TABLES | {"documents": tangled}))
 
 
+def test_the_span_of_an_assignment_begins_at_its_keyword(spark, tmp_path):
+    texts = ['ñ token = "aaaaaaaaaaaaaaaa"', "secret=short, PASSWD:zzzzzzzzzzzz"]
+    data_dir = write_tables(tmp_path, TABLES | {"documents": pa.table({"doc_id": [1, 2], "text": texts})})
+    found = sorted(queries.entropy_secrets(spark, data_dir).collect())
+    assert [row.spans for row in found] == ["assign:2:27,hex:11:27", "assign:14:33"]
+    assert all(row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest() for row in found)
+
+
 def test_incremental_entropy_equals_counting_each_window():
     run = "".join(random.Random(1).choices("aaabc012", k=300))
     windows = [Counter(run[start : start + 20]).values() for start in range(281)]

@@ -6,13 +6,14 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gondola.functions import elements
 from gondola.functions.elements import Document, KnownTags, compile_selector
 from gondola.schemas import TEXT, layout
+from gondola.session import use_small_batches
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(elements)
@@ -49,8 +50,10 @@ def select(document: Column | str, css: str | None, within: str | None = None, /
     """One struct of ``fields`` per element matching ``css``, in document order.
 
     ``within`` limits the search to the first element that it matches. Without ``css``, the document itself
-    is the only match. A null document is read as an empty one.
+    is the only match. A null document is read as an empty one. Unless the active session has set its own batch
+    size, documents reach the Python workers in small batches.
     """
+    use_small_batches(SparkSession.active())
     selector = css and compile_selector(css)
     scope_selector = within and compile_selector(within)
     readers = [(field.what, [compile_selector(step) for step in field.path]) for field in fields.values()]

@@ -17,13 +17,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gondola.llm.arrays import run_bounds
+from gondola.session import use_small_batches
 
 # Texts are handed over in chunks of about this size, so that the arrays made from them fit the processor's cache.
 CHUNK_BYTES = 1 << 19
 # What a row counts for besides its text, which also bounds a chunk of empty texts.
 ROW_BYTES = 128
-# A batch is copied several times outside the heap, where no limit guards it. This size holds unless one has been set.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Texts = list[bytes]
 Columns = Sequence[Any]
@@ -37,8 +36,7 @@ def utf8(text: Column | str) -> Column:
 def _ready_for_workers(rows: DataFrame) -> DataFrame:
     """Let Python workers find this package wherever they are started, and have texts sent in small batches."""
     spark = rows.sparkSession
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    use_small_batches(spark)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in known:

@@ -7,6 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gondola.functions.elements import Document, KnownTags, compile_selector
+from gondola.functions.markup import select, text
+from gondola.session import BATCH_SETTING
 from tests.plain import tree
 
 PIECES = [
@@ -66,3 +68,12 @@ def test_tags_that_never_come_again_do_not_pile_up():
         page = Document("".join(f'<a href="{href}">x</a>' for href in hrefs), known_tags)
         assert [page.read(link, [], "@href") for link in page.select(0, compile_selector("a"))] == hrefs
         assert len(known_tags) < 5000
+
+
+def test_pages_are_sent_in_small_batches_unless_a_size_is_set(spark):
+    spark.conf.set(BATCH_SETTING, 1 << 20)
+    select("body", "a", label=text())
+    assert spark.conf.get(BATCH_SETTING) == str(1 << 20)
+    spark.conf.unset(BATCH_SETTING)
+    select("body", "a", label=text())
+    assert spark.conf.get(BATCH_SETTING) == str(4 << 20)

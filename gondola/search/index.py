@@ -12,9 +12,11 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gondola.functions.binding import let
+from gondola.functions.text import all_matches
 from gondola.operators.execution import materialize
 from gondola.operators.joins import lookup, once_per_key
 from gondola.schemas import PRODUCT_KEY
@@ -94,44 +96,60 @@ def postings_of(index: DataFrame, lexemes: DataFrame) -> DataFrame:
     return index.where(reduce(or_, map(F.col("lexeme").isin, lists), F.lit(False)))
 
 
-def _gathered(relevant: DataFrame) -> DataFrame:
-    """Each product's postings as a map ``found`` from position to lexeme, and where its name starts."""
-    return relevant.groupBy("id").agg(
-        F.map_from_entries(F.collect_list(F.struct("pos", "lexeme"))).alias("found"),
-        (F.max(F.when(F.col("weight") == "A", F.col("pos")).otherwise(0)) + 1).alias("name_start"),
-    )
+def _profiles(relevant: DataFrame) -> DataFrame:
+    """Each product's postings as one short text, its ``profile``, such as '1Asur 2Blech'.
 
+    Products with the same searched lexemes in the same places have the same profile, as all days of a product do.
+    """
+    listed = F.sort_array(F.collect_list(F.concat(F.col("pos").cast("string"), "weight", "lexeme")))
+    return relevant.groupBy("id").agg(F.array_join(listed, " ").alias("profile"))
 
-class IndexedMatches(NamedTuple):
-    """Active published ``rows`` with their ``profile``, and each term's ``matches`` among the profiles, with ``rank``.
 
-    A profile stands for having the same searched lexemes in the same places, as all days of a product do.
-    """
+def _with_profile_lexemes(profiles: DataFrame) -> DataFrame:
+    """Each ``profile`` with the ``lexemes`` and the ``name_start`` that it stands for."""
 
-    rows: DataFrame
-    matches: DataFrame
+    def places(weights: str) -> Column:
+        return all_matches("profile", rf"(?:^| )([0-9]+)[{weights}]", 1).cast("array<int>")
 
+    def by_position(found: Column) -> Column:
+        positions = F.sequence(F.lit(1), F.coalesce(F.array_max(F.map_keys(found)), F.lit(1)))
+        return F.transform(positions, lambda at: F.coalesce(F.try_element_at(found, at), F.lit(GAP)))
 
-def match_index(warehouse: Warehouse, terms: DataFrame) -> IndexedMatches:
-    """Match terms by the stored postings of their lexemes. Dates that were never indexed are analysed on the spot."""
-    tokenize, index = tokenizer_of(warehouse), warehouse.search_index.read()
+    lexemes = let(F.map_from_arrays(places("AB"), all_matches("profile", "[0-9]+[AB]([^ ]+)", 1)), by_position)
+    name_start = F.coalesce(F.array_max(places("A")), F.lit(0)) + 1
+    return profiles.select("profile", lexemes.alias("lexemes"), name_start.alias("name_start"))
+
+
+def _profiled_rows(warehouse: Warehouse, clauses: DataFrame) -> DataFrame:
+    """The active rows that may match, with their ``profile``. Dates without an index are analysed on the spot."""
+    index = warehouse.search_index.read()
     if unindexed := set(warehouse.prod_products.dates()).difference(warehouse.search_index.dates()):
-        index = index.unionByName(postings(warehouse.prod_products.read(unindexed), tokenize))
-    clauses = materialize(clause_rows(terms, tokenize))
-    gathered = _gathered(postings_of(index, clauses.select("lexeme").distinct()))
+        index = index.unionByName(postings(warehouse.prod_products.read(unindexed), tokenizer_of(warehouse)))
+    profiles = _profiles(postings_of(index, materialize(clauses.select("lexeme").distinct())))
     # A branch that only excludes also matches the products that hold none of the searched lexemes.
     only_excluding = clauses.groupBy("term", "config", "branch").agg(F.every("negated").alias("all")).where("all")
-    positions = F.sequence(F.lit(1), F.coalesce(F.array_max(F.map_keys("found")), F.lit(1)))
-    rows = materialize(
-        warehouse.prod_products.read()
-        .where("is_active")
-        .join(gathered, "id", "inner" if only_excluding.isEmpty() else "left")
-        .withColumn("lexemes", F.transform(positions, lambda at: F.coalesce(F.try_element_at("found", at), F.lit(GAP))))
-        .withColumn("profile", F.concat_ws(" ", "name_start", "lexemes"))
-        .drop("found")
-    )
-    profiles = Searchable.of_analysed(rows.select("profile", "lexemes", "name_start").distinct(), tokenize)
-    return IndexedMatches(rows.drop("lexemes", "name_start"), profiles.match(clauses))
+    active = warehouse.prod_products.read().where("is_active")
+    return active.join(profiles, "id", "inner" if only_excluding.isEmpty() else "left").fillna("", ["profile"])
+
+
+class IndexedMatches(NamedTuple):
+    """Active ``rows`` with their ``profile``, and each term's ``matches`` among the profiles, with ``rank``."""
+
+    rows: DataFrame
+    matches: DataFrame
+
+
+def match_index(warehouse: Warehouse, terms: DataFrame, *summary: Column) -> IndexedMatches:
+    """Match terms by the stored postings of their lexemes.
+
+    With the aggregates of a ``summary``, each profile's rows are reduced to one before anything is stored.
+    """
+    tokenize = tokenizer_of(warehouse)
+    clauses = materialize(clause_rows(terms, tokenize))
+    rows = _profiled_rows(warehouse, clauses)
+    rows = materialize(rows.groupBy("profile").agg(*summary) if summary else rows)
+    profiles = Searchable.of_analysed(_with_profile_lexemes(rows.select("profile").distinct()), tokenize)
+    return IndexedMatches(rows, profiles.match(clauses))
 
 
 def search_index(warehouse: Warehouse, terms: DataFrame) -> DataFrame:
@@ -145,11 +163,11 @@ def best_indexed_hits(warehouse: Warehouse, terms: DataFrame) -> DataFrame:
 
     A profile's rows are reduced to their count and their best before they meet any term.
     """
-    rows, matches = match_index(warehouse, terms)
     age = (-F.unix_date("extracted_date")).alias("age")
     best_row = F.min(F.struct(age, "supermarket", "name", "id", "extracted_date", "price")).alias("row")
+    summaries, matches = match_index(warehouse, terms, F.count("*").alias("rows"), best_row)
     found = (
-        lookup(matches, rows.groupBy("profile").agg(F.count("*").alias("rows"), best_row), ["profile"])
+        lookup(matches, summaries, ["profile"])
         .groupBy("term")
         .agg(
             F.sum("rows").alias("hits"),

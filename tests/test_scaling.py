@@ -18,7 +18,7 @@ from gondola.sources.database import Database
 from gondola.sources.datasets import read_table
 from gondola.sources.warehouse import Warehouse
 from tests import plain
-from tests.building import counter, day, fetch, frame, grid, product, store, tile
+from tests.building import counter, day, fetch, frame, grid, product, search, store, tile
 from tests.comparing import assert_same_rows, files_below, rows_of, tables_in
 
 
@@ -135,3 +135,12 @@ def test_a_crowded_date_is_written_by_several_tasks(spark, sample_dir, tmp_path)
     rows = read_table(spark, sample_dir, "prod_products").withColumn("extracted_date", F.lit(day(1))).repartition(4)
     Warehouse(spark, str(tmp_path)).prod_products.overwrite(materialize(rows))
     assert len(files_below(tmp_path)) > 1
+
+
+def test_best_hits_move_no_column_that_they_do_not_report(spark, warehouse):
+    warehouse.prod_products.overwrite(frame(spark, "prod_products", [product("Pan 1a", on=on) for on in (1, 2, 3)]))
+    index.rebuild_index(warehouse, warehouse.prod_products.read())
+    terms, found = frame(spark, "search_log", [search('"pan 1a"')]), []
+    plans = plans_of_all_jobs(spark, lambda: found.extend(index.best_indexed_hits(warehouse, terms).collect()))
+    assert [(row.hits, row.extracted_date) for row in found] == [(3, day(3))]
+    assert "price#" in plans and not re.search(r"\b(image|url)#", plans)

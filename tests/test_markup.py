@@ -9,8 +9,11 @@ from hypothesis import strategies as st
 from gondola.functions.elements import Document, KnownTags, compile_selector
 from gondola.functions.markup import select, text
 from gondola.session import BATCH_SETTING
+from tests.comparing import QUERIES
 from tests.plain import tree
 
+PAGE_QUERIES = ["extract_product_tiles"]
+
 PIECES = [
     *("<div>", '<div class="a">', "<DIV CLASS='b a'>", '<div class="A"/>', "</div>", "</DIV >", "<p class=b>", "</p>"),
     *("<a>", "<a href>", "<a href=/x/>", '<a\nhref = "?a=1&amp;b=&#62;>" href2="x">', "<a href='1' href='2'>", "</a>"),
@@ -77,3 +80,10 @@ def test_pages_are_sent_in_small_batches_unless_a_size_is_set(spark):
     spark.conf.unset(BATCH_SETTING)
     select("body", "a", label=text())
     assert spark.conf.get(BATCH_SETTING) == str(4 << 20)
+
+
+@pytest.mark.parametrize("name", PAGE_QUERIES)
+def test_queries_ask_for_small_batches_in_a_session_that_set_none(spark, empty_dir, name):
+    spark.conf.unset(BATCH_SETTING)
+    QUERIES[name](spark, empty_dir)
+    assert spark.conf.get(BATCH_SETTING) == str(4 << 20)

@@ -9,12 +9,15 @@ from gondola.analytics.catalog import current_products
 from gondola.analytics.stores import current_stores, located
 from gondola.functions.instants import utc_date
 from gondola.operators import proximity
-from gondola.operators.execution import materialize
+from gondola.operators.execution import materialize, tasks_for
 from gondola.operators.joins import lookup
 from gondola.operators.proximity import POSITION
 from gondola.operators.ranking import first_per_key
 from gondola.search.matching import Searchable
 
+# A task adds up about so many items of shopping lists, each with a price in every supermarket.
+ITEMS_PER_TASK = 10_000
+
 # An area is all positions that round to the same hundredth of a degree. None lies this far from its middle.
 _AREA_DECIMALS = 2
 _AREA_RADIUS_M = 790
@@ -35,17 +38,24 @@ def cheapest_offers(terms: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def cheapest_baskets(searches: DataFrame, products: DataFrame) -> DataFrame:
-    """For each visitor's searches of one day, the supermarket that covers most of them for the least money."""
+    """For each visitor's searches of one day, the supermarket that covers most of them for the least money.
+
+    An item travels to its list with all its prices in one row. The rows per supermarket never leave that task.
+    """
     shopping_list = ["visitor_id", "list_date"]
-    items = searches.select("visitor_id", utc_date("searched_at").alias("list_date"), "term").dropna()
-    costs = cheapest_offers(items, products).select("term", "supermarket", "price")
+    searched = searches.select("visitor_id", utc_date("searched_at").alias("list_date"), "term").dropna()
+    items = materialize(searched.distinct())
+    prices = F.collect_list(F.struct("supermarket", "price")).alias("prices")
+    costs = cheapest_offers(items, products).groupBy("term").agg(prices)
     baskets = (
-        lookup(items.distinct(), costs, ["term"])
+        lookup(items, costs, ["term"])
+        .repartition(tasks_for(items.sparkSession, items.count(), ITEMS_PER_TASK), *shopping_list)
+        .select(*shopping_list, F.inline("prices"))
         .groupBy(*shopping_list, "supermarket")
         .agg(F.count("*").alias("covered"), F.sum("price").alias("total"))
     )
     best = first_per_key(baskets, shopping_list, [F.desc("covered"), "total", "supermarket"])
-    lengths = items.groupBy(*shopping_list).agg(F.count_distinct("term").alias("terms"))
+    lengths = items.groupBy(*shopping_list).agg(F.count("*").alias("terms"))
     return lengths.join(best, shopping_list, "left").fillna(0, ["covered"])
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.operators.execution import materialize
+from gondola.operators.execution import materialize, tasks_for
 from gondola.operators.joins import lookup, salted_join
 from gondola.operators.ranking import first_per_key
 from gondola.schemas import PRODUCT_KEY
@@ -22,6 +22,9 @@ from gondola.search.terms import CONFIGS, lexemes_of, read_terms
 
 HIT_COLUMNS = ("term", "id", "name", "supermarket", "price", "url", "image", "price_per_unit", "rank")
 
+# A task checks about so many pairs of branch and product.
+PAIRS_PER_TASK = 250_000
+
 # The anchor of a branch that only excludes. Every product holds it.
 _ANYTHING = "*"
 
@@ -53,9 +56,11 @@ class Searchable:
     def match(self, terms: DataFrame) -> DataFrame:
         """One row per distinct ``term`` and matching product, with its ``rank``."""
         branches = materialize(self._anchored_branches(terms))
+        pair_counts = materialize(branches.groupBy("anchor").agg(F.sum("holders").alias("pairs")))
+        tasks = tasks_for(terms.sparkSession, pair_counts.agg(F.sum("pairs")).first()[0], PAIRS_PER_TASK)
         entries = self.products.select("*", _each_anchor(F.col("lexemes")))
-        pair_counts = branches.groupBy("anchor").agg(F.sum("holders").alias("pairs"))
-        candidates = salted_join(entries, branches.drop("holders"), ["anchor"], pair_counts)
+        asked_for = lookup(entries, pair_counts, ["anchor"], "left_semi")
+        candidates = salted_join(asked_for, branches.drop("holders"), ["anchor"], pair_counts, tasks)
         # A product that several branches of a term match is kept only for the first of them.
         matches = candidates.where(scoring.is_first_match())
         return scoring.with_rank(matches).select(*self.products.drop("lexemes", "name_start").columns, "term", "rank")

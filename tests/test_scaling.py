@@ -7,12 +7,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from gondola.analytics import catalog, history
+from gondola.analytics import catalog, history, shopping
 from gondola.feeds import crawls, tile_pages
 from gondola.operators.execution import materialize
 from gondola.operators.snapshots import latest_snapshots, on_last_date
 from gondola.plans import products
-from gondola.search import index
+from gondola.search import index, matching
 from gondola.session import session_with
 from gondola.sources.database import Database
 from gondola.sources.datasets import read_table
@@ -144,3 +144,21 @@ def test_best_hits_move_no_column_that_they_do_not_report(spark, warehouse):
     plans = plans_of_all_jobs(spark, lambda: found.extend(index.best_indexed_hits(warehouse, terms).collect()))
     assert [(row.hits, row.extracted_date) for row in found] == [(3, day(3))]
     assert "price#" in plans and not re.search(r"\b(image|url)#", plans)
+
+
+def test_matching_is_shared_out_by_its_pairs_however_small_the_tables(spark, monkeypatch):
+    monkeypatch.setattr(matching, "PAIRS_PER_TASK", 10)
+    listed = frame(spark, "prod_products", [product(f"Pan {number}") for number in range(100)])
+    terms = frame(spark, "search_log", [search(str(number)) for number in range(100)])
+    matches = matching.Searchable.of(listed.coalesce(1)).match(terms)
+    tasks = [task for (task,) in matches.select(F.spark_partition_id()).collect()]
+    assert len(tasks) == 100 and len(set(tasks)) == 10
+
+
+def test_baskets_are_added_up_without_shuffling_a_row_per_supermarket(spark):
+    offers = [product(name, price, supermarket=f"c{price}") for name in ("Pan", "Sal") for price in (1, 2)]
+    searches = frame(spark, "search_log", map(search, ["pan", "pan", "sal", "miel"]))
+    baskets = shopping.cheapest_baskets(searches, frame(spark, "prod_products", offers))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans_of_all_jobs(spark, baskets.collect))
+    assert moved and not any("supermarket#" in columns and "sum#" in columns for columns in moved)
+    assert [(row.terms, row.supermarket, row.covered, row.total) for row in baskets.collect()] == [(3, "c1", 2, 2)]

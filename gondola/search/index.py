@@ -21,7 +21,8 @@ from gondola.operators.execution import materialize
 from gondola.operators.joins import lookup, once_per_key
 from gondola.schemas import PRODUCT_KEY
 from gondola.search.analysis import GAP, TOKENIZERS, Tokenizer, with_lexemes, word_tokens
-from gondola.search.matching import Searchable, best_first
+from gondola.search.delivery import best_first
+from gondola.search.matching import Searchable
 from gondola.search.terms import clause_rows
 from gondola.sources.files import Folder
 from gondola.sources.tables import clustered
@@ -155,7 +156,7 @@ def match_index(warehouse: Warehouse, terms: DataFrame, *summary: Column) -> Ind
 def search_index(warehouse: Warehouse, terms: DataFrame) -> DataFrame:
     """The result of :func:`gondola.search.matching.search`, from stored postings instead of product texts."""
     rows, matches = match_index(warehouse, terms)
-    return best_first(rows.join(materialize(matches), "profile"))
+    return best_first(rows, matches, ["profile"])
 
 
 def best_indexed_hits(warehouse: Warehouse, terms: DataFrame) -> DataFrame:

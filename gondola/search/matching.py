@@ -18,10 +18,9 @@ from gondola.operators.ranking import first_per_key
 from gondola.schemas import PRODUCT_KEY
 from gondola.search import scoring
 from gondola.search.analysis import GAP, Tokenizer, with_lexemes, word_tokens
+from gondola.search.delivery import best_first
 from gondola.search.terms import CONFIGS, lexemes_of, read_terms
 
-HIT_COLUMNS = ("term", "id", "name", "supermarket", "price", "url", "image", "price_per_unit", "rank")
-
 # A task checks about so many pairs of branch and product.
 PAIRS_PER_TASK = 250_000
 
@@ -81,11 +80,6 @@ class Searchable:
         return rarest.where(F.col("holders").isNotNull())
 
 
-def best_first(hits: DataFrame) -> DataFrame:
-    """Hits in the order of delivery."""
-    return hits.select(*HIT_COLUMNS).orderBy("term", F.desc("rank"), "id")
-
-
 def search(terms: DataFrame, products: DataFrame, tokenize: Tokenizer = word_tokens) -> DataFrame:
     """Every active product row, of any date, that each distinct ``term`` matches, best first.
 
@@ -93,4 +87,4 @@ def search(terms: DataFrame, products: DataFrame, tokenize: Tokenizer = word_tok
     """
     active = products.where("is_active")
     matches = Searchable.of(active.select(*PRODUCT_KEY).distinct(), tokenize).match(terms)
-    return best_first(active.join(materialize(matches), list(PRODUCT_KEY)))
+    return best_first(active, matches, PRODUCT_KEY)

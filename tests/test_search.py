@@ -8,7 +8,7 @@ from gondola.analytics.shopping import cheapest_nearby_offers
 from gondola.operators import joins
 from gondola.plans import products as plans
 from gondola.queries.search import frequent_term_results
-from gondola.search import index, matching, pages
+from gondola.search import delivery, index, matching, pages
 from gondola.search.analysis import compound_tokens
 from gondola.search.terms import clause_rows
 from gondola.sources.datasets import read_table
@@ -158,3 +158,17 @@ def test_shortlists_keep_the_cheapest_offer_at_the_edge_of_reach(spark):
     found = cheapest_nearby_offers(frames["search_log"], frames["prod_products"], frames["prod_stores"])
     tables = {name: arrow_table(name, table).to_pylist() for name, table in rows.items()}
     assert_same_rows(rows_of(found), plain.search.cheapest_nearby_offer(tables))
+
+
+def test_crowded_ranks_are_divided_among_tasks_and_stay_in_order(spark, monkeypatch):
+    monkeypatch.setattr(delivery, "HITS_PER_TASK", 50)
+    catalog = [product(f"Pan {i}", on, on=on, url=None if on < 3 else f"/{i}") for i in range(30) for on in range(1, 9)]
+    rows = {
+        "search_log": [search(term) for term in ("pan", "-sal", "pan or 7", "3", "miel")],
+        "prod_products": random.Random(4).sample(catalog, len(catalog)),
+    }
+    hits = matching.search(*(frame(spark, name, table) for name, table in rows.items()))
+    tables = {name: arrow_table(name, table).to_pylist() for name, table in rows.items()}
+    expected = sorted(plain.search.search_products(tables), key=lambda hit: (hit["term"], -hit["rank"], hit["id"]))
+    assert rows_of(hits) == expected
+    assert max(hits.rdd.glom().map(len).collect()) <= 100

@@ -172,3 +172,11 @@ def test_crowded_ranks_are_divided_among_tasks_and_stay_in_order(spark, monkeypa
     expected = sorted(plain.search.search_products(tables), key=lambda hit: (hit["term"], -hit["rank"], hit["id"]))
     assert rows_of(hits) == expected
     assert max(hits.rdd.glom().map(len).collect()) <= 100
+
+
+def test_hits_become_rows_only_after_the_last_shuffle(spark, capsys):
+    listed = frame(spark, "prod_products", [product("Pan", on=on) for on in (1, 2, 3)])
+    hits = matching.search(frame(spark, "search_log", [search("pan")]), listed)
+    hits.explain()
+    assert "Generate" in capsys.readouterr().out.partition("Exchange")[0]
+    assert [hit.id for hit in hits.collect()] == [1, 2, 3]

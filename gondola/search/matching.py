@@ -21,7 +21,8 @@ from gondola.search.analysis import GAP, Tokenizer, with_lexemes, word_tokens
 from gondola.search.delivery import best_first
 from gondola.search.terms import CONFIGS, lexemes_of, read_terms
 
-# A task checks about so many pairs of branch and product.
+# A task holds about so many parsed branches, or checks about so many pairs of branch and product.
+BRANCHES_PER_TASK = 20_000
 PAIRS_PER_TASK = 250_000
 
 # The anchor of a branch that only excludes. Every product holds it.
@@ -65,19 +66,25 @@ class Searchable:
         return scoring.with_rank(matches).select(*self.products.drop("lexemes", "name_start").columns, "term", "rank")
 
     def _anchored_branches(self, terms: DataFrame) -> DataFrame:
-        """One row per distinct branch of each term, unless it requires a lexeme that no product holds."""
+        """One row per distinct branch of each term, unless it requires a lexeme that no product holds.
+
+        A parsed term is large, so anchors are chosen among rows that only name it.
+        """
         required = lexemes_of(F.filter("clauses", lambda clause: ~clause["negated"]))
-        options = (
+        branches = materialize(
             read_terms(terms, self.tokenize)
             .withColumn("branches", F.array_distinct(F.concat(*CONFIGS)))
             .withColumns({config: scoring.ranking_basis(F.col(config)) for config in CONFIGS})
             .select("*", F.posexplode("branches").alias("branch", "clauses"))
             .withColumn("earlier_branches", F.slice("branches", 1, F.col("branch")))
-            .select("term", *CONFIGS, "branch", "clauses", "earlier_branches", _each_anchor(required))
+            .select("term", *CONFIGS, "branch", "clauses", "earlier_branches")
         )
+        options = branches.select("term", "branch", _each_anchor(required))
         counted = lookup(options, self.holders, ["anchor"], "left")
         rarest = first_per_key(counted, ["term", "branch"], [F.asc_nulls_first("holders"), "anchor"])
-        return rarest.where(F.col("holders").isNotNull())
+        anchors = rarest.where(F.col("holders").isNotNull()).hint("merge")
+        tasks = tasks_for(terms.sparkSession, branches.count(), BRANCHES_PER_TASK)
+        return branches.repartition(tasks, "term", "branch").join(anchors, ["term", "branch"])
 
 
 def search(terms: DataFrame, products: DataFrame, tokenize: Tokenizer = word_tokens) -> DataFrame:

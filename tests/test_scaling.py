@@ -162,3 +162,11 @@ def test_baskets_are_added_up_without_shuffling_a_row_per_supermarket(spark):
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans_of_all_jobs(spark, baskets.collect))
     assert moved and not any("supermarket#" in columns and "sum#" in columns for columns in moved)
     assert [(row.terms, row.supermarket, row.covered, row.total) for row in baskets.collect()] == [(3, "c1", 2, 2)]
+
+
+def test_anchors_are_chosen_without_sorting_a_parsed_term_per_lexeme(spark):
+    searchable = matching.Searchable.of(frame(spark, "prod_products", [product("Pan tostado")]))
+    terms = frame(spark, "search_log", [search("pan tostado or sal fina")])
+    plans = plans_of_all_jobs(spark, lambda: searchable.match(terms))
+    ranked = re.findall(r"\) Window\w*\nInput \[\d+\]: (.*)", plans)
+    assert ranked and not any("clauses#" in columns for columns in ranked)

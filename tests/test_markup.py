@@ -12,7 +12,7 @@ from gondola.session import BATCH_SETTING
 from tests.comparing import QUERIES
 from tests.plain import tree
 
-PAGE_QUERIES = ["extract_product_tiles", "land_tile_products"]
+PAGE_QUERIES = ["extract_product_tiles", "land_tile_products", "tile_products_daily_load"]
 
 PIECES = [
     *("<div>", '<div class="a">', "<DIV CLASS='b a'>", '<div class="A"/>', "</div>", "</DIV >", "<p class=b>", "</p>"),

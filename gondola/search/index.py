@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gondola.functions.binding import let
 from gondola.functions.text import all_matches
-from gondola.operators.execution import materialize
+from gondola.operators.execution import materialize, tasks_for
 from gondola.operators.joins import lookup, once_per_key
 from gondola.schemas import PRODUCT_KEY
 from gondola.search.analysis import GAP, TOKENIZERS, Tokenizer, with_lexemes, word_tokens
@@ -25,12 +25,14 @@ from gondola.search.delivery import best_first
 from gondola.search.matching import Searchable
 from gondola.search.terms import clause_rows
 from gondola.sources.files import Folder
-from gondola.sources.tables import clustered
 from gondola.sources.warehouse import Warehouse
 
 # Up to this many searched lexemes go into the index scan as a filter, which skips most of each sorted file.
 MAX_FILTER_LEXEMES = 200
 
+# A task sorts and writes the postings of about so many bytes of supermarket and product names.
+TEXT_BYTES_PER_TASK = 8 << 20
+
 # Parquet checks a list of values one by one only up to this length, and a longer one just by its range.
 _VALUES_PER_LIST = 10
 
@@ -38,14 +40,17 @@ _VALUES_PER_LIST = 10
 def postings(products: DataFrame, tokenize: Tokenizer = word_tokens) -> DataFrame:
     """The index rows of product rows, active or not, clustered by date.
 
-    Each distinct product is analysed once, and rows are shuffled before they multiply into postings.
+    Each distinct product is analysed once, and rows are shuffled before they multiply into postings. Lexemes hold
+    no spaces, so they travel as one text, which is far smaller than an array.
     """
     analysed = once_per_key(products, PRODUCT_KEY, lambda distinct: with_lexemes(distinct, tokenize))
+    text_bytes = products.agg(F.sum(F.octet_length(F.concat_ws(" ", *PRODUCT_KEY)))).first()[0]
     pos = F.col("place") + 1
     weight = F.when(pos < F.col("name_start"), "A").otherwise("B")
     return (
-        clustered(analysed.select("id", "extracted_date", "lexemes", "name_start"), "extracted_date")
-        .select("*", F.posexplode("lexemes").alias("place", "lexeme"))
+        analysed.select("id", "extracted_date", F.array_join("lexemes", " ").alias("lexemes"), "name_start")
+        .repartitionByRange(tasks_for(products.sparkSession, text_bytes, TEXT_BYTES_PER_TASK), "extracted_date", "id")
+        .select("*", F.posexplode(F.split("lexemes", " ")).alias("place", "lexeme"))
         .where(F.col("lexeme") != GAP)
         .select("id", pos.alias("pos"), "lexeme", weight.alias("weight"), "extracted_date")
     )

@@ -170,3 +170,10 @@ def test_anchors_are_chosen_without_sorting_a_parsed_term_per_lexeme(spark):
     plans = plans_of_all_jobs(spark, lambda: searchable.match(terms))
     ranked = re.findall(r"\) Window\w*\nInput \[\d+\]: (.*)", plans)
     assert ranked and not any("clauses#" in columns for columns in ranked)
+
+
+def test_the_postings_of_a_crowded_date_are_shared_out_by_their_size(spark, monkeypatch):
+    monkeypatch.setattr(index, "TEXT_BYTES_PER_TASK", 500)
+    listed = frame(spark, "prod_products", [product(f"Pan de {number}") for number in range(400)])
+    sizes = index.postings(listed).rdd.glom().map(len).collect()
+    assert sum(sizes) == 1200 and max(sizes) < 200

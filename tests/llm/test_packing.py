@@ -172,3 +172,11 @@ def test_every_term_of_a_large_vocabulary_has_its_own_frequency(spark, monkeypat
         index, ids = pickle.loads(rows[0]["index"]), [row["doc_id"] for row in rows]
         for position, seed in enumerate(ids):
             assert index.scores(position).tolist() == pytest.approx([expected[seed][other] for other in ids])
+
+
+def test_no_indexing_task_needs_two_python_workers(spark, monkeypatch, capsys):
+    monkeypatch.setattr(bm25, "COMMON_ONE_IN", 1)
+    monkeypatch.setattr(packing, "materialize", lambda frame, **options: frame.explain())
+    packing._tokenize_and_index(documents(spark, ["a b", "b c"]), tokenizer_path(), 2, shard_bytes=1000)
+    stages = capsys.readouterr().out.split("Exchange")
+    assert max(stage.count("MapInArrow") + stage.count("ArrowEvalPython") for stage in stages) == 1

@@ -180,3 +180,20 @@ def test_no_indexing_task_needs_two_python_workers(spark, monkeypatch, capsys):
     packing._tokenize_and_index(documents(spark, ["a b", "b c"]), tokenizer_path(), 2, shard_bytes=1000)
     stages = capsys.readouterr().out.split("Exchange")
     assert max(stage.count("MapInArrow") + stage.count("ArrowEvalPython") for stage in stages) == 1
+
+
+def test_texts_travel_to_their_shards_compressed(spark):
+    texts = [None, "", "año " * 50, *(prose(seed, 1000) for seed in range(10))]
+    rows = bm25.shard_corpus(documents(spark, texts), 20_000).rows.toArrow().sort_by("doc_id")
+    expected = [(text or "").encode() for text in texts]
+    assert rows.nbytes < 0.7 * sum(map(len, expected))
+    assert bm25.with_texts(rows)["text"].to_pylist() == expected
+
+
+def test_a_stored_index_takes_under_a_byte_per_posting_and_scores_the_same():
+    chance = random.Random(5)
+    texts = [" ".join(f"w{word}" for word in chance.sample(range(3000), 300)).encode() for _ in range(400)]
+    index = bm25.ShardIndex([*texts, b""], bm25.CorpusStatistics(401, 300, ()))
+    stored = pickle.dumps(index)
+    assert len(zlib.compress(stored)) < 400 * 300
+    assert pickle.loads(stored).scores(7).tolist() == index.scores(7).tolist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,6 +19,9 @@ from gondola.session import use_small_batches
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(elements)
 
+# As Python objects, records take several times their size, so only about so many wait to be turned into Arrow.
+RECORDS_AT_ONCE = 4096
+
 
 class Field(NamedTuple):
     """What to read after following ``path``, first match by first match. A dead end gives null."""
@@ -46,14 +50,8 @@ def attribute(name: str, *path: str) -> Field:
     return Field(f"@{name}", path)
 
 
-def select(document: Column | str, css: str | None, within: str | None = None, /, **fields: Field) -> Column:
-    """One struct of ``fields`` per element matching ``css``, in document order.
-
-    ``within`` limits the search to the first element that it matches. Without ``css``, the document itself
-    is the only match. A null document is read as an empty one. Unless the active session has set its own batch
-    size, documents reach the Python workers in small batches.
-    """
-    use_small_batches(SparkSession.active())
+def _batch_reader(css: str | None, within: str | None, fields: Mapping[str, Field]) -> Callable[[pa.Array], pa.Array]:
+    """The function that workers apply to each batch of documents."""
     selector = css and compile_selector(css)
     scope_selector = within and compile_selector(within)
     readers = [(field.what, [compile_selector(step) for step in field.path]) for field in fields.values()]
@@ -67,12 +65,28 @@ def select(document: Column | str, css: str | None, within: str | None = None, /
             for element in (page.select(scope, selector) if selector else [scope])
         ]
 
-    @F.arrow_udf(ArrayType(layout(**dict.fromkeys(fields, TEXT))))
     def select_elements(documents: pa.Array) -> pa.Array:
-        known_tags = KnownTags()
-        return pa.array([records(Document(markup.as_py() or "", known_tags)) for markup in documents], arrow_type)
+        known_tags, parts, waiting, count = KnownTags(), [], [], 0
+        for markup in documents:
+            waiting.append(records(Document(markup.as_py() or "", known_tags)))
+            count += len(waiting[-1])
+            if count >= RECORDS_AT_ONCE:
+                parts.append(pa.array(waiting, arrow_type))
+                waiting, count = [], 0
+        return pa.concat_arrays([*parts, pa.array(waiting, arrow_type)])
+
+    return select_elements
 
-    return select_elements(document)
+
+def select(document: Column | str, css: str | None, within: str | None = None, /, **fields: Field) -> Column:
+    """One struct of ``fields`` per element matching ``css``, in document order.
+
+    ``within`` limits the search to the first element that it matches. Without ``css``, the document itself
+    is the only match. A null document is read as an empty one. Unless the active session has set its own batch
+    size, documents reach the Python workers in small batches.
+    """
+    use_small_batches(SparkSession.active())
+    return F.arrow_udf(_batch_reader(css, within, fields), ArrayType(layout(**dict.fromkeys(fields, TEXT))))(document)
 
 
 def read(document: Column | str, /, **fields: Field) -> Column:

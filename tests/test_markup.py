@@ -1,10 +1,13 @@
 """The markup helper against a tree built with the standard library's parser, on made-up tag soup."""
 
 import time
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gondola.functions.elements import Document, KnownTags, compile_selector
 from gondola.functions.markup import select, text
@@ -87,3 +90,23 @@ def test_queries_ask_for_small_batches_in_a_session_that_set_none(spark, empty_d
     spark.conf.unset(BATCH_SETTING)
     QUERIES[name](spark, empty_dir)
     assert spark.conf.get(BATCH_SETTING) == str(4 << 20)
+
+
+def test_grids_are_sent_in_small_batches_in_a_session_that_is_not_the_active_one(spark, empty_dir):
+    other = spark.newSession()
+    QUERIES["extract_product_tiles"](other, empty_dir)
+    assert other.conf.get(BATCH_SETTING) == str(4 << 20)
+
+
+def test_the_records_of_a_large_batch_do_not_pile_up_as_python_objects(spark, monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda first, *rest: first if rest else lambda function: function)
+    labels = [[f"Pan {page} {link}" for link in range(100)] for page in range(600)]
+    pages = pa.array("".join(f"<a>{label}</a>" for label in own) for own in labels)
+    tracemalloc.start()
+    try:
+        found = select(pages, "a", label=text())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.to_pylist() == [[{"label": label} for label in own] for own in labels]
+    assert peak < 2 << 20

@@ -20,6 +20,7 @@ from gondola.operators.execution import materialize, union_all
 from gondola.operators.joins import lookup
 from gondola.operators.ranking import first_per_key
 from gondola.schemas import SNAPSHOT_KEY
+from gondola.session import use_small_batches
 
 CRAWL = (*SNAPSHOT_KEY, "base_url")
 CATEGORY = (*CRAWL, "cgid")
@@ -68,6 +69,7 @@ def _read_pages(fetch_log: DataFrame, cache: DataFrame, with_tiles: bool) -> Dat
     A page is parsed only as what its address allows it to be. A cache entry whose key does not follow from its
     address may be anything.
     """
+    use_small_batches(fetch_log.sparkSession)
     address, url = F.col("full_url"), F.col("url")
     is_home = address == F.concat("base_url", F.lit("/"))
     fetched = keyed(fetch_log.where(succeeded())).withColumns(

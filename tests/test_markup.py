@@ -9,8 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gondola import schemas
+from gondola.feeds import crawls
 from gondola.functions.elements import Document, KnownTags, compile_selector
 from gondola.functions.markup import select, text
+from gondola.operators.execution import empty_frame
 from gondola.session import BATCH_SETTING
 from tests.comparing import QUERIES
 from tests.plain import tree
@@ -110,3 +113,9 @@ def test_the_records_of_a_large_batch_do_not_pile_up_as_python_objects(spark, mo
         tracemalloc.stop()
     assert found.to_pylist() == [[{"label": label} for label in own] for own in labels]
     assert peak < 2 << 20
+
+
+def test_a_replay_asks_for_small_batches_in_the_session_of_its_log(spark):
+    other = spark.newSession()
+    crawls.replay(empty_frame(other, schemas.FETCH_LOG), empty_frame(other, schemas.PAGE_CACHE))
+    assert other.conf.get(BATCH_SETTING) == str(4 << 20)

@@ -70,24 +70,30 @@ def best_first(rows: DataFrame, matches: DataFrame, key: Sequence[str]) -> DataF
     def task_at(place: Column) -> Column:
         return (place / per_task).cast("int")
 
+    count, lowest, highest = (value or 0 for value in rows.agg(F.count("*"), F.min("id"), F.max("id")).first())
+    # An array per column compresses far better than an array of days, as prices seldom change.
     histories = (
         _with_id_share(rows, max(_MIN_RANGES, _RANGES_PER_TASK * math.ceil(largest / per_task)))
-        .repartition(tasks_for(spark, rows.count(), ROWS_PER_TASK), *key)
+        .repartition(tasks_for(spark, count, ROWS_PER_TASK), *key)
         .groupBy(*dict.fromkeys([*key, *_LASTING]))
         .agg(F.sort_array(F.collect_list(F.struct("id_share", *_DAILY))).alias("days"))
+        .withColumns({name: F.col("days")[name] for name in ("id_share", *_DAILY)})
+        .drop("days")
     )
-    divided = F.transform("days.id_share", lambda id_share: task_at(_rough_place(id_share)))
-    whole = F.array_repeat(task_at(F.col("before")), F.size("days"))
+    divided = F.transform("id_share", lambda id_share: task_at(_rough_place(id_share)))
+    whole = F.array_repeat(task_at(F.col("before")), F.size("id"))
     first = F.array_position("tasks", F.col("task")).cast("int")
     length = F.size("tasks") - F.size(F.array_remove("tasks", F.col("task")))
+    # Within a task any share below 1 that rises with the id gives the same order, so none has to be sent there.
+    even_share = F.coalesce((F.col("id") - float(lowest)) / (2.0 * (highest - lowest + 1)), F.lit(0.0))
     return (
         histories.join(lookup(matches, tiers, ["term", "rank"]).hint("merge"), key)
         .withColumn("tasks", once(F.when(F.col("hits") > per_task, divided).otherwise(whole)))
         .withColumn("task", F.explode(F.array_distinct("tasks")))
-        .select("task", *tiers.columns, *_LASTING, F.slice("days", first, length).alias("days"))
+        .select("task", *tiers.columns, *_LASTING, *(F.slice(name, first, length).alias(name) for name in _DAILY))
         .repartitionById(tasks, "task")
-        .select(*tiers.columns, *_LASTING, F.inline("days"))
-        .select(*HIT_COLUMNS, _rough_place(F.col("id_share")).alias("place"))
+        .select(*tiers.columns, *_LASTING, F.inline(F.arrays_zip(*_DAILY)))
+        .select(*HIT_COLUMNS, _rough_place(F.least(even_share, F.lit(0.5))).alias("place"))
         .sortWithinPartitions("place", "id")
         .drop("place")
     )

@@ -177,3 +177,12 @@ def test_the_postings_of_a_crowded_date_are_shared_out_by_their_size(spark, monk
     listed = frame(spark, "prod_products", [product(f"Pan de {number}") for number in range(400)])
     sizes = index.postings(listed).rdd.glom().map(len).collect()
     assert sum(sizes) == 1200 and max(sizes) < 200
+
+
+def test_hits_travel_as_plain_arrays_of_what_they_report(spark):
+    ids = [-(2**63), -1, 2**62, 2**62 + 1, 2**63 - 1]
+    listed = [product("Pan", on, on=on) | {"id": row_id} for on, row_id in enumerate(reversed(ids), 1)]
+    hits = matching.search(frame(spark, "search_log", [search("pan")]), frame(spark, "prod_products", listed))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*task#.*)", plans_of_all_jobs(spark, hits.collect))
+    assert moved and not any(re.search(r"\b(days|id_share)#", columns) for columns in moved)
+    assert [(hit.id, hit.price) for hit in hits.collect()] == list(zip(ids, [5, 4, 3, 2, 1]))

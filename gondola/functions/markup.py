@@ -59,11 +59,8 @@ def _batch_reader(css: str | None, within: str | None, fields: Mapping[str, Fiel
 
     def records(page: Document) -> list[tuple]:
         scopes = page.select(0, scope_selector)[:1] if scope_selector else [0]
-        return [
-            tuple([page.read(element, path, what) for what, path in readers])
-            for scope in scopes
-            for element in (page.select(scope, selector) if selector else [scope])
-        ]
+        found = [element for scope in scopes for element in page.select(scope, selector)] if selector else scopes
+        return list(zip(*[page.read_each(found, path, what) for what, path in readers])) if found else []
 
     def select_elements(documents: pa.Array) -> pa.Array:
         known_tags, parts, waiting, count = KnownTags(), [], [], 0

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gondola import schemas
 from gondola.feeds import crawls
+from gondola.functions import elements
 from gondola.functions.elements import Document, KnownTags, compile_selector
 from gondola.functions.markup import select, text
 from gondola.operators.execution import empty_frame
@@ -119,3 +120,19 @@ def test_a_replay_asks_for_small_batches_in_the_session_of_its_log(spark):
     other = spark.newSession()
     crawls.replay(empty_frame(other, schemas.FETCH_LOG), empty_frame(other, schemas.PAGE_CACHE))
     assert other.conf.get(BATCH_SETTING) == str(4 << 20)
+
+
+def test_tags_that_differ_only_in_an_address_are_read_once():
+    known_tags = KnownTags()
+    first, second = (known_tags[f'a class="b c" HREF="/{number}"'] for number in (1, 2))
+    assert second.marks is first.marks and second.attributes == {"class": "b c", "href": "/2"}
+
+
+TAG_PIECES = [' href="1"', ' href="2 >"', ' CLASS="a"', ' class="b"', ' class=""', ' x="&amp;"', " y='\"'", *' /"=z']
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(TAG_PIECES), max_size=3).map("".join), min_size=20, max_size=40))
+def test_a_tag_reads_the_same_whatever_came_before(rests):
+    known_tags = KnownTags()
+    assert [known_tags[f"a{rest}"] for rest in rests] == [elements._read_tag(f"a{rest}") for rest in rests]

@@ -136,3 +136,9 @@ TAG_PIECES = [' href="1"', ' href="2 >"', ' CLASS="a"', ' class="b"', ' class=""
 def test_a_tag_reads_the_same_whatever_came_before(rests):
     known_tags = KnownTags()
     assert [known_tags[f"a{rest}"] for rest in rests] == [elements._read_tag(f"a{rest}") for rest in rests]
+
+
+def test_a_daily_load_asks_for_small_batches_in_a_session_that_is_not_the_active_one(spark, empty_dir):
+    other = spark.newSession()
+    QUERIES["tile_products_daily_load"](other, empty_dir)
+    assert other.conf.get(BATCH_SETTING) == str(4 << 20)

@@ -5,10 +5,12 @@ import os
 import pickle
 import random
 import struct
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -197,3 +199,26 @@ def test_a_stored_index_takes_under_a_byte_per_posting_and_scores_the_same():
     stored = pickle.dumps(index)
     assert len(zlib.compress(stored)) < 400 * 300
     assert pickle.loads(stored).scores(7).tolist() == index.scores(7).tolist()
+
+
+def corpus_index(spark, texts, per_shard):
+    """The index of texts that are numbered in their order, with one partition per shard."""
+    statistics, bounds = bm25.CorpusStatistics(len(texts), 300, ()), [*range(0, len(texts), per_shard), len(texts)]
+    shards = [bm25.ShardIndex([text.encode() for text in texts[at : at + per_shard]], statistics) for at in bounds[:-1]]
+    rows = spark.sparkContext.parallelize(list(enumerate(map(pickle.dumps, shards))), len(shards))
+    return retrieval.CorpusIndex(spark.createDataFrame(rows, "shard bigint, index binary"), np.array(bounds))
+
+
+def test_the_caller_never_holds_every_term_of_every_seed(spark):
+    chance = random.Random(6)
+    texts = [" ".join(f"w{word}" for word in chance.sample(range(2000), 1500)) for _ in range(600)]
+    index = corpus_index(spark, texts, per_shard=200)
+    index.neighbours([0], np.arange(600) < 3)
+    tracemalloc.start()
+    try:
+        rankings = index.neighbours(range(600), np.arange(600) < 3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * 600 * 1500
+    assert [rankings[seed].numbers[0] for seed in range(3)] == [0, 1, 2]

@@ -12,9 +12,11 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from gondola.llm import bm25, packing, queries, retrieval, tokens
+from gondola.llm.arrays import Ragged
 from gondola.llm.packing import assemble_sequences, pack_by_retrieval
 from tests.comparing import rows_of
 from tests.llm.building import ODD_TEXTS, documents, edited, plain_words, prose, table_rows
@@ -222,3 +224,39 @@ def test_the_caller_never_holds_every_term_of_every_seed(spark):
         tracemalloc.stop()
     assert peak < 8 * 600 * 1500
     assert [rankings[seed].numbers[0] for seed in range(3)] == [0, 1, 2]
+
+
+def queries_of(index, seeds):
+    terms = Ragged.of([index.terms_of(seed) for seed in seeds])
+    return bm25.Queries([bm25.AskedTerms.of(terms.values, terms.owners, len(terms))], len(terms))
+
+
+@pytest.mark.parametrize("dense_one_in", [0, 45, 10**9])
+@pytest.mark.parametrize("depth", [1, 4, 300])
+def test_a_shard_names_its_best_texts_among_copies_and_empty_ones(monkeypatch, dense_one_in, depth):
+    monkeypatch.setattr(bm25, "_DENSE_ONE_IN", dense_one_in)
+    monkeypatch.setattr(bm25, "_PAIRS_AT_ONCE", 3000)
+    monkeypatch.setattr(retrieval, "_TEXTS_AT_ONCE", 70)
+    chance = random.Random(7)
+    texts = [" ".join(f"w{int(chance.random() ** 3 * 400)}" for _ in range(chance.randrange(25))) for _ in range(120)]
+    texts = chance.choices([*texts, *[texts[0], ""] * 20], k=250)
+    encoded, eligible = [text.encode() for text in texts], np.arange(10, 250)
+    frequencies = bm25.Frequencies(*np.unique(bm25._distinct_terms(encoded).values, return_counts=True))
+    index = bm25.ShardIndex(encoded, bm25.CorpusStatistics(250, len(" ".join(texts).split()) / 250, (frequencies,)))
+    found = retrieval._best_of(retrieval.Shard(1000, 250, index), queries_of(index, range(250)), eligible, depth)
+    for own, scores in zip(found, plain_scores(texts), strict=True):
+        best = sorted((text for text in eligible if scores[text]), key=lambda text: -round(scores[text], 6))[:depth]
+        assert (own["number"][own["score"] > 0] - 1000).tolist() == best
+        assert own["score"][: len(best)].tolist() == pytest.approx([scores[text] for text in best])
+
+
+def test_every_partition_of_the_index_is_scored_by_a_task_of_its_own(spark, monkeypatch):
+    tasks, best_of = spark.sparkContext.accumulator(0), retrieval._best_of
+
+    def noting_the_task(*arguments):
+        tasks.add(1 << 8 * TaskContext.get().partitionId())
+        return best_of(*arguments)
+
+    monkeypatch.setattr(retrieval, "_best_of", noting_the_task)
+    corpus_index(spark, [prose(seed, 10) for seed in range(24)], per_shard=2).neighbours([0], np.ones(24, bool))
+    assert list(tasks.value.to_bytes(12)) == [1] * 12

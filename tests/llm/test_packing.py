@@ -260,3 +260,16 @@ def test_every_partition_of_the_index_is_scored_by_a_task_of_its_own(spark, monk
     monkeypatch.setattr(retrieval, "_best_of", noting_the_task)
     corpus_index(spark, [prose(seed, 10) for seed in range(24)], per_shard=2).neighbours([0], np.ones(24, bool))
     assert list(tasks.value.to_bytes(12)) == [1] * 12
+
+
+def test_a_shard_is_told_each_rare_term_once_however_many_of_its_texts_hold_it(spark, monkeypatch):
+    monkeypatch.setattr(bm25, "COMMON_ONE_IN", 1)
+    texts = [None, "", "alone", *(prose(seed, 20) for seed in range(12) for _ in range(seed + 1))]
+    corpus = bm25.shard_corpus(documents(spark, texts), 5000)
+    rows = bm25.with_texts(corpus.rows.toArrow())
+    terms = bm25._distinct_terms(rows["text"].to_pylist()).to_arrow().to_pylist()
+    held = [(shard, term) for shard, own in zip(rows["shard"].to_pylist(), terms) for term in own]
+    holders = Counter(term for _, term in held)
+    told = [(row.shard, *pair) for row in corpus.rare.collect() for pair in zip(row["keys"], row["totals"])]
+    assert len({shard for shard, *_ in told}) > 1
+    assert sorted(told) == sorted({(shard, term, holders[term]) for shard, term in held if holders[term] > 1})

@@ -273,3 +273,31 @@ def test_a_shard_is_told_each_rare_term_once_however_many_of_its_texts_hold_it(s
     told = [(row.shard, *pair) for row in corpus.rare.collect() for pair in zip(row["keys"], row["totals"])]
     assert len({shard for shard, *_ in told}) > 1
     assert sorted(told) == sorted({(shard, term, holders[term]) for shard, term in held if holders[term] > 1})
+
+
+def test_a_shard_that_forgets_texts_scores_the_others_as_before():
+    texts = [b"", *(prose(seed, 30).encode() for seed in range(29))]
+    frequencies = bm25.Frequencies(*np.unique(bm25._distinct_terms(texts).values, return_counts=True))
+    whole, index = (bm25.ShardIndex(texts, bm25.CorpusStatistics(30, 30, (frequencies,))) for _ in range(2))
+    for step in (3, 6, 30):
+        size = len(pickle.dumps(index))
+        index.keep(np.arange(30) % step == 0)
+        stored = pickle.dumps(index)
+        assert len(stored) < size
+        for seed in range(0, 30, step):
+            assert pickle.loads(stored).scores(seed)[::step].tolist() == whole.scores(seed)[::step].tolist()
+
+
+def test_later_blocks_read_a_smaller_index_and_choose_the_same_pieces(spark, monkeypatch):
+    sizes, neighbours = [], retrieval.CorpusIndex.neighbours
+
+    def noting_the_size(index, seeds, eligible):
+        sizes.append(sum(len(row["index"]) for row in index._shards.collect()))
+        return neighbours(index, seeds, eligible)
+
+    rows = documents(spark, [None, "", *(f"All {prose(seed % 25, 10 + seed % 25)}" for seed in range(30))])
+    expected = sorted(pack_by_retrieval(rows, tokenizer_path(), 2, window=300, shard_bytes=500).collect())
+    monkeypatch.setattr(packing, "TOKENS_WORTH_DROPPING", 0)
+    monkeypatch.setattr(retrieval.CorpusIndex, "neighbours", noting_the_size)
+    assert sorted(pack_by_retrieval(rows, tokenizer_path(), 2, window=300, shard_bytes=500).collect()) == expected
+    assert len(set(sizes)) > 2 and sizes[-1] < sizes[0] / 2

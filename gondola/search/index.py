search_after_each_write: gather postings once per product

Symptom: Each answer from the index sorted the postings of every day of every product, and then all active rows, so tasks held a lot.
Evidence: At ten times sf0.1 (the profiler's event log), each of four answers collected 11.3 to 12.1 million postings for about 78,000 products, with 84 to 88 MB in a task. Nothing spills at that size, before or after.
Fix: A product's rows are reduced to their count and newest row first. The index streams past a hash join on one id per product, in tasks that scale with the products, and only those postings are collected.
Effect: at 1 GB of input CPU 5641 -> 3133 s, shuffle 21.74 -> 18.17 GB, spill 5.51 -> 0.00 GB, read 10.12 -> 10.39 GB, longest task 29 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 18772 -> 16884 s, shuffle 156.80 -> 130.64 GB, spill 27.44 -> 0.00 GB, read 61.24 -> 62.69 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 3716 -> 3621 s, shuffle 20.02 -> 17.15 GB, spill 5.08 -> 0.00 GB, read 9.35 -> 9.62 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -33,6 +33,9 @@ MAX_FILTER_LEXEMES = 200
 # A task sorts and writes the postings of about so many bytes of supermarket and product names.
 TEXT_BYTES_PER_TASK = 8 << 20
 
+# A task gathers the postings of about so many distinct products.
+PRODUCTS_PER_TASK = 25_000
+
 # Parquet checks a list of values one by one only up to this length, and a longer one just by its range.
 _VALUES_PER_LIST = 10
 
@@ -126,16 +129,26 @@ def _with_profile_lexemes(profiles: DataFrame) -> DataFrame:
     return profiles.select("profile", lexemes.alias("lexemes"), name_start.alias("name_start"))
 
 
-def _profiled_rows(warehouse: Warehouse, clauses: DataFrame) -> DataFrame:
-    """The active rows that may match, with their ``profile``. Dates without an index are analysed on the spot."""
+def _all_postings(warehouse: Warehouse) -> DataFrame:
+    """The stored index. Dates without one are analysed on the spot."""
     index = warehouse.search_index.read()
     if unindexed := set(warehouse.prod_products.dates()).difference(warehouse.search_index.dates()):
-        index = index.unionByName(postings(warehouse.prod_products.read(unindexed), tokenizer_of(warehouse)))
+        return index.unionByName(postings(warehouse.prod_products.read(unindexed), tokenizer_of(warehouse)))
+    return index
+
+
+def _postings_of_products(index: DataFrame, products: DataFrame) -> DataFrame:
+    """The index rows with the ``id`` of one of the products. A task holds only its share of those ids."""
+    tasks = tasks_for(products.sparkSession, products.count(), PRODUCTS_PER_TASK)
+    return index.join(products.select("id").repartition(tasks, "id").hint("shuffle_hash"), "id", "left_semi")
+
+
+def _profiled_rows(rows: DataFrame, index: DataFrame, clauses: DataFrame) -> DataFrame:
+    """Those of the rows that may match, with their ``profile``."""
     profiles = _profiles(postings_of(index, materialize(clauses.select("lexeme").distinct())))
     # A branch that only excludes also matches the products that hold none of the searched lexemes.
     only_excluding = clauses.groupBy("term", "config", "branch").agg(F.every("negated").alias("all")).where("all")
-    active = warehouse.prod_products.read().where("is_active")
-    return active.join(profiles, "id", "inner" if only_excluding.isEmpty() else "left").fillna("", ["profile"])
+    return rows.join(profiles, "id", "inner" if only_excluding.isEmpty() else "left").fillna("", ["profile"])
 
 
 class IndexedMatches(NamedTuple):
@@ -148,12 +161,16 @@ class IndexedMatches(NamedTuple):
 def match_index(warehouse: Warehouse, terms: DataFrame, *summary: Column) -> IndexedMatches:
     """Match terms by the stored postings of their lexemes.
 
-    With the aggregates of a ``summary``, each profile's rows are reduced to one before anything is stored.
+    With the aggregates of a ``summary``, each product's rows are first reduced to one. They all have the same
+    postings, so only those of the first published are gathered.
     """
     tokenize = tokenizer_of(warehouse)
     clauses = materialize(clause_rows(terms, tokenize))
-    rows = _profiled_rows(warehouse, clauses)
-    rows = materialize(rows.groupBy("profile").agg(*summary) if summary else rows)
+    rows, index = warehouse.prod_products.read().where("is_active"), _all_postings(warehouse)
+    if summary:
+        rows = materialize(rows.groupBy(*PRODUCT_KEY).agg(F.min("id").alias("id"), *summary))
+        index = _postings_of_products(index, rows)
+    rows = materialize(_profiled_rows(rows, index, clauses))
     profiles = Searchable.of_analysed(_with_profile_lexemes(rows.select("profile").distinct()), tokenize)
     return IndexedMatches(rows, profiles.match(clauses))
 
@@ -170,8 +187,10 @@ def best_indexed_hits(warehouse: Warehouse, terms: DataFrame) -> DataFrame:
     A profile's rows are reduced to their count and their best before they meet any term.
     """
     age = (-F.unix_date("extracted_date")).alias("age")
-    best_row = F.min(F.struct(age, "supermarket", "name", "id", "extracted_date", "price")).alias("row")
-    summaries, matches = match_index(warehouse, terms, F.count("*").alias("rows"), best_row)
+    newest = F.min(F.struct(age, "id", "extracted_date", "price")).alias("newest")
+    products, matches = match_index(warehouse, terms, F.count("*").alias("rows"), newest)
+    best_row = F.min(F.struct("newest.age", "supermarket", "name", "newest.extracted_date", "newest.price"))
+    summaries = products.groupBy("profile").agg(F.sum("rows").alias("rows"), best_row.alias("row"))
     found = (
         lookup(matches, summaries, ["profile"])
         .groupBy("term")

@@ -146,6 +146,28 @@ def test_best_hits_move_no_column_that_they_do_not_report(spark, warehouse):
     assert "price#" in plans and not re.search(r"\b(image|url)#", plans)
 
 
+def test_best_hits_gather_the_postings_of_one_row_per_product(spark, warehouse, monkeypatch):
+    listed = [product(name, on=on) for name in ("Pan tostado", "Pan fino") for on in range(1, 6)]
+    warehouse.prod_products.overwrite(frame(spark, "prod_products", listed))
+    index.rebuild_index(warehouse, warehouse.prod_products.read())
+    gathered, profiles = [], index._profiles
+    monkeypatch.setattr(index, "_profiles", lambda relevant: gathered.append(relevant) or profiles(relevant))
+    (found,) = index.best_indexed_hits(warehouse, frame(spark, "search_log", [search("pan")])).collect()
+    assert (found.hits, found.name, found.extracted_date) == (10, "Pan fino", day(5))
+    assert [relevant.count() for relevant in gathered] == [2]
+
+
+def test_best_hits_count_every_active_row_of_an_odd_history(spark, warehouse):
+    listed = [product("Pan", 1, on=1, is_active=False), product("Pan", 2, on=2), product("Pan", None, on=3)]
+    listed += [product("Pan", 4, on=3), product("Pan", 5, on=4, is_active=None), product("Sal", is_active=False)]
+    listed += [product("", 7, on=1), product(None, 8, on=2)]
+    warehouse.prod_products.overwrite(frame(spark, "prod_products", listed))
+    index.rebuild_index(warehouse, warehouse.prod_products.read())
+    terms = frame(spark, "search_log", map(search, ["pan", "pan", "sal", "-pan", "", None]))
+    found = {row.term: (row.hits, row.name, row.price) for row in index.best_indexed_hits(warehouse, terms).collect()}
+    assert found == {"pan": (3, "Pan", None), "sal": (0, None, None), "-pan": (2, None, 8), "": (0, None, None)}
+
+
 def test_matching_is_shared_out_by_its_pairs_however_small_the_tables(spark, monkeypatch):
     monkeypatch.setattr(matching, "PAIRS_PER_TASK", 10)
     listed = frame(spark, "prod_products", [product(f"Pan {number}") for number in range(100)])

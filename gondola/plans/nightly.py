@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from gondola.feeds import captures, cleaning
 from gondola.feeds.tile_pages import Grid
+from gondola.functions.text import is_filled
 from gondola.operators.execution import union_all
 from gondola.operators.joins import lookup
 from gondola.plans import products, stores
-from gondola.plans.run import STEPS, Progress, Run
+from gondola.plans.run import Progress, Run
 from gondola.schemas import BIGINT, DATE, LISTING_KEY, SNAPSHOT_KEY, TEXT, extended, layout
 from gondola.sources.datasets import read_table
 from gondola.sources.tables import DatedTable
@@ -47,6 +48,14 @@ class _Load:
         return DatedTable(warehouse.spark, warehouse.path(f"nightly/accounts/{self.feed}"), _ACCOUNT)
 
 
+def _check_every_tile(raw: DataFrame) -> DataFrame:
+    """Staging's check, which drops nameless tiles. Here they pass it under a stand-in name, to be counted too."""
+    is_named = F.col("is_named")
+    named = raw.withColumns({"is_named": is_filled("name"), "name": F.when(is_filled("name"), F.col("name"))})
+    checked = cleaning.check_tile_products(named.fillna("nameless", ["name"]))
+    return checked.withColumn("reason", F.when(is_named, F.col("reason")).otherwise("no_name"))
+
+
 def _loads(data_dir: str, warehouse: Warehouse, grid: Grid) -> list[_Load]:
     table = partial(read_table, warehouse.spark, data_dir)
     documents, fetch_log, responses = table("store_documents"), table("fetch_log"), table("proxy_captures")
@@ -58,29 +67,30 @@ def _loads(data_dir: str, warehouse: Warehouse, grid: Grid) -> list[_Load]:
     return [
         of_stores("json_stores", documents.where("doc_format = 'json'"), json_load, key=stores.ID_KEY),
         of_stores("xml_stores", documents.where("doc_format = 'xml'"), xml_load, key=stores.LOCATION_KEY),
-        of_products("tile_products", fetch_log, tile_load, cleaning.check_tile_products),
+        of_products("tile_products", fetch_log, tile_load, _check_every_tile),
         of_products("impression_products", responses, impression_load, cleaning.check_impression_products),
     ]
 
 
 def _account(load: _Load, run: Run) -> DataFrame:
     """What will become of each snapshot's landed rows. This has to be worked out before they are published."""
-    raw = run.warehouse.raw(load.feed).read(run.dates)
-    rivals = load.typed(load.check(raw).where("reason IS NULL")).groupBy(*load.key).count()
+    checked = load.typed(load.check(run.warehouse.raw(load.feed).read(run.dates)))
+    keys = checked.groupBy(*load.key).agg(F.count("*").alias("landed"), F.count("reason").alias("rejected"))
     held = load.published.read(run.dates).select(*load.key, F.lit(True).alias("is_held")).distinct()
-    winners = load.per_snapshot(lookup(rivals, held, load.key, "left")).agg(
-        F.sum(F.col("count") - 1).alias("superseded"),
-        F.count("is_held").alias("matched"),
-        F.count_if(F.isnull("is_held")).alias("inserted"),
+    has_winner = F.col("landed") > F.col("rejected")
+    outcomes = load.per_snapshot(lookup(keys, held, load.key, "left")).agg(
+        F.sum("landed").alias("landed"),
+        F.sum("rejected").alias("rejected"),
+        F.count_if(has_winner & F.isnotnull("is_held")).alias("matched"),
+        F.count_if(has_winner & F.isnull("is_held")).alias("inserted"),
     )
     return (
         run.select(load.source)
         .select(F.lit(f"{load.feed}_daily_load").alias("load_name"), *SNAPSHOT_KEY)
         .distinct()
-        .join(raw.groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("landed")), list(SNAPSHOT_KEY), "left")
-        .join(winners, list(SNAPSHOT_KEY), "left")
+        .join(outcomes, list(SNAPSHOT_KEY), "left")
         .fillna(0)
-        .withColumn("rejected", F.expr("landed - superseded - matched - inserted"))
+        .withColumn("superseded", F.expr("landed - rejected - matched - inserted"))
     )
 
 
@@ -101,13 +111,20 @@ def run_nightly(data_dir: str, run: Run, grid: Grid = Grid()) -> None:
     for load, whole in loads:
         counted, finished = f"{load.feed}/counted", f"{load.feed}/finished"
         if dates := progress.unfinished(counted, whole.dates):
-            load.execute(replace(run, dates=dates), STEPS[:2])
+            load.execute(replace(run, dates=dates), ["land", "stage"])
             load.accounts(warehouse).overwrite(_account(load, replace(run, dates=dates)), dates)
             progress.record(counted, dates)
         if dates := progress.unfinished(finished, whole.dates):
-            load.execute(replace(run, dates=dates), STEPS[2:])
+            load.execute(replace(run, dates=dates), ["promote"])
             progress.record(finished, dates)
 
+    # The product feeds share their dates. An index begun after the first would be written anew by the second.
+    for load, whole in loads:
+        indexed = f"{load.feed}/indexed"
+        if dates := progress.unfinished(indexed, whole.dates):
+            load.execute(replace(run, dates=dates), ["index"])
+            progress.record(indexed, dates)
+
     for load, whole in loads:
         sizes = load.per_snapshot(load.published.read(whole.dates)).agg(F.count("*").alias("published"))
         entries.append(load.accounts(warehouse).read(whole.dates).join(sizes, list(SNAPSHOT_KEY), "left"))

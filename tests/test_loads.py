@@ -11,6 +11,7 @@ from gondola.feeds.tile_pages import Grid
 from gondola.operators.snapshots import dates_of, latest_snapshots
 from gondola.plans import backfill, maintenance, nightly, products, stores
 from gondola.plans.run import STEPS, Run
+from gondola.search import index
 from gondola.search.index import postings
 from gondola.sources.datasets import read_table
 from gondola.sources.tables import DatedTable
@@ -151,6 +152,34 @@ def test_a_stopped_night_repeats_no_finished_load_and_keeps_its_counts(awkward_d
     assert_same_rows(rows_of(nightly.ledger(warehouse).read()), expected)
 
 
+def test_a_night_indexes_each_date_once_and_counts_in_one_pass(awkward_dir, run, warehouse, monkeypatch):
+    indexed, accounts, account = [], [], nightly._account
+
+    def noting_postings(rows, tokenize):
+        indexed.extend(dates_of(rows))
+        return postings(rows, tokenize)
+
+    monkeypatch.setattr(index, "postings", noting_postings)
+    monkeypatch.setattr(nightly, "_account", lambda *given: accounts.append(account(*given)) or accounts[-1])
+    nightly.run_nightly(awkward_dir, run)
+
+    published = warehouse.prod_products.read()
+    assert sorted(indexed) == dates_of(published)
+    assert_same_rows(rows_of(warehouse.search_index.read()), rows_of(postings(published)))
+    assert [counts._jdf.queryExecution().optimizedPlan().toString().count("chain#") for counts in accounts] == [1] * 4
+
+
+def test_nameless_and_refused_tiles_are_landed_but_no_rivals(spark, awkward_dir, run, warehouse):
+    tiles = [raw_product(name) for name in (None, "", "nameless", "Pan", "Pan")]
+    tiles += [raw_product(name, "1.234,50 €") for name in (None, "Pan", "Sal")]
+    raw = frame(spark, "raw_products", tiles).selectExpr("*", "'' base_url", "'' cgid", "0 page_start", "row_id pos")
+    warehouse.raw("tile_products").replace_snapshots(raw, raw)
+    warehouse.prod_products.overwrite(frame(spark, "prod_products", [product("Pan"), product("Pan"), product("Sal")]))
+    tile_load = replace(nightly._loads(awkward_dir, warehouse, Grid())[2], source=raw)
+    counts = nightly._account(tile_load, run).select("landed", "rejected", "superseded", "matched", "inserted")
+    assert counts.collect() == [(8, 5, 1, 1, 1)]
+
+
 def test_each_shop_can_have_its_own_grid_address(spark, run, warehouse):
     other, fetches = "https://otra.example", []
     for shop, address in {SHOP: "/lista?cgid=pan&pmin=0.01", other: "/es/Search-Grid?cgid=pan&pmin=2.50"}.items():

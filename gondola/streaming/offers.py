@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gondola.analytics.history import price_drops
 from gondola.feeds import cleaning
 from gondola.functions.prices import is_offer
-from gondola.operators.execution import union_all
+from gondola.operators.execution import cached, union_all
 from gondola.operators.joins import broadcast_if_small, lookup
 from gondola.operators.ranking import first_per_key
 from gondola.operators.snapshots import dates_of
@@ -95,18 +95,19 @@ class PriceDropJob(StreamingJob):
         return self.openings.read([day]).drop("day")
 
     def apply(self, batch: DataFrame) -> None:
-        offers = batch.where(is_offer())
-        arrived = self.prices.add_unseen(offers, "id")
-        if not arrived:
-            return
-        products = broadcast_if_small(offers.select(*PRODUCT_KEY).distinct())
+        with cached(batch.where(is_offer()).select(*_PRICES.names)) as offers:
+            if arrived := self.prices.add_unseen(offers, "id"):
+                self._revise_alerts(broadcast_if_small(offers.select(*PRODUCT_KEY).distinct()), arrived[0])
+
+    def _revise_alerts(self, products: DataFrame, since: date) -> None:
+        """Work out the products' alerts again, from a date on."""
 
         def touched(rows: DataFrame) -> DataFrame:
             return lookup(rows, products, PRODUCT_KEY, "left_semi")
 
-        days = [day for day in self.prices.dates() if day >= arrived[0]]
-        drops = price_drops(touched(self._opening_prices(arrived[0]).unionByName(self.prices.read(days))))
-        self.alerts.replace(days, touched, drops.where(F.col("extracted_date") >= arrived[0]))
+        days = [day for day in self.prices.dates() if day >= since]
+        drops = price_drops(touched(self._opening_prices(since).unionByName(self.prices.read(days))))
+        self.alerts.replace(days, touched, drops.where(F.col("extracted_date") >= since))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -100,6 +100,31 @@ def test_late_snapshots_add_correct_and_withdraw_alerts(spark, warehouse):
         assert sorted((alert.id, str(alert.previous_price)) for alert in job.result().collect()) == alerts
 
 
+def test_a_batch_of_prices_is_read_once_and_nothing_stays_cached(spark, warehouse):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    batch = frame(spark, "prod_products", [product("Sal", 9 - on, on) for on in (1, 2, 3)])
+    job, cached_before = PriceDropJob(warehouse), spark.sparkContext._jsc.getPersistentRDDs().size()
+    job.apply(batch.mapInArrow(counting, batch.schema))
+    assert (read.value, job.result().count()) == (3, 2)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached_before
+
+
+def test_alerts_bear_copies_twins_nulls_and_empty_batches(spark, warehouse):
+    job = PriceDropJob(warehouse)
+    first = [product("Sal", 1, 1, id=1), product("Sal", 4, 1, id=2), product(None, 2, 1, id=3)]
+    second = [product("Sal", 3, 2, id=4), product("Sal", 2, 2, id=5), product(None, 1, 2, id=6)]
+    no_offers = [product("Sal", None, 3, id=7), product("Sal", 0, 3, id=8), product("Sal", 1, 3, id=9, is_active=None)]
+    for rows in (first * 2, [], no_offers, second * 2, second):
+        job.apply(frame(spark, "prod_products", rows))
+    assert sorted(job.result().select("id", "previous_price").collect()) == [(4, 4), (5, 4), (6, 2)]
+
+
 def test_a_late_search_joins_sessions_that_span_days(spark, warehouse):
     job = SearchSessionsJob(warehouse)
     every_half_hour = [search("pan", minute=30 * i, on=1, query_id=i) for i in range(48 * 5)]
